@@ -8,57 +8,60 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# One string literal, or one run of characters that play no part in nesting, or any single character.
-_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[^"{}\[\],]++|.'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# One string, or one run of characters that play no part in nesting, or any single character.
+_TOKEN = rf'(?s)"{_STRING_BODY}"|[^"{{}}\[\],]++|.'
 
 
-def _sealed(text: Column) -> Column:
+def _sealed(text: Column, seal: Column) -> Column:
     """A JSON array of `text` and a closing seal.
 
     Spark's parsers stop at the end of the first value and overlook trailing junk. Inside this array, junk
     either breaks the parse or keeps the seal from coming second.
     """
-    return F.concat(F.lit("["), text, F.lit(',{"_seal":'), F.octet_length(text).cast("string"), F.lit("}]"))
+    return F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
 
 
 def is_object(text: Column) -> Column:
     """Whether `text` is exactly one well-formed JSON object. Never null."""
-    element = StructType([StructField("_seal", LongType())])
-    parsed = F.from_json(_sealed(text), ArrayType(element), _STRICT)
-    sealed = F.get(parsed, 1)["_seal"] == F.octet_length(text)
-    return F.coalesce(text.rlike(r"^\s*\{") & sealed, F.lit(False))
+    seal = F.octet_length(text)
+    parsed = F.from_json(_sealed(text, seal), "array<struct<_seal: bigint>>", _STRICT)
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.get(parsed, 1)["_seal"] == seal), F.lit(False))
 
 
-def _may_hold(text: Column, key: str) -> Column:
-    """A substring test that spares most rows from being parsed. An escape could spell any key."""
-    return text.contains(key) | text.contains("\\")
+def _if_mentioned(text: Column, key: str, test: Column) -> Column:
+    """`test` on a well-formed object, behind a substring test that spares most rows from being parsed.
+
+    An escape could spell any key. The guard is a CASE, because Spark hoists shared parts out of an AND.
+    """
+    is_candidate = text.contains(key) | text.contains("\\")
+    return F.coalesce(F.when(is_candidate, test & is_object(text)), F.lit(False))
 
 
 def has_key(text: Column, key: str) -> Column:
     """Whether the object has `key` at its top level, whatever its value, JSON null included. Never null."""
-    found = _may_hold(text, key) & F.array_contains(F.json_object_keys(text), key) & is_object(text)
-    return F.coalesce(found, F.lit(False))
+    return _if_mentioned(text, key, F.array_contains(F.json_object_keys(text), key))
 
 
 def has_string(text: Column, key: str, value: str) -> Column:
-    """Whether the object's top-level `key` is the JSON string `value`. Never null."""
-    member = F.from_json(text, StructType([StructField(key, VariantType())]), _STRICT)
-    wanted = F.struct(F.lit(value).cast(StringType()).alias(key))
-    found = _may_hold(text, key) & (F.to_json(member) == F.to_json(wanted)) & is_object(text)
-    return F.coalesce(found, F.lit(False))
+    """Whether the object's top-level `key` is the JSON string `value`. Never null.
+
+    Spark reads true and "true" as the same text, so every string first gets a tag that other values lack.
+    """
+    tagged = F.regexp_replace(text, f'"({_STRING_BODY})"', '"_$1"')
+    member = F.from_json(tagged, StructType([StructField(f"_{key}", StringType())]), _STRICT)
+    return _if_mentioned(text, key, member[f"_{key}"] == f"_{value}")
 
 
 def equals_string_array(text: Column, strings: Column) -> Column:
     """Whether `text` is a JSON array of exactly these strings in this order, in any spacing. Never null."""
-    wanted = F.to_json(strings)
-    sealed = F.try_parse_json(_sealed(text))
-    intact = F.try_variant_get(sealed, "$[1]._seal", "bigint") == F.octet_length(text)
-    same = F.to_json(F.try_variant_get(sealed, "$[0]", "variant")) == wanted
-    return F.coalesce((text == wanted) | (intact & same), F.lit(False))
+    wanted, seal = F.to_json(strings), F.octet_length(text)
+    respelled = F.to_json(F.try_parse_json(_sealed(text, seal))) == _sealed(wanted, seal)
+    return F.coalesce((text == wanted) | respelled, F.lit(False))
 
 
 def without_key(text: Column, key: str) -> Column:

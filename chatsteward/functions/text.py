@@ -1,4 +1,4 @@
-"""Filling text templates from columns."""
+"""Column names in expressions, and text templates filled from columns."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(column: str) -> str:
+    """A column name as Spark takes it literally, even with dots or spaces in it."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def fill(template: str, null: str = "-") -> Column:
     """`template` with each `{column}` replaced by that column's value, or by `null` where it has none."""
     pieces = []

@@ -42,7 +42,7 @@ def _expiry(code: str, name: str, lifetime: lifetimes.Lifetime) -> Rule:
         is_due = F.col("createat") < days_before(scope.settings.now, lifetime.days)
         return lifetimes.can_expire() & is_due & lifetime.applies()
 
-    return Rule(code, name, "posts", Effect.SOFT_DELETE, (), define)
+    return Rule(code, name, "posts", Effect.SOFT_DELETE, define)
 
 
 MARKED_MESSAGE_RULES = (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,20 +64,32 @@ def run_maintenance(workspace: Workspace, settings: Settings, scratch: Scratch)
 
 def run_to_fixed_point(run: MaintenanceRun) -> DataFrame:
     """Repeat a finished run's rules until a pass changes nothing, and return the counts of each pass."""
-    rules, earlier, rows = list(run.rules), {}, []
+    earlier, rows = dict.fromkeys(run.rules, 0), []
     for pass_no in count(1):
-        run.save(run.unsaved())
-        totals = run.counts()
-        gains = {rule: totals[rule] - earlier.get(rule, 0) for rule in rules if rule.effect is not Effect.REPLACE}
-        hits = {rule: n_rows for rule, n_rows in gains.items() if n_rows}
+        run.save(run.changed_tables)
+        totals = run.counts(rule for rule in run.rules if rule.effect is not Effect.REPLACE)
+        hits = {rule: n_rows - earlier[rule] for rule, n_rows in totals.items() if n_rows > earlier[rule]}
         log.info("pass %d changed %d rows", pass_no, sum(hits.values()))
         if not hits:
-            break
+            return literal_table(run.spark, rows, "pass_no int, rule string, table_name string, n_rows bigint")
         rows += [(pass_no, rule.code, rule.table, n_rows) for rule, n_rows in hits.items()]
         earlier = totals
-        run.reapply(rules, changed={rule.table for rule in hits})
-    _check_policy(run)
-    return literal_table(run.scratch.spark, rows, "pass_no int, rule string, table_name string, n_rows bigint")
+        _repeat(run, hits.keys(), totals)
+        _check_policy(run)
+
+
+def _repeat(run: MaintenanceRun, last_hits: Collection[Rule], totals: Mapping[Rule, int]) -> None:
+    """One more pass. It skips each rule for which nothing of consequence has changed since its last turn."""
+
+    def is_due(rule: Rule) -> bool:
+        causes = [cause for cause in totals if rule.is_affected_by(cause)]
+        if any(cause in last_hits and STEPS[cause] >= STEPS[rule] for cause in causes):
+            return True
+        preceding = [cause for cause in causes if STEPS[cause] < STEPS[rule]]
+        run.save(cause.table for cause in preceding)
+        return any(n_rows > totals[cause] for cause, n_rows in run.counts(preceding).items())
+
+    run.apply(list(run.rules), is_due)
 
 
 def report(run: MaintenanceRun) -> dict[str, DataFrame]:
@@ -99,7 +111,7 @@ def report(run: MaintenanceRun) -> dict[str, DataFrame]:
         for rule, n_rows in part.counts().items()
     ]
     columns = "step int, rule string, table_name string, n_rows bigint, applied boolean"
-    tables = {"rule_counts": literal_table(run.scratch.spark, counts, columns).coalesce(1)}
+    tables = {"rule_counts": literal_table(run.spark, counts, columns).coalesce(1)}
     is_notable = F.col("rule").isin([rule.code for rule in _NOTABLE_RULES if rule.effect is Effect.DELETE])
     for table in ("users", "channels"):
         tables[f"removed_{table}"] = union_all(

@@ -7,12 +7,14 @@ from the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatsteward.functions.text import quoted
 from chatsteward.operators.joins import lookup
 from chatsteward.sources.schemas import SCHEMAS
 
@@ -63,18 +65,20 @@ class Ledger:
         """The ledger whose `marked()` rows these are."""
         return cls(table, tuple(column for column in marked.columns if column not in _MARKS), marked, marked)
 
-    def marked(self) -> DataFrame:
-        """All rows with their marks: what has to be stored to carry on later."""
-        return self.frame.drop(*self.lookups)
+    def marked(self, only_touched: bool = False) -> DataFrame:
+        """The rows with their marks: what has to be stored to carry on later."""
+        rows = self.frame.drop(*self.lookups)
+        return rows.where(_IS_TOUCHED) if only_touched else rows
 
     def with_lookup(self, alias: str, key: str, source: DataFrame, only: Column | None) -> Ledger:
-        details = [f"`{column}`" for column in source.columns if column != "id"] or ["true AS found"]
+        details = [column for column in source.columns if column != "id"] or ["true AS found"]
         packed = source.selectExpr(f"id AS {key}", f"struct({', '.join(details)}) AS {alias}")
         return replace(self, frame=lookup(self.frame, packed, key, only), lookups=self.lookups | {alias})
 
     def delete(self, code: str, where: Column) -> Ledger:
         frame = self.frame.withColumn("_deleted_by", F.coalesce("_deleted_by", F.when(where, code)))
-        return replace(self, frame=frame, base=frame, reassigned=frozenset(), base_has_joins=bool(self.lookups))
+        has_joins = bool(self.lookups)
+        return replace(self, frame=frame, base=frame, reassigned=frozenset(), base_has_joins=has_joins)
 
     def update(self, conditions: Mapping[str, Column], values: Mapping[str, Column]) -> Ledger:
         """Assign `values` where a rule's condition holds. The first rule that matches is the one recorded."""
@@ -98,22 +102,34 @@ class Ledger:
     def rows(self, *columns: str) -> DataFrame:
         """The current values of the rows that are not deleted."""
         frame = self.base if self.reassigned.isdisjoint(columns) else self.frame
-        return frame.where("_deleted_by IS NULL").selectExpr(*[f"`{column}`" for column in columns])
+        return frame.where("_deleted_by IS NULL").selectExpr(*map(quoted, columns))
 
     def touched(self) -> DataFrame:
-        """The rows that some rule hit, with their lookups and the codes of those `rules` in order."""
-        return self.frame.where(_IS_TOUCHED).selectExpr("*", f"{_RULES} AS rules")
+        """The rows that some rule hit, with their marks and lookups."""
+        return self.frame.where(_IS_TOUCHED)
 
     def history(self) -> DataFrame:
-        """One row per `rule` and row that it hit, with the values that the row had just after that rule."""
-        steps = self.touched().selectExpr("*", "posexplode(rules) AS (_step, rule)")
+        """One row per `_rule` and row that it hit, with the values that the row had just after that rule."""
+        steps = self.touched().selectExpr("*", f"posexplode({_RULES}) AS (_step, _rule)")
         values = [
             f"IF(_step + 1 < size(_earlier), _earlier[_step + 1].{column}, {column}) AS {column}"
             if column in EDITABLE.get(self.table, ())
-            else f"`{column}`"
+            else quoted(column)
             for column in self.columns
         ]
-        return steps.selectExpr("rule", *values)
+        return steps.selectExpr("_rule", *values)
+
+
+def count_hits(ledgers: Iterable[Ledger]) -> dict[str, int]:
+    """By rule code, the rows hit in all these tables. One job does the counting."""
+    marks = reduce(DataFrame.union, [ledger.frame.selectExpr(*_MARKS[:2]) for ledger in ledgers])
+    hits = marks.where(_IS_TOUCHED).selectExpr(f"explode({_RULES}) AS rule")
+    return dict(hits.groupBy("rule").count().collect())
+
+
+def rules_that_hit() -> Column:
+    """In `Ledger.touched`, the codes of the rules that hit the row, in order."""
+    return F.expr(_RULES)
 
 
 def original(column: str) -> Column:

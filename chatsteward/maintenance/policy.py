@@ -13,7 +13,7 @@ from chatsteward.operators.activity import with_last_activity
 _ACTIVITY_TABLES = ("users", "sessions", "status")
 
 
-@deletes("P1", "users", reads=("posts",))
+@deletes("P1", "users", reads=("posts",), watches=("posts",))
 def purge_unverified_users(scope: Scope) -> Column:
     """Accounts that never verified their address, and have neither been updated nor posted lately.
 
@@ -95,7 +95,7 @@ def member_count(scope: Scope) -> Column:
     return F.coalesce(scope.lookup("_size", "id", _member_counts)["members"], F.lit(0))
 
 
-@deletes("P7", "channels", reads=("channelmembers",))
+@deletes("P7", "channels", reads=("channelmembers",), watches=("channels",))
 def purge_idle_solo_channels(scope: Scope) -> Column:
     """Long-silent channels that are not public and have nobody left to talk to."""
     limit = months_before(scope.settings.now, scope.settings.idle_channel_months)

@@ -10,7 +10,7 @@ from chatsteward.functions.predicates import is_soft_deleted
 from chatsteward.maintenance.rule import Effect, Rule, Scope, deletes
 
 
-@deletes("D1", "posts")
+@deletes("D1", "posts", watches=("posts",))
 def purge_deleted_posts(scope: Scope) -> Column:
     """Soft-deleted posts, after a grace period in which they can be restored."""
     limit = days_before(scope.settings.now, scope.settings.deleted_post_days)
@@ -35,7 +35,7 @@ def _soft_deleted_rows(scope: Scope) -> Column:
 
 
 def _purge(code: str, name: str, table: str) -> Rule:
-    return Rule(code, name, table, Effect.DELETE, (), _soft_deleted_rows)
+    return Rule(code, name, table, Effect.DELETE, _soft_deleted_rows)
 
 
 RULES = (

@@ -28,14 +28,14 @@ def _deleted_posts(scope: Scope) -> DataFrame:
     return scope.table("posts", "id", "deleteat").where(is_soft_deleted())
 
 
-@updates("C1", "threads", reads=("posts",))
+@updates("C1", "threads", reads=("posts",), watches=("posts",))
 def propagate_thread_deletes(scope: Scope) -> Update:
     """The summary of a soft-deleted post takes over its deletion time."""
     root = scope.lookup("_root", "postid", _deleted_posts)
     return Update(is_live("threaddeleteat") & root.isNotNull(), {"threaddeleteat": root["deleteat"]})
 
 
-@updates("C2", "posts", reads=("posts",))
+@updates("C2", "posts", reads=("posts",), watches=("posts",))
 def propagate_reply_deletes(scope: Scope) -> Update:
     """The live replies to a soft-deleted post take over its deletion time."""
     root = scope.lookup("_root", "rootid", _deleted_posts, only=is_reply())
@@ -47,7 +47,7 @@ def _actual_threads(scope: Scope) -> DataFrame:
     return summaries.selectExpr("postid AS id", "replycount", "participants")
 
 
-@updates("C3", "threads", reads=("posts",))
+@updates("C3", "threads", reads=("posts",), watches=("posts",))
 def rebuild_thread_summaries(scope: Scope) -> Update:
     """Reply counts and participants that are known to be stale. A thread without replies stays as it is."""
     actual = scope.lookup("_actual", "postid", _actual_threads)
@@ -94,19 +94,19 @@ def _clamp(scope: Scope, read_mark: str, counter: str) -> Update:
     return Update(F.col(read_mark) > limit, {read_mark: limit})
 
 
-@updates("C6", "channelmembers", reads=("channels",))
+@updates("C6", "channelmembers", reads=("channels",), watches=("channels",))
 def clamp_member_counts(scope: Scope) -> Update:
     """Nobody has read more messages than the channel holds."""
     return _clamp(scope, "msgcount", "totalmsgcount")
 
 
-@updates("C7", "channelmembers", reads=("channels",))
+@updates("C7", "channelmembers", reads=("channels",), watches=("channels",))
 def clamp_member_root_counts(scope: Scope) -> Update:
     """Nobody has read more root messages than the channel holds."""
     return _clamp(scope, "msgcountroot", "totalmsgcountroot")
 
 
-@updates("C8", "channelmembers", reads=("channels",))
+@updates("C8", "channelmembers", reads=("channels",), watches=("channels",))
 def clamp_member_last_viewed(scope: Scope) -> Update:
     """Nobody's read mark is later than the channel's last post."""
     return _clamp(scope, "lastviewedat", "lastpostat")

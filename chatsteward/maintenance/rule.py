@@ -57,24 +57,33 @@ class Effect(Enum):
 
 @dataclass(frozen=True)
 class Rule:
-    """`code` is the rule's short name in logs. `reads` lists the tables it consults."""
+    """`code` is the rule's short name in logs.
+
+    Once a rule has run, it finds nothing more until rows vanish from a table that it `reads`, or rows are
+    updated in a table that it `watches`.
+    """
 
     code: str
     name: str
     table: str
     effect: Effect
-    reads: tuple[str, ...]
     define: Callable[[Scope], Column | Update | DataFrame]
+    reads: tuple[str, ...] = ()
+    watches: tuple[str, ...] = ()
 
     @property
     def action(self) -> str:
         """The word that logs use for the rule's effect on a row."""
         return {Effect.DELETE: "delete", Effect.REPLACE: "insert"}.get(self.effect, "update")
 
+    def is_affected_by(self, other: Rule) -> bool:
+        """Whether the changes of `other` can give this rule new rows to hit."""
+        return other.table in (self.reads if other.effect is Effect.DELETE else self.watches)
+
 
 def _declaration(effect: Effect) -> Callable[..., Callable[[Callable], Rule]]:
-    def declare(code: str, table: str, reads: tuple[str, ...] = ()) -> Callable[[Callable], Rule]:
-        return lambda define: Rule(code, define.__name__, table, effect, reads, define)
+    def declare(code: str, table: str, **inputs: tuple[str, ...]) -> Callable[[Callable], Rule]:
+        return lambda define: Rule(code, define.__name__, table, effect, define, **inputs)
 
     return declare
 

@@ -2,74 +2,64 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsteward.functions.clock import millis
-from chatsteward.functions.lifetimes import marker
-from chatsteward.maintenance.ledger import EDITABLE, Ledger
+from chatsteward.functions.text import quoted
+from chatsteward.maintenance import slim
+from chatsteward.maintenance.ledger import Ledger, count_hits
 from chatsteward.maintenance.phases import STEPS
 from chatsteward.maintenance.rule import Effect, Rule, Scope
 from chatsteward.operators.joins import union_all
 from chatsteward.session import concurrently
 from chatsteward.settings import Settings
-from chatsteward.sources.schemas import SCHEMAS, row_key
+from chatsteward.sources.schemas import SCHEMAS, row_key_sql
 from chatsteward.sources.scratch import Scratch
 from chatsteward.sources.workspace import Workspace
 
+LOG_COLUMNS = ("step", "rule", "table_name", "action", "row_key")
+
 
 class MaintenanceRun:
     """The tables of a workspace, as the rules applied so far have left them.
 
     Rules only extend query plans. A table is stored in `scratch` when another rule is about to read it
-    and reading it would repeat joins, so no plan grows beyond one table's own rules.
-
-    With `slim_posts`, the rules work on posts whose message is reduced to its expiry marker. Message text
-    and extra columns then stay out of all shuffles and intermediate tables, and are joined back once by
-    id. That pays off when several rules join or store the posts.
+    and reading it would repeat joins, so no plan grows beyond one table's own rules. `slim_posts` keeps
+    message text out of those plans, which pays off when several rules join or store the posts.
     """
 
-    def __init__(self, workspace: Workspace, settings: Settings, scratch: Scratch, slim_posts: bool = False):
+    def __init__(
+        self, workspace: Workspace, settings: Settings, scratch: Scratch, slim_posts: bool = False
+    ) -> None:
+        self.spark = workspace.spark
         self.workspace = workspace
         self.settings = settings
         self.scratch = scratch
         self.rules: list[Rule] = []
-        self._slim_posts = slim_posts
+        self._slim_table = "posts" if slim_posts else None
         self._ledgers: dict[str, Ledger] = {}
         self._unsaved: set[str] = set()
-        self._counts: dict[str, Counter[str]] = {}
+        self._counts: dict[Rule, int] = {}
         self._empty: dict[str, bool] = {}
+        self._is_settled = False
 
-    def apply(self, rules: Sequence[Rule]) -> MaintenanceRun:
-        """Apply `rules` in the given order, each to the tables as the ones before left them."""
-        self.workspace.load(*{table for rule in rules for table in (rule.table, *rule.reads)})
-        scope = _Pass(self, rules)
-        for batch in _batches(rules):
-            self._apply(batch, scope)
-        return self
+    def apply(self, rules: Sequence[Rule], is_due: Callable[[Rule], bool] | None = None) -> MaintenanceRun:
+        """Apply `rules` in the given order, each to the tables as the ones before left them.
 
-    def reapply(self, rules: Sequence[Rule], changed: Collection[str]) -> None:
-        """Apply `rules` once more, after a pass that `changed` the given tables.
-
-        A rule is skipped while its own table and those it reads are as they were when it last ran.
+        `is_due` is asked at each rule's turn, and can have it skipped.
         """
-        before = {table: self._table_counts([table]) for table in self._ledgers}
-
-        def has_changed(table: str) -> bool:
-            if table in self._unsaved:
-                self.save([table])
-            return self._table_counts([table]) != before[table]
-
+        if self._is_settled:
+            raise RuntimeError("no rules can follow once a run is settled")
+        self.workspace.load(*{table for rule in rules for table in (rule.table, *rule.reads)})
         scope = _Pass(self, rules)
         for batch in _batches(rules):
-            table, reads = batch[0].table, batch[0].reads
-            if table in self._unsaved or {table, *reads} & set(changed) or any(map(has_changed, {table, *reads})):
+            if is_due is None or any(map(is_due, batch)):
                 self._apply(batch, scope)
+        return self
 
     def _apply(self, batch: Sequence[Rule], scope: _Pass) -> None:
         rule = batch[0]
@@ -88,19 +78,18 @@ class MaintenanceRun:
                 ledger = Ledger.open(rule.table, definition, inserted_by=rule.code)
         self._ledgers[rule.table] = ledger
         self._unsaved.add(rule.table)
-        self._counts.pop(rule.table, None)
         self._empty.pop(rule.table, None)
+        self._counts = {counted: n_rows for counted, n_rows in self._counts.items() if counted not in batch}
         self.rules += [member for member in batch if member not in self.rules]
 
     def _ledger(self, table: str) -> Ledger:
         if table not in self._ledgers:
             rows = self.workspace[table]
-            if table == "posts" and self._slim_posts:
-                rows = rows.select(*SCHEMAS["posts"].names).withColumn("message", marker())
-            self._ledgers[table] = Ledger.open(table, rows)
-            self._counts[table] = Counter()
+            self._ledgers[table] = Ledger.open(table, slim.slim_posts(rows) if table == self._slim_table else rows)
         return self._ledgers[table]
 
+    # What rules use, through their scope.
+
     def read(self, table: str, *columns: str) -> DataFrame:
         """Some columns of a table's remaining rows, cheap enough to be read again and again."""
         if self._ledger(table).needs_joins(*columns):
@@ -120,9 +109,7 @@ class MaintenanceRun:
             rows = source()
             self._ledgers[table] = self._ledger(table).with_lookup(alias, key, rows, only)
 
-    def unsaved(self) -> dict[str, DataFrame]:
-        """The marked rows of the tables that rules have worked on since they were last stored."""
-        return {table: self._ledgers[table].marked() for table in sorted(self._unsaved)}
+    # Cutting lineage.
 
     def marked(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """The tables with the rules' marks on their rows: all that is needed to `restore` them."""
@@ -135,15 +122,25 @@ class MaintenanceRun:
         self.rules += [rule for rule in rules if rule not in self.rules]
 
     def save(self, tables: Iterable[str]) -> None:
-        marked = self.marked(tables)
-        stored = concurrently(self.scratch.spark, self.scratch.save, marked.values())
-        self.restore(dict(zip(marked, stored, strict=True)))
+        """Store those of `tables` that rules have worked on since they were last stored."""
+        self._store(self.marked(self._unsaved.intersection(tables)))
 
     def settle(self) -> MaintenanceRun:
-        """Store the tables that still have joins to run, for callers who read both rows and changes."""
-        self.save([table for table, ledger in self._ledgers.items() if ledger.lookups])
+        """End the run. Its remaining joins are computed once, for callers who read both rows and changes."""
+        if not self._is_settled:
+            marked = self.marked(table for table, ledger in self._ledgers.items() if ledger.lookups)
+            if table := self._slim_table:
+                marked[table] = self._ledger(table).marked(only_touched=True)
+            self._store(marked)
+            self._is_settled = True
         return self
 
+    def _store(self, marked: Mapping[str, DataFrame]) -> None:
+        stored = concurrently(self.spark, self.scratch.save, marked.values())
+        self.restore(dict(zip(marked, stored, strict=True)))
+
+    # Results.
+
     @property
     def changed_tables(self) -> list[str]:
         """The tables that the applied rules work on."""
@@ -152,40 +149,37 @@ class MaintenanceRun:
     def table(self, name: str) -> DataFrame:
         """A maintained table, with all columns of the input."""
         ledger = self._ledger(name)
-        if not (name == "posts" and self._slim_posts):
-            return ledger.rows(*ledger.columns)
-        posts, editable = self.workspace["posts"], EDITABLE["posts"]
-        edits = self.scratch.save(ledger.touched().select("id", F.struct("_deleted_by", *editable).alias("_edit")))
-        return (
-            posts.join(edits, "id", "left")
-            .where("_edit._deleted_by IS NULL")
-            .withColumns({c: F.expr(f"IF(_edit IS NULL, {c}, _edit.{c})") for c in editable})
-            .select(*posts.columns)
-        )
+        if name == self._slim_table:
+            return slim.full_posts(self.workspace[name], ledger)
+        return ledger.rows(*ledger.columns)
 
     def touched(self, table: str) -> DataFrame:
-        """The rows that some rule hit, in their last state, with the codes of those `rules`."""
+        """The rows that some rule hit, in their last state."""
         return self._ledger(table).touched()
 
-    def changes(self, table: str, whole_rows: bool = False) -> DataFrame:
-        """One row per rule and row that it hit, with the row's values just after that rule.
+    def changes(self, table: str, as_json: bool = False) -> DataFrame:
+        """One row per rule and row that it hit: the LOG_COLUMNS, and the row's values just after that rule.
 
-        `step`, `rule`, `action`, `table_name` and `row_key` come first. Slimmed posts get their text back
-        only if `whole_rows` asks for it.
+        The values are the table's declared columns. With `as_json` they are instead the object `row_json`,
+        which has all columns, and the full text even of slim posts.
         """
-        history = self._ledger(table).history()
-        if whole_rows and table == "posts" and self._slim_posts:
-            posts = self.workspace["posts"]
-            history = history.select("rule", "id", *EDITABLE["posts"]).join(posts.drop(*EDITABLE["posts"]), "id")
-            history = history.select("rule", *posts.columns)
-        facts = {rule.code: {"step": STEPS[rule], "action": rule.action} for rule in self.rules}
-        about = F.from_json(F.lit(json.dumps(facts)), "map<string, struct<step: int, action: string>>")[F.col("rule")]
-        return history.select(
-            about["step"].alias("step"),
-            about["action"].alias("action"),
-            F.lit(table).alias("table_name"),
-            row_key(table).alias("row_key"),
-            "*",
+        ledger = self._ledger(table)
+        needs_text = as_json and table == self._slim_table
+        history = slim.full_history(self.workspace[table], ledger) if needs_text else ledger.history()
+        values = SCHEMAS[table].names
+        if as_json:
+            row = ", ".join(quoted(column) for column in history.columns if column != "_rule")
+            values = [f"to_json(struct({row}), map('ignoreNullFields', 'false')) AS row_json"]
+        rules = [rule for rule in STEPS if rule.table == table]
+        steps = ", ".join(f"'{rule.code}', {STEPS[rule]}" for rule in rules)
+        actions = ", ".join(f"'{rule.code}', '{rule.action}'" for rule in rules)
+        return history.selectExpr(
+            f"map({steps})[_rule] AS step",
+            "_rule AS rule",
+            f"'{table}' AS table_name",
+            f"map({actions})[_rule] AS action",
+            f"{row_key_sql(table)} AS row_key",
+            *values,
         )
 
     def all_changes(self, *columns: str) -> DataFrame:
@@ -194,19 +188,13 @@ class MaintenanceRun:
         present = (rows.selectExpr(*[c for c in columns if c in rows.columns]) for rows in per_table)
         return union_all(present).select(*columns)
 
-    def counts(self) -> dict[Rule, int]:
-        """How many rows each applied rule has hit."""
-        by_code = self._table_counts(self.changed_tables)
-        return {rule: by_code[rule.code] for rule in self.rules}
-
-    def _table_counts(self, tables: Sequence[str]) -> Counter[str]:
-        if uncounted := [table for table in tables if table not in self._counts]:
-            hits = union_all(self.touched(table).selectExpr("explode(rules) AS rule") for table in uncounted)
-            found = dict(hits.groupBy("rule").count().collect())
-            for table in uncounted:
-                codes = [rule.code for rule in self.rules if rule.table == table]
-                self._counts[table] = Counter({code: found.get(code, 0) for code in codes})
-        return sum((self._counts[table] for table in tables), Counter())
+    def counts(self, rules: Iterable[Rule] | None = None) -> dict[Rule, int]:
+        """How many rows each of `rules` has hit so far; by default, each rule that was applied."""
+        rules = list(self.rules if rules is None else rules)
+        if uncounted := {rule.table for rule in rules if rule not in self._counts}:
+            by_code = count_hits(self._ledgers[table] for table in uncounted)
+            self._counts |= {rule: by_code.get(rule.code, 0) for rule in self.rules if rule.table in uncounted}
+        return {rule: self._counts[rule] for rule in rules}
 
 
 def _batches(rules: Iterable[Rule]) -> Iterator[list[Rule]]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +22,11 @@ def examples(posts: DataFrame) -> DataFrame:
 
 
 def train(rows: DataFrame, path: str) -> PipelineModel:
-    """Naive Bayes over the words of the whole message, which takes a single pass over the posts."""
+    """A regression on the words of the whole message. Its penalty keeps rare words from deciding."""
     stages = [
         RegexTokenizer(inputCol="message", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}]+|\S", gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
-        NaiveBayes(smoothing=0.1),
+        LogisticRegression(regParam=0.02, elasticNetParam=0.5, maxIter=40, tol=1e-4),
     ]
     labelled = rows.withColumn("label", F.col("is_webhook").cast("double"))
     return fit_and_save(stages, with_prior(labelled, {"message": ""}), path)

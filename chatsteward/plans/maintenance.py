@@ -17,8 +17,6 @@ from chatsteward.sources.scratch import Scratch, output_folder, saved
 from chatsteward.sources.store import ReplaceDates, Store
 from chatsteward.sources.workspace import Source, open_snapshot, open_workspace, row_counts, scan_tables
 
-_LOG_COLUMNS = ("step", "rule", "table_name", "action", "row_key")
-
 
 def table_maintenance_run(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE, target: str | None = None
@@ -103,13 +101,8 @@ def maintenance_change_log(
     store, today = Store(spark, output_folder(spark, target)), settings.today
     with Scratch(spark) as scratch:
         run = job.run_maintenance(open_workspace(spark, source), replace(settings, dry_run=True), scratch)
-        entries = []
-        for table in run.settle().changed_tables:
-            changes = run.changes(table, whole_rows=True)
-            row = F.struct(*[column for column in changes.columns if column not in _LOG_COLUMNS])
-            row_json = F.to_json(row, {"ignoreNullFields": "false"})
-            entries.append(changes.select(*_LOG_COLUMNS, row_json.alias("row_json")))
-        dated = union_all(entries).withColumn("run_date", F.lit(today))
+        entries = union_all(run.changes(table, as_json=True) for table in run.settle().changed_tables)
+        dated = entries.withColumn("run_date", F.lit(today))
         store.commit({"change_log": ReplaceDates(dated, "run_date", today, today)})
     return store.read("change_log").where(F.col("run_date") == today).drop("run_date")
 
@@ -125,7 +118,8 @@ def maintenance_fixed_point(
         run = job.run_maintenance(open_workspace(spark, source), settings, scratch)
         passes = job.run_to_fixed_point(run)
         if not settings.dry_run:
-            job.write_snapshot(run, Store(spark, output_folder(spark, target)), {"pass_counts": passes})
+            store = Store(spark, output_folder(spark, target))
+            job.write_snapshot(run.settle(), store, {"pass_counts": passes})
     return passes
 
 

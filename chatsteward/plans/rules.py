@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from chatsteward.maintenance import expiry, orphans, policy, purge, repair, retention
 from chatsteward.maintenance.job import flag_faults, require_placeholder
-from chatsteward.maintenance.ledger import original
+from chatsteward.maintenance.ledger import original, rules_that_hit
 from chatsteward.maintenance.phases import rules_named
 from chatsteward.maintenance.rule import Rule
-from chatsteward.maintenance.run import MaintenanceRun
+from chatsteward.maintenance.run import LOG_COLUMNS, MaintenanceRun
 from chatsteward.operators.joins import union_all
 from chatsteward.settings import EXAMPLE_SITE, Settings
 from chatsteward.sources.scratch import Scratch, literal_table, output_folder
@@ -44,27 +44,29 @@ def _publish(run: MaintenanceRun, changes: DataFrame, target: str | None, **logs
     """Publish the run's tables and `changes` together, and return the latter."""
     if run.settings.dry_run:
         return changes
-    spark = run.scratch.spark
     with run.scratch:
         if _INHERITANCE_RULES.intersection(run.rules) and "users" in run.changed_tables:
             require_placeholder(run)
-        store = Store(spark, output_folder(spark, target))
+        store = Store(run.spark, output_folder(run.spark, target))
         store.commit({table: run.table(table) for table in run.changed_tables} | {"changes": changes} | logs)
     return store.read("changes")
 
 
-def _rule_counts(run: MaintenanceRun) -> DataFrame:
-    counts = run.counts()
+def _publish_with_counts(run: MaintenanceRun, target: str | None, *columns: str) -> DataFrame:
+    """Like `_publish` for the given columns of all changes, and with `rule_counts`, zeros included."""
+    changes = run.scratch.save(run.all_changes(*columns))
+    by_code = dict(changes.groupBy("rule").count().collect())
+    counts = {rule: by_code.get(rule.code, 0) for rule in run.rules}
     flag_faults(counts)
     rows = [(rule.code, rule.name, rule.table, n_rows) for rule, n_rows in counts.items()]
     for row in rows:
         log.info("%s %s on %s: %d rows", *row)
-    columns = "rule string, name string, table_name string, n_rows bigint"
-    return literal_table(run.scratch.spark, rows, columns).coalesce(1)
+    rule_counts = literal_table(run.spark, rows, "rule string, name string, table_name string, n_rows bigint")
+    return _publish(run, changes, target, rule_counts=rule_counts.coalesce(1))
 
 
 def _first_rule() -> Column:
-    return F.col("rules")[0].alias("rule")
+    return rules_that_hit()[0].alias("rule")
 
 
 def apply_rules(
@@ -76,8 +78,7 @@ def apply_rules(
 ) -> DataFrame:
     """Apply any rules, given by name or code, in their usual order."""
     run = _run(spark, source, settings, *rules_named(rules)).settle()
-    changes = run.all_changes("step", "rule", "table_name", "action", "row_key")
-    return _publish(run, changes, target, rule_counts=_rule_counts(run))
+    return _publish_with_counts(run, target, *LOG_COLUMNS)
 
 
 def account_policy_run(
@@ -150,8 +151,7 @@ def orphan_cascade_run(
 ) -> DataFrame:
     """One ordered pass over all tables that removes the rows whose parent is gone."""
     run = _run(spark, source, settings, *orphans.RULES).settle()
-    changes = run.all_changes("rule", "table_name", "row_key")
-    return _publish(run, changes, target, rule_counts=_rule_counts(run))
+    return _publish_with_counts(run, target, "rule", "table_name", "row_key")
 
 
 def orphan_channels_and_commands(
@@ -226,8 +226,7 @@ def consistency_repair_run(
 ) -> DataFrame:
     """All repairs in order: pass deletions on, rebuild counters, cap read marks and undo server faults."""
     run = _run(spark, source, settings, *repair.RULES)
-    changes = run.all_changes("rule", "table_name", "row_key", "action")
-    return _publish(run, changes, target, rule_counts=_rule_counts(run))
+    return _publish_with_counts(run, target, "rule", "table_name", "row_key", "action")
 
 
 def thread_delete_propagation(
@@ -262,8 +261,8 @@ def channel_counter_rebuild(
         "totalmsgcountroot",
         "lastpostat",
         "lastrootpostat",
-        F.array_contains("rules", repair.rebuild_channel_counts.code).alias("counts_changed"),
-        F.array_contains("rules", repair.rewind_channel_last_post.code).alias("times_changed"),
+        F.array_contains(rules_that_hit(), repair.rebuild_channel_counts.code).alias("counts_changed"),
+        F.array_contains(rules_that_hit(), repair.rewind_channel_last_post.code).alias("times_changed"),
     )
     return _publish(run, changes, target)
 
@@ -273,7 +272,7 @@ def member_counter_clamp(
 ) -> DataFrame:
     """Lower the read marks that lie beyond their channel's counters, so that unread counts are right."""
     run = _run(spark, source, settings, *repair.READ_MARK_RULES)
-    rules = F.array_join("rules", ",").alias("rules")
+    rules = F.array_join(rules_that_hit(), ",").alias("rules")
     marks = ("msgcount", "msgcountroot", "lastviewedat")
     return _publish(run, run.touched("channelmembers").select("channelid", "userid", *marks, rules), target)
 

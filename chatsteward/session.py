@@ -18,6 +18,8 @@ SPARK_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A maintenance run generates far more than the default of 100 classes, and reuses many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every Column makes building the maintenance plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -26,7 +28,9 @@ SPARK_SETTINGS = {
 
 
 def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session. Leave `master` out under spark-submit."""
+    """The active session as it is, or else a new one. Leave `master` out under spark-submit."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("chatsteward").config(map=SPARK_SETTINGS | dict(extra or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 _MAIN_COLUMNS = {
@@ -87,10 +86,10 @@ class SchemaError(ValueError):
     """An input lacks a declared table or column, or a column has another type."""
 
 
-def row_key(table: str) -> Column:
-    """The text by which logs name a row of `table`."""
-    parts = [F.coalesce(F.col(column).cast("string"), F.lit("")) for column in _NAMED_BY[table]]
-    return F.concat_ws("/", *parts)
+def row_key_sql(table: str) -> str:
+    """An expression for the text by which logs name a row of `table`."""
+    parts = ", ".join(f"coalesce(string({column}), '')" for column in _NAMED_BY[table])
+    return f"concat_ws('/', {parts})"
 
 
 def checked(table: str, rows: DataFrame) -> DataFrame:
