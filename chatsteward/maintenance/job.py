@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsteward.maintenance import expiry, orphans, policy, repair
-from chatsteward.maintenance.phases import ALL_RULES, PHASES, STEPS, enabled
+from chatsteward.maintenance.phases import PHASES, STEPS, enabled
 from chatsteward.maintenance.rule import Effect, Rule
 from chatsteward.maintenance.run import MaintenanceRun
 from chatsteward.operators.joins import union_all
@@ -81,15 +81,13 @@ def run_to_fixed_point(run: MaintenanceRun) -> DataFrame:
 def _repeat(run: MaintenanceRun, last_hits: Collection[Rule], totals: Mapping[Rule, int]) -> None:
     """One more pass. It skips each rule for which nothing of consequence has changed since its last turn."""
 
-    def is_due(rule: Rule) -> bool:
+    def changed_inputs(rule: Rule) -> set[str]:
         causes = [cause for cause in totals if rule.is_affected_by(cause)]
-        if any(cause in last_hits and STEPS[cause] >= STEPS[rule] for cause in causes):
-            return True
-        preceding = [cause for cause in causes if STEPS[cause] < STEPS[rule]]
-        run.save(cause.table for cause in preceding)
-        return any(n_rows > totals[cause] for cause, n_rows in run.counts(preceding).items())
+        in_last_pass = {cause.table for cause in causes if cause in last_hits and STEPS[cause] >= STEPS[rule]}
+        preceding = [cause for cause in causes if STEPS[cause] < STEPS[rule] and cause.table not in in_last_pass]
+        return in_last_pass | {cause.table for cause, n_rows in run.counts(preceding).items() if n_rows > totals[cause]}
 
-    run.apply(list(run.rules), is_due)
+    run.apply(list(run.rules), changed_inputs)
 
 
 def report(run: MaintenanceRun) -> dict[str, DataFrame]:

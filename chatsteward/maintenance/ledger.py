@@ -7,7 +7,7 @@ from the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -49,7 +49,8 @@ class Ledger:
     base: DataFrame
     reassigned: frozenset[str] = frozenset()
     lookups: frozenset[str] = frozenset()
-    base_has_joins: bool = False
+    frame_shuffles: bool = False
+    base_shuffles: bool = False
 
     @classmethod
     def open(cls, table: str, rows: DataFrame, inserted_by: str | None = None) -> Ledger:
@@ -71,14 +72,23 @@ class Ledger:
         return rows.where(_IS_TOUCHED) if only_touched else rows
 
     def with_lookup(self, alias: str, key: str, source: DataFrame, only: Column | None) -> Ledger:
-        details = [column for column in source.columns if column != "id"] or ["true AS found"]
-        packed = source.selectExpr(f"id AS {key}", f"struct({', '.join(details)}) AS {alias}")
-        return replace(self, frame=lookup(self.frame, packed, key, only), lookups=self.lookups | {alias})
+        frame = lookup(self.frame, _packed(source, key, alias), key, only)
+        return replace(self, frame=frame, lookups=self.lookups | {alias}, frame_shuffles=True)
+
+    def with_small_lookup(self, alias: str, key: str, source: DataFrame, only: Column | None) -> Ledger:
+        """For a `source` whose size has been checked against the broadcast threshold."""
+        small = F.broadcast(_packed(source, "_key", alias))
+        matches = F.expr(f"{key} = _key")
+        frame = self.frame.join(small, matches if only is None else matches & only, "left").drop("_key")
+        return replace(self, frame=frame, lookups=self.lookups | {alias})
+
+    def reshaped(self, columns: Sequence[str], reshape: Callable[[DataFrame], DataFrame]) -> Ledger:
+        """The same rows and marks, with the table's columns turned into `columns` by `reshape`."""
+        return replace(self, columns=tuple(columns), frame=reshape(self.frame), base=reshape(self.base))
 
     def delete(self, code: str, where: Column) -> Ledger:
         frame = self.frame.withColumn("_deleted_by", F.coalesce("_deleted_by", F.when(where, code)))
-        has_joins = bool(self.lookups)
-        return replace(self, frame=frame, base=frame, reassigned=frozenset(), base_has_joins=has_joins)
+        return replace(self, frame=frame, base=frame, reassigned=frozenset(), base_shuffles=self.frame_shuffles)
 
     def update(self, conditions: Mapping[str, Column], values: Mapping[str, Column]) -> Ledger:
         """Assign `values` where a rule's condition holds. The first rule that matches is the one recorded."""
@@ -95,9 +105,9 @@ class Ledger:
         frame = frame.withColumns(assignments).drop("_hit")
         return replace(self, frame=frame, reassigned=self.reassigned | values.keys())
 
-    def needs_joins(self, *columns: str) -> bool:
-        """Whether reading these columns means running joins."""
-        return self.base_has_joins if self.reassigned.isdisjoint(columns) else bool(self.lookups)
+    def shuffles(self, *columns: str) -> bool:
+        """Whether reading these columns means shuffling the table."""
+        return self.base_shuffles if self.reassigned.isdisjoint(columns) else self.frame_shuffles
 
     def rows(self, *columns: str) -> DataFrame:
         """The current values of the rows that are not deleted."""
@@ -120,6 +130,11 @@ class Ledger:
         return steps.selectExpr("_rule", *values)
 
 
+def _packed(source: DataFrame, key: str, alias: str) -> DataFrame:
+    details = [column for column in source.columns if column != "id"] or ["true AS found"]
+    return source.selectExpr(f"id AS {key}", f"struct({', '.join(details)}) AS {alias}")
+
+
 def count_hits(ledgers: Iterable[Ledger]) -> dict[str, int]:
     """By rule code, the rows hit in all these tables. One job does the counting."""
     marks = reduce(DataFrame.union, [ledger.frame.selectExpr(*_MARKS[:2]) for ledger in ledgers])

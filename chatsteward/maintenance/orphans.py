@@ -6,6 +6,9 @@ parent table has no rows at all.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +16,47 @@ from chatsteward.functions.predicates import PRIVATE, is_reply
 from chatsteward.maintenance.policy import member_count
 from chatsteward.maintenance.rule import Scope, deletes
 from chatsteward.operators.files import attachments
-from chatsteward.operators.joins import union_all
-from chatsteward.sources.schemas import KEYS
+from chatsteward.operators.joins import missing_ids, union_all
+from chatsteward.sources.schemas import KEYS, SCHEMAS
+
+# The parents that many tables name, by the column that names them.
+_PARENTS = {"userid": "users", "channelid": "channels", "postid": "posts"}
+# The categories of preferences whose `name` is an id of those parents.
+_NAMING_CATEGORIES = {
+    "users": ["direct_channel_show"],
+    "channels": ["channel_approximate_view_time", "favorite_channel"],
+    "posts": ["flagged_post"],
+}
+
+
+def _lost_ids(scope: Scope, column: str, parent: str) -> DataFrame:
+    """The ids that child tables name and `parent` lacks. One join serves the rules of all those tables."""
+    children = sorted({rule.table for rule in RULES if parent in rule.reads and scope.includes(rule)})
+    named = [scope.table(table, column) for table in children if column in SCHEMAS[table].names]
+    if "preferences" in children:
+        is_id = F.col("category").isin(_NAMING_CATEGORIES[parent])
+        named.append(scope.table("preferences", "category", "name").where(is_id).selectExpr(f"name AS {column}"))
+    return missing_ids(union_all(named), scope.table(parent, "id"))
+
+
+_LOST_IDS = {parent: partial(_lost_ids, column=column, parent=parent) for column, parent in _PARENTS.items()}
+
+
+def _is_lost(scope: Scope, column: str, parent: str) -> Column:
+    if not scope.has_changed(parent):
+        return F.lit(False)
+    if scope.is_empty(parent):
+        return F.lit(True)
+    return scope.lookup_rare(f"_{column}_not_in_{parent}", column, _LOST_IDS[parent]).isNotNull()
+
+
+def _is_gone(scope: Scope, *columns: str) -> Column:
+    """Whether any of these columns names a user, channel or post that no longer exists."""
+    return reduce(or_, [_is_lost(scope, column, _PARENTS[column]) for column in columns])
 
 
 def _dangles(scope: Scope, column: str, parent: str, key: str = "id") -> Column:
-    """Whether `column` certainly names no row of `parent`.
+    """Whether `column` certainly names no row of `parent`, whose `key` can be null or repeat.
 
     This is SQL's NOT IN. Spark would run that by broadcasting the parent, whatever its size; here it is an
     ordinary join, plus two facts about the parent as a whole.
@@ -33,34 +71,6 @@ def _dangles(scope: Scope, column: str, parent: str, key: str = "id") -> Column:
     return is_certain & scope.lookup(f"_{column}_in_{parent}", column, lambda _: parents).isNull()
 
 
-def _find_lost_posts(scope: Scope) -> DataFrame:
-    """The post ids that other tables name and that no post has.
-
-    Posts are by far the largest parent. Their ids are shuffled once here, instead of once per child table.
-    """
-    marks = (orphan_reactions, orphan_post_priorities, orphan_acknowledgements)
-    children = [rule.table for rule in (orphan_threads, orphan_thread_members, *marks) if scope.includes(rule)]
-    named = [scope.table(table, "postid") for table in children]
-    if scope.includes(orphan_flagged_preferences):
-        flagged = scope.table("preferences", "category", "name").where(_is_category("flagged_post"))
-        named.append(flagged.selectExpr("name AS postid"))
-    return union_all(named).toDF("id").distinct().join(scope.table("posts", "id"), "id", "left_anti")
-
-
-def _post_is_gone(scope: Scope, column: str = "postid") -> Column:
-    if scope.is_empty("posts"):
-        return F.lit(True)
-    return scope.lookup("_lost_post", column, lambda _: scope.shared(_find_lost_posts)).isNotNull()
-
-
-def _user_is_gone(scope: Scope) -> Column:
-    return _dangles(scope, "userid", "users")
-
-
-def _channel_is_gone(scope: Scope) -> Column:
-    return _dangles(scope, "channelid", "channels")
-
-
 def _team_is_gone(scope: Scope) -> Column:
     return _dangles(scope, "teamid", "teams")
 
@@ -90,96 +100,95 @@ def orphan_private_channels(scope: Scope) -> Column:
 @deletes("O4", "posts", reads=("channels", "users"))
 def orphan_posts(scope: Scope) -> Column:
     """Posts whose channel or author is gone."""
-    return _channel_is_gone(scope) | _user_is_gone(scope)
+    return _is_gone(scope, "channelid", "userid")
 
 
 def _lost_roots(scope: Scope) -> DataFrame:
-    roots = scope.table("posts", "rootid").where(is_reply()).toDF("id").distinct()
-    return roots.join(scope.table("posts", "id"), "id", "left_anti")
+    return missing_ids(scope.table("posts", "rootid").where(is_reply()), scope.table("posts", "id"))
 
 
 @deletes("O5", "posts", reads=("posts",))
 def orphan_replies(scope: Scope) -> Column:
     """Replies to a vanished post. Replies to those replies go in the next run."""
-    return scope.lookup("_lost_root", "rootid", _lost_roots, only=is_reply()).isNotNull()
+    return scope.lookup_rare("_lost_root", "rootid", _lost_roots, only=is_reply()).isNotNull()
 
 
 @deletes("O6", "threads", reads=("posts",))
 def orphan_threads(scope: Scope) -> Column:
     """Thread summaries whose root is gone, or that record no replies."""
-    return _post_is_gone(scope) | (F.col("replycount") == 0)
+    return _is_gone(scope, "postid") | (F.col("replycount") == 0)
 
 
 @deletes("O7", "threadmemberships", reads=("threads", "posts", "users"))
 def orphan_thread_members(scope: Scope) -> Column:
     """Followers of vanished threads, and vanished followers."""
-    return _dangles(scope, "postid", "threads", key="postid") | _post_is_gone(scope) | _user_is_gone(scope)
+    return _dangles(scope, "postid", "threads", key="postid") | _is_gone(scope, "postid", "userid")
 
 
 @deletes("O8", "reactions", reads=("posts", "users"))
 def orphan_reactions(scope: Scope) -> Column:
     """Reactions whose post or user is gone."""
-    return _post_is_gone(scope) | _user_is_gone(scope)
+    return _is_gone(scope, "postid", "userid")
 
 
 @deletes("O9", "postspriority", reads=("posts",))
 def orphan_post_priorities(scope: Scope) -> Column:
     """Priority marks of vanished posts."""
-    return _post_is_gone(scope)
+    return _is_gone(scope, "postid")
 
 
 @deletes("O10", "postacknowledgements", reads=("posts", "users"))
 def orphan_acknowledgements(scope: Scope) -> Column:
     """Read confirmations whose post or user is gone."""
-    return _post_is_gone(scope) | _user_is_gone(scope)
+    return _is_gone(scope, "postid", "userid")
 
 
 @deletes("O11", "channelmembers", reads=("channels", "users"))
 def orphan_channel_members(scope: Scope) -> Column:
     """Channel memberships whose channel or user is gone."""
-    return _channel_is_gone(scope) | _user_is_gone(scope)
+    return _is_gone(scope, "channelid", "userid")
 
 
 @deletes("O12", "channelmemberhistory", reads=("channels", "users"))
 def orphan_member_history(scope: Scope) -> Column:
     """Past stays whose channel or user is gone."""
-    return _channel_is_gone(scope) | _user_is_gone(scope)
+    return _is_gone(scope, "channelid", "userid")
 
 
 @deletes("O13", "teammembers", reads=("users",))
 def orphan_team_members(scope: Scope) -> Column:
     """Team memberships of vanished users. The team is not checked."""
-    return _user_is_gone(scope)
+    return _is_gone(scope, "userid")
 
 
 @deletes("O14", "groupmembers", reads=("usergroups", "users"))
 def orphan_group_members(scope: Scope) -> Column:
     """Group memberships whose group or user is gone."""
-    return _dangles(scope, "groupid", "usergroups") | _user_is_gone(scope)
+    return _dangles(scope, "groupid", "usergroups") | _is_gone(scope, "userid")
 
 
 @deletes("O15", "status", reads=("users",))
 def orphan_statuses(scope: Scope) -> Column:
     """Presence of vanished users."""
-    return _user_is_gone(scope)
+    return _is_gone(scope, "userid")
 
 
 @deletes("O16", "sidebarcategories", reads=("teams", "users"))
 def orphan_sidebar_categories(scope: Scope) -> Column:
     """Sidebar sections whose team or user is gone."""
-    return _team_is_gone(scope) | _user_is_gone(scope)
+    return _team_is_gone(scope) | _is_gone(scope, "userid")
 
 
 @deletes("O17", "sidebarchannels", reads=("channels", "sidebarcategories"))
 def orphan_sidebar_channels(scope: Scope) -> Column:
     """Sidebar entries whose channel or section is gone."""
-    return _channel_is_gone(scope) | _dangles(scope, "categoryid", "sidebarcategories")
+    return _is_gone(scope, "channelid") | _dangles(scope, "categoryid", "sidebarcategories")
 
 
 @deletes("O18", "sessions", reads=("users",))
 def orphan_sessions(scope: Scope) -> Column:
     """Logins of vanished users."""
-    return _user_is_gone(scope)
+    return _is_gone(scope, "userid")
 
 
 def _held_files(scope: Scope) -> DataFrame:
@@ -195,32 +204,32 @@ def orphan_file_records(scope: Scope) -> Column:
 @deletes("O20", "preferences", reads=("users",))
 def orphan_preferences(scope: Scope) -> Column:
     """Settings of vanished users."""
-    return _user_is_gone(scope)
+    return _is_gone(scope, "userid")
 
 
 @deletes("O21", "preferences", reads=("users",))
 def orphan_direct_preferences(scope: Scope) -> Column:
     """Listed direct chats with vanished users."""
-    return _is_category("direct_channel_show") & _dangles(scope, "name", "users")
+    return _is_category("direct_channel_show") & _is_lost(scope, "name", "users")
 
 
 @deletes("O22", "preferences", reads=("channels",))
 def orphan_view_time_preferences(scope: Scope) -> Column:
     """View times of vanished channels. The entry without a name is the user's default."""
     names_a_channel = _is_category("channel_approximate_view_time") & (F.col("name") != "")
-    return names_a_channel & _dangles(scope, "name", "channels")
+    return names_a_channel & _is_lost(scope, "name", "channels")
 
 
 @deletes("O23", "preferences", reads=("channels",))
 def orphan_favorite_preferences(scope: Scope) -> Column:
     """Favourite marks on vanished channels."""
-    return _is_category("favorite_channel") & _dangles(scope, "name", "channels")
+    return _is_category("favorite_channel") & _is_lost(scope, "name", "channels")
 
 
 @deletes("O24", "preferences", reads=("posts",))
 def orphan_flagged_preferences(scope: Scope) -> Column:
     """Flags on vanished posts."""
-    return _is_category("flagged_post") & _post_is_gone(scope, "name")
+    return _is_category("flagged_post") & _is_lost(scope, "name", "posts")
 
 
 CHANNEL_RULES = (orphan_commands, orphan_channels, orphan_private_channels)

@@ -26,7 +26,7 @@ def purge_unverified_users(scope: Scope) -> Column:
     return ~F.col("emailverified") & (F.col("updateat") < limit) & posted.isNull() & ~has_anonymous_post
 
 
-def _find_idle_accounts(scope: Scope) -> DataFrame:
+def _idle_accounts(scope: Scope) -> DataFrame:
     """`id` and `last_activity` of the idle accounts; `as_guest` if the limit for guests applies."""
     settings = scope.settings
     activity = with_last_activity(
@@ -39,10 +39,6 @@ def _find_idle_accounts(scope: Scope) -> DataFrame:
     return activity.where(as_guest | as_anyone).select("id", "last_activity", as_guest.alias("as_guest"))
 
 
-def _idle_accounts(scope: Scope) -> DataFrame:
-    return scope.shared(_find_idle_accounts)
-
-
 def _placeholder(scope: Scope) -> Column:
     return F.lit(scope.settings.placeholder_user)
 
@@ -50,14 +46,14 @@ def _placeholder(scope: Scope) -> Column:
 @updates("P2", "posts", reads=_ACTIVITY_TABLES)
 def reassign_idle_guest_posts(scope: Scope) -> Update:
     """The placeholder inherits the posts of idle guests, so that conversations outlive their authors."""
-    author = scope.lookup("_idle", "userid", _idle_accounts)
+    author = scope.lookup_rare("_idle", "userid", _idle_accounts)
     return Update(author["as_guest"], {"userid": _placeholder(scope)})
 
 
 @deletes("P3", "users", reads=_ACTIVITY_TABLES)
 def purge_idle_guests(scope: Scope) -> Column:
     """Guests with no recent presence, session or account update. Posting is not activity."""
-    return scope.lookup("_idle", "id", _idle_accounts)["as_guest"]
+    return scope.lookup_rare("_idle", "id", _idle_accounts)["as_guest"]
 
 
 @updates("P4", "posts", reads=_ACTIVITY_TABLES)
@@ -66,16 +62,17 @@ def reassign_idle_user_posts(scope: Scope) -> Update:
 
     The lookup may date from before the guests' posts changed hands, so the placeholder is tested apart.
     """
-    author = scope.lookup("_idle", "userid", _idle_accounts)
-    placeholder_is_idle = _idle_accounts(scope).where((F.col("id") == _placeholder(scope)) & ~F.col("as_guest"))
-    is_idle = F.when(F.col("userid") == _placeholder(scope), placeholder_is_idle.exists())
-    return Update(is_idle.otherwise(~author["as_guest"]), {"userid": _placeholder(scope)})
+    author = scope.lookup_rare("_idle", "userid", _idle_accounts)
+    placeholder = _placeholder(scope)
+    idle_placeholder = scope.stored(_idle_accounts).where((F.col("id") == placeholder) & ~F.col("as_guest"))
+    is_idle = F.when(F.col("userid") == placeholder, not idle_placeholder.isEmpty())
+    return Update(is_idle.otherwise(~author["as_guest"]), {"userid": placeholder})
 
 
 @deletes("P5", "users", reads=_ACTIVITY_TABLES)
 def purge_idle_users(scope: Scope) -> Column:
     """All other long-idle accounts."""
-    return ~scope.lookup("_idle", "id", _idle_accounts)["as_guest"]
+    return ~scope.lookup_rare("_idle", "id", _idle_accounts)["as_guest"]
 
 
 @updates("P6", "channels", reads=("users",))

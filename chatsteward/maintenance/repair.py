@@ -17,6 +17,7 @@ from chatsteward.functions.predicates import (
 )
 from chatsteward.maintenance.rule import Scope, Update, deletes, replaces, updates
 from chatsteward.operators.counters import channel_counters, thread_summaries
+from chatsteward.operators.joins import union_all
 from chatsteward.sources.schemas import SCHEMAS
 
 # The post property that is removed, and the sidebar category type of a user's main channel list.
@@ -24,21 +25,26 @@ UNWANTED_PROPERTY = "disable_group_highlight"
 MAIN_CATEGORY = "channels"
 
 
-def _deleted_posts(scope: Scope) -> DataFrame:
-    return scope.table("posts", "id", "deleteat").where(is_soft_deleted())
+def _deleted_roots(scope: Scope) -> DataFrame:
+    """The soft-deleted posts that have replies or a live thread summary. Most deleted posts have neither."""
+    named = [scope.table("posts", "rootid").where(is_reply()).toDF("id")]
+    if scope.includes(propagate_thread_deletes):
+        threads = scope.table("threads", "postid", "threaddeleteat").where(is_live("threaddeleteat"))
+        named.append(threads.selectExpr("postid AS id"))
+    return scope.table("posts", "id", "deleteat").where(is_soft_deleted()).join(union_all(named).distinct(), "id")
 
 
 @updates("C1", "threads", reads=("posts",), watches=("posts",))
 def propagate_thread_deletes(scope: Scope) -> Update:
     """The summary of a soft-deleted post takes over its deletion time."""
-    root = scope.lookup("_root", "postid", _deleted_posts)
+    root = scope.lookup_rare("_root", "postid", _deleted_roots)
     return Update(is_live("threaddeleteat") & root.isNotNull(), {"threaddeleteat": root["deleteat"]})
 
 
 @updates("C2", "posts", reads=("posts",), watches=("posts",))
 def propagate_reply_deletes(scope: Scope) -> Update:
     """The live replies to a soft-deleted post take over its deletion time."""
-    root = scope.lookup("_root", "rootid", _deleted_posts, only=is_reply())
+    root = scope.lookup_rare("_root", "rootid", _deleted_roots, only=is_reply())
     return Update(is_live() & root.isNotNull(), {"deleteat": root["deleteat"]})
 
 
@@ -127,8 +133,8 @@ def _ordinary_channels(scope: Scope) -> DataFrame:
 @deletes("C10", "preferences", reads=("channels",))
 def purge_misfiled_group_preferences(scope: Scope) -> Column:
     """Settings that show an ordinary channel among a user's direct and group chats."""
-    channel = scope.lookup("_channel", "name", _ordinary_channels)
-    return (F.col("category") == "group_channel_show") & channel.isNotNull()
+    shows_a_chat = F.col("category") == "group_channel_show"
+    return shows_a_chat & scope.lookup("_channel", "name", _ordinary_channels, only=shows_a_chat).isNotNull()
 
 
 def _full_users(scope: Scope) -> DataFrame:
@@ -138,7 +144,7 @@ def _full_users(scope: Scope) -> DataFrame:
 @updates("C11", "channelmembers", reads=("users",))
 def promote_former_guests(scope: Scope) -> Update:
     """Members who are still flagged as guests although their account is no longer just a guest."""
-    user = scope.lookup("_user", "userid", _full_users)
+    user = scope.lookup("_user", "userid", _full_users, only=F.col("schemeguest"))
     promoted = {"schemeuser": F.lit(True), "schemeguest": F.lit(False)}
     return Update(F.col("schemeguest") & user.isNotNull(), promoted)
 

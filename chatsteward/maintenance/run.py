@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,8 @@ from chatsteward.functions.text import quoted
 from chatsteward.maintenance import slim
 from chatsteward.maintenance.ledger import Ledger, count_hits
 from chatsteward.maintenance.phases import STEPS
-from chatsteward.maintenance.rule import Effect, Rule, Scope
-from chatsteward.operators.joins import union_all
+from chatsteward.maintenance.rule import Effect, Finder, Rule, Scope
+from chatsteward.operators.joins import fits_broadcast, union_all
 from chatsteward.session import concurrently
 from chatsteward.settings import Settings
 from chatsteward.sources.schemas import SCHEMAS, row_key_sql
@@ -28,8 +29,8 @@ class MaintenanceRun:
     """The tables of a workspace, as the rules applied so far have left them.
 
     Rules only extend query plans. A table is stored in `scratch` when another rule is about to read it
-    and reading it would repeat joins, so no plan grows beyond one table's own rules. `slim_posts` keeps
-    message text out of those plans, which pays off when several rules join or store the posts.
+    and reading it would repeat a shuffle. With `slim_posts`, the posts shed their text before they are
+    first shuffled or stored, which pays off when several rules join them.
     """
 
     def __init__(
@@ -40,30 +41,34 @@ class MaintenanceRun:
         self.settings = settings
         self.scratch = scratch
         self.rules: list[Rule] = []
-        self._slim_table = "posts" if slim_posts else None
+        self._may_slim_posts = slim_posts
+        self._slim_table: str | None = None
         self._ledgers: dict[str, Ledger] = {}
         self._unsaved: set[str] = set()
         self._counts: dict[Rule, int] = {}
         self._empty: dict[str, bool] = {}
         self._is_settled = False
 
-    def apply(self, rules: Sequence[Rule], is_due: Callable[[Rule], bool] | None = None) -> MaintenanceRun:
+    def apply(
+        self, rules: Sequence[Rule], changed_inputs: Callable[[Rule], Collection[str]] | None = None
+    ) -> MaintenanceRun:
         """Apply `rules` in the given order, each to the tables as the ones before left them.
 
-        `is_due` is asked at each rule's turn, and can have it skipped.
+        When rules are repeated, `changed_inputs` is asked at each one's turn which of its tables have changed
+        since it last ran. If none have, it is skipped.
         """
         if self._is_settled:
             raise RuntimeError("no rules can follow once a run is settled")
         self.workspace.load(*{table for rule in rules for table in (rule.table, *rule.reads)})
-        scope = _Pass(self, rules)
+        stored: dict[Finder, DataFrame] = {}
         for batch in _batches(rules):
-            if is_due is None or any(map(is_due, batch)):
-                self._apply(batch, scope)
+            changed = changed_inputs and {table for rule in batch for table in changed_inputs(rule)}
+            if changed is None or changed:
+                self._apply(batch, _Turn(self, batch[0].table, rules, stored, changed))
         return self
 
-    def _apply(self, batch: Sequence[Rule], scope: _Pass) -> None:
+    def _apply(self, batch: Sequence[Rule], scope: Scope) -> None:
         rule = batch[0]
-        scope.target = rule.table
         definitions = {member.code: member.define(scope) for member in batch}
         ledger, definition = self._ledger(rule.table), definitions[rule.code]
         match rule.effect:
@@ -84,15 +89,20 @@ class MaintenanceRun:
 
     def _ledger(self, table: str) -> Ledger:
         if table not in self._ledgers:
-            rows = self.workspace[table]
-            self._ledgers[table] = Ledger.open(table, slim.slim_posts(rows) if table == self._slim_table else rows)
+            self._ledgers[table] = Ledger.open(table, self.workspace[table])
         return self._ledgers[table]
 
+    def _portable(self, table: str) -> Ledger:
+        """A table's ledger, ready to be shuffled or stored."""
+        if table == "posts" and self._may_slim_posts and not self._slim_table:
+            self._ledgers[table], self._slim_table = slim.slimmed(self._ledger(table)), table
+        return self._ledger(table)
+
     # What rules use, through their scope.
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """Some columns of a table's remaining rows, cheap enough to be read again and again."""
-        if self._ledger(table).needs_joins(*columns):
+        if self._ledger(table).shuffles(*columns):
             self.save([table])
         return self._ledger(table).rows(*columns)
 
@@ -101,24 +111,27 @@ class MaintenanceRun:
             self._empty[table] = self.read(table).isEmpty()
         return self._empty[table]
 
-    def attach(
-        self, table: str, alias: str, key: str, source: Callable[[], DataFrame], only: Column | None
-    ) -> None:
-        """Join `source` to a table as the struct column `alias`, unless it is there already."""
-        if alias not in self._ledger(table).lookups:
-            rows = source()
-            self._ledgers[table] = self._ledger(table).with_lookup(alias, key, rows, only)
+    def has_lookup(self, table: str, alias: str) -> bool:
+        return alias in self._ledger(table).lookups
+
+    def join(self, table: str, alias: str, key: str, source: DataFrame, only: Column | None) -> None:
+        self._ledgers[table] = self._portable(table).with_lookup(alias, key, source, only)
+
+    def join_small(self, table: str, alias: str, key: str, source: DataFrame, only: Column | None) -> None:
+        self._ledgers[table] = self._ledger(table).with_small_lookup(alias, key, source, only)
 
     # Cutting lineage.
 
     def marked(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """The tables with the rules' marks on their rows: all that is needed to `restore` them."""
-        return {table: self._ledger(table).marked() for table in tables}
+        return {table: self._portable(table).marked() for table in tables}
 
     def restore(self, marked: Mapping[str, DataFrame], rules: Iterable[Rule] = ()) -> None:
         """Carry on from stored `marked` tables, to which `rules` have been applied."""
         self._ledgers |= {table: Ledger.from_marked(table, rows) for table, rows in marked.items()}
         self._unsaved -= marked.keys()
+        if "posts" in marked and self._may_slim_posts:
+            self._slim_table = "posts"
         self.rules += [rule for rule in rules if rule not in self.rules]
 
     def save(self, tables: Iterable[str]) -> None:
@@ -126,9 +139,9 @@ class MaintenanceRun:
         self._store(self.marked(self._unsaved.intersection(tables)))
 
     def settle(self) -> MaintenanceRun:
-        """End the run. Its remaining joins are computed once, for callers who read both rows and changes."""
+        """End the run. Its remaining shuffles are done once, for callers who read both rows and changes."""
         if not self._is_settled:
-            marked = self.marked(table for table, ledger in self._ledgers.items() if ledger.lookups)
+            marked = self.marked([table for table, ledger in self._ledgers.items() if ledger.frame_shuffles])
             if table := self._slim_table:
                 marked[table] = self._ledger(table).marked(only_touched=True)
             self._store(marked)
@@ -192,6 +205,7 @@ class MaintenanceRun:
         """How many rows each of `rules` has hit so far; by default, each rule that was applied."""
         rules = list(self.rules if rules is None else rules)
         if uncounted := {rule.table for rule in rules if rule not in self._counts}:
+            self.save(table for table in uncounted if self._ledgers[table].frame_shuffles)
             by_code = count_hits(self._ledgers[table] for table in uncounted)
             self._counts |= {rule: by_code.get(rule.code, 0) for rule in self.rules if rule.table in uncounted}
         return {rule: self._counts[rule] for rule in rules}
@@ -203,32 +217,44 @@ def _batches(rules: Iterable[Rule]) -> Iterator[list[Rule]]:
         yield list(batch)
 
 
-class _Pass(Scope):
-    """The scope of one pass over a list of rules."""
+@dataclass(frozen=True)
+class _Turn(Scope):
+    """The scope of one rule's turn. `found` is shared by all turns of a pass over `rules`."""
 
-    def __init__(self, run: MaintenanceRun, rules: Sequence[Rule]) -> None:
-        self.settings = run.settings
-        self.target = ""
-        self._run = run
-        self._rules = rules
-        self._shared: dict[Callable, DataFrame] = {}
+    run: MaintenanceRun
+    target: str
+    rules: Sequence[Rule]
+    found: dict[Finder, DataFrame]
+    changed: Collection[str] | None
+
+    @property
+    def settings(self) -> Settings:
+        return self.run.settings
 
     def table(self, name: str, *columns: str) -> DataFrame:
-        return self._run.read(name, *columns)
+        return self.run.read(name, *columns)
 
     def is_empty(self, name: str) -> bool:
-        return self._run.is_empty(name)
+        return self.run.is_empty(name)
 
-    def lookup(
-        self, alias: str, key: str, source: Callable[[Scope], DataFrame], only: Column | None = None
-    ) -> Column:
-        self._run.attach(self.target, alias, key, lambda: source(self), only)
+    def lookup(self, alias: str, key: str, source: Finder, only: Column | None = None) -> Column:
+        if not self.run.has_lookup(self.target, alias):
+            self.run.join(self.target, alias, key, source(self), only)
         return F.col(alias)
 
-    def shared(self, source: Callable[[Scope], DataFrame]) -> DataFrame:
-        if source not in self._shared:
-            self._shared[source] = self._run.scratch.save(source(self))
-        return self._shared[source]
+    def lookup_rare(self, alias: str, key: str, source: Finder, only: Column | None = None) -> Column:
+        rows = self.stored(source)
+        if fits_broadcast(rows) and not self.run.has_lookup(self.target, alias):
+            self.run.join_small(self.target, alias, key, rows, only)
+        return self.lookup(alias, key, lambda _: rows, only)
+
+    def stored(self, source: Finder) -> DataFrame:
+        if source not in self.found:
+            self.found[source] = self.run.scratch.save(source(self))
+        return self.found[source]
+
+    def has_changed(self, name: str) -> bool:
+        return self.changed is None or name in self.changed
 
     def includes(self, rule: Rule) -> bool:
-        return rule in self._rules
+        return rule in self.rules

@@ -1,8 +1,8 @@
 """Maintaining posts without carrying their text along.
 
 Messages are most of a workspace's bytes, and the rules need nothing of them but their expiry marker. So
-the rules can work on slim posts, which keeps text and extra columns out of all their shuffles and
-intermediate tables. The few posts that they touch are then joined to the full table once, by id.
+when posts have to be shuffled or stored several times, a slim copy without text and extra columns takes
+their place. The few posts that the rules touch are then joined to the full table once, by id.
 """
 
 from __future__ import annotations
@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsteward.functions.lifetimes import marker
+from chatsteward.functions.text import quoted
 from chatsteward.maintenance.ledger import EDITABLE, Ledger
 from chatsteward.sources.schemas import SCHEMAS
 
 _EDITABLE = EDITABLE["posts"]
 
 
-def slim_posts(posts: DataFrame) -> DataFrame:
-    return posts.select(*SCHEMAS["posts"].names).withColumn("message", marker())
+def slimmed(posts: Ledger) -> Ledger:
+    declared = SCHEMAS["posts"].names
+    extra = [F.col(quoted(column)) for column in posts.columns if column not in declared]
+    return posts.reshaped(declared, lambda rows: rows.drop(*extra).withColumn("message", marker()))
 
 
 def full_posts(posts: DataFrame, slim: Ledger) -> DataFrame:

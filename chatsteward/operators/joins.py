@@ -22,16 +22,6 @@ def skew_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -
     return rows.withColumn("_raw_key", raw_key).join(right, "_raw_key", how).drop("_raw_key")
 
 
-def ids(table: DataFrame, name: str, *columns: str) -> DataFrame:
-    """A table's `id` under the name by which other tables refer to it, with further `columns`."""
-    return table.select(F.col("id").alias(name), *columns)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, by column name. A column that a frame lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
-
-
 def lookup(rows: DataFrame, other: DataFrame, key: str, only: Column | None = None) -> DataFrame:
     """`rows` with the columns of their match in `other`, which has at most one row per `key`.
 
@@ -40,3 +30,27 @@ def lookup(rows: DataFrame, other: DataFrame, key: str, only: Column | None = No
     if only is None:
         return skew_join(rows, other, key, "left")
     return union_all([skew_join(rows.where(only), other, key, "left"), rows.where(~only.eqNullSafe(True))])
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the files of a stored table are within `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def missing_ids(named: DataFrame, parent: DataFrame) -> DataFrame:
+    """As `id`, the distinct values in the one column of `named` that no row of `parent` has as its id.
+
+    Few links are broken, so this is far smaller than either table, and only ids are shuffled to find it.
+    """
+    return named.toDF("id").dropna().distinct().join(parent.select("id"), "id", "left_anti")
+
+
+def ids(table: DataFrame, name: str, *columns: str) -> DataFrame:
+    """A table's `id` under the name by which other tables refer to it, with further `columns`."""
+    return table.select(F.col("id").alias(name), *columns)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, by column name. A column that a frame lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

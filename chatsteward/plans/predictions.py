@@ -31,12 +31,12 @@ def _publish(
     target: str | None,
     table: str,
     train_and_score: Callable[[str], DataFrame],
-    judge: Callable[[DataFrame], Mapping[str, float | None]],
+    measure: Callable[[DataFrame], Mapping[str, float | None]],
 ) -> DataFrame:
     store = Store(scratch.spark, output_folder(scratch.spark, target))
     model = f"_models/{table}-{uuid.uuid4().hex[:12]}"
     scored = scratch.save(train_and_score(f"{store.path}/{model}"))
-    quality = judge(scored)
+    quality = measure(scored)
     log.info("%s on the held-out period: %s", table, quality)
     store.commit({table: scored}, **{table: {"model": model, **quality}})
     return store.read(table)

@@ -65,6 +65,13 @@ def _publish_with_counts(run: MaintenanceRun, target: str | None, *columns: str)
     return _publish(run, changes, target, rule_counts=rule_counts.coalesce(1))
 
 
+def _flagged(run: MaintenanceRun, found: DataFrame) -> DataFrame:
+    """The rows `found` by a run's only rule, after warning if there are any."""
+    found = run.scratch.save(found)
+    flag_faults({run.rules[0]: found.count()})
+    return found
+
+
 def _first_rule() -> Column:
     return rules_that_hit()[0].alias("rule")
 
@@ -292,8 +299,8 @@ def misfiled_preference_purge(
 ) -> DataFrame:
     """The settings that show an ordinary channel among a user's chats. Finding any logs a warning."""
     run = _run(spark, source, settings, repair.purge_misfiled_group_preferences)
-    flag_faults(run.counts())
-    return run.touched("preferences").selectExpr("userid", "category", "name", "_channel.type AS channel_type")
+    found = run.touched("preferences").selectExpr("userid", "category", "name", "_channel.type AS channel_type")
+    return _flagged(run, found)
 
 
 def former_guest_promotion(
@@ -301,9 +308,8 @@ def former_guest_promotion(
 ) -> DataFrame:
     """The members who are wrongly still flagged as guests, with their new roles. Finding any logs a warning."""
     run = _run(spark, source, settings, repair.promote_former_guests)
-    flag_faults(run.counts())
     roles = ("schemeuser", "schemeguest", "schemeadmin")
-    return run.touched("channelmembers").select("channelid", "userid", "_user.roles", *roles)
+    return _flagged(run, run.touched("channelmembers").select("channelid", "userid", "_user.roles", *roles))
 
 
 def post_property_strip(

@@ -7,24 +7,30 @@ from pyspark.sql import functions as F
 
 from chatsteward.functions.clock import DAY_MS, millis, utc_date
 from chatsteward.functions.lifetimes import can_expire, lifetime_days
-from chatsteward.operators.joins import ids, lookup, union_all
+from chatsteward.operators.joins import ids, lookup, missing_ids, union_all
+from chatsteward.session import concurrently
 from chatsteward.settings import EXAMPLE_SITE, Settings
-from chatsteward.sources.scratch import output_folder
+from chatsteward.sources.scratch import Scratch, output_folder
 from chatsteward.sources.store import Append, Write
 from chatsteward.sources.workspace import scan_tables
 from chatsteward.streaming.runner import CATCH_UP, Pace, arrivals, publish_batches, published
 
 
-def _with_reason(posts: DataFrame, channels: DataFrame, users: DataFrame) -> DataFrame:
-    """Posts with the `reason` for which they can't be accepted; null for a sound post."""
-    posts = lookup(posts, ids(channels, "channelid").withColumn("has_channel", F.lit(True)), "channelid")
-    posts = lookup(posts, ids(users, "userid").withColumn("has_author", F.lit(True)), "userid")
+def _with_reason(posts: DataFrame, channels: DataFrame, users: DataFrame, scratch: Scratch) -> DataFrame:
+    """Posts with the `reason` for which they can't be accepted; null for a sound post.
+
+    They are joined to the few unknown ids instead of all known ones, which usually needs no shuffle.
+    """
+    parents = {"channelid": channels, "userid": users}
+    searches = [missing_ids(posts.select(column), parent) for column, parent in parents.items()]
+    for column, unknown in zip(parents, concurrently(scratch.spark, scratch.save, searches), strict=True):
+        posts = lookup(posts, ids(unknown, column).withColumn(f"unknown_{column}", F.lit(True)), column)
     reason = (
         F.when(F.isnull("createat"), "no_time")
-        .when(F.isnull("has_channel"), "no_channel")
-        .when(F.isnull("has_author"), "no_author")
+        .when(F.isnull("channelid") | F.col("unknown_channelid"), "no_channel")
+        .when(F.isnull("userid") | F.col("unknown_userid"), "no_author")
     )
-    return posts.withColumn("reason", reason).drop("has_channel", "has_author")
+    return posts.withColumn("reason", reason).drop("unknown_channelid", "unknown_userid")
 
 
 def stream_post_intake(
@@ -38,8 +44,8 @@ def stream_post_intake(
     channels, users = scan_tables(spark, source, "channels", "users")
     posts = arrivals(spark, source, "posts", pace).withColumn("post_date", utc_date(F.col("createat")))
 
-    def writes(batch: DataFrame) -> dict[str, Write]:
-        judged = _with_reason(batch, channels, users)
+    def writes(batch: DataFrame, scratch: Scratch) -> dict[str, Write]:
+        judged = _with_reason(batch, channels, users, scratch)
         accepted = judged.where(F.isnull("reason")).drop("reason").sortWithinPartitions("post_date")
         return {"accepted_posts": Append(accepted), "quarantine": Append(judged.where(F.isnotnull("reason")))}
 
@@ -71,6 +77,6 @@ def stream_expiry_schedule(
         .where(F.isnotnull("lifetime_days"))
         .select("id", "lifetime_days", due_at.alias("due_at"))
     )
-    store = publish_batches(entries, table, lambda new: {table: Append(new)}, output_folder(spark, target), pace)
+    store = publish_batches(entries, table, lambda new, _: {table: Append(new)}, output_folder(spark, target), pace)
     is_overdue = F.coalesce(F.col("due_at") < millis(settings.now), F.lit(False))
     return published(store, table, entries).withColumn("overdue", is_overdue)

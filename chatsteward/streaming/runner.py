@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from chatsteward.sources.schemas import SCHEMAS
+from chatsteward.sources.scratch import Scratch
 from chatsteward.sources.store import Store, Upsert, Write
 
 
@@ -24,6 +25,9 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# What to write for a micro-batch, given scratch space that lasts as long as the batch.
+BatchWrites = Callable[[DataFrame, Scratch], Mapping[str, Write]]
+
 
 def arrivals(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
     """The Parquet files that arrive in `<source>/<table>.parquet`, read against the declared schema."""
@@ -32,9 +36,7 @@ def arrivals(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFr
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
 
 
-def publish_batches(
-    stream: DataFrame, name: str, writes: Callable[[DataFrame], Mapping[str, Write]], target: str, pace: Pace
-) -> Store:
+def publish_batches(stream: DataFrame, name: str, writes: BatchWrites, target: str, pace: Pace) -> Store:
     """Run `stream`, commit the `writes` for each micro-batch's new and changed rows, and return the store.
 
     The stream's checkpoint lies in `target`, so a later call carries on where this one stopped. The batch
@@ -48,7 +50,8 @@ def publish_batches(
             # Spark saves a batch's state only while the batch is being read.
             batch.write.format("noop").mode("append").save()
         else:
-            store.commit(writes(batch), **{progress: batch_id})
+            with Scratch(spark) as scratch:
+                store.commit(writes(batch, scratch), **{progress: batch_id})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
@@ -62,7 +65,7 @@ def publish_batches(
 
 def keep_current(aggregate: DataFrame, table: str, key: Sequence[str], target: str, pace: Pace) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into `table`, and return that table."""
-    store = publish_batches(aggregate, table, lambda changed: {table: Upsert(changed, key)}, target, pace)
+    store = publish_batches(aggregate, table, lambda rows, _: {table: Upsert(rows, key)}, target, pace)
     return published(store, table, aggregate)
 
 

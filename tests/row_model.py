@@ -45,6 +45,12 @@ def parsed(text: str | None):
         return None
 
 
+def comparable(table: str, row: dict) -> tuple:
+    """A row's values, with well-formed JSON in one spelling."""
+    respelled = {name: json.dumps(parsed(row[name])) for name in ("props", "participants") if parsed(row.get(name))}
+    return tuple((row | respelled)[name] for name in SCHEMAS[table].names)
+
+
 def properties(post: dict) -> dict:
     value = parsed(post["props"])
     return value if isinstance(value, dict) else {}
@@ -93,19 +99,23 @@ class RowModel:
         )
         sessions, status = self._by("sessions", "userid"), self._by("status", "userid")
         limits = {"guest": ("system_guest", ago(91)), "user": ("", months_before(EXAMPLE_SITE.now, 48))}
+        inherited = {"userid": PLACEHOLDER}
         for kind, (role, limit) in limits.items():
             idle = set()
             for user in self.tables["users"]:
                 times = {row["lastactivityat"] for row in sessions[user["id"]] + status[user["id"]]}
-                if role in (user["roles"] or "") and less(max({user["updateat"], *times} - {None}, default=None), limit):
+                last_activity = max({user["updateat"], *times} - {None}, default=None)
+                if role in (user["roles"] or "") and less(last_activity, limit):
                     idle.add(user["id"])
-            self._update(f"reassign_idle_{kind}_posts", "posts", lambda p: p["userid"] in idle and {"userid": PLACEHOLDER})
+            self._update(f"reassign_idle_{kind}_posts", "posts", lambda p: p["userid"] in idle and inherited)
             self._delete(f"purge_idle_{kind}s", "users", lambda u: u["id"] in idle)
 
         known = {None, "", *self._by("users", "id")}
         members, year_ago = self._by("channelmembers", "channelid"), months_before(EXAMPLE_SITE.now, 12)
         self._update(
-            "reassign_channel_creators", "channels", lambda c: c["creatorid"] not in known and {"creatorid": PLACEHOLDER}
+            "reassign_channel_creators",
+            "channels",
+            lambda c: c["creatorid"] not in known and {"creatorid": PLACEHOLDER},
         )
         self._delete(
             "purge_idle_solo_channels",
@@ -245,7 +255,8 @@ class RowModel:
             )
 
         public = [channel for channel in self.tables["channels"] if channel["type"] == "O"]
-        self.tables["publicchannels"] = [{name: c.get(name) for name in SCHEMAS["publicchannels"].names} for c in public]
+        copied = SCHEMAS["publicchannels"].names
+        self.tables["publicchannels"] = [{name: channel.get(name) for name in copied} for channel in public]
         self.log += [("refresh_public_channels", row) for row in self.tables["publicchannels"]]
         ordinary = {c["id"] for c in self.tables["channels"] if c["type"] not in (None, "D", "G")}
         self._delete(
@@ -261,7 +272,9 @@ class RowModel:
         )
         self._update("strip_post_prop", "posts", _stripped)
         self._update(
-            "reset_sidebar_sorting", "sidebarcategories", lambda r: r["type"] == "channels" and r["sorting"] and {"sorting": ""}
+            "reset_sidebar_sorting",
+            "sidebarcategories",
+            lambda r: r["type"] == "channels" and r["sorting"] and {"sorting": ""},
         )
         main = {row["id"] for row in self._by("sidebarcategories", "type")["channels"]} - {None}
         self._delete("purge_sidebar_ordering", "sidebarchannels", lambda r: r["categoryid"] in main)

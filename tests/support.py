@@ -23,6 +23,7 @@ from chatsteward.sources.schemas import MAIN_TABLES, SCHEMAS, SIDE_TABLES
 NOW = millis(EXAMPLE_SITE.now)
 PLACEHOLDER, HOUSE_BOT = EXAMPLE_SITE.placeholder_user, EXAMPLE_SITE.house_bot
 (BANNED,), (IGNORED,) = EXAMPLE_SITE.banned_users, EXAMPLE_SITE.ignored_users
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EXPORT_FILES = (*MAIN_TABLES, "siderows", "storefiles")
 
 _ORDINARY = {

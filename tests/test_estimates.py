@@ -40,7 +40,8 @@ def assert_close(estimates_and_counts: list[tuple[int, int]]) -> None:
 
 def test_channel_authors(spark, source):
     found = estimates.approx_channel_authors(spark, source)
-    exact = sorted(query(source, f"SELECT {', '.join(found.columns)} FROM ({sql_definition('channel_activity')})").fetchall())
+    sql = f"SELECT {', '.join(found.columns)} FROM ({sql_definition('channel_activity')})"
+    exact = sorted(query(source, sql).fetchall())
     found = sorted(found.collect())
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert_close([pair for ours, theirs in zip(found, exact) for pair in zip(ours[2:], theirs[2:])])

@@ -8,11 +8,11 @@ import pytest
 
 from chatsteward.maintenance.phases import ALL_RULES, STEPS
 from chatsteward.plans import maintenance
-from chatsteward.sources.schemas import SCHEMAS, WORKSPACE_TABLES
+from chatsteward.sources.schemas import WORKSPACE_TABLES
 from chatsteward.sources.store import Store
 from tests.messy import messy_tables
-from tests.row_model import RowModel, parsed
-from tests.support import bag, files_below
+from tests.row_model import RowModel, comparable
+from tests.support import NO_BROADCASTS, bag, configured, files_below
 
 RULES = {rule.name: rule for rule in ALL_RULES}
 
@@ -22,10 +22,11 @@ def model() -> RowModel:
     return RowModel(messy_tables())
 
 
-def comparable(table: str, row: dict) -> tuple:
-    """A row's values, with well-formed JSON in one spelling."""
-    respelled = {name: json.dumps(parsed(row[name])) for name in ("props", "participants") if parsed(row.get(name))}
-    return tuple((row | respelled)[name] for name in SCHEMAS[table].names)
+@pytest.fixture(autouse=True, params=[{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def join_strategy(spark, request):
+    """Runs take another path when the missing ids are too many to broadcast."""
+    with configured(spark, request.param):
+        yield
 
 
 def assert_published(store: Store, model: RowModel) -> None:
