@@ -62,5 +62,6 @@ def is_one_of(column: str, values: Sequence[str]) -> Column:
 
 def held_file_ids() -> Column:
     """The ids in a post's `fileids`. Read leniently, so that a damaged list still protects its files."""
-    bare = F.trim(F.translate("fileids", '"[]', ""))
-    return F.array_distinct(F.split(bare, " *, *"))
+    pieces = F.array_distinct(F.split(F.trim(F.translate("fileids", '"[]', "")), " *, *"))
+    # Nearly all posts have the empty list, so its one piece is spelled out instead of computed.
+    return F.when(F.col("fileids") == "[]", F.lit([""])).otherwise(pieces)

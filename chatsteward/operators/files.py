@@ -24,21 +24,11 @@ USER_FILES = ("users", ["profile.png"])
 EMOJI_FILES = ("emoji", ["image", "image_deleted"])
 
 
-class ListingTooShort(RuntimeError):
-    """The inventory is nearly empty, which more likely means a failed listing than an empty store."""
-
-
 def stored_files(inventory: DataFrame) -> DataFrame:
     """`path` and `size` of each listed file, once."""
     return inventory.where(~F.col("is_dir")).groupBy("path").agg(F.max("size").alias("size"))
 
 
-def require_files(inventory: DataFrame, minimum: int) -> None:
-    found = inventory.where(~F.col("is_dir")).select("path").distinct().limit(minimum).count()
-    if found < minimum:
-        raise ListingTooShort(f"{found} files are listed, fewer than {minimum}; was the store readable?")
-
-
 def referenced_files(fileinfo: DataFrame, teams: DataFrame, users: DataFrame, emoji: DataFrame) -> DataFrame:
     """Every distinct `path` that the tables lay claim to."""
 
@@ -55,13 +45,15 @@ def referenced_files(fileinfo: DataFrame, teams: DataFrame, users: DataFrame, em
     return union_all(claims).where(F.col("path").isNotNull()).distinct()
 
 
-def judged_files(inventory: DataFrame, referenced: DataFrame, protected: Sequence[str]) -> DataFrame:
-    """Each stored file with `is_orphan`: nothing references it, and it is under no protected prefix."""
+def reconciled(inventory: DataFrame, referenced: DataFrame, protected: Sequence[str]) -> DataFrame:
+    """Each file that `is_stored` or `is_referenced`. It `is_orphan` if only stored and under no protected prefix."""
     is_protected = reduce(or_, [F.col("path").startswith(prefix) for prefix in protected], F.lit(False))
     return (
         stored_files(inventory)
-        .join(referenced.withColumn("claimed", F.lit(True)), "path", "left")
-        .select("path", "size", (F.col("claimed").isNull() & ~is_protected).alias("is_orphan"))
+        .withColumn("is_stored", F.lit(True))
+        .join(referenced.withColumn("is_referenced", F.lit(True)), "path", "full")
+        .fillna(False, ["is_stored", "is_referenced"])
+        .withColumn("is_orphan", ~F.col("is_referenced") & ~is_protected)
     )
 
 
@@ -77,15 +69,14 @@ def empty_directories(inventory: DataFrame, remaining_files: DataFrame) -> DataF
         .selectExpr("substring_index(path, '/', level) AS path")
         .distinct()
     )
-    directories = inventory.where("is_dir").select("path", "size")
-    return directories.join(occupied, "path", "left_anti").distinct()
+    directories = inventory.where("is_dir").groupBy("path").agg(F.max("size").alias("size"))
+    return directories.join(occupied, "path", "left_anti")
 
 
-def removal_manifest(inventory: DataFrame, judged: DataFrame) -> DataFrame:
+def removal_manifest(inventory: DataFrame, orphans: DataFrame, remaining_files: DataFrame) -> DataFrame:
     """The orphaned files, and the directories that are empty once those are gone."""
-    files = judged.where("is_orphan").withColumn("is_dir", F.lit(False))
-    remaining = judged.where(~F.col("is_orphan"))
-    directories = empty_directories(inventory, remaining).withColumn("is_dir", F.lit(True))
+    files = orphans.withColumn("is_dir", F.lit(False))
+    directories = empty_directories(inventory, remaining_files).withColumn("is_dir", F.lit(True))
     return union_all([files, directories]).select("path", "is_dir", "size", _depth().alias("depth"))
 
 

@@ -55,9 +55,13 @@ def with_prior_rank(totals: DataFrame, settings: Settings) -> DataFrame:
     return ranked.withColumn("prior_rank", F.when(F.col("prior_posts") > 0, F.col("prior_rank")))
 
 
-def leaderboard(totals: DataFrame, settings: Settings) -> DataFrame:
-    """All posters by rank, with the week's gains. Ignored users hold a prior rank but no current one."""
-    listed = with_prior_rank(totals, settings).where(~is_one_of("userid", settings.ignored_users))
+def leaderboard(totals: DataFrame, settings: Settings, club_only: bool = False) -> DataFrame:
+    """Posters by rank, with the week's gains. Ignored users hold a prior rank but no current one.
+
+    The club leads the ranking, so `club_only` gives the same ranks without sorting everybody else.
+    """
+    is_listed = qualifies(settings) if club_only else ~is_one_of("userid", settings.ignored_users)
+    listed = with_prior_rank(totals, settings).where(is_listed)
     return with_position(listed, [F.desc("posts"), "userid"], "rank").select(
         "userid",
         "username",

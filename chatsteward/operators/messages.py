@@ -77,7 +77,7 @@ def winner_lines(winners: DataFrame) -> DataFrame:
     return _lines(winners, _place("award", WEEKLY_AWARDS), fill("**@{username}** ({score})"))
 
 
-def club_table(winners: DataFrame, leaderboard: DataFrame) -> MarkdownTable:
+def club_table(winners: DataFrame, members: DataFrame) -> MarkdownTable:
     """The club's members by rank, under a heading that names the week's two winners."""
     titles = {1: "Most posts this week", 2: "Most characters this week"}
     crowned = [f":crown: {titles[number]}: {line}" for number, line in sorted(winner_lines(winners).head(2))]
@@ -87,7 +87,7 @@ def club_table(winners: DataFrame, leaderboard: DataFrame) -> MarkdownTable:
         "|{rank} ({prior_rank})|**``{username}``**|{posts}|{chars}|{chars_per_post}"
         "|{posts_change}|{chars_change}|"
     )
-    return MarkdownTable(heading, _lines(leaderboard.where("in_club"), F.col("rank"), line))
+    return MarkdownTable(heading, _lines(members, F.col("rank"), line))
 
 
 def as_messages(table: MarkdownTable, marker: str | None, max_lines: int = LINES_PER_MESSAGE) -> DataFrame:

@@ -112,7 +112,7 @@ def badge_tier_milestones(spark: SparkSession, source: Source, settings: Setting
 def _digest(totals: DataFrame, settings: Settings) -> tuple[DataFrame, Upsert]:
     """The digest's data lines, and its message filed under the Monday of the current week."""
     winners = leaderboard.weekly_winners(totals, settings)
-    table = messages.club_table(winners, leaderboard.leaderboard(totals, settings))
+    table = messages.club_table(winners, leaderboard.leaderboard(totals, settings, club_only=True))
     on_monday = replace(settings, now=settings.now - timedelta(days=settings.today.weekday()))
     sections = {"winners": messages.winner_lines(winners), "table": table.lines}
     lines = union_all(rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsteward.operators import files
-from chatsteward.session import concurrently
 from chatsteward.settings import EXAMPLE_SITE, Settings
 from chatsteward.sources.listing import file_inventory
 from chatsteward.sources.scratch import Scratch, output_folder
@@ -22,28 +22,36 @@ log = logging.getLogger(__name__)
 CLAIMING_TABLES = ("fileinfo", "teams", "users", "emoji")
 
 
+class ListingTooShort(RuntimeError):
+    """The inventory is nearly empty, which more likely means a failed listing than an empty store."""
+
+
 @dataclass(frozen=True)
 class Sweep:
-    """What to remove from the file store, and the files that are left afterwards."""
+    """What to remove from the file store, the files that are left afterwards, and the numbers of files."""
 
     manifest: DataFrame
     remaining_files: DataFrame
+    counts: Mapping[str, int]
 
     def publish(self, target: Store) -> None:
         """Write `removal_manifest` in a safe order for removal, and the remaining `storage_footprint`."""
         ordered = self.manifest.orderBy("is_dir", F.desc("depth"), "path")
-        target.commit({"removal_manifest": ordered, "storage_footprint": files.footprint(self.remaining_files)})
+        tables = {"removal_manifest": ordered, "storage_footprint": files.footprint(self.remaining_files)}
+        target.commit(tables, file_counts=self.counts)
 
 
 def plan_sweep(inventory: DataFrame, referenced: DataFrame, settings: Settings, scratch: Scratch) -> Sweep:
     """Compare a listing with the referenced paths. A nearly empty listing is refused."""
-    files.require_files(inventory, settings.min_listed_files)
-    referenced = scratch.save(referenced)
-    judged = scratch.save(files.judged_files(inventory, referenced, settings.protected_prefixes))
-    counts = concurrently(scratch.spark, DataFrame.count, [referenced, judged, judged.where("is_orphan")])
+    paths = scratch.save(files.reconciled(inventory, referenced, settings.protected_prefixes))
+    flags = {"referenced": "is_referenced", "stored": "is_stored", "removable": "is_orphan"}
+    counts = paths.agg(*[F.count_if(flag).alias(name) for name, flag in flags.items()]).first()
+    if counts.stored < settings.min_listed_files:
+        raise ListingTooShort(f"only {counts.stored} files are listed; was the store readable?")
     log.info("%d files are referenced, %d stored and %d removable", *counts)
-    manifest = scratch.save(files.removal_manifest(inventory, judged))
-    return Sweep(manifest, judged.where(~F.col("is_orphan")))
+    remaining = paths.where("is_stored AND NOT is_orphan")
+    manifest = scratch.save(files.removal_manifest(inventory, paths.where("is_orphan"), remaining))
+    return Sweep(manifest, remaining, counts.asDict())
 
 
 def file_store_cleanup_run(

@@ -7,6 +7,7 @@ their effect, or that of any other choice of rules, use `apply_rules`.
 
 from __future__ import annotations
 
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from chatsteward.maintenance import expiry, orphans, policy, purge, repair, retention
 from chatsteward.maintenance.job import flag_faults, require_placeholder
 from chatsteward.maintenance.ledger import original, rules_that_hit
-from chatsteward.maintenance.phases import rules_named
+from chatsteward.maintenance.phases import STEPS, rules_named
 from chatsteward.maintenance.rule import Rule
 from chatsteward.maintenance.run import LOG_COLUMNS, MaintenanceRun
 from chatsteward.operators.joins import union_all
@@ -76,6 +77,16 @@ def _first_rule() -> Column:
     return rules_that_hit()[0].alias("rule")
 
 
+def list_rules(spark: SparkSession) -> DataFrame:
+    """All rules in the order in which they apply, with the codes that stand for them in logs."""
+    rows = [
+        (step, rule.code, rule.name, rule.table, rule.action, inspect.getdoc(rule.define).splitlines()[0])
+        for rule, step in STEPS.items()
+    ]
+    columns = "step int, rule string, name string, table_name string, action string, description string"
+    return literal_table(spark, rows, columns)
+
+
 def apply_rules(
     spark: SparkSession,
     source: Source,

@@ -21,6 +21,11 @@ SPARK_SETTINGS = {
     # A maintenance run generates far more than the default of 100 classes, and reuses many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    # Streams keep state for every key they have seen, which must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every Column makes building the maintenance plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

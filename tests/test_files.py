@@ -4,7 +4,6 @@ from dataclasses import replace
 
 import pytest
 
-from chatsteward.operators.files import ListingTooShort
 from chatsteward.plans import files
 from chatsteward.settings import EXAMPLE_SITE
 from chatsteward.sources.store import Store
@@ -35,7 +34,7 @@ def test_a_dry_run_lists_but_writes_no_manifest(spark, bare, target):
 
 
 def test_two_distinct_files_are_too_few_to_trust_the_listing(spark, export, target):
-    with pytest.raises(ListingTooShort):
+    with pytest.raises(files.ListingTooShort):
         files.file_store_cleanup_run(spark, export(storefiles=listing("a", "b", "b", "c/")), target=target)
     assert files_below(target) == {}
 

@@ -10,8 +10,8 @@ import pytest
 from chatsteward.maintenance import job
 from chatsteward.maintenance.phases import ALL_RULES
 from chatsteward.maintenance.run import MaintenanceRun
-from chatsteward.operators.files import ListingTooShort
 from chatsteward.plans import maintenance
+from chatsteward.plans.files import ListingTooShort
 from chatsteward.settings import EXAMPLE_SITE
 from chatsteward.sources.store import Store
 from chatsteward.sources.workspace import IncompleteSnapshot, open_snapshot
