@@ -9,7 +9,8 @@ from chatsteward.functions import lifetimes
 from chatsteward.functions.clock import days_before
 from chatsteward.functions.json_text import has_string
 from chatsteward.functions.predicates import is_live
-from chatsteward.maintenance.rule import Effect, Rule, Scope, soft_deletes
+from chatsteward.maintenance.rule import Effect, Rule, soft_deletes
+from chatsteward.maintenance.scope import Scope
 
 # Post types of the notices that only clutter a channel, as the chat server names them.
 CLUTTER_TYPES = (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,8 @@ from chatsteward.maintenance.rule import Effect, Rule
 from chatsteward.maintenance.run import MaintenanceRun
 from chatsteward.operators.joins import union_all
 from chatsteward.settings import Settings
-from chatsteward.sources.schemas import WORKSPACE_TABLES
-from chatsteward.sources.scratch import Scratch, literal_table
+from chatsteward.sources.schemas import SCHEMAS, WORKSPACE_TABLES
+from chatsteward.sources.scratch import Scratch, literal_table, saved
 from chatsteward.sources.store import Store
 from chatsteward.sources.workspace import Workspace, stored_sizes
 
@@ -36,10 +36,10 @@ def require_placeholder(run: MaintenanceRun) -> None:
         raise PlaceholderMissing(f"the placeholder user {placeholder} is absent or would be purged")
 
 
-def flag_faults(counts: Mapping[Rule, int]) -> None:
+def flag_faults(rows_by_code: Mapping[str, int]) -> None:
     for rule in repair.FAULT_RULES:
-        if counts.get(rule):
-            log.warning("%s found %d rows, which points to a fault in the chat server", rule.name, counts[rule])
+        if n_rows := rows_by_code.get(rule.code):
+            log.warning("%s found %d rows, which points to a fault in the chat server", rule.name, n_rows)
 
 
 def _check_policy(run: MaintenanceRun) -> None:
@@ -67,7 +67,7 @@ def run_to_fixed_point(run: MaintenanceRun) -> DataFrame:
     earlier, rows = dict.fromkeys(run.rules, 0), []
     for pass_no in count(1):
         run.save(run.changed_tables)
-        totals = run.counts(rule for rule in run.rules if rule.effect is not Effect.REPLACE)
+        totals = run.counts([rule for rule in run.rules if rule.effect is not Effect.REPLACE])
         hits = {rule: n_rows - earlier[rule] for rule, n_rows in totals.items() if n_rows > earlier[rule]}
         log.info("pass %d changed %d rows", pass_no, sum(hits.values()))
         if not hits:
@@ -90,42 +90,52 @@ def _repeat(run: MaintenanceRun, last_hits: Collection[Rule], totals: Mapping[Ru
     run.apply(list(run.rules), changed_inputs)
 
 
-def report(run: MaintenanceRun) -> dict[str, DataFrame]:
+def _logs(run: MaintenanceRun) -> dict[str, DataFrame]:
     """The run's log: `rule_counts`, `removed_users` and `removed_channels`.
 
     Policy that is not enforced is still evaluated, on the input tables, and reported with `applied` false.
     """
     runs = {True: run.settle()}
     if not run.settings.enforce_policy:
-        runs = {False: MaintenanceRun(run.workspace, run.settings, run.scratch).apply(policy.RULES)} | runs
-        log.warning("account policy is not enforced: its changes are counted and rolled back")
-    if skipped := [rule.name for rule in expiry.RULES if rule not in run.rules]:
-        log.warning("message expiry skipped: %s", ", ".join(skipped))
-    flag_faults(run.counts())
-
-    counts = [
-        (STEPS[rule], rule.code, rule.table, n_rows, applied)
-        for applied, part in runs.items()
-        for rule, n_rows in part.counts().items()
-    ]
-    columns = "step int, rule string, table_name string, n_rows bigint, applied boolean"
-    tables = {"rule_counts": literal_table(run.spark, counts, columns).coalesce(1)}
-    is_notable = F.col("rule").isin([rule.code for rule in _NOTABLE_RULES if rule.effect is Effect.DELETE])
-    for table in ("users", "channels"):
-        tables[f"removed_{table}"] = union_all(
-            part.changes(table).where(is_notable).withColumn("applied", F.lit(applied))
-            for applied, part in runs.items()
-        ).drop("step", "action", "table_name", "row_key")
-    return tables
+        runs[False] = MaintenanceRun(run.workspace, run.settings, run.scratch).apply(policy.RULES)
+
+    def combined(rows_of: Callable[[MaintenanceRun], DataFrame]) -> DataFrame:
+        return union_all(rows_of(part).withColumn("applied", F.lit(applied)) for applied, part in runs.items())
+
+    def removed(table: str) -> DataFrame:
+        is_notable = F.col("rule").isin([rule.code for rule in _NOTABLE_RULES if rule.effect is Effect.DELETE])
+        return combined(lambda part: part.changes(table).where(is_notable).select("rule", *SCHEMAS[table].names))
+
+    return {
+        "rule_counts": combined(MaintenanceRun.count_table).repartition(1).sortWithinPartitions("step"),
+        "removed_users": removed("users"),
+        "removed_channels": removed("channels"),
+    }
 
 
 def write_snapshot(run: MaintenanceRun, target: Store, logs: Mapping[str, DataFrame], **notes: object) -> None:
     """Publish all workspace tables and the run's `logs` as one version of `target`."""
-    target.commit({table: run.table(table) for table in WORKSPACE_TABLES} | dict(logs), **notes)
+    run.settle()
+    target.commit(dict(logs) | {table: run.table(table) for table in WORKSPACE_TABLES}, **notes)
     size = stored_sizes(target, WORKSPACE_TABLES).where("is_total").first()
     log.info("published %s, version %d: %d bytes in %d files", target.path, target.version, size.bytes, size.files)
 
 
+def conclude(run: MaintenanceRun, target: Store | None, **notes: object) -> DataFrame:
+    """Publish a run with its log, unless there is no `target`, and return the rows that each rule hit."""
+    logs = _logs(run)
+    if target:
+        write_snapshot(run, target, logs, **notes)
+    rule_counts = target.read("rule_counts") if target else saved(logs["rule_counts"])
+
+    if not run.settings.enforce_policy:
+        log.warning("account policy is not enforced: its changes were counted and rolled back")
+    if skipped := [rule.name for rule in expiry.RULES if rule not in run.rules]:
+        log.warning("message expiry skipped: %s", ", ".join(skipped))
+    flag_faults(dict(rule_counts.select("rule", "n_rows").collect()))
+    return rule_counts
+
+
 def start_or_resume(
     spark: SparkSession,
     source: str,
@@ -168,4 +178,4 @@ def start_or_resume(
                 run.restore({table: progress.read(table) for table in tables})
             if phase == stop_after:
                 return
-        write_snapshot(run, output, report(run), finished_runs=[*finished_runs, name])
+        conclude(run, output, finished_runs=[*finished_runs, name])

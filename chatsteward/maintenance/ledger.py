@@ -35,6 +35,30 @@ _IS_TOUCHED = "_deleted_by IS NOT NULL OR _updated_by != ''"
 _RULES = "split(substring(concat_ws(',', _updated_by, _deleted_by), 2), ',')"
 
 
+@dataclass(frozen=True, eq=False)
+class Lookup:
+    """A left join that adds, as the struct `alias`, the one row of `source` whose `id` equals the column `key`.
+
+    Rows that fail `only` get null and are spared the shuffle. `is_small` says that the size of `source` has
+    been checked against the broadcast threshold.
+    """
+
+    alias: str
+    key: str
+    source: DataFrame
+    only: Column | None = None
+    is_small: bool = False
+
+    def joined_to(self, rows: DataFrame) -> DataFrame:
+        details = [column for column in self.source.columns if column != "id"] or ["true AS found"]
+        packed = f"struct({', '.join(details)}) AS {self.alias}"
+        if not self.is_small:
+            return lookup(rows, self.source.selectExpr(f"id AS {self.key}", packed), self.key, self.only)
+        matches = F.expr(f"{self.key} = _key")
+        small = F.broadcast(self.source.selectExpr("id AS _key", packed))
+        return rows.join(small, matches if self.only is None else matches & self.only, "left").drop("_key")
+
+
 @dataclass(frozen=True, eq=False)
 class Ledger:
     """`frame` has the table's `columns`, the marks and the lookups made so far.
@@ -71,16 +95,16 @@ class Ledger:
         rows = self.frame.drop(*self.lookups)
         return rows.where(_IS_TOUCHED) if only_touched else rows
 
-    def with_lookup(self, alias: str, key: str, source: DataFrame, only: Column | None) -> Ledger:
-        frame = lookup(self.frame, _packed(source, key, alias), key, only)
-        return replace(self, frame=frame, lookups=self.lookups | {alias}, frame_shuffles=True)
-
-    def with_small_lookup(self, alias: str, key: str, source: DataFrame, only: Column | None) -> Ledger:
-        """For a `source` whose size has been checked against the broadcast threshold."""
-        small = F.broadcast(_packed(source, "_key", alias))
-        matches = F.expr(f"{key} = _key")
-        frame = self.frame.join(small, matches if only is None else matches & only, "left").drop("_key")
-        return replace(self, frame=frame, lookups=self.lookups | {alias})
+    def with_lookup(self, wanted: Lookup) -> Ledger:
+        """Rules that ask for the same alias share one join."""
+        if wanted.alias in self.lookups:
+            return self
+        return replace(
+            self,
+            frame=wanted.joined_to(self.frame),
+            lookups=self.lookups | {wanted.alias},
+            frame_shuffles=self.frame_shuffles or not wanted.is_small,
+        )
 
     def reshaped(self, columns: Sequence[str], reshape: Callable[[DataFrame], DataFrame]) -> Ledger:
         """The same rows and marks, with the table's columns turned into `columns` by `reshape`."""
@@ -130,16 +154,11 @@ class Ledger:
         return steps.selectExpr("_rule", *values)
 
 
-def _packed(source: DataFrame, key: str, alias: str) -> DataFrame:
-    details = [column for column in source.columns if column != "id"] or ["true AS found"]
-    return source.selectExpr(f"id AS {key}", f"struct({', '.join(details)}) AS {alias}")
-
-
-def count_hits(ledgers: Iterable[Ledger]) -> dict[str, int]:
-    """By rule code, the rows hit in all these tables. One job does the counting."""
-    marks = reduce(DataFrame.union, [ledger.frame.selectExpr(*_MARKS[:2]) for ledger in ledgers])
+def count_hits(ledgers: Iterable[Ledger]) -> DataFrame:
+    """`rule` and `n_rows` for each rule that has hit rows of these tables."""
+    marks = reduce(DataFrame.union, [ledger.frame.selectExpr("_deleted_by", "_updated_by") for ledger in ledgers])
     hits = marks.where(_IS_TOUCHED).selectExpr(f"explode({_RULES}) AS rule")
-    return dict(hits.groupBy("rule").count().collect())
+    return hits.groupBy("rule").agg(F.count("*").alias("n_rows"))
 
 
 def rules_that_hit() -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from chatsteward.functions.predicates import PRIVATE, is_reply
 from chatsteward.maintenance.policy import member_count
-from chatsteward.maintenance.rule import Scope, deletes
+from chatsteward.maintenance.rule import deletes
+from chatsteward.maintenance.scope import Scope
 from chatsteward.operators.files import attachments
 from chatsteward.operators.joins import missing_ids, union_all
 from chatsteward.sources.schemas import KEYS, SCHEMAS
@@ -31,7 +32,7 @@ _NAMING_CATEGORIES = {
 
 def _lost_ids(scope: Scope, column: str, parent: str) -> DataFrame:
     """The ids that child tables name and `parent` lacks. One join serves the rules of all those tables."""
-    children = sorted({rule.table for rule in RULES if parent in rule.reads and scope.includes(rule)})
+    children = sorted({rule.table for rule in RULES if parent in rule.reads and rule in scope.rules})
     named = [scope.table(table, column) for table in children if column in SCHEMAS[table].names]
     if "preferences" in children:
         is_id = F.col("category").isin(_NAMING_CATEGORIES[parent])
@@ -68,7 +69,7 @@ def _dangles(scope: Scope, column: str, parent: str, key: str = "id") -> Column:
     if KEYS[parent] != (key,):
         is_certain &= ~parents.where(F.isnull("id")).exists()
         parents = parents.distinct()
-    return is_certain & scope.lookup(f"_{column}_in_{parent}", column, lambda _: parents).isNull()
+    return is_certain & scope.lookup(f"_{column}_in_{parent}", column, parents).isNull()
 
 
 def _team_is_gone(scope: Scope) -> Column:
@@ -198,7 +199,7 @@ def _held_files(scope: Scope) -> DataFrame:
 @deletes("O19", "fileinfo", reads=("posts",))
 def orphan_file_records(scope: Scope) -> Column:
     """Upload records that no remaining post holds."""
-    return scope.lookup("_held", "id", _held_files).isNull()
+    return scope.lookup("_held", "id", _held_files(scope)).isNull()
 
 
 @deletes("O20", "preferences", reads=("users",))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chatsteward.functions.clock import days_before, months_before
 from chatsteward.functions.predicates import PUBLIC, is_guest
-from chatsteward.maintenance.rule import Scope, Update, deletes, updates
+from chatsteward.maintenance.rule import Update, deletes, updates
+from chatsteward.maintenance.scope import Scope
 from chatsteward.operators.activity import with_last_activity
 
 _ACTIVITY_TABLES = ("users", "sessions", "status")
@@ -21,7 +22,7 @@ def purge_unverified_users(scope: Scope) -> Column:
     """
     limit = days_before(scope.settings.now, scope.settings.unverified_days)
     recent = scope.table("posts", "userid", "createat").where(F.col("createat") > limit)
-    posted = scope.lookup("_posted", "id", lambda _: recent.selectExpr("userid AS id").distinct())
+    posted = scope.lookup("_posted", "id", recent.selectExpr("userid AS id").distinct())
     has_anonymous_post = recent.where(F.isnull("userid")).exists()
     return ~F.col("emailverified") & (F.col("updateat") < limit) & posted.isNull() & ~has_anonymous_post
 
@@ -78,7 +79,7 @@ def purge_idle_users(scope: Scope) -> Column:
 @updates("P6", "channels", reads=("users",))
 def reassign_channel_creators(scope: Scope) -> Update:
     """The placeholder inherits the channels whose creator is gone."""
-    creator = scope.lookup("_creator", "creatorid", lambda _: scope.table("users", "id"))
+    creator = scope.lookup("_creator", "creatorid", scope.table("users", "id"))
     return Update((F.col("creatorid") != "") & creator.isNull(), {"creatorid": _placeholder(scope)})
 
 
@@ -89,7 +90,7 @@ def _member_counts(scope: Scope) -> DataFrame:
 
 def member_count(scope: Scope) -> Column:
     """A channel's member rows, whether or not their users still exist."""
-    return F.coalesce(scope.lookup("_size", "id", _member_counts)["members"], F.lit(0))
+    return F.coalesce(scope.lookup("_size", "id", _member_counts(scope))["members"], F.lit(0))
 
 
 @deletes("P7", "channels", reads=("channelmembers",), watches=("channels",))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chatsteward.functions.clock import days_before
 from chatsteward.functions.predicates import is_soft_deleted
-from chatsteward.maintenance.rule import Effect, Rule, Scope, deletes
+from chatsteward.maintenance.rule import Effect, Rule, deletes
+from chatsteward.maintenance.scope import Scope
 
 
 @deletes("D1", "posts", watches=("posts",))

@@ -15,7 +15,8 @@ from chatsteward.functions.predicates import (
     is_reply,
     is_soft_deleted,
 )
-from chatsteward.maintenance.rule import Scope, Update, deletes, replaces, updates
+from chatsteward.maintenance.rule import Update, deletes, replaces, updates
+from chatsteward.maintenance.scope import Scope
 from chatsteward.operators.counters import channel_counters, thread_summaries
 from chatsteward.operators.joins import union_all
 from chatsteward.sources.schemas import SCHEMAS
@@ -28,7 +29,7 @@ MAIN_CATEGORY = "channels"
 def _deleted_roots(scope: Scope) -> DataFrame:
     """The soft-deleted posts that have replies or a live thread summary. Most deleted posts have neither."""
     named = [scope.table("posts", "rootid").where(is_reply()).toDF("id")]
-    if scope.includes(propagate_thread_deletes):
+    if propagate_thread_deletes in scope.rules:
         threads = scope.table("threads", "postid", "threaddeleteat").where(is_live("threaddeleteat"))
         named.append(threads.selectExpr("postid AS id"))
     return scope.table("posts", "id", "deleteat").where(is_soft_deleted()).join(union_all(named).distinct(), "id")
@@ -56,7 +57,7 @@ def _actual_threads(scope: Scope) -> DataFrame:
 @updates("C3", "threads", reads=("posts",), watches=("posts",))
 def rebuild_thread_summaries(scope: Scope) -> Update:
     """Reply counts and participants that are known to be stale. A thread without replies stays as it is."""
-    actual = scope.lookup("_actual", "postid", _actual_threads)
+    actual = scope.lookup("_actual", "postid", _actual_threads(scope))
     stored = F.col("participants")
     wrong_people = stored.isNotNull() & ~equals_string_array(stored, actual["participants"])
     return Update(
@@ -71,7 +72,7 @@ def _actual_counters(scope: Scope) -> DataFrame:
 
 
 def _recounted(scope: Scope, *columns: str) -> dict[str, Column]:
-    actual = scope.lookup("_actual", "id", _actual_counters)
+    actual = scope.lookup("_actual", "id", _actual_counters(scope))
     return {column: F.coalesce(actual[column], F.lit(0)) for column in columns}
 
 
@@ -96,7 +97,7 @@ def _stored_counters(scope: Scope) -> DataFrame:
 
 
 def _clamp(scope: Scope, read_mark: str, counter: str) -> Update:
-    limit = scope.lookup("_channel", "channelid", _stored_counters)[counter]
+    limit = scope.lookup("_channel", "channelid", _stored_counters(scope))[counter]
     return Update(F.col(read_mark) > limit, {read_mark: limit})
 
 
@@ -134,7 +135,7 @@ def _ordinary_channels(scope: Scope) -> DataFrame:
 def purge_misfiled_group_preferences(scope: Scope) -> Column:
     """Settings that show an ordinary channel among a user's direct and group chats."""
     shows_a_chat = F.col("category") == "group_channel_show"
-    return shows_a_chat & scope.lookup("_channel", "name", _ordinary_channels, only=shows_a_chat).isNotNull()
+    return shows_a_chat & scope.lookup("_channel", "name", _ordinary_channels(scope), only=shows_a_chat).isNotNull()
 
 
 def _full_users(scope: Scope) -> DataFrame:
@@ -144,7 +145,7 @@ def _full_users(scope: Scope) -> DataFrame:
 @updates("C11", "channelmembers", reads=("users",))
 def promote_former_guests(scope: Scope) -> Update:
     """Members who are still flagged as guests although their account is no longer just a guest."""
-    user = scope.lookup("_user", "userid", _full_users, only=F.col("schemeguest"))
+    user = scope.lookup("_user", "userid", _full_users(scope), only=F.col("schemeguest"))
     promoted = {"schemeuser": F.lit(True), "schemeguest": F.lit(False)}
     return Update(F.col("schemeguest") & user.isNotNull(), promoted)
 
@@ -170,7 +171,7 @@ def _main_categories(scope: Scope) -> DataFrame:
 @deletes("C14", "sidebarchannels", reads=("sidebarcategories",))
 def purge_sidebar_ordering(scope: Scope) -> Column:
     """Manual placements in the main channel list."""
-    return scope.lookup("_main_category", "categoryid", _main_categories).isNotNull()
+    return scope.lookup("_main_category", "categoryid", _main_categories(scope)).isNotNull()
 
 
 DELETION_RULES = (propagate_thread_deletes, propagate_reply_deletes)

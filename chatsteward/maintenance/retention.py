@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chatsteward.functions.clock import days_before
-from chatsteward.maintenance.rule import Scope, deletes
+from chatsteward.maintenance.rule import deletes
+from chatsteward.maintenance.scope import Scope
 
 # The time from which each history table's rows age.
 AGE_COLUMNS = {

@@ -5,48 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from enum import Enum, auto
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
-from chatsteward.settings import Settings
-
-
-class Scope(Protocol):
-    """What a rule can see. Plain column names in its expressions refer to the table that it changes."""
-
-    settings: Settings
-
-    def table(self, name: str, *columns: str) -> DataFrame:
-        """The given columns of a table, as the earlier rules left it."""
-
-    def is_empty(self, name: str) -> bool:
-        """Whether the earlier rules left a table without rows."""
-
-    def lookup(self, alias: str, key: str, source: Finder, only: Column | None = None) -> Column:
-        """The row of `source` whose `id` equals the column `key`, as a struct; null if there is none.
-
-        `source` has at most one row per id. Rows that fail `only` get null, and are spared the shuffle.
-        Rules that use the same `alias` on a table share one join.
-        """
-
-    def lookup_rare(self, alias: str, key: str, source: Finder, only: Column | None = None) -> Column:
-        """Like `lookup`, for a `source` that usually has few rows, such as the ids that have gone missing.
-
-        It is `stored` first. If it then proves small enough to broadcast, the table is not shuffled at all.
-        """
-
-    def stored(self, source: Finder) -> DataFrame:
-        """`source`, computed once for all rules of this pass that ask for it."""
-
-    def has_changed(self, name: str) -> bool:
-        """Whether a table may have changed since the rule last ran. On a first pass, all may have."""
-
-    def includes(self, rule: Rule) -> bool:
-        """Whether `rule` is among the rules being applied."""
-
-
-Finder = Callable[[Scope], DataFrame]
+from chatsteward.maintenance.scope import Scope
 
 
 class Update(NamedTuple):

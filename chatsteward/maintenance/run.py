@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsteward.functions.clock import millis
@@ -14,12 +13,13 @@ from chatsteward.functions.text import quoted
 from chatsteward.maintenance import slim
 from chatsteward.maintenance.ledger import Ledger, count_hits
 from chatsteward.maintenance.phases import STEPS
-from chatsteward.maintenance.rule import Effect, Finder, Rule, Scope
-from chatsteward.operators.joins import fits_broadcast, union_all
+from chatsteward.maintenance.rule import Effect, Rule
+from chatsteward.maintenance.scope import Finder, Scope
+from chatsteward.operators.joins import union_all
 from chatsteward.session import concurrently
 from chatsteward.settings import Settings
 from chatsteward.sources.schemas import SCHEMAS, row_key_sql
-from chatsteward.sources.scratch import Scratch
+from chatsteward.sources.scratch import Scratch, literal_table
 from chatsteward.sources.workspace import Workspace
 
 LOG_COLUMNS = ("step", "rule", "table_name", "action", "row_key")
@@ -33,16 +33,14 @@ class MaintenanceRun:
     first shuffled or stored, which pays off when several rules join them.
     """
 
-    def __init__(
-        self, workspace: Workspace, settings: Settings, scratch: Scratch, slim_posts: bool = False
-    ) -> None:
+    def __init__(self, workspace: Workspace, settings: Settings, scratch: Scratch, slim_posts: bool = False) -> None:
         self.spark = workspace.spark
         self.workspace = workspace
         self.settings = settings
         self.scratch = scratch
         self.rules: list[Rule] = []
         self._may_slim_posts = slim_posts
-        self._slim_table: str | None = None
+        self._posts_are_slim = False
         self._ledgers: dict[str, Ledger] = {}
         self._unsaved: set[str] = set()
         self._counts: dict[Rule, int] = {}
@@ -60,16 +58,19 @@ class MaintenanceRun:
         if self._is_settled:
             raise RuntimeError("no rules can follow once a run is settled")
         self.workspace.load(*{table for rule in rules for table in (rule.table, *rule.reads)})
-        stored: dict[Finder, DataFrame] = {}
+        found: dict[Finder, DataFrame] = {}
         for batch in _batches(rules):
             changed = changed_inputs and {table for rule in batch for table in changed_inputs(rule)}
             if changed is None or changed:
-                self._apply(batch, _Turn(self, batch[0].table, rules, stored, changed))
+                self._apply(batch, Scope(self, rules, found, changed))
         return self
 
     def _apply(self, batch: Sequence[Rule], scope: Scope) -> None:
         rule = batch[0]
         definitions = {member.code: member.define(scope) for member in batch}
+        for lookup in scope.lookups:
+            ledger = self._ledger(rule.table) if lookup.is_small else self._portable(rule.table)
+            self._ledgers[rule.table] = ledger.with_lookup(lookup)
         ledger, definition = self._ledger(rule.table), definitions[rule.code]
         match rule.effect:
             case Effect.DELETE:
@@ -94,8 +95,8 @@ class MaintenanceRun:
 
     def _portable(self, table: str) -> Ledger:
         """A table's ledger, ready to be shuffled or stored."""
-        if table == "posts" and self._may_slim_posts and not self._slim_table:
-            self._ledgers[table], self._slim_table = slim.slimmed(self._ledger(table)), table
+        if table == "posts" and self._may_slim_posts and not self._posts_are_slim:
+            self._ledgers[table], self._posts_are_slim = slim.slimmed(self._ledger(table)), True
         return self._ledger(table)
 
     # What rules use, through their scope.
@@ -111,15 +112,6 @@ class MaintenanceRun:
             self._empty[table] = self.read(table).isEmpty()
         return self._empty[table]
 
-    def has_lookup(self, table: str, alias: str) -> bool:
-        return alias in self._ledger(table).lookups
-
-    def join(self, table: str, alias: str, key: str, source: DataFrame, only: Column | None) -> None:
-        self._ledgers[table] = self._portable(table).with_lookup(alias, key, source, only)
-
-    def join_small(self, table: str, alias: str, key: str, source: DataFrame, only: Column | None) -> None:
-        self._ledgers[table] = self._ledger(table).with_small_lookup(alias, key, source, only)
-
     # Cutting lineage.
 
     def marked(self, tables: Iterable[str]) -> dict[str, DataFrame]:
@@ -130,8 +122,7 @@ class MaintenanceRun:
         """Carry on from stored `marked` tables, to which `rules` have been applied."""
         self._ledgers |= {table: Ledger.from_marked(table, rows) for table, rows in marked.items()}
         self._unsaved -= marked.keys()
-        if "posts" in marked and self._may_slim_posts:
-            self._slim_table = "posts"
+        self._posts_are_slim |= "posts" in marked and self._may_slim_posts
         self.rules += [rule for rule in rules if rule not in self.rules]
 
     def save(self, tables: Iterable[str]) -> None:
@@ -142,8 +133,8 @@ class MaintenanceRun:
         """End the run. Its remaining shuffles are done once, for callers who read both rows and changes."""
         if not self._is_settled:
             marked = self.marked([table for table, ledger in self._ledgers.items() if ledger.frame_shuffles])
-            if table := self._slim_table:
-                marked[table] = self._ledger(table).marked(only_touched=True)
+            if self._posts_are_slim:
+                marked["posts"] = self._ledger("posts").marked(only_touched=True)
             self._store(marked)
             self._is_settled = True
         return self
@@ -162,7 +153,7 @@ class MaintenanceRun:
     def table(self, name: str) -> DataFrame:
         """A maintained table, with all columns of the input."""
         ledger = self._ledger(name)
-        if name == self._slim_table:
+        if name == "posts" and self._posts_are_slim:
             return slim.full_posts(self.workspace[name], ledger)
         return ledger.rows(*ledger.columns)
 
@@ -177,7 +168,7 @@ class MaintenanceRun:
         which has all columns, and the full text even of slim posts.
         """
         ledger = self._ledger(table)
-        needs_text = as_json and table == self._slim_table
+        needs_text = as_json and table == "posts" and self._posts_are_slim
         history = slim.full_history(self.workspace[table], ledger) if needs_text else ledger.history()
         values = SCHEMAS[table].names
         if as_json:
@@ -201,12 +192,21 @@ class MaintenanceRun:
         present = (rows.selectExpr(*[c for c in columns if c in rows.columns]) for rows in per_table)
         return union_all(present).select(*columns)
 
-    def counts(self, rules: Iterable[Rule] | None = None) -> dict[Rule, int]:
-        """How many rows each of `rules` has hit so far; by default, each rule that was applied."""
-        rules = list(self.rules if rules is None else rules)
+    def count_table(self) -> DataFrame:
+        """`step`, `rule`, `table_name` and `n_rows` for every applied rule, zeros included."""
+        listed = [(STEPS[rule], rule.code, rule.table) for rule in self.rules]
+        hits = count_hits(self._ledgers[table] for table in self.changed_tables)
+        return (
+            literal_table(self.spark, listed, "step int, rule string, table_name string")
+            .join(hits, "rule", "left")
+            .selectExpr("step", "rule", "table_name", "coalesce(n_rows, 0) AS n_rows")
+        )
+
+    def counts(self, rules: Sequence[Rule]) -> dict[Rule, int]:
+        """How many rows each of these applied rules has hit so far."""
         if uncounted := {rule.table for rule in rules if rule not in self._counts}:
             self.save(table for table in uncounted if self._ledgers[table].frame_shuffles)
-            by_code = count_hits(self._ledgers[table] for table in uncounted)
+            by_code = dict(count_hits(self._ledgers[table] for table in uncounted).collect())
             self._counts |= {rule: by_code.get(rule.code, 0) for rule in self.rules if rule.table in uncounted}
         return {rule: self._counts[rule] for rule in rules}
 
@@ -215,46 +215,3 @@ def _batches(rules: Iterable[Rule]) -> Iterator[list[Rule]]:
     """The rules one by one, except that consecutive soft deletions form one first-match expression."""
     for _, batch in groupby(rules, lambda rule: rule.effect is Effect.SOFT_DELETE or rule):
         yield list(batch)
-
-
-@dataclass(frozen=True)
-class _Turn(Scope):
-    """The scope of one rule's turn. `found` is shared by all turns of a pass over `rules`."""
-
-    run: MaintenanceRun
-    target: str
-    rules: Sequence[Rule]
-    found: dict[Finder, DataFrame]
-    changed: Collection[str] | None
-
-    @property
-    def settings(self) -> Settings:
-        return self.run.settings
-
-    def table(self, name: str, *columns: str) -> DataFrame:
-        return self.run.read(name, *columns)
-
-    def is_empty(self, name: str) -> bool:
-        return self.run.is_empty(name)
-
-    def lookup(self, alias: str, key: str, source: Finder, only: Column | None = None) -> Column:
-        if not self.run.has_lookup(self.target, alias):
-            self.run.join(self.target, alias, key, source(self), only)
-        return F.col(alias)
-
-    def lookup_rare(self, alias: str, key: str, source: Finder, only: Column | None = None) -> Column:
-        rows = self.stored(source)
-        if fits_broadcast(rows) and not self.run.has_lookup(self.target, alias):
-            self.run.join_small(self.target, alias, key, rows, only)
-        return self.lookup(alias, key, lambda _: rows, only)
-
-    def stored(self, source: Finder) -> DataFrame:
-        if source not in self.found:
-            self.found[source] = self.run.scratch.save(source(self))
-        return self.found[source]
-
-    def has_changed(self, name: str) -> bool:
-        return self.changed is None or name in self.changed
-
-    def includes(self, rule: Rule) -> bool:
-        return rule in self.rules

@@ -114,9 +114,7 @@ def missing_files(fileinfo: DataFrame, inventory: DataFrame, posts: DataFrame) -
     return missing.join(shown, "fileid", "left").fillna(0, ["live_posts"])
 
 
-def usage_by_channel(
-    posts: DataFrame, fileinfo: DataFrame, inventory: DataFrame, channels: DataFrame
-) -> DataFrame:
+def usage_by_channel(posts: DataFrame, fileinfo: DataFrame, inventory: DataFrame, channels: DataFrame) -> DataFrame:
     """Stored files and bytes per channel, and the bytes that only its soft-deleted posts still hold."""
     held = (
         attachments(posts, "channelid", is_live().alias("live"))

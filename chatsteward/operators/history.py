@@ -86,9 +86,7 @@ def _every_date(figures: DataFrame, first: date, last: date) -> DataFrame:
     return dated.drop("next_change")
 
 
-def channel_history(
-    posts: DataFrame, channels: DataFrame, teams: DataFrame, first: date, last: date
-) -> DataFrame:
+def channel_history(posts: DataFrame, channels: DataFrame, teams: DataFrame, first: date, last: date) -> DataFrame:
     """Day, week and month figures at midnight of each date, for public channels with a post that week."""
     exits = {**_DAY_AND_WEEK, "month": _month_exit}
     in_reach = F.col("createat").between(midnight(first) - 31 * DAY_MS, midnight(last))

@@ -59,17 +59,13 @@ def post_count_badges(spark: SparkSession, source: Source, settings: Settings =
     return badges.post_count_badges(saved(_totals(spark, source, settings).select("userid", "posts")), settings)
 
 
-def channel_membership_badges(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE
-) -> DataFrame:
+def channel_membership_badges(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """The holders of the badges that are configured to follow membership of a channel."""
     by_channel = [badge for badge in settings.badges if badge.channel]
     return badges.configured_holders(*scan_tables(spark, source, "channelmembers"), by_channel)
 
 
-def club_membership_actions(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE
-) -> DataFrame:
+def club_membership_actions(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """The calls to the chat server that keep the club in step with the post counts."""
     _require_club(settings)
     decisions = leaderboard.club_decisions(_totals(spark, source, settings), settings)
@@ -95,9 +91,7 @@ def club_membership_merge(
     return club.select("userid", "change", "schemeuser", "schemeadmin")
 
 
-def weekly_standings_history(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE
-) -> DataFrame:
+def weekly_standings_history(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """The top ten of the all-time leaderboard on every Monday since the cutoff."""
     posts, users = scan_tables(spark, source, "posts", "users")
     excluded = settings.banned_users + settings.ignored_users

@@ -14,9 +14,7 @@ from chatsteward.sources.store import Store
 from chatsteward.sources.workspace import Source, scan_tables
 
 
-def approx_channel_authors(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE
-) -> DataFrame:
+def approx_channel_authors(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """Estimated distinct authors per public channel, over the four report windows."""
     tables = scan_tables(spark, source, "posts", "channels", "teams")
     return sketches.channel_authors(*tables, report_windows(settings.now, settings.cutoff))

@@ -18,6 +18,11 @@ from chatsteward.sources.store import ReplaceDates, Store
 from chatsteward.sources.workspace import Source, open_snapshot, open_workspace, row_counts, scan_tables
 
 
+def _output(spark: SparkSession, settings: Settings, target: str | None) -> Store | None:
+    """Where a job publishes; nowhere on a dry run. Opened first, it notices what others publish meanwhile."""
+    return None if settings.dry_run else Store(spark, output_folder(spark, target))
+
+
 def table_maintenance_run(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE, target: str | None = None
 ) -> DataFrame:
@@ -25,17 +30,12 @@ def table_maintenance_run(
 
     Returns the number of rows that each rule hit.
     """
+    store = _output(spark, settings, target)
     with Scratch(spark) as scratch:
-        run = job.run_maintenance(open_workspace(spark, source), settings, scratch)
-        logs = job.report(run)
-        if not settings.dry_run:
-            job.write_snapshot(run, Store(spark, output_folder(spark, target)), logs)
-    return logs["rule_counts"]
+        return job.conclude(job.run_maintenance(open_workspace(spark, source), settings, scratch), store)
 
 
-def table_maintenance_dry_run(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE
-) -> DataFrame:
+def table_maintenance_dry_run(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """Preview maintenance at its most cautious: policy only reported, no expiry, nothing published."""
     cautious = replace(
         settings, dry_run=True, enforce_policy=False, expire_system_messages=False, expire_marked_messages=False
@@ -52,14 +52,11 @@ def nightly_maintenance_run(
     table is read, so that a fresh upload can't look orphaned. The removal manifest is published after the
     tables, so that no file goes while a published row still needs it.
     """
-    workspace = open_workspace(spark, source)
+    store, workspace = _output(spark, settings, target), open_workspace(spark, source)
     with Scratch(spark) as scratch:
         inventory = scratch.save(workspace["storefiles"].select("path", "is_dir", "size").distinct())
         run = job.run_maintenance(workspace, settings, scratch)
-        logs = job.report(run)
-        store = None if settings.dry_run else Store(spark, output_folder(spark, target))
-        if store:
-            job.write_snapshot(run, store, logs)
+        job.conclude(run, store)
         maintained = {table: store.read(table) if store else run.table(table) for table in WORKSPACE_TABLES}
 
         referenced = files.referenced_files(*[maintained[table] for table in CLAIMING_TABLES])
@@ -114,12 +111,12 @@ def maintenance_fixed_point(
 
     Only the final tables are published. Returns the rows that each rule hit in each pass.
     """
+    store = _output(spark, settings, target)
     with Scratch(spark) as scratch:
         run = job.run_maintenance(open_workspace(spark, source), settings, scratch)
         passes = job.run_to_fixed_point(run)
-        if not settings.dry_run:
-            store = Store(spark, output_folder(spark, target))
-            job.write_snapshot(run.settle(), store, {"pass_counts": passes})
+        if store:
+            job.write_snapshot(run, store, {"pass_counts": passes})
     return passes
 
 

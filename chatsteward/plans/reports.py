@@ -24,9 +24,7 @@ def channel_activity(spark: SparkSession, source: Source, settings: Settings = E
     return activity.busiest_first(_channel_figures(spark, source, settings))
 
 
-def channel_activity_totals(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE
-) -> DataFrame:
+def channel_activity_totals(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """The channel activity of the report team, without nearly silent channels and with a totals row."""
     figures = _channel_figures(spark, source, settings)
     return activity.team_table(figures, settings.report_team, settings.report_min_posts)
@@ -55,9 +53,7 @@ def user_activity_counts(spark: SparkSession, source: Source, settings: Settings
     return activity.user_counts(activity.with_last_activity(*presence), posts, channels, shortest_first)
 
 
-def active_users_and_posts(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE
-) -> DataFrame:
+def active_users_and_posts(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """Distinct authors and posts of the whole workspace: in the last day and week, and since the cutoff."""
     windows = report_windows(settings.now, settings.cutoff)
     periods = {name: windows[name] for name in ("day", "week", "cutoff")}

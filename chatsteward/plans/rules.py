@@ -46,7 +46,8 @@ def _publish(run: MaintenanceRun, changes: DataFrame, target: str | None, **logs
     if run.settings.dry_run:
         return changes
     with run.scratch:
-        if _INHERITANCE_RULES.intersection(run.rules) and "users" in run.changed_tables:
+        could_lack_heir = "users" in run.changed_tables or not run.settings.placeholder_user
+        if could_lack_heir and _INHERITANCE_RULES.intersection(run.rules):
             require_placeholder(run)
         store = Store(run.spark, output_folder(run.spark, target))
         store.commit({table: run.table(table) for table in run.changed_tables} | {"changes": changes} | logs)
@@ -57,9 +58,8 @@ def _publish_with_counts(run: MaintenanceRun, target: str | None, *columns: str)
     """Like `_publish` for the given columns of all changes, and with `rule_counts`, zeros included."""
     changes = run.scratch.save(run.all_changes(*columns))
     by_code = dict(changes.groupBy("rule").count().collect())
-    counts = {rule: by_code.get(rule.code, 0) for rule in run.rules}
-    flag_faults(counts)
-    rows = [(rule.code, rule.name, rule.table, n_rows) for rule, n_rows in counts.items()]
+    flag_faults(by_code)
+    rows = [(rule.code, rule.name, rule.table, by_code.get(rule.code, 0)) for rule in run.rules]
     for row in rows:
         log.info("%s %s on %s: %d rows", *row)
     rule_counts = literal_table(run.spark, rows, "rule string, name string, table_name string, n_rows bigint")
@@ -69,7 +69,7 @@ def _publish_with_counts(run: MaintenanceRun, target: str | None, *columns: str)
 def _flagged(run: MaintenanceRun, found: DataFrame) -> DataFrame:
     """The rows `found` by a run's only rule, after warning if there are any."""
     found = run.scratch.save(found)
-    flag_faults({run.rules[0]: found.count()})
+    flag_faults({run.rules[0].code: found.count()})
     return found
 
 
@@ -172,9 +172,7 @@ def orphan_cascade_run(
     return _publish_with_counts(run, target, "rule", "table_name", "row_key")
 
 
-def orphan_channels_and_commands(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE
-) -> DataFrame:
+def orphan_channels_and_commands(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """The commands and channels of vanished teams, and private channels without members."""
     run = _run(spark, source, settings, *orphans.CHANNEL_RULES)
     return run.all_changes("rule", "table_name", "row_key", "teamid")
@@ -192,9 +190,7 @@ def orphan_threads(spark: SparkSession, source: Source, settings: Settings = EXA
     return run.all_changes("rule", "table_name", "row_key", "postid")
 
 
-def orphan_reactions_and_marks(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE
-) -> DataFrame:
+def orphan_reactions_and_marks(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """The reactions, priority marks and read confirmations whose post or user is gone."""
     run = _run(spark, source, settings, *orphans.MARK_RULES)
     return run.all_changes("rule", "table_name", "rowno", "postid", "userid", "emojiname")
@@ -305,18 +301,14 @@ def public_channel_refresh(
     return _publish(run, refreshed.fillna(False, ["was_listed"]), target)
 
 
-def misfiled_preference_purge(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE
-) -> DataFrame:
+def misfiled_preference_purge(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """The settings that show an ordinary channel among a user's chats. Finding any logs a warning."""
     run = _run(spark, source, settings, repair.purge_misfiled_group_preferences)
     found = run.touched("preferences").selectExpr("userid", "category", "name", "_channel.type AS channel_type")
     return _flagged(run, found)
 
 
-def former_guest_promotion(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE
-) -> DataFrame:
+def former_guest_promotion(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """The members who are wrongly still flagged as guests, with their new roles. Finding any logs a warning."""
     run = _run(spark, source, settings, repair.promote_former_guests)
     roles = ("schemeuser", "schemeguest", "schemeadmin")

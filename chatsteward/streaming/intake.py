@@ -33,9 +33,7 @@ def _with_reason(posts: DataFrame, channels: DataFrame, users: DataFrame, scratc
     return posts.withColumn("reason", reason).drop("unknown_channelid", "unknown_userid")
 
 
-def stream_post_intake(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
+def stream_post_intake(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Append sound posts to `accepted_posts`, and those without time, channel or author to `quarantine`.
 
     Both tables are committed together. Accepted posts are stored in date order, so that a filter on

@@ -11,7 +11,19 @@ from chatsteward.plans import maintenance, rules
 from chatsteward.settings import EXAMPLE_SITE
 from chatsteward.sources.store import Store
 from chatsteward.sources.workspace import Workspace, row_counts
-from tests.support import NOW, PLACEHOLDER, accounts, ago, bag, column, files_below, job, pairs
+from tests.support import (
+    NO_BROADCASTS,
+    NOW,
+    PLACEHOLDER,
+    accounts,
+    ago,
+    bag,
+    column,
+    configured,
+    files_below,
+    job,
+    pairs,
+)
 
 DRY = replace(EXAMPLE_SITE, dry_run=True)
 
@@ -176,3 +188,26 @@ def test_signs_of_a_server_fault_are_flagged(spark, messy, bare, caplog, name):
     assert "fault in the chat server" not in caplog.text
     job(name)(spark, messy, DRY)
     assert "fault in the chat server" in caplog.text
+
+
+def test_posts_are_not_handed_to_nobody(spark, export):
+    settings = replace(EXAMPLE_SITE, enforce_policy=False, placeholder_user=None)
+    with pytest.raises(PlaceholderMissing):
+        rules.idle_author_reassignment(spark, export(), settings)
+
+
+def test_a_rule_keeps_its_lookups_when_its_own_table_is_stored_in_between(spark, hits):
+    tables = dict(
+        users=[*accounts(PLACEHOLDER), dict(id="ann", updateat=0)],
+        channels=[dict(id="town")],
+        posts=[dict(id="inherited"), dict(id="lost", userid="gone")],
+    )
+    with configured(spark, NO_BROADCASTS):
+        found = hits("reassign_idle_user_posts", "orphan_posts", **tables)
+    assert found == [("reassign_idle_user_posts", "inherited"), ("orphan_posts", "lost")]
+
+
+def test_every_rule_is_listed_with_a_description(spark):
+    listed = rules.list_rules(spark).collect()
+    assert [(row.step, row.name) for row in listed] == list(enumerate((rule.name for rule in ALL_RULES), start=1))
+    assert all(row.description for row in listed)
