@@ -11,6 +11,16 @@ from tests.messy import messy_tables
 from tests.support import write_export
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--thorough", action="store_true", help="repeat the comparisons on further workspaces")
+
+
+def pytest_collection_modifyitems(config: pytest.Config, items: list[pytest.Item]) -> None:
+    if not config.getoption("--thorough"):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(
@@ -18,6 +28,7 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "Pacific/Auckland",

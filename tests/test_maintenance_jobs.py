@@ -7,15 +7,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from chatsteward.definitions import sql_definition
 from chatsteward.maintenance import job
 from chatsteward.maintenance.phases import ALL_RULES
 from chatsteward.maintenance.run import MaintenanceRun
 from chatsteward.plans import maintenance
 from chatsteward.plans.files import ListingTooShort
 from chatsteward.settings import EXAMPLE_SITE
-from chatsteward.sources.store import Store
+from chatsteward.sources.scratch import literal_table
+from chatsteward.sources.store import ReplaceDates, Store
 from chatsteward.sources.workspace import IncompleteSnapshot, open_snapshot
-from tests.support import NOW, PLACEHOLDER, accounts, bag, column, files_below, pairs
+from tests.support import NOW, PLACEHOLDER, accounts, assert_matches, bag, column, files_below, pairs
 
 TOMORROW = replace(EXAMPLE_SITE, now=EXAMPLE_SITE.now + timedelta(days=1))
 TABLES = dict(
@@ -87,12 +89,14 @@ def test_a_snapshot_can_be_maintained_night_after_night_with_its_extra_columns(s
     assert pairs(snapshot["users"], "id", "rule") == {PLACEHOLDER: 0, "ann": 1}
 
 
-def test_a_rerun_replaces_the_change_log_of_its_own_date_only(spark, export, bare, target):
-    source = export(**TABLES)
-    maintenance.maintenance_change_log(spark, source, target=target)
-    n_entries = maintenance.maintenance_change_log(spark, source, TOMORROW, target).count()
-    assert maintenance.maintenance_change_log(spark, bare, target=target).isEmpty()
-    assert column(Store(spark, target).read("change_log"), "run_date") == [TOMORROW.today] * n_entries != []
+def test_a_rerun_replaces_the_change_log_of_its_own_date_only(spark, export, target):
+    today, tomorrow = EXAMPLE_SITE.today, TOMORROW.today
+    earlier = literal_table(spark, [(today, "stale"), (tomorrow, "kept")], "run_date date, row_key string")
+    Store(spark, target).commit({"change_log": ReplaceDates(earlier, "run_date", today, tomorrow)})
+    logged = column(maintenance.maintenance_change_log(spark, export(**TABLES), target=target), "row_key")
+    assert "inherited" in logged and "stale" not in logged
+    stored = Store(spark, target).read("change_log").select("run_date", "row_key")
+    assert bag(stored) == bag([(tomorrow, "kept"), *[(today, key) for key in logged]])
 
 
 def test_a_run_resumes_after_stops_and_crashes_without_repeating_a_rule(spark, export, target, monkeypatch):
@@ -115,4 +119,4 @@ def test_a_run_resumes_after_stops_and_crashes_without_repeating_a_rule(spark, e
     finished = files_below(target)
     job.start_or_resume(spark, source, target, TOMORROW)
     assert files_below(target) == finished
-    assert bag(counts) == bag(maintenance.table_maintenance_run(spark, source, replace(EXAMPLE_SITE, dry_run=True)))
+    assert_matches(counts, source, sql_definition("table_maintenance_run"))

@@ -7,26 +7,46 @@ from itertools import count
 import pytest
 
 from chatsteward.maintenance.phases import ALL_RULES, STEPS
-from chatsteward.plans import maintenance
+from chatsteward.session import concurrently
 from chatsteward.sources.schemas import WORKSPACE_TABLES
 from chatsteward.sources.store import Store
 from tests.messy import messy_tables
 from tests.row_model import RowModel, comparable
-from tests.support import NO_BROADCASTS, bag, configured, files_below
+from tests.support import NO_BROADCASTS, bag, files_below, job
 
 RULES = {rule.name: rule for rule in ALL_RULES}
 
+# Runs take another path when the missing ids are too many to broadcast.
+STRATEGIES = {"broadcast": {}, "shuffled": NO_BROADCASTS}
+
 
 @pytest.fixture
 def model() -> RowModel:
     return RowModel(messy_tables())
 
 
-@pytest.fixture(autouse=True, params=[{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
-def join_strategy(spark, request):
-    """Runs take another path when the missing ids are too many to broadcast."""
-    with configured(spark, request.param):
-        yield
+@pytest.fixture(scope="module")
+def runs(spark, messy, tmp_path_factory):
+    """The result and the target of each job under each join strategy, all run side by side."""
+
+    def run(case: tuple[str, str, str]):
+        name, strategy, target = case
+        session = spark.newSession()
+        for setting, value in STRATEGIES[strategy].items():
+            session.conf.set(setting, value)
+        return job(name)(session, messy, target=target).collect(), Store(spark, target)
+
+    names = ("maintenance_fixed_point", "table_maintenance_run", "maintenance_change_log")
+    cases = [(name, strategy, str(tmp_path_factory.mktemp(name))) for name in names for strategy in STRATEGIES]
+    before = files_below(messy)
+    outcomes = concurrently(spark, run, cases)
+    assert files_below(messy) == before, "a job changed its input"
+    return {case[:2]: outcome for case, outcome in zip(cases, outcomes, strict=True)}
+
+
+@pytest.fixture(params=STRATEGIES)
+def outcome(runs, request):
+    return lambda name: runs[name, request.param]
 
 
 def assert_published(store: Store, model: RowModel) -> None:
@@ -39,12 +59,9 @@ def test_the_messy_workspace_exercises_every_rule(model):
     assert {name for name, _ in model.one_pass().log} == set(RULES)
 
 
-def test_one_run_publishes_the_modelled_tables_and_leaves_the_input_alone(spark, messy, model, target):
-    before = files_below(messy)
-    maintenance.table_maintenance_run(spark, messy, target=target)
-    store = Store(spark, target)
+def test_one_run_publishes_the_modelled_tables(outcome, model):
+    _, store = outcome("table_maintenance_run")
     assert_published(store, model.one_pass())
-    assert files_below(messy) == before
 
     notable = ("purge_unverified_users", "purge_idle_", "purge_unapproved_channels", "orphan_channels")
     removed = [(RULES[name].code, row["id"]) for name, row in model.log if name.startswith(notable)]
@@ -52,8 +69,8 @@ def test_one_run_publishes_the_modelled_tables_and_leaves_the_input_alone(spark,
     assert bag(written[0].union(written[1])) == bag(removed)
 
 
-def test_the_change_log_has_each_row_as_it_was_just_after_each_rule(spark, messy, model):
-    log = maintenance.maintenance_change_log(spark, messy).collect()
+def test_the_change_log_has_each_row_as_it_was_just_after_each_rule(outcome, model):
+    log, _ = outcome("maintenance_change_log")
     found = Counter(
         (entry.step, entry.rule, entry.action, comparable(entry.table_name, json.loads(entry.row_json)))
         for entry in log
@@ -76,7 +93,7 @@ def test_the_change_log_has_each_row_as_it_was_just_after_each_rule(spark, messy
             assert entry.row_key == keys[entry.table_name].format(**row)
 
 
-def test_skipping_unaffected_rules_reaches_the_same_fixed_point_as_full_passes(spark, messy, model, target):
+def test_skipping_unaffected_rules_reaches_the_same_fixed_point_as_full_passes(outcome, model):
     expected = []
     for pass_no in count(1):
         hits = Counter(RULES[name] for name, _ in model.one_pass().log if name != "refresh_public_channels")
@@ -84,7 +101,7 @@ def test_skipping_unaffected_rules_reaches_the_same_fixed_point_as_full_passes(s
             break
         expected += [(pass_no, rule.code, rule.table, n_rows) for rule, n_rows in hits.items()]
     assert pass_no > 3
-    assert bag(maintenance.maintenance_fixed_point(spark, messy, target=target)) == bag(expected)
-    store = Store(spark, target)
+    passes, store = outcome("maintenance_fixed_point")
+    assert bag(passes) == bag(expected)
     assert store.version == 1
     assert_published(store, model)
