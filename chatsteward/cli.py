@@ -36,7 +36,10 @@ _BATCH = (maintenance, rules, files, previews, statistics, reports, badges, snap
 
 
 def _toml(path: str) -> dict:
-    return tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    try:
+        return tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 _OPTIONS = {
@@ -89,12 +92,16 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     function, rows_to_show = jobs()[options.pop("job")], options.pop("show")
     if "config" in options:
         overrides = {name: value for name in ("now", "dry_run") if (value := options.pop(name)) is not None}
         present = {"now": datetime.now(UTC).replace(microsecond=0)}
-        options["settings"] = Settings.from_dict(present | options.pop("config") | overrides)
+        try:
+            options["settings"] = Settings.from_dict(present | options.pop("config") | overrides)
+        except ValueError as error:
+            parser.error(str(error))
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -90,10 +90,13 @@ class Ledger:
         """The ledger whose `marked()` rows these are."""
         return cls(table, tuple(column for column in marked.columns if column not in _MARKS), marked, marked)
 
-    def marked(self, only_touched: bool = False) -> DataFrame:
+    def marked(self) -> DataFrame:
         """The rows with their marks: what has to be stored to carry on later."""
-        rows = self.frame.drop(*self.lookups)
-        return rows.where(_IS_TOUCHED) if only_touched else rows
+        return self.frame.drop(*self.lookups)
+
+    def reading(self, stored: DataFrame) -> Ledger:
+        """The ledger that reads its frame, lookups included, from a `stored` copy."""
+        return Ledger(self.table, self.columns, stored, stored, lookups=self.lookups)
 
     def with_lookup(self, wanted: Lookup) -> Ledger:
         """Rules that ask for the same alias share one join."""

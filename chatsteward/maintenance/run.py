@@ -16,7 +16,6 @@ from chatsteward.maintenance.phases import STEPS
 from chatsteward.maintenance.rule import Effect, Rule
 from chatsteward.maintenance.scope import Finder, Scope
 from chatsteward.operators.joins import union_all
-from chatsteward.session import concurrently
 from chatsteward.settings import Settings
 from chatsteward.sources.schemas import SCHEMAS, row_key_sql
 from chatsteward.sources.scratch import Scratch, literal_table
@@ -127,22 +126,23 @@ class MaintenanceRun:
 
     def save(self, tables: Iterable[str]) -> None:
         """Store those of `tables` that rules have worked on since they were last stored."""
-        self._store(self.marked(self._unsaved.intersection(tables)))
+        self.restore(self.scratch.save_all(self.marked(self._unsaved.intersection(tables))))
 
     def settle(self) -> MaintenanceRun:
-        """End the run. Its remaining shuffles are done once, for callers who read both rows and changes."""
+        """End the run. Its remaining shuffles are done once, for callers who read both rows and changes.
+
+        Posts are too large to store for that alone. Of slim ones, only the touched rows are still needed.
+        """
         if not self._is_settled:
-            marked = self.marked([table for table, ledger in self._ledgers.items() if ledger.frame_shuffles])
+            frames = {table: ledger.frame for table, ledger in self._ledgers.items() if ledger.frame_shuffles}
+            frames.pop("posts", None)
             if self._posts_are_slim:
-                marked["posts"] = self._ledger("posts").marked(only_touched=True)
-            self._store(marked)
+                frames["posts"] = self.touched("posts")
+            for table, stored in self.scratch.save_all(frames).items():
+                self._ledgers[table] = self._ledgers[table].reading(stored)
             self._is_settled = True
         return self
 
-    def _store(self, marked: Mapping[str, DataFrame]) -> None:
-        stored = concurrently(self.spark, self.scratch.save, marked.values())
-        self.restore(dict(zip(marked, stored, strict=True)))
-
     # Results.
 
     @property

@@ -36,9 +36,9 @@ _INHERITANCE_RULES = {
 
 
 def _run(spark: SparkSession, source: Source, settings: Settings, *rules: Rule) -> MaintenanceRun:
-    stores_posts = orphans.orphan_posts in rules and len(rules) > 1
-    workspace = open_workspace(spark, source)
-    return MaintenanceRun(workspace, settings, Scratch(spark), slim_posts=stores_posts).apply(rules)
+    # Without the search for orphaned posts there is too little joining for slim posts to pay off.
+    slim_posts = orphans.orphan_posts in rules
+    return MaintenanceRun(open_workspace(spark, source), settings, Scratch(spark), slim_posts).apply(rules)
 
 
 def _publish(run: MaintenanceRun, changes: DataFrame, target: str | None, **logs: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def account_policy_run(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE, target: str | None = None
 ) -> DataFrame:
     """The whole account and channel policy. It is always reported, but published only if it is enforced."""
-    run = _run(spark, source, settings, *policy.RULES)
+    run = _run(spark, source, settings, *policy.RULES).settle()
     changes = run.all_changes("rule", "table_name", "id", "action")
     return _publish(run, changes, target) if settings.enforce_policy else changes
 
@@ -239,7 +239,7 @@ def consistency_repair_run(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE, target: str | None = None
 ) -> DataFrame:
     """All repairs in order: pass deletions on, rebuild counters, cap read marks and undo server faults."""
-    run = _run(spark, source, settings, *repair.RULES)
+    run = _run(spark, source, settings, *repair.RULES).settle()
     return _publish_with_counts(run, target, "rule", "table_name", "row_key", "action")
 
 
@@ -257,7 +257,7 @@ def thread_summary_rebuild(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE, target: str | None = None
 ) -> DataFrame:
     """Correct the threads whose reply count or participants differ from their replies."""
-    run = _run(spark, source, settings, repair.rebuild_thread_summaries)
+    run = _run(spark, source, settings, repair.rebuild_thread_summaries).settle()
     changes = run.touched("threads").select(
         "postid", original("replycount").alias("old_replycount"), "replycount", "_actual.participants"
     )
@@ -268,7 +268,7 @@ def channel_counter_rebuild(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE, target: str | None = None
 ) -> DataFrame:
     """Correct the channels whose message counts or last-post times have drifted from their posts."""
-    run = _run(spark, source, settings, *repair.COUNTER_RULES)
+    run = _run(spark, source, settings, *repair.COUNTER_RULES).settle()
     changes = run.touched("channels").select(
         "id",
         "totalmsgcount",
@@ -285,7 +285,7 @@ def member_counter_clamp(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE, target: str | None = None
 ) -> DataFrame:
     """Lower the read marks that lie beyond their channel's counters, so that unread counts are right."""
-    run = _run(spark, source, settings, *repair.READ_MARK_RULES)
+    run = _run(spark, source, settings, *repair.READ_MARK_RULES).settle()
     rules = F.array_join(rules_that_hit(), ",").alias("rules")
     marks = ("msgcount", "msgcountroot", "lastviewedat")
     return _publish(run, run.touched("channelmembers").select("channelid", "userid", *marks, rules), target)

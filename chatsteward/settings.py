@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, is_dataclass
 from datetime import UTC, date, datetime
-from typing import Any
+from typing import Any, get_args, get_origin, get_type_hints
 
 
 @dataclass(frozen=True)
@@ -93,17 +93,26 @@ class Settings:
 
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> Settings:
-        """Settings from parsed TOML or JSON. An unknown key is an error."""
-        fields = _with_tuples(values)
-        for name, kind in (("now", datetime), ("cutoff", date)):
-            if isinstance(fields.get(name), str):
-                fields[name] = kind.fromisoformat(fields[name])
-        fields["badges"] = tuple(Badge(**_with_tuples(badge)) for badge in fields.get("badges", ()))
-        return cls(**fields)
-
-
-def _with_tuples(values: Mapping[str, Any]) -> dict[str, Any]:
-    return {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+        """Settings from parsed TOML or JSON. An unknown key or a value of the wrong type is a ValueError."""
+        return _from_plain(cls, values, "settings")
+
+
+def _from_plain(kind: Any, value: Any, name: str) -> Any:
+    """A parsed `value` as the annotated type `kind`."""
+    if is_dataclass(kind) and isinstance(value, Mapping):
+        fields = get_type_hints(kind)
+        if unknown := value.keys() - fields.keys():
+            raise ValueError(f"unknown keys in {name}: {', '.join(sorted(unknown))}")
+        return kind(**{key: _from_plain(fields[key], item, key) for key, item in value.items()})
+    if get_origin(kind) is tuple:
+        if isinstance(value, list | tuple):
+            return tuple(_from_plain(get_args(kind)[0], item, name) for item in value)
+        raise ValueError(f"{name} must be a list, not {value!r}")
+    if kind in (date, datetime) and isinstance(value, str):
+        return kind.fromisoformat(value)
+    if not isinstance(value, kind):
+        raise ValueError(f"{name} must be of type {getattr(kind, '__name__', kind)}, not {value!r}")
+    return value
 
 
 # A fully configured example site with every phase on. Jobs use it when they are given no settings.

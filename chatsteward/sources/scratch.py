@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chatsteward.session import concurrently
 from chatsteward.sources.folders import OwnFolder
 
 log = logging.getLogger(__name__)
@@ -54,6 +55,10 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def save_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Save several named DataFrames side by side."""
+        return dict(zip(frames, concurrently(self.spark, self.save, frames.values()), strict=True))
+
     def __enter__(self) -> Scratch:
         return self
 

@@ -28,7 +28,8 @@ class IncompleteSnapshot(RuntimeError):
 class Workspace:
     """The tables in a folder, by name. Each is checked against its declared schema when first used.
 
-    A table's files are listed once, so all readers of one Workspace see the same rows.
+    A published table takes precedence over an exported one. A table's files are listed once, so all readers
+    of one Workspace see the same rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, version: int | None = None) -> None:
@@ -42,6 +43,11 @@ class Workspace:
         """The version of the snapshot; 0 for a raw export."""
         return self._store.version
 
+    @property
+    def has_exported_tables(self) -> bool:
+        """Whether the folder is not, or not only, a published snapshot."""
+        return not self.version or self._export.has("posts.parquet")
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             self._opened.setdefault(table, checked(table, self._open(table)))
@@ -49,16 +55,19 @@ class Workspace:
 
     def load(self, *tables: str) -> list[DataFrame]:
         """Several tables, opened and checked side by side."""
-        files = {"siderows" if table in SIDE_TABLES and not self.version else table for table in tables}
+        files = {"siderows" if self._is_packed(table) else table for table in tables}
         concurrently(self.spark, self.__getitem__, sorted(files - self._opened.keys()))
         return [self[table] for table in tables]
 
+    def _is_packed(self, table: str) -> bool:
+        return table in SIDE_TABLES and table not in self._store and self._export.has("siderows.parquet")
+
     def _open(self, table: str) -> DataFrame:
         if table in self._store:
             return self._store.read(table)
-        if not self.version and table in SIDE_TABLES:
+        if self._is_packed(table):
             return self["siderows"].where(F.col("tablename") == table).select(*SCHEMAS[table].names)
-        if not self.version and self._export.has(f"{table}.parquet"):
+        if self._export.has(f"{table}.parquet"):
             return self.spark.read.parquet(self._export / f"{table}.parquet")
         raise SchemaError(f"table {table} is missing from {self._export.path}")
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from chatsteward.functions.clock import DAY_MS, millis, utc_date
 from chatsteward.functions.lifetimes import can_expire, lifetime_days
 from chatsteward.operators.joins import ids, lookup, missing_ids, union_all
-from chatsteward.session import concurrently
 from chatsteward.settings import EXAMPLE_SITE, Settings
 from chatsteward.sources.scratch import Scratch, output_folder
 from chatsteward.sources.store import Append, Write
@@ -22,8 +21,8 @@ def _with_reason(posts: DataFrame, channels: DataFrame, users: DataFrame, scratc
     They are joined to the few unknown ids instead of all known ones, which usually needs no shuffle.
     """
     parents = {"channelid": channels, "userid": users}
-    searches = [missing_ids(posts.select(column), parent) for column, parent in parents.items()]
-    for column, unknown in zip(parents, concurrently(scratch.spark, scratch.save, searches), strict=True):
+    searches = {column: missing_ids(posts.select(column), parent) for column, parent in parents.items()}
+    for column, unknown in scratch.save_all(searches).items():
         posts = lookup(posts, ids(unknown, column).withColumn(f"unknown_{column}", F.lit(True)), column)
     reason = (
         F.when(F.isnull("createat"), "no_time")

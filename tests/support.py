@@ -26,6 +26,7 @@ PLACEHOLDER, HOUSE_BOT = EXAMPLE_SITE.placeholder_user, EXAMPLE_SITE.house_bot
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EXPORT_FILES = (*MAIN_TABLES, "siderows", "storefiles")
 
+# Like all rows that the tests build, these accounts and messages are made up.
 _ORDINARY = {
     "posts": dict(
         userid="ann", channelid="town", rootid="", originalid="", type="", message="hello", props="{}",

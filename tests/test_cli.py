@@ -33,6 +33,22 @@ def test_settings_are_cautious_by_default_and_checked():
         replace(defaults, enforce_policy=True)
 
 
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("dryrun = false", "unknown keys in settings: dryrun"),
+        ('dry_run = "false"', "dry_run must be of type bool"),
+        ('protected_prefixes = "brand/"', "protected_prefixes must be a list"),
+        ('badges = [{name = "founder", users = "ann"}]', "users must be a list"),
+    ],
+)
+def test_a_mistake_in_the_settings_file_is_named(tmp_path, capsys, line, complaint):
+    (tmp_path / "site.toml").write_text(line)
+    with pytest.raises(SystemExit):
+        cli.main(["channel_activity", "--source", "unused", "--config", str(tmp_path / "site.toml")])
+    assert complaint in capsys.readouterr().err
+
+
 def test_every_job_has_a_command():
     assert set(defined_jobs()) <= set(cli.jobs())
 

@@ -53,6 +53,13 @@ def test_the_listing_misses_nothing_and_follows_no_link(spark, tmp_path, target,
     assert bag(listed) == bag(Store(spark, target).read("storefiles")) == bag(expected)
 
 
+def test_a_store_can_be_listed_through_arrow(spark, tmp_path):
+    (tmp_path / "a/empty").mkdir(parents=True)
+    (tmp_path / "a/.b").write_bytes(b"abc")
+    listed = files.list_file_store(spark, f"local://{tmp_path}")
+    assert bag(listed) == bag([("a", True, None), ("a/empty", True, None), ("a/.b", False, 3)])
+
+
 def test_an_empty_store_gives_an_empty_listing(spark, tmp_path):
     assert column(files.list_file_store(spark, str(tmp_path)), "path") == []
 

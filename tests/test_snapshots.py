@@ -4,7 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from chatsteward.plans import reports, snapshots
+from chatsteward.plans import reports, rules, snapshots
 from chatsteward.sources.dumps import write_dump
 from chatsteward.sources.schemas import SCHEMAS, WORKSPACE_TABLES, SchemaError
 from chatsteward.sources.store import Store
@@ -46,6 +46,13 @@ def test_an_export_with_a_missing_table_is_refused(spark, tmp_path):
         snapshots.snapshot_import(spark, str(tmp_path))
 
 
+def test_tables_published_into_an_export_hide_only_their_namesakes(spark, export):
+    source = export(posts=[dict(id="kept"), dict(id="purged", deleteat=1)], emoji=[dict(id="wave")])
+    rules.deleted_post_purge(spark, source, target=source)
+    posts, emoji, users = Workspace(spark, source).load("posts", "emoji", "users")
+    assert (column(posts, "id"), column(emoji, "id"), users.count()) == (["kept"], ["wave"], 1)
+
+
 def test_table_sizes_are_the_bytes_of_the_data_files(spark, snapshot):
     on_disk = {
         table: sum(file.stat().st_size for file in Path(snapshot, table).rglob("*.parquet"))
