@@ -39,7 +39,7 @@ def _if_mentioned(text: Column, key: str, test: Column) -> Column:
     An escape could spell any key. The guard is a CASE, because Spark hoists shared parts out of an AND.
     """
     is_candidate = text.contains(key) | text.contains("\\")
-    return F.coalesce(F.when(is_candidate, test & is_object(text)), F.lit(False))
+    return F.coalesce(F.when(is_candidate, is_object(text) & test), F.lit(False))
 
 
 def has_key(text: Column, key: str) -> Column:

@@ -66,7 +66,7 @@ def run_to_fixed_point(run: MaintenanceRun) -> DataFrame:
     """Repeat a finished run's rules until a pass changes nothing, and return the counts of each pass."""
     earlier, rows = dict.fromkeys(run.rules, 0), []
     for pass_no in count(1):
-        run.save(run.changed_tables)
+        run.end_pass()
         totals = run.counts([rule for rule in run.rules if rule.effect is not Effect.REPLACE])
         hits = {rule: n_rows - earlier[rule] for rule, n_rows in totals.items() if n_rows > earlier[rule]}
         log.info("pass %d changed %d rows", pass_no, sum(hits.values()))
@@ -157,14 +157,14 @@ def start_or_resume(
     output = Store(spark, target)
     finished_runs = output.notes.get("finished_runs", [])
     if name in finished_runs:
+        log.warning("the run named %r is already published; give a new run another name", name)
         return
     progress = Store(spark, f"{output.path}/_runs/{name}")
+    workspace = Workspace(spark, progress.notes.get("source", source), progress.notes.get("source_version"))
+    workspace.load(*WORKSPACE_TABLES)
     if not progress.version:
-        source_version = Workspace(spark, source).version
-        progress.commit({}, source=source, source_version=source_version, settings=settings.to_dict(), phases=[])
-    workspace = Workspace(spark, progress.notes["source"], progress.notes["source_version"])
+        progress.commit({}, source=source, source_version=workspace.version, settings=settings.to_dict(), phases=[])
     settings = Settings.from_dict(progress.notes["settings"])
-    workspace.load(*WORKSPACE_TABLES)
 
     with Scratch(spark) as scratch:
         run = MaintenanceRun(workspace, settings, scratch, slim_posts=True)

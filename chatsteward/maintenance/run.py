@@ -128,6 +128,11 @@ class MaintenanceRun:
         """Store those of `tables` that rules have worked on since they were last stored."""
         self.restore(self.scratch.save_all(self.marked(self._unsaved.intersection(tables))))
 
+    def end_pass(self) -> None:
+        """Store all changed tables, so that another pass can start from them, and free everything older."""
+        self.save(self.changed_tables)
+        self.scratch.keep_only(ledger.frame for ledger in self._ledgers.values())
+
     def settle(self) -> MaintenanceRun:
         """End the run. Its remaining shuffles are done once, for callers who read both rows and changes.
 

@@ -1,4 +1,4 @@
-"""What the models have in common: fitting, saving and judging on held-out rows."""
+"""What the models have in common: fitting, saving and measuring quality on held-out rows."""
 
 from __future__ import annotations
 

@@ -78,8 +78,8 @@ def leaderboard(totals: DataFrame, settings: Settings, club_only: bool = False)
 
 def club_decisions(totals: DataFrame, settings: Settings) -> DataFrame:
     """For every poster who is not ignored, whether they belong in the club."""
-    judged = totals.where(~is_one_of("userid", settings.ignored_users))
-    return judged.select("userid", "posts", qualifies(settings).alias("qualifies"))
+    assessed = totals.where(~is_one_of("userid", settings.ignored_users))
+    return assessed.select("userid", "posts", qualifies(settings).alias("qualifies"))
 
 
 def club_actions(decisions: DataFrame, settings: Settings) -> DataFrame:

@@ -1,11 +1,11 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT c.*, c.creatorid <> '' AND users.id IS NULL AS inherited,
            (SELECT count(*) FROM channelmembers WHERE channelid = c.id) AS members
     FROM channels c LEFT JOIN users ON users.id = c.creatorid
 ),
 reassigned AS (
     SELECT * REPLACE (CASE WHEN inherited THEN 'placeholder000000000000000' ELSE creatorid END AS creatorid)
-    FROM judged
+    FROM assessed
 )
 SELECT rule, id, teamid, type, name, creatorid
 FROM reassigned, LATERAL (VALUES

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT userid, posts, posts >= 2000 AND userid <> 'banned00000000000000000000' AS qualifies
     FROM ($user_post_totals)
     WHERE userid <> 'ignored0000000000000000000'
@@ -9,4 +9,4 @@ actions(qualifies, seq, action, target_id) AS (
            (true, 3, 'grant_user_and_admin', 'club0000000000000000000000'),
            (false, 1, 'remove_from_channel', 'club0000000000000000000000')
 )
-SELECT userid, seq, action, target_id, posts FROM judged JOIN actions USING (qualifies)
+SELECT userid, seq, action, target_id, posts FROM assessed JOIN actions USING (qualifies)

@@ -14,15 +14,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._hadoop.Path(self.path).getFileSystem(self._conf)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
     def _resolve(self, name: str) -> JavaObject:
-        return self._fs.makeQualified(self._hadoop.Path(self / name))
+        return self._fs.makeQualified(self._hadoop_path(self / name))
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
@@ -60,4 +59,4 @@ class OwnFolder(Folder):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
-        self._fs.delete(self._resolve(""), True)
+        self._fs.delete(self._hadoop_path(self.path), True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,16 +49,27 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
+        self._saved: list[tuple[DataFrame, OwnFolder]] = []
 
     def save(self, rows: DataFrame) -> DataFrame:
-        path = self._folder / uuid.uuid4().hex
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        folder = OwnFolder(self.spark, self._folder.path, "table")
+        rows.write.parquet(folder.path)
+        stored = self.spark.read.schema(rows.schema).parquet(folder.path)
+        self._saved.append((stored, folder))
+        return stored
 
     def save_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Save several named DataFrames side by side."""
         return dict(zip(frames, concurrently(self.spark, self.save, frames.values()), strict=True))
 
+    def keep_only(self, needed: Iterable[DataFrame]) -> None:
+        """Free the space of all tables saved here so far, other than the `needed` ones."""
+        kept = {id(frame) for frame in needed}
+        for stored, folder in self._saved:
+            if id(stored) not in kept:
+                folder.remove()
+        self._saved = [(stored, folder) for stored, folder in self._saved if id(stored) in kept]
+
     def __enter__(self) -> Scratch:
         return self
 

@@ -55,8 +55,8 @@ class Workspace:
 
     def load(self, *tables: str) -> list[DataFrame]:
         """Several tables, opened and checked side by side."""
-        files = {"siderows" if self._is_packed(table) else table for table in tables}
-        concurrently(self.spark, self.__getitem__, sorted(files - self._opened.keys()))
+        files = {"siderows" if self._is_packed(table) else table for table in set(tables) - self._opened.keys()}
+        concurrently(self.spark, self.__getitem__, sorted(files))
         return [self[table] for table in tables]
 
     def _is_packed(self, table: str) -> bool:

@@ -1,8 +1,8 @@
 """Figures that are kept current from arriving rows, so that they need no nightly recount.
 
 Rows can be months late and must still count, so there are no watermarks: the state has one entry per key,
-and each micro-batch upserts the keys that it changed. Static tables are joined after the aggregation, where
-a hot user or channel has shrunk to a few rows.
+and each micro-batch upserts the keys that it changed. Static tables are opened when a stream starts. They are
+joined after the aggregation, where a hot user or channel has shrunk to a few rows.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chatsteward.functions.clock import DAY_MS, millis, utc_date
 from chatsteward.functions.lifetimes import can_expire, lifetime_days
-from chatsteward.operators.joins import ids, lookup, missing_ids, union_all
+from chatsteward.operators.joins import fits_broadcast, ids, lookup, missing_ids, union_all
 from chatsteward.settings import EXAMPLE_SITE, Settings
 from chatsteward.sources.scratch import Scratch, output_folder
 from chatsteward.sources.store import Append, Write
@@ -18,33 +18,36 @@ from chatsteward.streaming.runner import CATCH_UP, Pace, arrivals, publish_batch
 def _with_reason(posts: DataFrame, channels: DataFrame, users: DataFrame, scratch: Scratch) -> DataFrame:
     """Posts with the `reason` for which they can't be accepted; null for a sound post.
 
-    They are joined to the few unknown ids instead of all known ones, which usually needs no shuffle.
+    They are joined to the few unknown ids instead of all known ones, which usually needs no shuffle. If it
+    does need one, the result is stored, because both output tables read it.
     """
     parents = {"channelid": channels, "userid": users}
     searches = {column: missing_ids(posts.select(column), parent) for column, parent in parents.items()}
-    for column, unknown in scratch.save_all(searches).items():
-        posts = lookup(posts, ids(unknown, column).withColumn(f"unknown_{column}", F.lit(True)), column)
+    unknown = scratch.save_all(searches)
+    for column in parents:
+        posts = lookup(posts, ids(unknown[column], column).withColumn(f"unknown_{column}", F.lit(True)), column)
     reason = (
         F.when(F.isnull("createat"), "no_time")
         .when(F.isnull("channelid") | F.col("unknown_channelid"), "no_channel")
         .when(F.isnull("userid") | F.col("unknown_userid"), "no_author")
     )
-    return posts.withColumn("reason", reason).drop("unknown_channelid", "unknown_userid")
+    assessed = posts.withColumn("reason", reason).drop("unknown_channelid", "unknown_userid")
+    return assessed if all(map(fits_broadcast, unknown.values())) else scratch.save(assessed)
 
 
 def stream_post_intake(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Append sound posts to `accepted_posts`, and those without time, channel or author to `quarantine`.
 
-    Both tables are committed together. Accepted posts are stored in date order, so that a filter on
-    `post_date` skips the other days. Returns the outcome for every post taken in so far.
+    Each batch is checked against the channels and users as they are then, and both tables are committed
+    together. Accepted posts are stored in date order, so that a filter on `post_date` skips the other days.
+    Returns the outcome for every post taken in so far.
     """
-    channels, users = scan_tables(spark, source, "channels", "users")
     posts = arrivals(spark, source, "posts", pace).withColumn("post_date", utc_date(F.col("createat")))
 
     def writes(batch: DataFrame, scratch: Scratch) -> dict[str, Write]:
-        judged = _with_reason(batch, channels, users, scratch)
-        accepted = judged.where(F.isnull("reason")).drop("reason").sortWithinPartitions("post_date")
-        return {"accepted_posts": Append(accepted), "quarantine": Append(judged.where(F.isnotnull("reason")))}
+        assessed = _with_reason(batch, *scan_tables(spark, source, "channels", "users"), scratch)
+        accepted = assessed.where(F.isnull("reason")).drop("reason").sortWithinPartitions("post_date")
+        return {"accepted_posts": Append(accepted), "quarantine": Append(assessed.where(F.isnotnull("reason")))}
 
     store = publish_batches(posts, "post_intake", writes, output_folder(spark, target), pace)
     like = posts.withColumn("reason", F.lit(None).cast("string"))

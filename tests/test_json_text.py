@@ -81,6 +81,11 @@ def test_removing_a_key_copes_with_long_objects(spark):
     assert json.loads(rows.select(without_key(F.col("text"), "k")).first()[0]) == rest
 
 
+def test_a_long_string_that_is_cut_off_has_no_keys(spark):
+    rows = literal_table(spark, [('{"k":"yes","text":"' + 'x\\"' * 300_000,)], "text string")
+    assert rows.select(has_string(F.col("text"), "k", "yes")).first()[0] is False
+
+
 @pytest.mark.parametrize(
     ("text", "strings", "equal"),
     [

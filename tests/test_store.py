@@ -78,6 +78,14 @@ def test_replacing_dates_leaves_the_other_dates(spark, target):
         assert pairs(store.read("table"), "day", "run") == expected
 
 
+def test_scratch_frees_the_tables_that_are_no_longer_needed(spark, rows):
+    with Scratch(spark) as scratch:
+        old = scratch.save(rows(a=1))
+        new = scratch.save(old)
+        scratch.keep_only([new])
+        assert [Path(urlparse(table.inputFiles()[0]).path).exists() for table in (old, new)] == [False, True]
+
+
 def test_scratch_lives_in_the_shared_folder_and_removes_only_itself(spark, rows):
     neighbour = Scratch(spark).save(rows(a=1))
     with Scratch(spark) as scratch:
