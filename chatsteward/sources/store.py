@@ -24,6 +24,8 @@ from chatsteward.sources.folders import Folder
 
 # An upserted table is rewritten as one folder when it has this many, to keep reading it cheap.
 MAX_UPSERT_FOLDERS = 32
+# An appended table's entry lists at most this many folders, and then continues that of an earlier version.
+MAX_APPEND_FOLDERS = 256
 _REMOVED = "_removed"
 
 
@@ -67,7 +69,7 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.version = self._newest_version() if version is None else version
-        manifest = json.loads(self._folder.read_text(_manifest(self.version))) if self.version else {}
+        manifest = self._read_manifest(self.version) if self.version else {}
         self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
         self.notes: dict[str, Any] = manifest.get("notes", {})
 
@@ -83,12 +85,12 @@ class Store:
         return table in self._tables
 
     def folders(self, table: str) -> list[str]:
-        return [self._folder / part["folder"] for part in self._tables[table]["parts"]]
+        return [self._folder / part["folder"] for part in self._parts(table, self._tables[table])]
 
     def read(self, table: str) -> DataFrame:
         if table not in self:
             raise LookupError(f"no table {table} is published in {self.path}")
-        return self._assemble(self._tables[table])
+        return self._assemble(table, self._tables[table])
 
     def commit(
         self, writes: Mapping[str, Write], verify: Callable[[str, DataFrame], None] | None = None, **notes: Any
@@ -103,7 +105,7 @@ class Store:
         def write(table: str) -> dict[str, Any]:
             entry = self._write(table, writes[table])
             if verify:
-                verify(table, self._assemble(entry))
+                verify(table, self._assemble(table, entry))
             return entry
 
         tables = self._tables | dict(zip(writes, concurrently(self.spark, write, writes), strict=True))
@@ -111,6 +113,16 @@ class Store:
         self._folder.create_text(_manifest(self.version + 1), json.dumps({"tables": tables, "notes": notes}))
         self.version, self._tables, self.notes = self.version + 1, tables, notes
 
+    def _read_manifest(self, version: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(_manifest(version)))
+
+    def _parts(self, table: str, entry: Mapping[str, Any]) -> list[dict]:
+        parts = entry["parts"]
+        while entry.get("continues"):
+            entry = self._read_manifest(entry["continues"])["tables"][table]
+            parts = entry["parts"] + parts
+        return parts
+
     def _newest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last, however many a stream has published."""
         found, step = 0, 1
@@ -125,11 +137,17 @@ class Store:
         """Write one folder, and return the table's new entry in the manifest."""
         if isinstance(write, DataFrame):
             return {"schema": write.schema.jsonValue(), "parts": [self._write_part(table, write)]}
-        entry = {"schema": write.rows.schema.jsonValue()}
-        earlier = self._tables.get(table, {}).get("parts", [])
+        entry = {"schema": write.rows.schema.jsonValue(), "kind": type(write).__name__}
+        stored = self._tables.get(table, {"kind": entry["kind"], "parts": []})
+        if stored.get("kind") != entry["kind"] and ("kind" in stored or isinstance(write, ReplaceDates)):
+            raise ValueError(f"table {table} was written in a way that {entry['kind']} cannot continue")
+        earlier = stored["parts"]
         match write:
             case Append(rows):
-                return entry | {"parts": [*earlier, self._write_part(table, rows)]}
+                part = self._write_part(table, rows)
+                if len(earlier) >= MAX_APPEND_FOLDERS:
+                    return entry | {"continues": self.version, "parts": [part]}
+                return entry | {"continues": stored.get("continues"), "parts": [*earlier, part]}
             case ReplaceDates(rows, column, first, last):
                 part = self._write_part(table, rows.where(F.col(column).between(first, last)))
                 parts = [*_without_dates(earlier, first, last), part | _dates(first, last)]
@@ -140,7 +158,7 @@ class Store:
                     rows = rows.unionByName(notices, allowMissingColumns=True)
                 entry |= {"key": list(key), "parts": [*earlier, self._write_part(table, rows)]}
                 if len(entry["parts"]) >= MAX_UPSERT_FOLDERS:
-                    entry["parts"] = [self._write_part(table, self._assemble(entry))]
+                    entry["parts"] = [self._write_part(table, self._assemble(table, entry))]
                 return entry
 
     def _write_part(self, table: str, rows: DataFrame) -> dict[str, Any]:
@@ -148,8 +166,8 @@ class Store:
         rows.write.parquet(self._folder / folder)
         return {"folder": folder}
 
-    def _assemble(self, entry: Mapping[str, Any]) -> DataFrame:
-        schema, parts = StructType.fromJson(entry["schema"]), entry["parts"]
+    def _assemble(self, table: str, entry: Mapping[str, Any]) -> DataFrame:
+        schema, parts = StructType.fromJson(entry["schema"]), self._parts(table, entry)
         if "key" in entry and len(parts) > 1:
             return self._overlay(schema, entry["key"], parts)
         whole = self._scan(schema, [part for part in parts if not part.get("partial")])

@@ -7,6 +7,9 @@ joined after the aggregation, where a hot user or channel has shrunk to a few ro
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,20 @@ from chatsteward.sources.workspace import scan_tables
 from chatsteward.streaming.runner import CATCH_UP, Pace, arrivals, keep_current
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, when it first arrives.
+
+    Unlike an aggregation, streaming deduplication shuffles every copy of a row to the same task. So copies
+    are first thinned out where they are read, one Arrow batch at a time.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+
+
 def stream_channel_counters(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -74,7 +91,7 @@ def stream_channel_daily_activity(
         .select("channelid", utc_date(F.col("createat")).alias("post_date"), "userid")
     )
     days = (
-        union_all([posts.select(*key, F.lit(1).alias("post")), posts.dropDuplicates()])
+        union_all([posts.select(*key, F.lit(1).alias("post")), first_sightings(posts)])
         .groupBy(*key)
         .agg(F.count("post").alias("posts"), F.count("userid").alias("authors"))
         .join(public_channels(*scan_tables(spark, source, "channels", "teams")), "channelid", "left_semi")
@@ -101,7 +118,7 @@ def stream_post_reaction_counts(
     events = [
         ids(posts, "postid", "channelid"),
         reactions.select("postid", "createat", F.lit(1).alias("reaction")),
-        reactions.dropDuplicates().select("postid", F.lit(1).alias("new_reaction")),
+        first_sightings(reactions).select("postid", F.lit(1).alias("new_reaction")),
     ]
     standings = (
         union_all(events)

@@ -74,6 +74,12 @@ def test_only_what_is_certainly_missing_makes_an_orphan(hits, groups, deleted):
     assert hits("orphan_group_members", groupmembers=members, usergroups=usergroups) == deleted
 
 
+@pytest.mark.parametrize(("users", "deleted"), [(["ann"], ["bob"]), ([], ["None", "ann", "bob"])])
+def test_a_session_without_a_user_goes_only_when_no_user_is_left(hits, users, deleted):
+    sessions = [dict(id=str(user), userid=user) for user in ("ann", "bob", None)]
+    assert hits("orphan_sessions", sessions=sessions, users=accounts(*users)) == deleted
+
+
 def test_orphaned_replies_go_one_level_at_a_time(hits):
     posts = [dict(id="x", rootid="gone"), dict(id="y", rootid="x"), dict(id="self", rootid="self")]
     assert hits("orphan_replies", posts=posts) == ["x"]

@@ -50,11 +50,19 @@ def test_the_newest_of_many_versions_is_found(spark, target):
         assert Store(spark, target).notes == {"version": version}
 
 
-def test_appends_accumulate(spark, rows, target):
+def test_appends_accumulate_while_manifests_stay_small(spark, rows, target, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPEND_FOLDERS", 2)
+    for _ in range(6):
+        Store(spark, target).commit({"table": Append(rows(a=1))})
+    assert bag(Store(spark, target).read("table")) == {("a", 1): 6}
+    assert max(file.read_text().count('"folder"') for file in Path(target, "_versions").glob("*.json")) == 2
+
+
+def test_an_upserted_table_cannot_be_appended_to(spark, rows, target):
     store = Store(spark, target)
-    for _ in range(2):
-        store.commit({"table": Append(rows(a=1))})
-    assert bag(store.read("table")) == {("a", 1): 2}
+    store.commit({"table": Upsert(rows(a=1), ["key"])})
+    with pytest.raises(ValueError, match="Append cannot continue"):
+        store.commit({"table": Append(rows(a=2))})
 
 
 def test_upserts_and_removals_survive_compaction(spark, rows, target, monkeypatch):
