@@ -23,6 +23,10 @@ class Folder:
     def _resolve(self, name: str) -> JavaObject:
         return self._fs.makeQualified(self._hadoop_path(self / name))
 
+    def address(self, name: str) -> str:
+        """The full path of an entry, with its scheme."""
+        return self._resolve(name).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
@@ -34,11 +38,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a file appear with its whole content, or raise FileExistsError if it is already there."""
         draft, final = self._resolve(f"{name}.{uuid.uuid4().hex}.draft"), self._resolve(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         try:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -19,15 +18,9 @@ log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chatsteward-"))
-    return context.getCheckpointDir()
+    """The folder named by `spark.checkpoint.dir`, or else one in the warehouse, which executors share too."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
 
 
 def output_folder(spark: SparkSession, target: str | None = None) -> str:
@@ -51,9 +44,9 @@ class Scratch:
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
         self._saved: list[tuple[DataFrame, OwnFolder]] = []
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
         folder = OwnFolder(self.spark, self._folder.path, "table")
-        rows.write.parquet(folder.path)
+        rows.write.parquet(folder.path, partitionBy=partition_by, compression=compression)
         stored = self.spark.read.schema(rows.schema).parquet(folder.path)
         self._saved.append((stored, folder))
         return stored
