@@ -90,4 +90,5 @@ def _ship_library(context: SparkContext) -> None:
     folder = OwnFolder(spark, shared_folder(spark), "library")
     name = f"{Path(folder.path).name}.zip"
     folder.create(name, content.getvalue())
+    folder.remove_at_exit()
     context.addPyFile(folder.address(name))

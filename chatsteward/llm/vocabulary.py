@@ -99,7 +99,8 @@ def build_vocabulary(counts: DataFrame, size: int, smoothing: float, longest_wor
     n_tokens, n_distinct, n_ends = (figure or 0 for figure in totals)
     eligible = counts.where(F.octet_length("word").between(1, longest_word))
     # The histogram of counts says which words can make the cut, so that tasks need not each offer `size` of them.
-    histogram = np.array(sorted(eligible.groupBy("n").count().collect(), reverse=True), np.int64).reshape(-1, 2)
+    bands = eligible.groupBy(F.floor(16 * F.log2("n")).alias("band")).agg(F.min("n"), F.count("*")).drop("band")
+    histogram = np.array(sorted(bands.collect(), reverse=True), np.int64).reshape(-1, 2)
     least = int(histogram[bounds(histogram[:, 1])[:-1] < size, 0].min(initial=n_tokens))
     frequent = eligible.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(size).toArrow()
     words = [END.encode(), *frequent["word"].cast(pa.binary()).to_pylist()]
