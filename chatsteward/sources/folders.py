@@ -67,3 +67,8 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path(self.path), True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path(self.path))
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._fs.deleteOnExit(self._hadoop_path(self.path))

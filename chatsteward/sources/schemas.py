@@ -79,6 +79,20 @@ KEYS = {
     "preferences": ("userid", "category", "name"),
 }
 
+# Columns that no rule and no report reads. A table may lack them; they then read as null, and are not published.
+OPTIONAL_COLUMNS = {
+    **dict.fromkeys(
+        ("sessions", "drafts", "commands", "outgoingwebhooks", "incomingwebhooks", "audits", "jobs", "linkmetadata"),
+        ("id",),
+    ),
+    "users": ("email",),
+    "reactions": ("emojiname",),
+    "preferences": ("value",),
+    "status": ("status", "manual"),
+    "teammembers": ("teamid",),
+    "siderows": ("manual",),
+}
+
 _NAMED_BY = KEYS | {"reactions": ("postid", "userid", "emojiname"), "publicchannels": ("id",)}
 
 
@@ -92,15 +106,20 @@ def row_key_sql(table: str) -> str:
     return f"concat_ws('/', {parts})"
 
 
+def absent_columns(table: str, rows: DataFrame) -> list[str]:
+    return [name for name in OPTIONAL_COLUMNS.get(table, ()) if name not in rows.columns]
+
+
 def checked(table: str, rows: DataFrame) -> DataFrame:
-    """`rows`, once they are known to have the declared columns of `table`. Extra columns are welcome."""
+    """`rows`, once they are known to have the required columns of `table`. Extra columns are welcome."""
+    absent = absent_columns(table, rows)
     found = {field.name: field.dataType for field in rows.schema}
     problems = [
         f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}"
         if field.name in found
         else f"{field.name} is missing"
         for field in SCHEMAS[table]
-        if found.get(field.name) != field.dataType
+        if found.get(field.name) != field.dataType and field.name not in absent
     ]
     if problems:
         raise SchemaError(f"table {table}: {'; '.join(problems)}")

@@ -35,8 +35,8 @@ class Scratch:
     """Stores DataFrames that are read more than once, which also cuts their lineage.
 
     A stored table has a known size, so Spark broadcasts it exactly when it is under the broadcast
-    threshold. Used in a `with` block, the folder is removed at the end. Otherwise it stays like any
-    checkpoint, because a DataFrame returned to the caller may still read it.
+    threshold. Used in a `with` block, the folder is removed at the end. Otherwise it stays until the
+    application ends, because a DataFrame returned to the caller may still read it.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -47,6 +47,7 @@ class Scratch:
     def save(self, rows: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
         folder = OwnFolder(self.spark, self._folder.path, "table")
         rows.write.parquet(folder.path, partitionBy=partition_by, compression=compression)
+        self._folder.remove_at_exit()
         stored = self.spark.read.schema(rows.schema).parquet(folder.path)
         self._saved.append((stored, folder))
         return stored

@@ -2,7 +2,7 @@
 
 Spark writes each table into a new folder. One small manifest, written last, then names the folders that
 make up each table. Readers go by the newest manifest, so they never see a half-finished write, and a
-failed job leaves the previous version in place. Nothing is overwritten or removed.
+failed job leaves the previous version in place. Nothing is overwritten or removed; `versions` lists what can go.
 """
 
 from __future__ import annotations
@@ -19,21 +19,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from chatsteward.functions.text import quoted
 from chatsteward.session import concurrently
 from chatsteward.sources.folders import Folder
 
 # An upserted table is rewritten as one folder when it has this many, to keep reading it cheap.
 MAX_UPSERT_FOLDERS = 32
-# An appended table's entry lists at most this many folders, and then continues that of an earlier version.
-MAX_APPEND_FOLDERS = 256
+# So many appended folders of one generation are merged into one of the next, so their number grows logarithmically.
+APPEND_FOLDERS_MERGED = 8
 _REMOVED = "_removed"
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table."""
+    """Add rows to a table. With a `date_column`, they are stored in one partition per date."""
 
     rows: DataFrame
+    date_column: str | None = None
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,10 @@ class Upsert:
 
 @dataclass(frozen=True)
 class ReplaceDates:
-    """Replace the stored rows whose date `column` is from `first` to `last`, even with no rows."""
+    """Replace the stored rows whose date `column` is from `first` to `last`, even with no rows.
+
+    The table has one partition per date.
+    """
 
     rows: DataFrame
     column: str
@@ -58,8 +63,16 @@ class ReplaceDates:
     last: date
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A whole table that `Store.stage` has written, and its `rows` as read back, hidden columns included."""
+
+    rows: DataFrame
+    entry: Mapping[str, Any]
+
+
 # A plain DataFrame replaces the whole table.
-Write = DataFrame | Append | Upsert | ReplaceDates
+Write = DataFrame | Append | Upsert | ReplaceDates | Staged
 
 
 class Store:
@@ -84,13 +97,22 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    def is_at(self, path: str) -> bool:
+        """Whether `path` is this store's folder, however it is spelled."""
+        return Folder(self.spark, path).address("") == self._folder.address("")
+
     def folders(self, table: str) -> list[str]:
-        return [self._folder / part["folder"] for part in self._parts(table, self._tables[table])]
+        return [self._folder / part["folder"] for part in self._tables[table]["parts"]]
 
     def read(self, table: str) -> DataFrame:
         if table not in self:
             raise LookupError(f"no table {table} is published in {self.path}")
-        return self._assemble(table, self._tables[table])
+        return self._assemble(self._tables[table])
+
+    def stage(self, table: str, rows: DataFrame, hidden: Sequence[str] = ()) -> Staged:
+        """Write a table ahead of its commit, so that others can be derived from it. Readers won't see `hidden`."""
+        parts = [self._write_part(table, rows)]
+        return Staged(self._scan(rows.schema, parts), {"schema": rows.drop(*hidden).schema.jsonValue(), "parts": parts})
 
     def commit(
         self, writes: Mapping[str, Write], verify: Callable[[str, DataFrame], None] | None = None, **notes: Any
@@ -105,7 +127,7 @@ class Store:
         def write(table: str) -> dict[str, Any]:
             entry = self._write(table, writes[table])
             if verify:
-                verify(table, self._assemble(table, entry))
+                verify(table, self._assemble(entry))
             return entry
 
         tables = self._tables | dict(zip(writes, concurrently(self.spark, write, writes), strict=True))
@@ -116,13 +138,6 @@ class Store:
     def _read_manifest(self, version: int) -> dict[str, Any]:
         return json.loads(self._folder.read_text(_manifest(version)))
 
-    def _parts(self, table: str, entry: Mapping[str, Any]) -> list[dict]:
-        parts = entry["parts"]
-        while entry.get("continues"):
-            entry = self._read_manifest(entry["continues"])["tables"][table]
-            parts = entry["parts"] + parts
-        return parts
-
     def _newest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last, however many a stream has published."""
         found, step = 0, 1
@@ -135,6 +150,8 @@ class Store:
 
     def _write(self, table: str, write: Write) -> dict[str, Any]:
         """Write one folder, and return the table's new entry in the manifest."""
+        if isinstance(write, Staged):
+            return dict(write.entry)
         if isinstance(write, DataFrame):
             return {"schema": write.schema.jsonValue(), "parts": [self._write_part(table, write)]}
         entry = {"schema": write.rows.schema.jsonValue(), "kind": type(write).__name__}
@@ -143,13 +160,11 @@ class Store:
             raise ValueError(f"table {table} was written in a way that {entry['kind']} cannot continue")
         earlier = stored["parts"]
         match write:
-            case Append(rows):
-                part = self._write_part(table, rows)
-                if len(earlier) >= MAX_APPEND_FOLDERS:
-                    return entry | {"continues": self.version, "parts": [part]}
-                return entry | {"continues": stored.get("continues"), "parts": [*earlier, part]}
+            case Append(rows, column):
+                entry |= {"date_column": column} if column else {}
+                return self._compacted(table, entry | {"parts": [*earlier, self._write_part(table, rows, column)]})
             case ReplaceDates(rows, column, first, last):
-                part = self._write_part(table, rows.where(F.col(column).between(first, last)))
+                part = self._write_part(table, rows.where(F.col(column).between(first, last)), column, first < last)
                 parts = [*_without_dates(earlier, first, last), part | _dates(first, last)]
                 return entry | {"date_column": column, "parts": parts}
             case Upsert(rows, key, removed):
@@ -158,25 +173,40 @@ class Store:
                     rows = rows.unionByName(notices, allowMissingColumns=True)
                 entry |= {"key": list(key), "parts": [*earlier, self._write_part(table, rows)]}
                 if len(entry["parts"]) >= MAX_UPSERT_FOLDERS:
-                    entry["parts"] = [self._write_part(table, self._assemble(table, entry))]
+                    entry["parts"] = [self._write_part(table, self._assemble(entry))]
                 return entry
 
-    def _write_part(self, table: str, rows: DataFrame) -> dict[str, Any]:
+    def _compacted(self, table: str, entry: dict[str, Any]) -> dict[str, Any]:
+        older, newest = entry["parts"][:-APPEND_FOLDERS_MERGED], entry["parts"][-APPEND_FOLDERS_MERGED:]
+        generations = [part.get("generation", 0) for part in newest]
+        if generations != [generations[0]] * APPEND_FOLDERS_MERGED:
+            return entry
+        merged = self._write_part(table, self._assemble(entry | {"parts": newest}), entry.get("date_column"))
+        return self._compacted(table, entry | {"parts": [*older, merged | {"generation": generations[0] + 1}]})
+
+    def _write_part(
+        self, table: str, rows: DataFrame, date_column: str | None = None, many_dates: bool = True
+    ) -> dict[str, Any]:
         folder = f"{table}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._folder / folder)
+        if date_column and many_dates:
+            # A quiet date ends up in one file, and a busy one is still written by many tasks.
+            tasks = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartitionByRange(tasks, date_column, F.hash(*map(quoted, rows.columns)))
+        rows.write.parquet(self._folder / folder, partitionBy=date_column)
         return {"folder": folder}
 
-    def _assemble(self, table: str, entry: Mapping[str, Any]) -> DataFrame:
-        schema, parts = StructType.fromJson(entry["schema"]), self._parts(table, entry)
+    def _assemble(self, entry: Mapping[str, Any]) -> DataFrame:
+        schema, parts = StructType.fromJson(entry["schema"]), entry["parts"]
         if "key" in entry and len(parts) > 1:
             return self._overlay(schema, entry["key"], parts)
-        whole = self._scan(schema, [part for part in parts if not part.get("partial")])
-        partial = [
-            self._scan(schema, [part]).where(F.col(entry["date_column"]).between(*_range(part)))
-            for part in parts
-            if part.get("partial")
-        ]
-        return reduce(DataFrame.unionByName, partial, whole)
+        if "date_column" not in entry:
+            return self._scan(schema, parts)
+
+        def valid_rows(part: dict) -> DataFrame:
+            rows = self._scan(schema, [part]).select(*map(quoted, schema.names))
+            return rows.where(F.col(entry["date_column"]).between(*_range(part))) if "first" in part else rows
+
+        return reduce(DataFrame.union, map(valid_rows, parts))
 
     def _overlay(self, schema: StructType, key: list[str], parts: list[dict]) -> DataFrame:
         """The first folder's rows, with the newest change to each key laid over them."""
@@ -215,7 +245,7 @@ def _without_dates(parts: list[dict], first: date, last: date) -> list[dict]:
             remaining.append(part)
             continue
         if start < first:
-            remaining.append(part | _dates(start, first - timedelta(days=1)) | {"partial": True})
+            remaining.append(part | _dates(start, first - timedelta(days=1)))
         if end > last:
-            remaining.append(part | _dates(last + timedelta(days=1), end) | {"partial": True})
+            remaining.append(part | _dates(last + timedelta(days=1), end))
     return remaining

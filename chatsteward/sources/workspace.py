@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chatsteward.session import concurrently
 from chatsteward.sources.folders import Folder
-from chatsteward.sources.schemas import SCHEMAS, SIDE_TABLES, WORKSPACE_TABLES, SchemaError, checked
+from chatsteward.sources.schemas import SCHEMAS, SIDE_TABLES, WORKSPACE_TABLES, SchemaError, absent_columns, checked
 from chatsteward.sources.scratch import literal_table
 from chatsteward.sources.store import Store
 
@@ -37,6 +37,11 @@ class Workspace:
         self._store = Store(spark, path, version)
         self._export = Folder(spark, path)
         self._opened: dict[str, DataFrame] = {}
+        self._absent: dict[str, list[str]] = {}
+
+    @property
+    def path(self) -> str:
+        return self._store.path
 
     @property
     def version(self) -> int:
@@ -50,9 +55,20 @@ class Workspace:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened.setdefault(table, checked(table, self._open(table)))
+            rows = checked(table, self._open(table))
+            absent = self._absent[table] = absent_columns(table, rows)
+            nulls = {name: F.lit(None).cast(SCHEMAS[table][name].dataType) for name in absent}
+            self._opened.setdefault(table, rows.withColumns(nulls) if nulls else rows)
         return self._opened[table]
 
+    def as_given(self, table: str, rows: DataFrame) -> DataFrame:
+        """`rows` of an opened table, without the optional columns that it came without."""
+        return rows.drop(*self._absent[table]) if self._absent[table] else rows
+
+    def is_current_in(self, store: Store, table: str) -> bool:
+        """Whether `store` now holds the very files from which this workspace reads `table`."""
+        return table in store and table in self._store and store.folders(table) == self._store.folders(table)
+
     def load(self, *tables: str) -> list[DataFrame]:
         """Several tables, opened and checked side by side."""
         files = {"siderows" if self._is_packed(table) else table for table in set(tables) - self._opened.keys()}
@@ -95,7 +111,8 @@ def open_snapshot(spark: SparkSession, path: str) -> Workspace:
 
 def import_export(export: Workspace, target: Store) -> None:
     """Publish a raw export as a snapshot with one folder per table. Unknown side rows are set aside."""
-    tables = dict(zip(WORKSPACE_TABLES, export.load(*WORKSPACE_TABLES), strict=True))
+    export.load(*WORKSPACE_TABLES)
+    tables = {table: export.as_given(table, export[table]) for table in WORKSPACE_TABLES}
     unknown = export["siderows"].where(~F.col("tablename").isin(*SIDE_TABLES))
     target.commit(tables | {UNKNOWN_ROWS: unknown})
 

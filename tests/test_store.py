@@ -51,11 +51,21 @@ def test_the_newest_of_many_versions_is_found(spark, target):
 
 
 def test_appends_accumulate_while_manifests_stay_small(spark, rows, target, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_APPEND_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "APPEND_FOLDERS_MERGED", 2)
     for _ in range(6):
         Store(spark, target).commit({"table": Append(rows(a=1))})
     assert bag(Store(spark, target).read("table")) == {("a", 1): 6}
     assert max(file.read_text().count('"folder"') for file in Path(target, "_versions").glob("*.json")) == 2
+    assert len(Store(spark, target).folders("table")) == 2
+
+
+def test_dated_appends_stay_partitioned_when_they_are_merged(spark, target, monkeypatch):
+    monkeypatch.setattr(store_module, "APPEND_FOLDERS_MERGED", 2)
+    store, days = Store(spark, target), [(date(2025, 3, 1), "a"), (date(2025, 3, 2), "b"), (None, "c")]
+    for batch in (days, days[:1], []):
+        store.commit({"table": Append(literal_table(spark, batch, "day date, value string"), "day")})
+    assert bag(store.read("table")) == bag([*days, days[0]])
+    assert len(list(Path(store.folders("table")[0]).glob("day=*"))) == 3
 
 
 def test_an_upserted_table_cannot_be_appended_to(spark, rows, target):
