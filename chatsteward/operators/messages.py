@@ -9,13 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsteward.functions.text import fill
-from chatsteward.operators.joins import union_all
 from chatsteward.operators.leaderboard import WEEKLY_AWARDS
 from chatsteward.operators.ranking import top_ranked
-from chatsteward.sources.scratch import literal_table
 
-# A table with more lines than this continues in further messages, so no task gathers an unbounded text.
-LINES_PER_MESSAGE = 50_000
+_LINES_PER_BLOCK = 10_000
 
 
 @dataclass(frozen=True)
@@ -90,13 +87,16 @@ def club_table(winners: DataFrame, members: DataFrame) -> MarkdownTable:
     return MarkdownTable(heading, _lines(members, F.col("rank"), line))
 
 
-def as_messages(table: MarkdownTable, marker: str | None, max_lines: int = LINES_PER_MESSAGE) -> DataFrame:
-    """`part` and `message`: the whole table as one message, or as several if it is very long.
+def as_message(table: MarkdownTable, marker: str | None) -> DataFrame:
+    """One row with the whole `message`: the expiry marker if there is one, the heading and every line.
 
-    Every part starts with the expiry marker, if there is one, and repeats the heading.
+    Blocks of lines are sorted and joined side by side, so the last task only has to put the blocks together.
     """
-    parts = table.lines.withColumn("part", F.ceil(F.col("line_no") / max_lines).cast("int"))
-    first_part = literal_table(parts.sparkSession, [(1,)], "part int")
-    body = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+
+    def in_order(number: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(number, "line")))["line"], "\n")
+
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block")
+    blocks = table.lines.groupBy(block).agg(in_order("line_no").alias("line"))
     opening = f"{marker} {table.heading}" if marker else table.heading
-    return union_all([parts, first_part]).groupBy("part").agg(F.concat(F.lit(opening), body).alias("message"))
+    return blocks.agg(F.concat(F.lit(opening), in_order("block")).alias("message"))

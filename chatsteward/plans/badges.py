@@ -1,10 +1,12 @@
 """Leaderboards, badges and the heavy posters' club.
 
-A post counts if it is live, has an existing author and did not come from a webhook.
+A post counts if it is live, has an existing author and did not come from a webhook. On a dry run, every job
+returns its result and publishes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import timedelta
 
@@ -30,6 +32,15 @@ def _require_club(settings: Settings) -> None:
         raise ValueError("this job needs club_team and club_channel")
 
 
+def _publish(spark: SparkSession, writes: Mapping[str, Write], settings: Settings, target: str | None) -> Store | None:
+    """The store to which `writes` were committed; none on a dry run."""
+    if settings.dry_run:
+        return None
+    store = Store(spark, output_folder(spark, target))
+    store.commit(writes)
+    return store
+
+
 def user_post_totals(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """Each user's counted posts of all time, and their characters."""
     return _totals(spark, source, settings).select("userid", "username", "posts", "chars")
@@ -82,12 +93,11 @@ def club_membership_merge(
     decisions = saved(leaderboard.club_decisions(_totals(spark, workspace, settings), settings))
     club = leaderboard.merged_club(members, decisions, settings.club_channel)
     staying = club.where(F.col("change") != "removed").drop("change")
-    Store(spark, output_folder(spark, target)).commit(
-        {
-            "channelmembers": members.where(F.col("channelid") != settings.club_channel).unionByName(staying),
-            "teammembers": leaderboard.merged_team(teammembers, decisions, settings.club_team),
-        }
-    )
+    tables = {
+        "channelmembers": members.where(F.col("channelid") != settings.club_channel).unionByName(staying),
+        "teammembers": leaderboard.merged_team(teammembers, decisions, settings.club_team),
+    }
+    _publish(spark, tables, settings, target)
     return club.select("userid", "change", "schemeuser", "schemeadmin")
 
 
@@ -119,7 +129,7 @@ def club_digest(
     """Queue the club's weekly message: the two winners and the ranked members. Returns its data lines."""
     _require_club(settings)
     lines, message = _digest(saved(_totals(spark, source, settings)), settings)
-    Store(spark, output_folder(spark, target)).commit({"outbox": message})
+    _publish(spark, {"outbox": message}, settings, target)
     return lines
 
 
@@ -138,6 +148,5 @@ def weekly_badges_run(
         decisions = leaderboard.club_decisions(totals, settings)
         writes["club_actions"] = leaderboard.club_actions(decisions, settings)
         _, writes["outbox"] = _digest(totals, settings)
-    store = Store(spark, output_folder(spark, target))
-    store.commit(writes)
-    return store.read("badges").drop("label")
+    store = _publish(spark, writes, settings, target)
+    return (store.read("badges") if store else writes["badges"]).drop("label")

@@ -71,7 +71,7 @@ class Posting:
 def outbox_write(postings: list[Posting], settings: Settings) -> Upsert:
     """The postings as rows of the outbox. They replace those of an earlier run on the same date."""
     rows = union_all(
-        messages.as_messages(posting.table, posting.marker).select(
+        messages.as_message(posting.table, posting.marker).select(
             F.lit(settings.today).alias("run_date"),
             F.lit(posting.report).alias("report"),
             F.lit(posting.channel_id).alias("channel_id"),
@@ -82,6 +82,12 @@ def outbox_write(postings: list[Posting], settings: Settings) -> Upsert:
     return Upsert(rows, key=["run_date", "report", "channel_id"])
 
 
+def _cause(error: Exception) -> str:
+    """The kind of an error and what it says, without the stack frames that Spark adds."""
+    lines = [line for line in str(error).splitlines() if not line.lstrip().startswith(("at ", "... "))]
+    return f"{type(error).__name__}: " + "\n".join(dict.fromkeys(lines))
+
+
 def stats_run(
     spark: SparkSession,
     source: Source,
@@ -93,7 +99,7 @@ def stats_run(
     """Queue the daily reports, and with `week` the weekly ones too. Returns the lines of their tables.
 
     All reports read one view of the workspace. One that fails is replaced by an error message and does not
-    hold up the others. Pass more reports in `available` to name them in the settings.
+    hold up the others. Pass more reports in `available` to name them in the settings. A dry run queues nothing.
     """
     workspace = open_workspace(spark, source)
     due = [(name, "daily", settings.daily_channel, WEEK_MARKER) for name in settings.daily_reports]
@@ -109,12 +115,13 @@ def stats_run(
             return Posting(name, channel_id, marker, MarkdownTable(table.heading, saved(table.lines)))
         except Exception as error:
             log.exception("report %s failed", name)
-            notice = f"The report `{name}` failed with {type(error).__name__}. See the job's log."
+            notice = f"The report `{name}` failed: {_cause(error)}"
             no_lines = literal_table(spark, [], "line_no int, line string")
             return Posting(name, channel_id, DAY_MARKER, MarkdownTable(notice, no_lines))
 
     postings = concurrently(spark, prepare, due)
-    Store(spark, output_folder(spark, target)).commit({"outbox": outbox_write(postings, settings)})
+    if not settings.dry_run:
+        Store(spark, output_folder(spark, target)).commit({"outbox": outbox_write(postings, settings)})
     return union_all(
         posting.table.lines.select(
             F.lit(posting.report).alias("report"),

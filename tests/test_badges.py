@@ -8,7 +8,7 @@ import pytest
 from chatsteward.plans import badges
 from chatsteward.settings import EXAMPLE_SITE, Badge
 from chatsteward.sources.store import Store
-from tests.support import BANNED, IGNORED, NOW, accounts, ago, bag, column, pairs, write_export
+from tests.support import BANNED, IGNORED, NOW, accounts, ago, bag, column, files_below, pairs, write_export
 
 SITE = replace(EXAMPLE_SITE, club_min_posts=4, tiers=(1, 2, 4, 8))
 CLUB, TEAM = SITE.club_channel, SITE.club_team
@@ -132,3 +132,9 @@ def test_without_a_club_only_configured_badges_are_written(spark, source, target
 def test_a_configured_badge_cannot_take_a_built_in_name(spark, source):
     with pytest.raises(ValueError, match="built-in"):
         badges.weekly_badges_run(spark, source, replace(SITE, badges=(Badge("tier_1"),)))
+
+
+@pytest.mark.parametrize("job", [badges.club_membership_merge, badges.club_digest, badges.weekly_badges_run])
+def test_a_dry_run_publishes_no_memberships_actions_or_messages(spark, source, target, job):
+    assert not job(spark, source, replace(SITE, dry_run=True), target).isEmpty()
+    assert files_below(target) == {}

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 import pytest
 
 from chatsteward.functions.clock import midnight, millis, months_before
-from chatsteward.operators.messages import MarkdownTable, as_messages
+from chatsteward.operators.messages import MarkdownTable, as_message
 from chatsteward.plans import reports, statistics
 from chatsteward.settings import EXAMPLE_SITE
 from chatsteward.sources.scratch import literal_table
@@ -116,13 +116,18 @@ def test_a_report_that_fails_while_running_does_not_stop_the_others(spark, bare,
     lines = statistics.stats_run(spark, bare, settings, target, available={**statistics.REPORTS, "broken": broken})
     messages = pairs(Store(spark, target).read("outbox"), "report", "message")
     assert messages["broken"].startswith("``AUTODELETE-DAY`` The report `broken` failed")
+    assert EXAMPLE_SITE.placeholder_user in messages["broken"] and "org.apache" not in messages["broken"]
     assert messages["user_activity"].startswith("``AUTODELETE-WEEK`` ")
     assert column(lines, "report") == ["user_activity"] * 5
 
 
-@pytest.mark.parametrize(
-    ("n_lines", "expected"), [(0, {1: "M H\n"}), (5, {1: "M H\n1\n2", 2: "M H\n3\n4", 3: "M H\n5"})]
-)
-def test_a_very_long_table_continues_in_further_messages(spark, n_lines, expected):
+@pytest.mark.parametrize("n_lines", [0, 50_001])
+def test_a_table_of_any_length_is_one_message_with_every_line_in_order(spark, n_lines):
     lines = literal_table(spark, [(n, str(n)) for n in range(n_lines, 0, -1)], "line_no int, line string")
-    assert pairs(as_messages(MarkdownTable("H\n", lines), "M", max_lines=2), "part", "message") == expected
+    body = "\n".join(str(n + 1) for n in range(n_lines))
+    assert column(as_message(MarkdownTable("H\n", lines), "M"), "message") == [f"M H\n{body}"]
+
+
+def test_a_dry_run_returns_the_reports_and_queues_none(spark, bare, target):
+    lines = statistics.daily_stats_run(spark, bare, replace(EXAMPLE_SITE, dry_run=True), target)
+    assert lines.count() == 6 and files_below(target) == {}
