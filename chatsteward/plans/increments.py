@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsteward.functions.clock import millis
-from chatsteward.functions.predicates import is_from_webhook, is_reported
-from chatsteward.operators.joins import ids
+from chatsteward.functions.predicates import is_counted
+from chatsteward.operators.joins import ids, skew_join
 from chatsteward.sources.scratch import Scratch
 from chatsteward.sources.store import Store, Upsert
 
@@ -35,29 +32,44 @@ def merge_post_changes(store: Store, changes: DataFrame, delete_notices: DataFra
     return store.read("posts").join(origins, "id", "left").fillna("kept", ["origin"])
 
 
-def merge_user_totals(store: Store, posts: DataFrame, users: DataFrame, since: datetime) -> DataFrame:
-    """Move the store's `user_totals`, which were right at `since`, on to the present state of `posts`.
+def _counted(posts: DataFrame, users: DataFrame) -> DataFrame:
+    counted = posts.where(is_counted()).select("id", "userid")
+    return skew_join(counted, ids(users, "userid"), "userid", "left_semi")
+
+
+def start_user_totals(store: Store, posts: DataFrame, users: DataFrame) -> None:
+    """Count all `posts` into the store's `user_totals`, and record in `counted_posts` which ones those are."""
+    counted = store.stage("counted_posts", _counted(posts, users))
+    totals = counted.rows.groupBy("userid").agg(F.count("*").alias("posts"))
+    no_changes = totals.limit(0).selectExpr("userid", "0L AS added", "0L AS removed")
+    store.commit({"counted_posts": counted, "user_totals": totals, "user_total_changes": no_changes})
+
+
+def merge_user_totals(store: Store, changed_posts: DataFrame, users: DataFrame) -> DataFrame:
+    """Move the store's `user_totals` on by posts that have arrived or changed, each given once in its present state.
 
-    Only posts created or deleted after `since` are read, and a period is applied only once. Returns each
-    user's total, with the posts that the latest period added and removed.
+    A post is added if it counts and is not yet recorded as counted, and removed in the opposite case. So it does
+    not matter how late it is, what time it bears, or in how many merges it is given. Returns each user's total,
+    with the posts that were added and removed by the latest merge that changed anything.
     """
-    start = millis(since)
-    applied = store.notes.get("user_totals_since")
-    if applied is None or applied < start:
-        is_added = (F.col("createat") > start) & is_reported()
-        is_removed = (F.col("createat") <= start) & (F.col("deleteat") > start)
-        changes = (
-            posts.where((is_added | is_removed) & F.col("props").isNotNull() & ~is_from_webhook())
-            .groupBy("userid")
-            .agg(F.count_if(is_added).alias("added"), F.count_if(is_removed).alias("removed"))
-            .join(ids(users, "userid"), "userid")
-        )
-        with Scratch(store.spark) as scratch:
-            changes = scratch.save(changes)
-            total = F.coalesce("posts", F.lit(0)) + F.col("added") - F.col("removed")
-            totals = changes.join(store.read("user_totals"), "userid", "left").select("userid", total.alias("posts"))
-            writes = {"user_totals": Upsert(totals, key=["userid"]), "user_total_changes": changes}
-            store.commit(writes, user_totals_since=start)
+    recorded = store.read("counted_posts").join(changed_posts.select("id"), "id", "left_semi")
+    steps = _counted(changed_posts, users).selectExpr("*", "1 AS step").union(recorded.selectExpr("*", "-1 AS step"))
+    with Scratch(store.spark) as scratch:
+        steps = scratch.save(steps.groupBy("id", "userid").agg(F.sum("step").alias("step")).where("step != 0"))
+        if not steps.isEmpty():
+            is_added = F.col("step") > 0
+            added = steps.where(is_added).drop("step")
+            changes = steps.groupBy("userid").agg(F.count_if(is_added), F.count_if(~is_added))
+            changes = changes.toDF("userid", "added", "removed")
+            totals = changes.join(store.read("user_totals"), "userid", "left")
+            totals = totals.selectExpr("userid", "coalesce(posts, 0) + added - removed AS posts")
+            store.commit(
+                {
+                    "counted_posts": Upsert(added, key=["id"], removed=steps.join(added, "id", "left_anti")),
+                    "user_totals": Upsert(totals, key=["userid"]),
+                    "user_total_changes": changes,
+                }
+            )
     return (
         store.read("user_totals")
         .join(store.read("user_total_changes"), "userid", "left")

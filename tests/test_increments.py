@@ -1,11 +1,8 @@
-from datetime import timedelta
-
-from chatsteward.plans.increments import merge_post_changes, merge_user_totals
-from chatsteward.settings import EXAMPLE_SITE
+from chatsteward.plans.increments import merge_post_changes, merge_user_totals, start_user_totals
 from chatsteward.sources.scratch import literal_table
 from chatsteward.sources.store import Store
 from chatsteward.sources.workspace import scan_tables
-from tests.support import NOW, accounts, ago, bag
+from tests.support import NOW, accounts, ago, bag, write_export
 
 COLUMNS = "id string, message string, updateat bigint"
 
@@ -23,19 +20,27 @@ def test_changes_merge_by_id_and_a_delete_notice_wins(spark, target):
     assert bag(merge_post_changes(store, changes, notices).drop("origin")) == bag(merged.drop("origin"))
 
 
-def test_a_week_moves_the_totals_once(spark, export, target):
-    posts = [
-        dict(id="new", userid="ann", createat=ago(1)),
-        dict(id="new and deleted", userid="ann", createat=ago(1), deleteat=NOW),
-        dict(id="on the edge", userid="ann", createat=ago(7)),
-        dict(id="old and deleted", userid="bob", createat=ago(9), deleteat=NOW),
-        dict(id="first", userid="cyd"),
+def test_totals_stay_equal_to_a_fresh_count_with_future_late_and_repeated_posts(spark, tmp_path, target):
+    def tables(name, *posts):
+        source = write_export(tmp_path / name, posts=posts, users=accounts("ann", "bob", "cyd", "dee"))
+        return scan_tables(spark, source, "posts", "users")
+
+    old = [dict(id=f"old {user}", userid=user, createat=ago(9)) for user in ("ann", "bob", "dee")]
+    start_user_totals(Store(spark, target), *tables("start", *old))
+    future = dict(id="stamped ahead", userid="cyd", createat=ago(-3))
+    first_week = tables(
+        "first",
+        future,
+        dict(id="new", createat=ago(1)),
+        dict(id="new and deleted", createat=ago(1), deleteat=NOW),
         dict(id="webhook", userid="cyd", props='{"from_webhook":"true"}'),
-    ]
-    tables = scan_tables(spark, export(posts=posts, users=accounts("ann", "bob", "cyd", "dee")), "posts", "users")
-    stored = literal_table(spark, [("ann", 1), ("bob", 1), ("dee", 4)], "userid string, posts bigint")
-    Store(spark, target).commit({"user_totals": stored})
+        old[1] | dict(deleteat=NOW),
+    )
     for _ in range(2):
-        totals = merge_user_totals(Store(spark, target), *tables, since=EXAMPLE_SITE.now - timedelta(days=7))
-        assert bag(totals) == bag([("ann", 1, 1, 0, 2), ("bob", 1, 0, 1, 0), ("cyd", 0, 1, 0, 1), ("dee", 4, 0, 0, 4)])
+        totals = merge_user_totals(Store(spark, target), *first_week)
+        assert bag(totals) == bag([("ann", 1, 1, 0, 2), ("bob", 1, 0, 1, 0), ("cyd", 0, 1, 0, 1), ("dee", 1, 0, 0, 1)])
     assert Store(spark, target).version == 2
+
+    late, inherited = dict(id="late", userid="bob", createat=ago(99)), old[2] | dict(userid="ann")
+    totals = merge_user_totals(Store(spark, target), *tables("second", future, late, inherited))
+    assert bag(totals) == bag([("ann", 2, 1, 0, 3), ("bob", 0, 1, 0, 1), ("cyd", 1, 0, 0, 1), ("dee", 1, 0, 1, 0)])
