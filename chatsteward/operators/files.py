@@ -30,7 +30,7 @@ def stored_files(inventory: DataFrame) -> DataFrame:
 
 
 def referenced_files(fileinfo: DataFrame, teams: DataFrame, users: DataFrame, emoji: DataFrame) -> DataFrame:
-    """Every distinct `path` that the tables lay claim to."""
+    """Every distinct `path` that the tables lay claim to. An empty one means that there is no such file."""
 
     def pictures(owners: DataFrame, folder: str, names: list[str]) -> DataFrame:
         paths = [F.concat(F.lit(f"{folder}/"), "id", F.lit(f"/{name}")) for name in names]
@@ -42,7 +42,7 @@ def referenced_files(fileinfo: DataFrame, teams: DataFrame, users: DataFrame, em
         pictures(users, *USER_FILES),
         pictures(emoji, *EMOJI_FILES),
     ]
-    return union_all(claims).where(F.col("path").isNotNull()).distinct()
+    return union_all(claims).where(F.col("path") != "").distinct()
 
 
 def reconciled(inventory: DataFrame, referenced: DataFrame, protected: Sequence[str]) -> DataFrame:
@@ -100,6 +100,15 @@ def attachments(posts: DataFrame, *columns: Column | str) -> DataFrame:
     return posts.select(F.explode(held_file_ids()).alias("fileid"), *columns)
 
 
+def joinable_attachments(posts: DataFrame, fileinfo: DataFrame, *columns: Column | str) -> DataFrame:
+    """`attachments` for joining to `fileinfo`.
+
+    An empty list reads as the id '', which nearly all posts therefore hold. It is left out unless a record has it.
+    """
+    held = attachments(posts, *columns)
+    return held.where(F.col("fileid") != "") if fileinfo.where(F.col("id") == "").isEmpty() else held
+
+
 def _recorded_paths(fileinfo: DataFrame) -> DataFrame:
     """`fileid`, `kind` and `path`: three rows for each upload record."""
     kinds = F.create_map(*[part for kind in PATH_COLUMNS for part in (F.lit(kind), F.col(kind))])
@@ -110,14 +119,15 @@ def missing_files(fileinfo: DataFrame, inventory: DataFrame, posts: DataFrame) -
     """Recorded files that are not in the store, with the number of live posts that show them."""
     named = _recorded_paths(fileinfo).where(F.col("path") != "")
     missing = skew_join(named, inventory.where(~F.col("is_dir")).select("path").distinct(), "path", "left_anti")
-    shown = attachments(posts.where(is_live())).groupBy("fileid").agg(F.count("*").alias("live_posts"))
+    held = joinable_attachments(posts.where(is_live()), fileinfo)
+    shown = held.groupBy("fileid").agg(F.count("*").alias("live_posts"))
     return missing.join(shown, "fileid", "left").fillna(0, ["live_posts"])
 
 
 def usage_by_channel(posts: DataFrame, fileinfo: DataFrame, inventory: DataFrame, channels: DataFrame) -> DataFrame:
     """Stored files and bytes per channel, and the bytes that only its soft-deleted posts still hold."""
     held = (
-        attachments(posts, "channelid", is_live().alias("live"))
+        joinable_attachments(posts, fileinfo, "channelid", is_live().alias("live"))
         .groupBy("channelid", "fileid")
         .agg(F.bool_or("live").alias("live"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chatsteward.functions.clock import DAY_MS, millis
 from chatsteward.functions.predicates import is_guest, is_soft_deleted
-from chatsteward.operators.files import attachments
+from chatsteward.operators.files import joinable_attachments
 from chatsteward.operators.joins import ids, skew_join, union_all
 from chatsteward.sources.scratch import literal_table
 
@@ -55,7 +55,7 @@ def purge_impact(
         .groupBy("channelid")
         .agg(F.count("userid").alias("authors"), *[F.sum(n).alias(n) for n in ("posts", "reactions", "threads")])
     )
-    held = attachments(posts, "channelid").distinct()
+    held = joinable_attachments(posts, fileinfo, "channelid").distinct()
     held_inside = skew_join(held, archived_ids, "channelid")
     held_outside = skew_join(held, archived_ids, "channelid", "left_anti").select("fileid").distinct()
     unprotected = ids(fileinfo, "fileid").join(held_outside, "fileid", "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from chatsteward.functions.clock import utc_date
 from chatsteward.functions.predicates import is_counted, is_reported
 from chatsteward.operators.activity import Windows, public_channels
-from chatsteward.operators.files import attachments
+from chatsteward.operators.files import joinable_attachments
 from chatsteward.operators.joins import ids, skew_join, union_all
+from chatsteward.sources.scratch import saved
 
 # 2^14 registers: a standard error of 0.8%, at most 16 KB per summary and far less for small sets.
 HLL_PRECISION = 14
@@ -21,9 +23,11 @@ HLL_PRECISION = 14
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the number of values.
 QUANTILE_ACCURACY = 10_000
 
-# A Bloom filter with two ids per 64-bit word and eight bits per id passes about 0.03% of absent ids.
-IDS_PER_WORD = 2
-BITS_PER_ID = 8
+# A Bloom filter with 32 bits per record, three of them set per id, passes under 0.1% of absent ids. It is built
+# anew, larger, if over 15% of its bits end up set, which would pass 0.3%. A block is one of Spark's bitmaps.
+FILTER_BITS_PER_RECORD = 32
+_MOST_SET = 0.15
+_BLOCK_BITS_LOG, _PROBES = 15, 3
 
 
 def _author_sketch(within: Column | None = None) -> Column:
@@ -110,23 +114,30 @@ def heavy_posters(posts: DataFrame, share: float = 0.02) -> DataFrame:
 def surely_unheld_records(fileinfo: DataFrame, posts: DataFrame) -> DataFrame:
     """Upload records that no post holds. A few orphans can be missed; a record in use is never listed.
 
-    The held ids go into a blocked Bloom filter, in which all bits of an id lie in one word. The filter is
-    itself a table of words, so it can have any size and is never gathered in one place.
+    The held ids go into a blocked Bloom filter, in which all bits of an id lie in one 4 KB bitmap. Only their hashes
+    are shuffled. The filter is a stored table of some four bytes per record, so Spark can usually broadcast it and
+    leave the records where they are; but it can have any size.
     """
-    held = attachments(posts)
-    words = held.agg(F.approx_count_distinct("fileid")).first()[0] // IDS_PER_WORD + 1
-
-    def word(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(words)).alias("word")
+    block_bits, hashed = 1 << _BLOCK_BITS_LOG, F.col("hash")
+    places = [F.shiftright(hashed, _BLOCK_BITS_LOG * n).bitwiseAND(block_bits - 1) for n in range(_PROBES)]
+    held = joinable_attachments(posts, fileinfo).select(F.xxhash64("fileid").alias("hash"))
+    n_blocks = fileinfo.count() * FILTER_BITS_PER_RECORD // block_bits + 1
+    while True:
+        block = F.pmod(F.hash(hashed), F.lit(n_blocks)).alias("block")
+        bloom = saved(
+            held.groupBy(block)
+            .agg(F.explode(F.collect_set(hashed)).alias("hash"))
+            .select("block", F.explode(F.array(*places)).alias("place"))
+            .groupBy("block")
+            .agg(F.bitmap_construct_agg("place").alias("bits"))
+        )
+        if (bloom.agg(F.sum(F.bitmap_count("bits"))).first()[0] or 0) <= _MOST_SET * n_blocks * block_bits:
+            break
+        n_blocks *= 8
 
-    def mask(column: str) -> Column:
-        bits = [f"shiftleft(1L, int(shiftright(xxhash64(1, {column}), {6 * n}) & 63))" for n in range(BITS_PER_ID)]
-        return reduce(lambda a, b: a.bitwiseOR(b), map(F.expr, bits))
+    def is_set(place: Column) -> Column:
+        byte = F.conv(F.hex(F.substr(F.col("bits"), F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+        return F.bit_get(byte, place.bitwiseAND(7)).eqNullSafe(1)
 
-    bloom = held.groupBy(word("fileid")).agg(F.bit_or(mask("fileid")).alias("bits"))
-    return (
-        fileinfo.select("id", "path", word("id"), mask("id").alias("mask"))
-        .join(bloom, "word", "left")
-        .where(~F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask")))
-        .select("id", "path")
-    )
+    records = fileinfo.select("id", "path", F.xxhash64("id").alias("hash")).select("*", block)
+    return records.join(bloom, "block", "left").where(~reduce(and_, map(is_set, places))).select("id", "path")

@@ -55,13 +55,19 @@ def plan_sweep(inventory: DataFrame, referenced: DataFrame, settings: Settings,
 
 
 def file_store_cleanup_run(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = EXAMPLE_SITE,
+    target: str | None = None,
+    listing: Source | None = None,
 ) -> DataFrame:
     """The stored files that no table references, and the directories that they leave empty.
 
-    Unless it is a dry run, the list is published as `removal_manifest`.
+    Unless it is a dry run, the list is published as `removal_manifest`. `listing` is the folder with the table
+    `storefiles`, if that is not in the source.
     """
-    inventory, *claims = scan_tables(spark, source, "storefiles", *CLAIMING_TABLES)
+    (inventory,) = scan_tables(spark, listing or source, "storefiles")
+    claims = scan_tables(spark, source, *CLAIMING_TABLES)
     sweep = plan_sweep(inventory, files.referenced_files(*claims), settings, Scratch(spark))
     if not settings.dry_run:
         sweep.publish(Store(spark, output_folder(spark, target)))

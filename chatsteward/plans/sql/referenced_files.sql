@@ -7,4 +7,4 @@ FROM (
     UNION ALL SELECT 'users/' || id || '/profile.png' FROM users
     UNION ALL SELECT 'emoji/' || id || unnest(['/image', '/image_deleted']) FROM siderows WHERE tablename = 'emoji'
 )
-WHERE path IS NOT NULL
+WHERE path <> ''

@@ -107,3 +107,10 @@ def test_the_cheap_sweep_never_lists_a_record_in_use(spark, source):
     found = bag(estimates.approx_orphan_file_records(spark, source))
     assert found <= orphans
     assert len(orphans - found) <= max(3, 0.005 * len(orphans))
+
+
+def test_the_orphan_filter_grows_when_posts_hold_far_more_ids_than_there_are_records(spark, export):
+    posts = [dict(id=f"p{n}", fileids=",".join(f"f{n}-{m}" for m in range(400))) for n in range(100)]
+    source = export(posts=posts, fileinfo=[dict(id="f0-0"), *[dict(id=f"orphan{n}") for n in range(200)]])
+    found = [row.id for row in estimates.approx_orphan_file_records(spark, source).collect()]
+    assert "f0-0" not in found and len(found) >= 197
