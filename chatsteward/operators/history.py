@@ -12,8 +12,7 @@ from chatsteward.functions.clock import DAY_MS, WEEK_MS, closing_date, midnight
 from chatsteward.functions.predicates import is_counted, is_one_of, is_reported
 from chatsteward.operators.activity import public_channels
 from chatsteward.operators.joins import ids, union_all
-from chatsteward.operators.ranking import with_position
-from chatsteward.sources.scratch import literal_table
+from chatsteward.sources.scratch import literal_table, saved
 
 # A window is described by the first report date that no longer sees the posts of a given report date.
 Exits = Mapping[str, Callable[[Column], Column]]
@@ -151,19 +150,24 @@ def weekly_standings(
 def tier_milestones(posts: DataFrame, users: DataFrame, tiers: Sequence[int]) -> DataFrame:
     """The post with which each user reached each tier.
 
-    Numbering posts in a window per user would give one task all posts of the busiest author. They are
-    numbered in one range sort instead, where a user's n-th post lies n - 1 places after their first.
+    Posts are counted per user and day, and a running sum finds the days on which a tier is crossed. Only the
+    posts of those days, at most one day per user and tier, are put in order.
     """
-    counted = posts.where(is_counted() & F.col("createat").isNotNull()).select("userid", "createat", "id")
-    numbered = with_position(counted, ["userid", "createat", "id"])
-    reached = (
-        numbered.groupBy("userid")
-        .agg(F.min("position").alias("first"), F.count("*").alias("posts"))
-        .join(ids(users, "userid"), "userid")
-        .withColumn("tier", F.explode(F.lit(list(tiers))))
-        .where(F.col("tier") <= F.col("posts"))
-        .select("tier", (F.col("first") + F.col("tier") - 1).alias("position"))
+    day = F.floor(F.col("createat") / DAY_MS).alias("day")
+    counted = posts.where(is_counted() & F.col("createat").isNotNull()).select("userid", day, "createat", "id")
+    so_far = F.sum("count").over(Window.partitionBy("userid").orderBy("day"))
+    crossed = F.exists(F.lit(list(tiers)), lambda tier: (tier - F.col("earlier")).between(1, F.col("count")))
+    crossing_days = (
+        counted.groupBy("userid", "day")
+        .count()
+        .withColumn("earlier", so_far - F.col("count"))
+        .where(crossed)
+        .join(ids(users, "userid"), "userid", "left_semi")
     )
-    return numbered.join(reached, "position").select(
-        "userid", "tier", F.col("id").alias("postid"), F.col("createat").alias("reached_at")
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy("userid", "day").orderBy("createat", "id"))
+    return (
+        counted.join(saved(crossing_days), ["userid", "day"])
+        .withColumn("tier", number)
+        .where(F.col("tier").isin(*tiers))
+        .selectExpr("userid", "int(tier) AS tier", "id AS postid", "createat AS reached_at")
     )
