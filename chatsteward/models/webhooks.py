@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from chatsteward.functions.predicates import is_from_webhook
 from chatsteward.models.training import fit_and_save, positive_probability, with_prior
+from chatsteward.sources.scratch import Scratch
 
 # Words are hashed, so the model's size doesn't grow with the vocabulary.
 HASHED_WORDS = 1 << 16
+EXAMPLES_PER_KIND = 250_000
+_DRAWS = 1 << 48
 
 
 def examples(posts: DataFrame) -> DataFrame:
@@ -21,15 +24,24 @@ def examples(posts: DataFrame) -> DataFrame:
     return known.select("id", "createat", "message", is_from_webhook().alias("is_webhook"))
 
 
-def train(rows: DataFrame, path: str) -> PipelineModel:
-    """A regression on the words of the whole message. Its penalty keeps rare words from deciding."""
+def train(rows: DataFrame, path: str, examples_per_kind: int = EXAMPLES_PER_KIND) -> PipelineModel:
+    """A regression on the words of the whole message. Its penalty keeps rare words from deciding.
+
+    The optimiser makes many passes, so it is given about `examples_per_kind` webhook posts and as many others at
+    most, drawn by a hash of their id and weighted back to their true shares.
+    """
     stages = [
         RegexTokenizer(inputCol="message", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}]+|\S", gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
-        LogisticRegression(regParam=0.02, elasticNetParam=0.5, maxIter=40, tol=1e-4),
+        LogisticRegression(regParam=0.02, elasticNetParam=0.5, maxIter=40, tol=1e-4, weightCol="weight"),
     ]
-    labelled = rows.withColumn("label", F.col("is_webhook").cast("double"))
-    return fit_and_save(stages, with_prior(labelled, {"message": ""}), path)
+    sizes = dict(rows.groupBy("is_webhook").count().collect())
+    one_in = {kind: max(sizes.get(kind, 0) / examples_per_kind, 1.0) for kind in (True, False)}
+    weight = F.when(F.col("is_webhook"), one_in[True]).otherwise(one_in[False])
+    drawn = rows.where(F.pmod(F.xxhash64("id"), F.lit(_DRAWS)) * weight < _DRAWS)
+    labelled = drawn.withColumns({"label": F.col("is_webhook").cast("double"), "weight": weight})
+    with Scratch(rows.sparkSession) as scratch:
+        return fit_and_save(stages, scratch.save(with_prior(labelled, {"message": "", "weight": 1.0})), path)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -76,9 +76,16 @@ def channel_activity_forecast(
 
 
 def webhook_post_classifier(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = EXAMPLE_SITE,
+    target: str | None = None,
+    examples: int = webhooks.EXAMPLES_PER_KIND,
 ) -> DataFrame:
-    """How machine-written each post of the last quarter reads. A high score without the flag is suspect."""
+    """How machine-written each post of the last quarter reads. A high score without the flag is suspect.
+
+    The model is fitted on about `examples` earlier posts of each kind at most. Every recent post is scored in full.
+    """
     rows = webhooks.examples(*scan_tables(spark, source, "posts"))
     is_past = F.col("createat") <= days_before(settings.now, HELD_OUT_DAYS)
     with Scratch(spark) as scratch:
@@ -86,6 +93,6 @@ def webhook_post_classifier(
             scratch,
             target,
             "webhook_scores",
-            lambda path: webhooks.score(webhooks.train(rows.where(is_past), path), rows.where(~is_past)),
+            lambda path: webhooks.score(webhooks.train(rows.where(is_past), path, examples), rows.where(~is_past)),
             lambda scored: ranking_quality(scored, "is_webhook", "score"),
         )
