@@ -33,28 +33,38 @@ def is_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^\s*\{") & (F.get(parsed, 1)["_seal"] == seal), F.lit(False))
 
 
-def _if_mentioned(text: Column, key: str, test: Column) -> Column:
-    """`test` on a well-formed object, behind a substring test that spares most rows from being parsed.
+def _if_mentioned(text: Column, key: str, result: Column) -> Column:
+    """`result` for a well-formed object, else null, behind a substring test that spares most rows from being parsed.
 
     An escape could spell any key. The guard is a CASE, because Spark hoists shared parts out of an AND.
     """
-    is_candidate = text.contains(key) | text.contains("\\")
-    return F.coalesce(F.when(is_candidate, is_object(text) & test), F.lit(False))
+    return F.when(text.contains(key) | text.contains("\\"), F.when(is_object(text), result))
+
+
+def _names(text: Column, key: str) -> Column:
+    return F.array_contains(F.json_object_keys(text), key)
+
+
+def _tagged_member(text: Column, key: str) -> Column:
+    """Spark reads true and "true" as the same text, so every string first gets a tag, _, that other values lack."""
+    tagged = F.regexp_replace(text, f'"({_STRING_BODY})"', '"_$1"')
+    return F.from_json(tagged, StructType([StructField(f"_{key}", StringType())]), _STRICT)[f"_{key}"]
 
 
 def has_key(text: Column, key: str) -> Column:
     """Whether the object has `key` at its top level, whatever its value, JSON null included. Never null."""
-    return _if_mentioned(text, key, F.array_contains(F.json_object_keys(text), key))
+    return _if_mentioned(text, key, _names(text, key)).eqNullSafe(True)
 
 
 def has_string(text: Column, key: str, value: str) -> Column:
-    """Whether the object's top-level `key` is the JSON string `value`. Never null.
+    """Whether the object's top-level `key` is the JSON string `value`. Never null."""
+    return _if_mentioned(text, key, _tagged_member(text, key)).eqNullSafe(f"_{value}")
 
-    Spark reads true and "true" as the same text, so every string first gets a tag that other values lack.
-    """
-    tagged = F.regexp_replace(text, f'"({_STRING_BODY})"', '"_$1"')
-    member = F.from_json(tagged, StructType([StructField(f"_{key}", StringType())]), _STRICT)
-    return _if_mentioned(text, key, member[f"_{key}"] == f"_{value}")
+
+def string_member(text: Column, key: str) -> Column:
+    """The object's top-level `key` if that is a JSON string, '' if it is any other value, and else null."""
+    string = F.coalesce(F.regexp_extract(_tagged_member(text, key), "(?s)^_(.*)", 1), F.lit(""))
+    return _if_mentioned(text, key, F.when(_names(text, key), string))
 
 
 def equals_string_array(text: Column, strings: Column) -> Column:

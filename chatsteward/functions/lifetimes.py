@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatsteward.functions.json_text import has_key, has_string
+from chatsteward.functions.json_text import string_member
 from chatsteward.functions.predicates import is_live
 
 # The markers and the property key that users and bots put on their posts.
@@ -23,20 +23,28 @@ EXPIRY_KEY = "somecleaner_autodelete"
 
 @dataclass(frozen=True)
 class Lifetime:
-    """Posts for which `applies()` holds may be deleted once they are older than `days`."""
+    """Posts for which `applies` holds, given their `expiry_property`, may be deleted once older than `days`."""
 
     days: int
-    applies: Callable[[], Column]
+    applies: Callable[[Column], Column]
 
 
-BOT_DAY = Lifetime(2, lambda: F.col("message").startswith(BOT_DAY_MARKER))
-BOT_WEEK = Lifetime(7, lambda: F.col("message").startswith(BOT_WEEK_MARKER))
-MARKED_DAY = Lifetime(2, lambda: F.col("message").startswith(DAY_MARKER))
-MARKED_WEEK = Lifetime(7, lambda: F.col("message").startswith(WEEK_MARKER))
-MARKED = Lifetime(31, lambda: F.col("message").startswith("``") & F.col("message").like(ANY_MARKER_PATTERN))
-PROPERTY_DAY = Lifetime(1, lambda: has_string(F.col("props"), EXPIRY_KEY, "day"))
-PROPERTY_WEEK = Lifetime(7, lambda: has_string(F.col("props"), EXPIRY_KEY, "week"))
-PROPERTY = Lifetime(31, lambda: has_key(F.col("props"), EXPIRY_KEY))
+def _starts_with(text: str) -> Column:
+    return F.col("message").startswith(text)
+
+
+def _has_any_marker() -> Column:
+    return _starts_with("``") & F.col("message").like(ANY_MARKER_PATTERN)
+
+
+BOT_DAY = Lifetime(2, lambda _: _starts_with(BOT_DAY_MARKER))
+BOT_WEEK = Lifetime(7, lambda _: _starts_with(BOT_WEEK_MARKER))
+MARKED_DAY = Lifetime(2, lambda _: _starts_with(DAY_MARKER))
+MARKED_WEEK = Lifetime(7, lambda _: _starts_with(WEEK_MARKER))
+MARKED = Lifetime(31, lambda _: _has_any_marker())
+PROPERTY_DAY = Lifetime(1, lambda asked: asked == "day")
+PROPERTY_WEEK = Lifetime(7, lambda asked: asked == "week")
+PROPERTY = Lifetime(31, lambda asked: asked.isNotNull())
 
 LIFETIMES = (BOT_DAY, BOT_WEEK, MARKED_DAY, MARKED_WEEK, MARKED, PROPERTY_DAY, PROPERTY_WEEK, PROPERTY)
 
@@ -46,18 +54,18 @@ def can_expire() -> Column:
     return is_live() & ~F.col("ispinned")
 
 
-def lifetime_days() -> Column:
-    """The shortest lifetime that applies to a post; null if none does."""
+def expiry_property() -> Column:
+    """The value of a post's expiry property, '' if that is no string, and null if it has none."""
+    return string_member(F.col("props"), EXPIRY_KEY)
+
+
+def lifetime_days(asked: Column) -> Column:
+    """The shortest lifetime that applies to a post whose `expiry_property` is `asked`; null if none does."""
     shortest_first = sorted(LIFETIMES, key=lambda lifetime: lifetime.days)
-    return F.coalesce(*[F.when(lifetime.applies(), lifetime.days) for lifetime in shortest_first])
+    return F.coalesce(*[F.when(lifetime.applies(asked), lifetime.days) for lifetime in shortest_first])
 
 
 def marker() -> Column:
     """The standard marker that gives the same lifetimes as the whole message; null if it gives none."""
-    return (
-        F.when(BOT_DAY.applies(), BOT_DAY_MARKER)
-        .when(BOT_WEEK.applies(), BOT_WEEK_MARKER)
-        .when(MARKED_DAY.applies(), DAY_MARKER)
-        .when(MARKED_WEEK.applies(), WEEK_MARKER)
-        .when(MARKED.applies(), MONTH_MARKER)
-    )
+    exact = [F.when(_starts_with(text), text) for text in (BOT_DAY_MARKER, BOT_WEEK_MARKER, DAY_MARKER, WEEK_MARKER)]
+    return F.coalesce(*exact, F.when(_has_any_marker(), MONTH_MARKER))

@@ -41,7 +41,8 @@ def _expiry(code: str, name: str, lifetime: lifetimes.Lifetime) -> Rule:
     def define(scope: Scope) -> Column:
         """Unpinned posts that have outlived the lifetime they asked for."""
         is_due = F.col("createat") < days_before(scope.settings.now, lifetime.days)
-        return lifetimes.can_expire() & is_due & lifetime.applies()
+        asked = scope.derived("_expiry_property", lifetimes.expiry_property())
+        return lifetimes.can_expire() & is_due & lifetime.applies(asked)
 
     return Rule(code, name, "posts", Effect.SOFT_DELETE, define)
 

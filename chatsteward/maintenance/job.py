@@ -18,6 +18,7 @@ from chatsteward.settings import Settings
 from chatsteward.sources.schemas import SCHEMAS, WORKSPACE_TABLES
 from chatsteward.sources.scratch import Scratch, literal_table, saved
 from chatsteward.sources.store import Store
+from chatsteward.sources.versions import RUNS, unfinished_runs
 from chatsteward.sources.workspace import Workspace, stored_sizes
 
 log = logging.getLogger(__name__)
@@ -63,19 +64,32 @@ def run_maintenance(workspace: Workspace, settings: Settings, scratch: Scratch)
 
 
 def run_to_fixed_point(run: MaintenanceRun) -> DataFrame:
-    """Repeat a finished run's rules until a pass changes nothing, and return the counts of each pass."""
+    """Repeat a finished run's rules until a pass changes nothing, and return the counts of each pass.
+
+    Later passes skip rules whose inputs are unchanged. One that finds nothing is therefore done again in full.
+    """
     earlier, rows = dict.fromkeys(run.rules, 0), []
-    for pass_no in count(1):
+
+    def new_hits() -> dict[Rule, int]:
+        if run.settings.enforce_policy:
+            # Even a dry run needs the placeholder here, or its channels would be reassigned in every pass.
+            require_placeholder(run)
         run.end_pass()
         totals = run.counts([rule for rule in run.rules if rule.effect is not Effect.REPLACE])
-        hits = {rule: n_rows - earlier[rule] for rule, n_rows in totals.items() if n_rows > earlier[rule]}
+        found = {rule: n_rows - earlier[rule] for rule, n_rows in totals.items() if n_rows > earlier[rule]}
+        earlier.update(totals)
+        return found
+
+    hits = new_hits()
+    for pass_no in count(1):
         log.info("pass %d changed %d rows", pass_no, sum(hits.values()))
         if not hits:
             return literal_table(run.spark, rows, "pass_no int, rule string, table_name string, n_rows bigint")
         rows += [(pass_no, rule.code, rule.table, n_rows) for rule, n_rows in hits.items()]
-        earlier = totals
-        _repeat(run, hits.keys(), totals)
-        _check_policy(run)
+        _repeat(run, hits.keys(), {rule: n for rule, n in earlier.items() if rule.effect is not Effect.REPLACE})
+        if not (hits := new_hits()):
+            run.apply(list(run.rules))
+            hits = new_hits()
 
 
 def _repeat(run: MaintenanceRun, last_hits: Collection[Rule], totals: Mapping[Rule, int]) -> None:
@@ -114,9 +128,14 @@ def _logs(run: MaintenanceRun) -> dict[str, DataFrame]:
 
 
 def write_snapshot(run: MaintenanceRun, target: Store, logs: Mapping[str, DataFrame], **notes: object) -> None:
-    """Publish all workspace tables and the run's `logs` as one version of `target`."""
-    run.settle()
-    target.commit(dict(logs) | {table: run.table(table) for table in WORKSPACE_TABLES}, **notes)
+    """Publish all workspace tables and the run's `logs` as one version of `target`.
+
+    If that is also the source, a table that no rule hit is shared with the version before instead of copied.
+    """
+    shared = {table for table in WORKSPACE_TABLES if run.workspace.is_current_in(target, table)}
+    hits = run.settle().counts([rule for rule in run.rules if rule.table in shared])
+    shared -= {rule.table for rule, n_rows in hits.items() if n_rows or rule.effect is Effect.REPLACE}
+    target.commit(dict(logs) | {table: run.table(table) for table in WORKSPACE_TABLES if table not in shared}, **notes)
     size = stored_sizes(target, WORKSPACE_TABLES).where("is_total").first()
     log.info("published %s, version %d: %d bytes in %d files", target.path, target.version, size.bytes, size.files)
 
@@ -141,14 +160,15 @@ def start_or_resume(
     source: str,
     target: str,
     settings: Settings,
-    name: str = "run",
+    name: str | None = None,
     stop_after: str | None = None,
 ) -> None:
     """Table maintenance that can be stopped and started again under the same `name`.
 
     Each finished phase is kept below `target`, together with the source and the settings of the first start,
     which later starts use in place of their own. `stop_after` names a phase after which to pause. Starting
-    a run that has been published does nothing.
+    a run that has been published does nothing. Without a name, the latest unfinished run is resumed, or else
+    a new one is named after its date.
     """
     if stop_after is not None and stop_after not in PHASES:
         raise ValueError(f"stop_after must be one of {', '.join(PHASES)}")
@@ -156,12 +176,16 @@ def start_or_resume(
         raise ValueError("a dry run writes nothing, so it cannot be resumed")
     output = Store(spark, target)
     finished_runs = output.notes.get("finished_runs", [])
+    unfinished = list(unfinished_runs(output))
+    name = name or (unfinished[-1] if unfinished else settings.today.isoformat())
     if name in finished_runs:
         log.warning("the run named %r is already published; give a new run another name", name)
         return
-    progress = Store(spark, f"{output.path}/_runs/{name}")
+    progress = Store(spark, f"{output.path}/{RUNS}/{name}")
     workspace = Workspace(spark, progress.notes.get("source", source), progress.notes.get("source_version"))
     workspace.load(*WORKSPACE_TABLES)
+    if name not in unfinished:
+        Store(spark, f"{output.path}/{RUNS}").commit({}, started=[*unfinished, name])
     if not progress.version:
         progress.commit({}, source=source, source_version=workspace.version, settings=settings.to_dict(), phases=[])
     settings = Settings.from_dict(progress.notes["settings"])

@@ -59,6 +59,18 @@ class Lookup:
         return rows.join(small, matches if self.only is None else matches & self.only, "left").drop("_key")
 
 
+@dataclass(frozen=True, eq=False)
+class Derived:
+    """A value of each row that several rules read, added as `alias` so that it is computed once."""
+
+    alias: str
+    value: Column
+    is_small = True
+
+    def joined_to(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.alias, self.value)
+
+
 @dataclass(frozen=True, eq=False)
 class Ledger:
     """`frame` has the table's `columns`, the marks and the lookups made so far.
@@ -98,7 +110,7 @@ class Ledger:
         """The ledger that reads its frame, lookups included, from a `stored` copy."""
         return Ledger(self.table, self.columns, stored, stored, lookups=self.lookups)
 
-    def with_lookup(self, wanted: Lookup) -> Ledger:
+    def with_lookup(self, wanted: Lookup | Derived) -> Ledger:
         """Rules that ask for the same alias share one join."""
         if wanted.alias in self.lookups:
             return self

@@ -114,7 +114,7 @@ def orphan_replies(scope: Scope) -> Column:
     return scope.lookup_rare("_lost_root", "rootid", _lost_roots, only=is_reply()).isNotNull()
 
 
-@deletes("O6", "threads", reads=("posts",))
+@deletes("O6", "threads", reads=("posts",), watches=("threads",))
 def orphan_threads(scope: Scope) -> Column:
     """Thread summaries whose root is gone, or that record no replies."""
     return _is_gone(scope, "postid") | (F.col("replycount") == 0)

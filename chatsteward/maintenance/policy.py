@@ -101,7 +101,7 @@ def purge_idle_solo_channels(scope: Scope) -> Column:
     return ~F.col("type").eqNullSafe(PUBLIC) & is_silent & (member_count(scope) <= 1)
 
 
-@deletes("P8", "channels")
+@deletes("P8", "channels", watches=("channels",))
 def purge_unapproved_channels(scope: Scope) -> Column:
     """Public channels of the managed team that someone other than the house bot created."""
     settings = scope.settings

@@ -28,8 +28,8 @@ class MaintenanceRun:
     """The tables of a workspace, as the rules applied so far have left them.
 
     Rules only extend query plans. A table is stored in `scratch` when another rule is about to read it
-    and reading it would repeat a shuffle. With `slim_posts`, the posts shed their text before they are
-    first shuffled or stored, which pays off when several rules join them.
+    and reading it would repeat a shuffle. With `slim_posts`, the rules work on a stored copy of the posts
+    without their text, which pays off when many rules read them. The results are the same either way.
     """
 
     def __init__(self, workspace: Workspace, settings: Settings, scratch: Scratch, slim_posts: bool = False) -> None:
@@ -38,8 +38,7 @@ class MaintenanceRun:
         self.settings = settings
         self.scratch = scratch
         self.rules: list[Rule] = []
-        self._may_slim_posts = slim_posts
-        self._posts_are_slim = False
+        self._slim_posts = slim_posts
         self._ledgers: dict[str, Ledger] = {}
         self._unsaved: set[str] = set()
         self._counts: dict[Rule, int] = {}
@@ -58,18 +57,21 @@ class MaintenanceRun:
             raise RuntimeError("no rules can follow once a run is settled")
         self.workspace.load(*{table for rule in rules for table in (rule.table, *rule.reads)})
         found: dict[Finder, DataFrame] = {}
+        removing_posts = [rule for rule in rules if rule.table == "posts" and rule.effect is Effect.DELETE]
         for batch in _batches(rules):
             changed = changed_inputs and {table for rule in batch for table in changed_inputs(rule)}
             if changed is None or changed:
                 self._apply(batch, Scope(self, rules, found, changed))
+                if self._slim_posts and batch == removing_posts[-1:]:
+                    # Many later rules read the remaining posts, and each would repeat the joins that found them.
+                    self.save(["posts"])
         return self
 
     def _apply(self, batch: Sequence[Rule], scope: Scope) -> None:
         rule = batch[0]
         definitions = {member.code: member.define(scope) for member in batch}
         for lookup in scope.lookups:
-            ledger = self._ledger(rule.table) if lookup.is_small else self._portable(rule.table)
-            self._ledgers[rule.table] = ledger.with_lookup(lookup)
+            self._ledgers[rule.table] = self._ledger(rule.table).with_lookup(lookup)
         ledger, definition = self._ledger(rule.table), definitions[rule.code]
         match rule.effect:
             case Effect.DELETE:
@@ -89,14 +91,16 @@ class MaintenanceRun:
 
     def _ledger(self, table: str) -> Ledger:
         if table not in self._ledgers:
-            self._ledgers[table] = Ledger.open(table, self.workspace[table])
+            rows = self.workspace[table]
+            rows = self.scratch.save(slim.slimmed(rows)) if self._is_slim(table) else rows
+            self._ledgers[table] = Ledger.open(table, rows)
         return self._ledgers[table]
 
-    def _portable(self, table: str) -> Ledger:
-        """A table's ledger, ready to be shuffled or stored."""
-        if table == "posts" and self._may_slim_posts and not self._posts_are_slim:
-            self._ledgers[table], self._posts_are_slim = slim.slimmed(self._ledger(table)), True
-        return self._ledger(table)
+    def _is_slim(self, table: str) -> bool:
+        return table == "posts" and self._slim_posts
+
+    def _with_text(self, table: str, rows: DataFrame) -> DataFrame:
+        return slim.with_text(rows, self.workspace[table]) if self._is_slim(table) else rows
 
     # What rules use, through their scope.
 
@@ -115,13 +119,12 @@ class MaintenanceRun:
 
     def marked(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """The tables with the rules' marks on their rows: all that is needed to `restore` them."""
-        return {table: self._portable(table).marked() for table in tables}
+        return {table: self._ledger(table).marked() for table in tables}
 
     def restore(self, marked: Mapping[str, DataFrame], rules: Iterable[Rule] = ()) -> None:
         """Carry on from stored `marked` tables, to which `rules` have been applied."""
         self._ledgers |= {table: Ledger.from_marked(table, rows) for table, rows in marked.items()}
         self._unsaved -= marked.keys()
-        self._posts_are_slim |= "posts" in marked and self._may_slim_posts
         self.rules += [rule for rule in rules if rule not in self.rules]
 
     def save(self, tables: Iterable[str]) -> None:
@@ -141,8 +144,8 @@ class MaintenanceRun:
         if not self._is_settled:
             frames = {table: ledger.frame for table, ledger in self._ledgers.items() if ledger.frame_shuffles}
             frames.pop("posts", None)
-            if self._posts_are_slim:
-                frames["posts"] = self.touched("posts")
+            if self._slim_posts and "posts" in self._ledgers:
+                frames["posts"] = self._ledgers["posts"].touched()
             for table, stored in self.scratch.save_all(frames).items():
                 self._ledgers[table] = self._ledgers[table].reading(stored)
             self._is_settled = True
@@ -158,23 +161,23 @@ class MaintenanceRun:
     def table(self, name: str) -> DataFrame:
         """A maintained table, with all columns of the input."""
         ledger = self._ledger(name)
-        if name == "posts" and self._posts_are_slim:
+        if self._is_slim(name):
             return slim.full_posts(self.workspace[name], ledger)
-        return ledger.rows(*ledger.columns)
+        return self.workspace.as_given(name, ledger.rows(*ledger.columns))
 
     def touched(self, table: str) -> DataFrame:
         """The rows that some rule hit, in their last state."""
-        return self._ledger(table).touched()
+        return self._with_text(table, self._ledger(table).touched())
 
     def changes(self, table: str, as_json: bool = False) -> DataFrame:
         """One row per rule and row that it hit: the LOG_COLUMNS, and the row's values just after that rule.
 
         The values are the table's declared columns. With `as_json` they are instead the object `row_json`,
-        which has all columns, and the full text even of slim posts.
+        which has all columns.
         """
-        ledger = self._ledger(table)
-        needs_text = as_json and table == "posts" and self._posts_are_slim
-        history = slim.full_history(self.workspace[table], ledger) if needs_text else ledger.history()
+        return self._log(table, self._with_text(table, self._ledger(table).history()), as_json)
+
+    def _log(self, table: str, history: DataFrame, as_json: bool = False) -> DataFrame:
         values = SCHEMAS[table].names
         if as_json:
             row = ", ".join(quoted(column) for column in history.columns if column != "_rule")
@@ -193,7 +196,10 @@ class MaintenanceRun:
 
     def all_changes(self, *columns: str) -> DataFrame:
         """The given columns of the `changes` to all tables. A column that a table lacks is null."""
-        per_table = (self.changes(table) for table in self.changed_tables)
+        per_table = (
+            self.changes(table) if "message" in columns else self._log(table, self._ledger(table).history())
+            for table in self.changed_tables
+        )
         present = (rows.selectExpr(*[c for c in columns if c in rows.columns]) for rows in per_table)
         return union_all(present).select(*columns)
 

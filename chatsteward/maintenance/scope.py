@@ -9,7 +9,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsteward.maintenance.ledger import Lookup
+from chatsteward.maintenance.ledger import Derived, Lookup
 from chatsteward.operators.joins import fits_broadcast
 from chatsteward.settings import Settings
 
@@ -32,7 +32,7 @@ class Scope:
     rules: Sequence[Rule]
     found: dict[Finder, DataFrame]
     changed_tables: Collection[str] | None = None
-    lookups: list[Lookup] = field(default_factory=list)
+    lookups: list[Lookup | Derived] = field(default_factory=list)
 
     @property
     def settings(self) -> Settings:
@@ -55,6 +55,11 @@ class Scope:
             self.found[find] = self.run.scratch.save(find(self))
         return self.found[find]
 
+    def derived(self, alias: str, value: Column) -> Column:
+        """`value`, computed once per row for all rules that ask for the same alias."""
+        self.lookups.append(Derived(alias, value))
+        return F.col(alias)
+
     def lookup(self, alias: str, key: str, source: DataFrame, only: Column | None = None) -> Column:
         """The row of `source` whose `id` equals the column `key`, as a struct; null if there is none."""
         self.lookups.append(Lookup(alias, key, source, only))

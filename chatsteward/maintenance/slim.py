@@ -1,8 +1,8 @@
 """Maintaining posts without carrying their text along.
 
-Messages are most of a workspace's bytes, and the rules need nothing of them but their expiry marker. So
-when posts have to be shuffled or stored several times, a slim copy without text and extra columns takes
-their place. The few posts that the rules touch are then joined to the full table once, by id.
+Messages are most of a workspace's bytes, and the rules need nothing of them but their expiry marker. So a run
+of many rules scans the posts once, into a slim copy without text and extra columns, and works on that. The few
+posts that the rules touch are then joined to the full table once, by id.
 """
 
 from __future__ import annotations
@@ -11,17 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsteward.functions.lifetimes import marker
-from chatsteward.functions.text import quoted
 from chatsteward.maintenance.ledger import EDITABLE, Ledger
 from chatsteward.sources.schemas import SCHEMAS
 
 _EDITABLE = EDITABLE["posts"]
+_UNCHANGED = tuple(name for name in SCHEMAS["posts"].names if name != "message")
 
 
-def slimmed(posts: Ledger) -> Ledger:
-    declared = SCHEMAS["posts"].names
-    extra = [F.col(quoted(column)) for column in posts.columns if column not in declared]
-    return posts.reshaped(declared, lambda rows: rows.drop(*extra).withColumn("message", marker()))
+def slimmed(posts: DataFrame) -> DataFrame:
+    return posts.select(*SCHEMAS["posts"].names).withColumn("message", marker())
 
 
 def full_posts(posts: DataFrame, slim: Ledger) -> DataFrame:
@@ -35,7 +33,6 @@ def full_posts(posts: DataFrame, slim: Ledger) -> DataFrame:
     )
 
 
-def full_history(posts: DataFrame, slim: Ledger) -> DataFrame:
-    """The slim copy's history, with all columns of the input `posts`."""
-    edits = slim.history().select("_rule", "id", *_EDITABLE)
-    return edits.join(posts.drop(*_EDITABLE), "id")
+def with_text(slim_rows: DataFrame, posts: DataFrame) -> DataFrame:
+    """Rows from the slim copy, with the text and the extra columns that they have in the input `posts`."""
+    return slim_rows.drop("message").join(posts.drop(*set(_UNCHANGED) - {"id"}), "id")

@@ -7,7 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsteward.maintenance import job
+from chatsteward.maintenance import causes, job
+from chatsteward.maintenance.phases import enabled
+from chatsteward.maintenance.run import MaintenanceRun
 from chatsteward.operators import chains, files
 from chatsteward.operators.joins import union_all
 from chatsteward.plans.files import CLAIMING_TABLES, Sweep, plan_sweep
@@ -44,17 +46,23 @@ def table_maintenance_dry_run(spark: SparkSession, source: Source, settings: Set
 
 
 def nightly_maintenance_run(
-    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = EXAMPLE_SITE,
+    target: str | None = None,
+    listing: Source | None = None,
 ) -> DataFrame:
     """Maintain the tables, then sweep the file store against what is left of them.
 
     Returns the size of each table and of the file store, before and after. The listing is fixed before any
     table is read, so that a fresh upload can't look orphaned. The removal manifest is published after the
-    tables, so that no file goes while a published row still needs it.
+    tables, so that no file goes while a published row still needs it. `listing` is the folder with the table
+    `storefiles`, if that is not in the source.
     """
     store, workspace = _output(spark, settings, target), open_workspace(spark, source)
     with Scratch(spark) as scratch:
-        inventory = scratch.save(workspace["storefiles"].select("path", "is_dir", "size").distinct())
+        (listed,) = scan_tables(spark, listing or workspace, "storefiles")
+        inventory = scratch.save(listed.select("path", "is_dir", "size").distinct())
         run = job.run_maintenance(workspace, settings, scratch)
         job.conclude(run, store)
         maintained = {table: store.read(table) if store else run.table(table) for table in WORKSPACE_TABLES}
@@ -104,6 +112,16 @@ def maintenance_change_log(
     return store.read("change_log").where(F.col("run_date") == today).drop("run_date")
 
 
+def post_loss_causes(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
+    """Each post that maintenance would remove, with the row and the rule at which its loss begins.
+
+    That row is the post itself if it was purged, else its vanished channel or author, or the cause of its vanished
+    root. The rule is 'absent' if the row was gone before the run. Nothing is published.
+    """
+    run = MaintenanceRun(open_workspace(spark, source), settings, Scratch(spark))
+    return causes.loss_causes(run.apply(enabled(causes.DECIDING_RULES, settings)))
+
+
 def maintenance_fixed_point(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE, target: str | None = None
 ) -> DataFrame:
@@ -121,9 +139,12 @@ def maintenance_fixed_point(
 
 
 def resumable_maintenance(
-    spark: SparkSession, source: str, target: str, settings: Settings = EXAMPLE_SITE, name: str = "run"
+    spark: SparkSession, source: str, target: str, settings: Settings = EXAMPLE_SITE, name: str | None = None
 ) -> DataFrame:
-    """Table maintenance that keeps each finished phase. After a failure, start it again with the same name."""
+    """Table maintenance that keeps each finished phase. After a failure, just start it again.
+
+    Without a name, an unfinished run is resumed, and a new one is named after its date.
+    """
     job.start_or_resume(spark, source, target, settings, name)
     return Store(spark, target).read("rule_counts")
 

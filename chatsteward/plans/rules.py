@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chatsteward.maintenance import expiry, orphans, policy, purge, repair, retention
 from chatsteward.maintenance.job import flag_faults, require_placeholder
-from chatsteward.maintenance.ledger import original, rules_that_hit
+from chatsteward.maintenance.ledger import Ledger, original, rules_that_hit
 from chatsteward.maintenance.phases import STEPS, rules_named
 from chatsteward.maintenance.rule import Rule
 from chatsteward.maintenance.run import LOG_COLUMNS, MaintenanceRun
@@ -28,6 +28,8 @@ from chatsteward.sources.workspace import Source, open_workspace
 
 log = logging.getLogger(__name__)
 
+# A slim copy of the posts pays off only if they are joined to find orphans, and then read by more rules than this.
+_READS_WITHOUT_COPY = 2
 _INHERITANCE_RULES = {
     policy.reassign_idle_guest_posts,
     policy.reassign_idle_user_posts,
@@ -36,8 +38,7 @@ _INHERITANCE_RULES = {
 
 
 def _run(spark: SparkSession, source: Source, settings: Settings, *rules: Rule) -> MaintenanceRun:
-    # Without the search for orphaned posts there is too little joining for slim posts to pay off.
-    slim_posts = orphans.orphan_posts in rules
+    slim_posts = sum("posts" in rule.reads for rule in rules) > _READS_WITHOUT_COPY and orphans.orphan_posts in rules
     return MaintenanceRun(open_workspace(spark, source), settings, Scratch(spark), slim_posts).apply(rules)
 
 
@@ -54,6 +55,20 @@ def _publish(run: MaintenanceRun, changes: DataFrame, target: str | None, **logs
     return store.read("changes")
 
 
+def _publish_updated_posts(run: MaintenanceRun, target: str | None, *columns: Column | str) -> DataFrame:
+    """Like `_publish` for rules that only update posts, and with these `columns` of the posts that they hit.
+
+    The rules are evaluated once: the posts are written with their marks, and the changes are read from there.
+    """
+    if run.settings.dry_run:
+        return run.touched("posts").select(*columns)
+    store = Store(run.spark, output_folder(run.spark, target))
+    marked = run.marked(["posts"])["posts"].drop("_earlier")
+    posts = store.stage("posts", marked, hidden=["_deleted_by", "_updated_by"])
+    store.commit({"posts": posts, "changes": Ledger.from_marked("posts", posts.rows).touched().select(*columns)})
+    return store.read("changes")
+
+
 def _publish_with_counts(run: MaintenanceRun, target: str | None, *columns: str) -> DataFrame:
     """Like `_publish` for the given columns of all changes, and with `rule_counts`, zeros included."""
     changes = run.scratch.save(run.all_changes(*columns))
@@ -224,7 +239,7 @@ def system_message_expiry(
 ) -> DataFrame:
     """Soft-delete the automatic notices about members coming and going."""
     run = _run(spark, source, settings, expiry.expire_system_messages)
-    return _publish(run, run.touched("posts").select("id", "channelid", "type", "deleteat", "updateat"), target)
+    return _publish_updated_posts(run, target, "id", "channelid", "type", "deleteat", "updateat")
 
 
 def marked_message_expiry(
@@ -232,7 +247,7 @@ def marked_message_expiry(
 ) -> DataFrame:
     """Soft-delete the posts whose expiry marker or expiry property has run out."""
     run = _run(spark, source, settings, *expiry.MARKED_MESSAGE_RULES)
-    return _publish(run, run.touched("posts").select("id", _first_rule(), "deleteat", "updateat"), target)
+    return _publish_updated_posts(run, target, "id", _first_rule(), "deleteat", "updateat")
 
 
 def consistency_repair_run(
@@ -321,7 +336,7 @@ def post_property_strip(
     """Remove the unwanted key from the JSON properties of all posts."""
     run = _run(spark, source, settings, repair.strip_post_prop)
     keys = F.sort_array(F.array_distinct(F.json_object_keys("props"))).alias("remaining_keys")
-    return _publish(run, run.touched("posts").select("id", "props", keys), target)
+    return _publish_updated_posts(run, target, "id", "props", keys)
 
 
 def sidebar_order_reset(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:

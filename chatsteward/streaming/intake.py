@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsteward.functions.clock import DAY_MS, millis, utc_date
-from chatsteward.functions.lifetimes import can_expire, lifetime_days
+from chatsteward.functions.lifetimes import can_expire, expiry_property, lifetime_days
 from chatsteward.operators.joins import fits_broadcast, ids, lookup, missing_ids, union_all
 from chatsteward.settings import EXAMPLE_SITE, Settings
 from chatsteward.sources.scratch import Scratch, output_folder
@@ -39,15 +39,16 @@ def stream_post_intake(spark: SparkSession, source: str, target: str | None = No
     """Append sound posts to `accepted_posts`, and those without time, channel or author to `quarantine`.
 
     Each batch is checked against the channels and users as they are then, and both tables are committed
-    together. Accepted posts are stored in date order, so that a filter on `post_date` skips the other days.
+    together. Accepted posts are partitioned by `post_date`, so that a filter on it skips the other days.
     Returns the outcome for every post taken in so far.
     """
     posts = arrivals(spark, source, "posts", pace).withColumn("post_date", utc_date(F.col("createat")))
 
     def writes(batch: DataFrame, scratch: Scratch) -> dict[str, Write]:
         assessed = _with_reason(batch, *scan_tables(spark, source, "channels", "users"), scratch)
-        accepted = assessed.where(F.isnull("reason")).drop("reason").sortWithinPartitions("post_date")
-        return {"accepted_posts": Append(accepted), "quarantine": Append(assessed.where(F.isnotnull("reason")))}
+        accepted = assessed.where(F.isnull("reason")).drop("reason")
+        set_aside = assessed.where(F.isnotnull("reason"))
+        return {"accepted_posts": Append(accepted, "post_date"), "quarantine": Append(set_aside)}
 
     store = publish_batches(posts, "post_intake", writes, output_folder(spark, target), pace)
     like = posts.withColumn("reason", F.lit(None).cast("string"))
@@ -73,7 +74,8 @@ def stream_expiry_schedule(
     entries = (
         arrivals(spark, source, "posts", pace)
         .where(can_expire() & F.isnotnull("createat"))
-        .withColumn("lifetime_days", lifetime_days())
+        .withColumn("asked", expiry_property())
+        .withColumn("lifetime_days", lifetime_days(F.col("asked")))
         .where(F.isnotnull("lifetime_days"))
         .select("id", "lifetime_days", due_at.alias("due_at"))
     )

@@ -9,15 +9,29 @@ import pytest
 
 from chatsteward.definitions import sql_definition
 from chatsteward.maintenance import job
-from chatsteward.maintenance.phases import ALL_RULES
+from chatsteward.maintenance.phases import ALL_RULES, rules_named
+from chatsteward.maintenance.rule import Rule
 from chatsteward.maintenance.run import MaintenanceRun
-from chatsteward.plans import maintenance
+from chatsteward.plans import maintenance, rules
 from chatsteward.plans.files import ListingTooShort
 from chatsteward.settings import EXAMPLE_SITE
-from chatsteward.sources.scratch import literal_table
+from chatsteward.sources.scratch import Scratch, literal_table
 from chatsteward.sources.store import ReplaceDates, Store
-from chatsteward.sources.workspace import IncompleteSnapshot, open_snapshot
-from tests.support import NOW, PLACEHOLDER, accounts, assert_matches, bag, column, files_below, pairs
+from chatsteward.sources.workspace import IncompleteSnapshot, Workspace, open_snapshot
+from tests.support import (
+    HOUSE_BOT,
+    NO_BROADCASTS,
+    NOW,
+    PLACEHOLDER,
+    accounts,
+    ago,
+    assert_matches,
+    bag,
+    column,
+    configured,
+    files_below,
+    pairs,
+)
 
 TOMORROW = replace(EXAMPLE_SITE, now=EXAMPLE_SITE.now + timedelta(days=1))
 TABLES = dict(
@@ -117,6 +131,73 @@ def test_a_run_resumes_after_stops_and_crashes_without_repeating_a_rule(spark, e
     assert pairs(posts, "id", "deleteat") == {"inherited": 0, "notice": NOW, "reply to reply": 0}
 
     finished = files_below(target)
-    job.start_or_resume(spark, source, target, TOMORROW)
+    job.start_or_resume(spark, source, target, EXAMPLE_SITE)
     assert files_below(target) == finished
     assert_matches(counts, source, sql_definition("table_maintenance_run"))
+
+    second_night = maintenance.resumable_maintenance(spark, target, target, TOMORROW)
+    assert pairs(second_night.where("n_rows > 0 AND table_name = 'posts'"), "rule", "n_rows") == {"O5": 1}
+
+
+@pytest.mark.parametrize("skips_blindly", [False, True])
+def test_a_channel_that_passes_to_the_placeholder_in_a_later_pass_is_purged(spark, export, monkeypatch, skips_blindly):
+    if skips_blindly:
+        monkeypatch.setattr(Rule, "is_affected_by", lambda rule, other: False)
+    source = export(
+        teams=[dict(id=EXAMPLE_SITE.managed_team)],
+        users=[*accounts(PLACEHOLDER), dict(id=HOUSE_BOT, emailverified=False, updateat=ago(40))],
+        channels=[dict(id="made by the bot", teamid=EXAMPLE_SITE.managed_team, creatorid=HOUSE_BOT)],
+        posts=[dict(id="recent", userid=HOUSE_BOT, channelid="gone")],
+    )
+    with Scratch(spark) as scratch:
+        run = MaintenanceRun(Workspace(spark, source), EXAMPLE_SITE, scratch)
+        passes = job.run_to_fixed_point(run.apply(rules_named(["P1", "P6", "P8", "O4"])))
+    assert bag(passes.select("pass_no", "rule")) == bag([(1, "O4"), (2, "P1"), (2, "P6"), (2, "P8")])
+
+
+def test_changed_posts_have_their_text_however_the_run_was_carried_out(spark, export):
+    source = export(**TABLES)
+    for settings, slim_posts in (({}, False), ({}, True), (NO_BROADCASTS, True)):
+        with configured(spark, settings), Scratch(spark) as scratch:
+            run = MaintenanceRun(Workspace(spark, source), EXAMPLE_SITE, scratch, slim_posts)
+            run.apply(rules_named(["P4", "O5"])).settle()
+            for rows in (run.changes("posts"), run.touched("posts"), run.all_changes("id", "message")):
+                assert pairs(rows, "id", "message") == {"inherited": "kept word for word", "reply": "hello"}
+
+
+def test_the_source_posts_are_scanned_for_the_slim_copy_and_for_the_final_write(spark, export, target):
+    def plans():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [executions.apply(n).physicalPlanDescription() for n in range(executions.size())[-150:]]
+
+    source = export(**TABLES)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        maintenance.table_maintenance_run(spark, source, target=target)
+        assert sum(f"{source}/posts.parquet" in plan for plan in plans()) == 2
+        rules.marked_message_expiry(spark, source)
+        assert sum(f"{source}/posts.parquet" in plan for plan in plans()) == 3
+
+
+def test_each_lost_post_is_traced_to_the_row_where_its_loss_began(spark, export):
+    posts = {
+        "purged": (dict(deleteat=1), ("D1", False, "posts", "purged", "D1")),
+        "in the archive": (dict(channelid="old", userid="gone"), ("O4", True, "channels", "old", "D3")),
+        "nowhere": (dict(channelid="gone", deleteat=NOW), ("O4", False, "channels", "gone", "absent")),
+        "unverified": (dict(userid="spam", createat=0), ("O4", True, "users", "spam", "P1")),
+        "by nobody": (dict(userid="gone", channelid=None, deleteat=None), ("O4", True, "users", "gone", "absent")),
+        "re: archive": (dict(rootid="in the archive"), ("O5", True, "channels", "old", "D3")),
+        "re: purged": (dict(rootid="purged"), ("O5", True, "posts", "purged", "D1")),
+        "re: nothing": (dict(rootid="gone"), ("O5", True, "posts", "gone", "absent")),
+        "re: re: nothing": (dict(rootid="re: nothing"), None),
+        "inherited": (dict(userid="idle"), None),
+    }
+    source = export(
+        teams=TABLES["teams"],
+        channels=[dict(id="town"), dict(id="old", deleteat=1)],
+        users=[*TABLES["users"], dict(id="spam", emailverified=False, updateat=ago(40))],
+        posts=[dict(id=post, **values) for post, (values, _) in posts.items()],
+    )
+    found = maintenance.post_loss_causes(spark, source)
+    assert found.columns == ["id", "rule", "was_live", "cause_table", "cause_id", "cause_rule"]
+    assert bag(found) == bag((post, *loss) for post, (_, loss) in posts.items() if loss)

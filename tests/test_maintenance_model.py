@@ -105,3 +105,9 @@ def test_skipping_unaffected_rules_reaches_the_same_fixed_point_as_full_passes(o
     assert bag(passes) == bag(expected)
     assert store.version == 1
     assert_published(store, model)
+
+
+def test_the_posts_whose_loss_is_traced_are_those_that_a_run_removes(spark, messy, model):
+    removing = {"purge_deleted_posts", "orphan_posts", "orphan_replies"}
+    removed = [(row["id"], RULES[name].code) for name, row in model.one_pass().log if name in removing]
+    assert bag(job("post_loss_causes")(spark, messy).select("id", "rule")) == bag(removed)
