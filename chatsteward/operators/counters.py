@@ -1,4 +1,4 @@
-"""The figures that the chat server derives from posts. Both work on tables and on streams."""
+"""The figures that the chat server derives from posts."""
 
 from __future__ import annotations
 
@@ -25,15 +25,14 @@ def channel_counters(posts: DataFrame) -> DataFrame:
 def thread_summaries(posts: DataFrame) -> DataFrame:
     """Per `postid` with replies: their number, their distinct authors in order, and the latest one's time.
 
-    What is gathered per thread is the list of participants that its row has to hold, never the replies. A
-    table is first reduced to one row per thread and author, which spreads a huge thread over all tasks. A
-    stream allows only one aggregation; there the size of a micro-batch is the bound.
+    What is gathered per thread is the list of participants that its row has to hold, never the replies. They
+    are first reduced to one row per thread and author, which spreads a huge thread over all tasks.
     """
-    replies = posts.where(is_reply()).selectExpr("rootid AS postid", "userid", "1 AS replies", "createat")
-    if not posts.isStreaming:
-        replies = replies.groupBy("postid", "userid").agg(
-            F.sum("replies").alias("replies"), F.max("createat").alias("createat")
-        )
+    replies = (
+        posts.where(is_reply())
+        .groupBy(F.col("rootid").alias("postid"), "userid")
+        .agg(F.count("*").alias("replies"), F.max("createat").alias("createat"))
+    )
     return replies.groupBy("postid").agg(
         F.sum("replies").alias("replycount"),
         F.sort_array(F.collect_set("userid")).alias("participants"),

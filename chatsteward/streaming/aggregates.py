@@ -1,43 +1,48 @@
 """Figures that are kept current from arriving rows, so that they need no nightly recount.
 
 Rows can be months late and must still count, so there are no watermarks: the state has one entry per key,
-and each micro-batch upserts the keys that it changed. Static tables are opened when a stream starts. They are
-joined after the aggregation, where a hot user or channel has shrunk to a few rows.
+and each micro-batch upserts the keys that it changed. Static tables are read when a stream starts. Adaptive
+execution does not split hot keys in a stream with state, so they are salted here, or aggregated before a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsteward.functions.clock import months_before, report_windows, utc_date
-from chatsteward.functions.predicates import PUBLIC, is_counted, is_reported
+from chatsteward.functions.predicates import PUBLIC, is_counted, is_reply, is_reported
 from chatsteward.operators.activity import public_channels
 from chatsteward.operators.badges import tier_reached
 from chatsteward.operators.counters import channel_counters, thread_summaries
-from chatsteward.operators.joins import ids, union_all
+from chatsteward.operators.joins import fits_broadcast, ids, union_all
 from chatsteward.settings import EXAMPLE_SITE, Settings
-from chatsteward.sources.scratch import output_folder
-from chatsteward.sources.store import Store, Upsert
+from chatsteward.sources.scratch import Scratch, output_folder, saved
+from chatsteward.sources.store import Store, Upsert, Write
 from chatsteward.sources.workspace import scan_tables
-from chatsteward.streaming.runner import CATCH_UP, Pace, arrivals, keep_current
+from chatsteward.streaming.runner import CATCH_UP, Pace, arrivals, keep_current, publish_batches, published
+
+_SALTS = 32
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, when it first arrives.
 
     Unlike an aggregation, streaming deduplication shuffles every copy of a row to the same task. So copies
-    are first thinned out where they are read, one Arrow batch at a time.
+    are first thinned out in several groups, by the task that read them.
     """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates().drop("_salt").dropDuplicates()
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+def in_channels(posts: DataFrame, channels: DataFrame) -> DataFrame:
+    """The arriving posts whose `channelid` is one of those in `channels`, so that no state is kept for the others."""
+    wanted = saved(channels.select("channelid"))
+    if fits_broadcast(wanted):
+        return posts.join(F.broadcast(wanted), "channelid", "left_semi")
+    copies = wanted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = posts.withColumn("_salt", F.pmod(F.hash("id"), F.lit(_SALTS)))
+    return salted.join(copies, ["channelid", "_salt"], "left_semi").drop("_salt")
 
 
 def stream_channel_counters(
@@ -51,9 +56,25 @@ def stream_channel_counters(
 def stream_thread_summaries(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Maintain each thread's reply count and participants in `thread_summaries`, even before its root arrives."""
-    summaries = thread_summaries(arrivals(spark, source, "posts", pace))
-    return keep_current(summaries, "thread_summaries", ["postid"], output_folder(spark, target), pace)
+    """Maintain each thread's reply count and participants in `thread_summaries`, even before its root arrives.
+
+    The published table is the only state. A batch is summed up per thread and author first, and then added to it.
+    """
+    table, target = "thread_summaries", output_folder(spark, target)
+    posts = arrivals(spark, source, "posts", pace).where(is_reply()).select("rootid", "userid", "createat")
+
+    def writes(batch: DataFrame, _: Scratch) -> dict[str, Write]:
+        new = thread_summaries(batch)
+        stored = published(Store(spark, target), table, new).select("postid", F.struct("*").alias("stored"))
+        merged = new.join(stored, "postid", "left").selectExpr(
+            "postid",
+            "replycount + coalesce(stored.replycount, 0) AS replycount",
+            "sort_array(array_union(participants, coalesce(stored.participants, array()))) AS participants",
+            "greatest(last_reply_at, stored.last_reply_at) AS last_reply_at",
+        )
+        return {table: Upsert(merged, ["postid"])}
+
+    return published(publish_batches(posts, table, writes, target, pace), table, thread_summaries(posts))
 
 
 def stream_user_post_totals(
@@ -85,8 +106,9 @@ def stream_channel_daily_activity(
     busy channel's authors are spread over all tasks instead of being held as one set.
     """
     key = ["channelid", "post_date"]
+    public = public_channels(*scan_tables(spark, source, "channels", "teams"))
     posts = (
-        arrivals(spark, source, "posts", pace)
+        in_channels(arrivals(spark, source, "posts", pace), public)
         .where(is_reported() & F.isnotnull("createat"))
         .select("channelid", utc_date(F.col("createat")).alias("post_date"), "userid")
     )
@@ -94,7 +116,6 @@ def stream_channel_daily_activity(
         union_all([posts.select(*key, F.lit(1).alias("post")), first_sightings(posts)])
         .groupBy(*key)
         .agg(F.count("post").alias("posts"), F.count("userid").alias("authors"))
-        .join(public_channels(*scan_tables(spark, source, "channels", "teams")), "channelid", "left_semi")
     )
     return keep_current(days, "channel_days", key, output_folder(spark, target), pace)
 
@@ -116,7 +137,7 @@ def stream_post_reaction_counts(
     posts = arrivals(spark, source, "posts", pace).where(F.col("createat") > since)
     reactions = arrivals(spark, source, "reactions", pace).where(F.isnotnull("postid"))
     events = [
-        ids(posts, "postid", "channelid"),
+        ids(in_channels(posts, ids(channels.where(F.col("type") == PUBLIC), "channelid")), "postid", "channelid"),
         reactions.select("postid", "createat", F.lit(1).alias("reaction")),
         first_sightings(reactions).select("postid", F.lit(1).alias("new_reaction")),
     ]
@@ -129,8 +150,7 @@ def stream_post_reaction_counts(
             F.count("new_reaction").alias("distinct_reactions"),
             F.max("createat").alias("last_reaction_at"),
         )
-        .where(F.col("reactions") > 0)
-        .join(channels.where(F.col("type") == PUBLIC), F.col("channelid") == F.col("id"), "left_semi")
+        .where((F.col("reactions") > 0) & F.isnotnull("channelid"))
     )
     return keep_current(standings, "reaction_standings", ["postid"], output_folder(spark, target), pace)
 
@@ -148,7 +168,7 @@ def stream_user_presence(
     """
     users, status = scan_tables(spark, source, "users", "status")
     latest_status = status.groupBy("userid").agg(F.max("lastactivityat").alias("status_at"))
-    baseline = (
+    baseline = saved(
         ids(users, "userid", "updateat")
         .join(latest_status, "userid", "left")
         .select("userid", F.greatest("updateat", "status_at").alias("last_activity"))

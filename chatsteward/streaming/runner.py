@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from chatsteward.sources.schemas import SCHEMAS
-from chatsteward.sources.scratch import Scratch
+from chatsteward.sources.scratch import Scratch, literal_table
 from chatsteward.sources.store import Store, Upsert, Write
 
 
@@ -71,4 +71,4 @@ def keep_current(aggregate: DataFrame, table: str, key: Sequence[str], target: s
 
 def published(store: Store, table: str, like: DataFrame) -> DataFrame:
     """A stream's output table; without rows, and with the columns of `like`, if nothing has arrived yet."""
-    return store.read(table) if table in store else store.spark.createDataFrame([], like.schema)
+    return store.read(table) if table in store else literal_table(store.spark, [], like.schema.toNullable().toDDL())
