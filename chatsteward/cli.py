@@ -24,6 +24,7 @@ from chatsteward.plans import (
     previews,
     reports,
     rules,
+    schedule,
     snapshots,
     statistics,
 )
@@ -32,7 +33,7 @@ from chatsteward.settings import Settings
 from chatsteward.streaming import aggregates, intake
 from chatsteward.streaming.runner import CATCH_UP, Pace
 
-_BATCH = (maintenance, rules, files, previews, statistics, reports, badges, snapshots, estimates, predictions)
+_BATCH = (maintenance, schedule, rules, files, previews, statistics, reports, badges, snapshots, estimates, predictions)
 
 
 def _toml(path: str) -> dict:
@@ -45,11 +46,15 @@ def _toml(path: str) -> dict:
 _OPTIONS = {
     "source": dict(help="folder to read"),
     "target": dict(help="folder to publish to"),
+    "listing": dict(help="folder with the listing of the file store, if that is not in the source"),
+    "keep": dict(type=int, help="number of newest versions to keep"),
+    "until": dict(type=datetime.fromisoformat, metavar="TIME", help="end of the period, with its zone"),
     "other": dict(help="folder of the newer snapshot"),
     "url": dict(help="JDBC address of the database"),
     "properties": dict(type=_toml, metavar="TOML", help="file with JDBC properties, such as the password"),
     "tables": dict(nargs="+"),
     "slices": dict(type=int, help="parallel reads per table"),
+    "examples": dict(type=int, help="labelled posts of each kind to learn from"),
     "rules": dict(nargs="+", help="names or codes"),
     "name": dict(help="name under which the run can be resumed"),
     "first": dict(type=date.fromisoformat, metavar="DATE"),
