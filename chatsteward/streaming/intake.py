@@ -38,14 +38,15 @@ def _with_reason(posts: DataFrame, channels: DataFrame, users: DataFrame, scratc
 def stream_post_intake(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Append sound posts to `accepted_posts`, and those without time, channel or author to `quarantine`.
 
-    Each batch is checked against the channels and users as they are then, and both tables are committed
-    together. Accepted posts are partitioned by `post_date`, so that a filter on it skips the other days.
+    Posts are checked against the channels and users as they are when the stream starts, and both tables are
+    committed together. Accepted posts are partitioned by `post_date`, so that a filter on it skips the other days.
     Returns the outcome for every post taken in so far.
     """
+    channels, users = scan_tables(spark, source, "channels", "users")
     posts = arrivals(spark, source, "posts", pace).withColumn("post_date", utc_date(F.col("createat")))
 
     def writes(batch: DataFrame, scratch: Scratch) -> dict[str, Write]:
-        assessed = _with_reason(batch, *scan_tables(spark, source, "channels", "users"), scratch)
+        assessed = _with_reason(batch, channels, users, scratch)
         accepted = assessed.where(F.isnull("reason")).drop("reason")
         set_aside = assessed.where(F.isnotnull("reason"))
         return {"accepted_posts": Append(accepted, "post_date"), "quarantine": Append(set_aside)}
