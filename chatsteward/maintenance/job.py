@@ -57,7 +57,7 @@ def _run_phase(run: MaintenanceRun, phase: str) -> None:
 def run_maintenance(workspace: Workspace, settings: Settings, scratch: Scratch) -> MaintenanceRun:
     """Apply every enabled rule once. All tables are checked against their schemas before any work is done."""
     workspace.load(*WORKSPACE_TABLES)
-    run = MaintenanceRun(workspace, settings, scratch, slim_posts=True)
+    run = MaintenanceRun(workspace, settings, scratch, slim_posts=True, markers=settings.expire_marked_messages)
     for phase in PHASES:
         _run_phase(run, phase)
     return run
@@ -191,7 +191,7 @@ def start_or_resume(
     settings = Settings.from_dict(progress.notes["settings"])
 
     with Scratch(spark) as scratch:
-        run = MaintenanceRun(workspace, settings, scratch, slim_posts=True)
+        run = MaintenanceRun(workspace, settings, scratch, slim_posts=True, markers=settings.expire_marked_messages)
         finished_rules = [rule for phase in progress.notes["phases"] for rule in enabled(PHASES[phase], settings)]
         run.restore({table: progress.read(table) for table in progress.tables}, finished_rules)
         for phase, rules in PHASES.items():

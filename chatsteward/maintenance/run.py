@@ -30,15 +30,19 @@ class MaintenanceRun:
     Rules only extend query plans. A table is stored in `scratch` when another rule is about to read it
     and reading it would repeat a shuffle. With `slim_posts`, the rules work on a stored copy of the posts
     without their text, which pays off when many rules read them. The results are the same either way.
+    That copy needs the expiry `markers` only if rules for marked messages are going to be applied.
     """
 
-    def __init__(self, workspace: Workspace, settings: Settings, scratch: Scratch, slim_posts: bool = False) -> None:
+    def __init__(
+        self, workspace: Workspace, settings: Settings, scratch: Scratch, slim_posts: bool = False, markers: bool = True
+    ) -> None:
         self.spark = workspace.spark
         self.workspace = workspace
         self.settings = settings
         self.scratch = scratch
         self.rules: list[Rule] = []
         self._slim_posts = slim_posts
+        self._markers = markers
         self._ledgers: dict[str, Ledger] = {}
         self._unsaved: set[str] = set()
         self._counts: dict[Rule, int] = {}
@@ -62,7 +66,7 @@ class MaintenanceRun:
             changed = changed_inputs and {table for rule in batch for table in changed_inputs(rule)}
             if changed is None or changed:
                 self._apply(batch, Scope(self, rules, found, changed))
-                if self._slim_posts and batch == removing_posts[-1:]:
+                if self._slim_posts and batch == removing_posts[-1:] and batch[-1] is not rules[-1]:
                     # Many later rules read the remaining posts, and each would repeat the joins that found them.
                     self.save(["posts"])
         return self
@@ -85,14 +89,15 @@ class MaintenanceRun:
                 ledger = Ledger.open(rule.table, definition, inserted_by=rule.code)
         self._ledgers[rule.table] = ledger
         self._unsaved.add(rule.table)
-        self._empty.pop(rule.table, None)
+        if rule.effect in (Effect.DELETE, Effect.REPLACE):
+            self._empty.pop(rule.table, None)
         self._counts = {counted: n_rows for counted, n_rows in self._counts.items() if counted not in batch}
         self.rules += [member for member in batch if member not in self.rules]
 
     def _ledger(self, table: str) -> Ledger:
         if table not in self._ledgers:
             rows = self.workspace[table]
-            rows = self.scratch.save(slim.slimmed(rows)) if self._is_slim(table) else rows
+            rows = self.scratch.save(slim.slimmed(rows, self._markers)) if self._is_slim(table) else rows
             self._ledgers[table] = Ledger.open(table, rows)
         return self._ledgers[table]
 

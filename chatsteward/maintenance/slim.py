@@ -18,8 +18,9 @@ _EDITABLE = EDITABLE["posts"]
 _UNCHANGED = tuple(name for name in SCHEMAS["posts"].names if name != "message")
 
 
-def slimmed(posts: DataFrame) -> DataFrame:
-    return posts.select(*SCHEMAS["posts"].names).withColumn("message", marker())
+def slimmed(posts: DataFrame, markers: bool) -> DataFrame:
+    """Without `markers`, the messages are not read at all."""
+    return posts.select(*SCHEMAS["posts"].names).withColumn("message", F.when(F.lit(markers), marker()))
 
 
 def full_posts(posts: DataFrame, slim: Ledger) -> DataFrame:

@@ -118,7 +118,7 @@ def post_loss_causes(spark: SparkSession, source: Source, settings: Settings = E
     That row is the post itself if it was purged, else its vanished channel or author, or the cause of its vanished
     root. The rule is 'absent' if the row was gone before the run. Nothing is published.
     """
-    run = MaintenanceRun(open_workspace(spark, source), settings, Scratch(spark))
+    run = MaintenanceRun(open_workspace(spark, source), settings, Scratch(spark), slim_posts=True, markers=False)
     return causes.loss_causes(run.apply(enabled(causes.DECIDING_RULES, settings)))
 
 

@@ -28,8 +28,6 @@ from chatsteward.sources.workspace import Source, open_workspace
 
 log = logging.getLogger(__name__)
 
-# A slim copy of the posts pays off only if they are joined to find orphans, and then read by more rules than this.
-_READS_WITHOUT_COPY = 2
 _INHERITANCE_RULES = {
     policy.reassign_idle_guest_posts,
     policy.reassign_idle_user_posts,
@@ -38,8 +36,9 @@ _INHERITANCE_RULES = {
 
 
 def _run(spark: SparkSession, source: Source, settings: Settings, *rules: Rule) -> MaintenanceRun:
-    slim_posts = sum("posts" in rule.reads for rule in rules) > _READS_WITHOUT_COPY and orphans.orphan_posts in rules
-    return MaintenanceRun(open_workspace(spark, source), settings, Scratch(spark), slim_posts).apply(rules)
+    # Without the search for orphaned posts there is too little joining for slim posts to pay off.
+    slim_posts, markers = orphans.orphan_posts in rules, any(rule in expiry.MARKED_MESSAGE_RULES for rule in rules)
+    return MaintenanceRun(open_workspace(spark, source), settings, Scratch(spark), slim_posts, markers).apply(rules)
 
 
 def _publish(run: MaintenanceRun, changes: DataFrame, target: str | None, **logs: DataFrame) -> DataFrame:
