@@ -29,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone, so the tests run far from UTC.

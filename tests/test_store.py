@@ -111,3 +111,11 @@ def test_scratch_lives_in_the_shared_folder_and_removes_only_itself(spark, rows)
         assert file.is_relative_to(urlparse(shared_folder(spark)).path)
     assert not file.exists()
     assert neighbour.count() == 1
+
+
+def test_without_a_checkpoint_folder_the_warehouse_is_shared_instead(spark, rows, tmp_path, monkeypatch):
+    settings, get = {"spark.checkpoint.dir": None, "spark.sql.warehouse.dir": tmp_path.as_uri()}, spark.conf.get
+    monkeypatch.setattr(spark.conf, "get", lambda name, *default: settings.get(name, get(name, *default)))
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    stored = Scratch(spark).save(rows(a=1))
+    assert stored.count() == 1 and Path(urlparse(stored.inputFiles()[0]).path).is_relative_to(tmp_path)
