@@ -39,10 +39,10 @@ def sliced_udf(spark: SparkSession, function: Callable[..., pa.Array], returns:
     return F.arrow_udf(apply, returns)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Runs of rows that hold about `SLICE_BYTES` of text or binary `values` each. No value is cut."""
+def slices(values: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows that hold about `n_bytes` of text or binary `values` each. No value is cut."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff(bounds(sizes)[:-1] // SLICE_BYTES, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff(bounds(sizes)[:-1] // n_bytes, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(values)])
 
 

@@ -3,25 +3,25 @@
 A symbol's probability is factored into classes: its class among sixteen, then its place within that class,
 which for less frequent symbols is a class again. That takes two or three small softmaxes instead of one over
 all symbols. Each starts from the log of the unigram shares. Every feature of the context then adds a row of
-sixteen weights, found by hashing the feature together with the class that is being divided. With all weights
-zero, this is the unigram model.
+sixteen weights: its hash picks a place in one table, and the rows for the classes follow each other from there.
+With all weights zero, this is the unigram model.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from chatsteward.llm.batches import ranges
+from chatsteward.llm.batches import bounds, ranges
 
 BRANCHES = 16
-_BATCH = 1024
+_BATCH = 2048
 # Odd multipliers of the SplitMix64 generator.
-_MIX, _CLASS_MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-_FAR_ENOUGH = 30.0
+_MIX, _REMIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_RUNNING_SUM = np.triu(np.ones((BRANCHES, BRANCHES), np.float32))
 
 
 class ClassTree:
@@ -32,91 +32,102 @@ class ClassTree:
 
     def __init__(self, symbol_mass: np.ndarray, predicted: int) -> None:
         mass = np.append(symbol_mass[:predicted], symbol_mass[predicted:].sum())
-        self._predicted, self._leaves = predicted, len(mass) + -(len(mass) - 1) % (BRANCHES - 1)
-        heap = sorted(zip(np.pad(mass, (0, self._leaves - len(mass))).tolist(), range(self._leaves), strict=True))
-        members = []
+        self._predicted, n_leaves = predicted, len(mass) + -(len(mass) - 1) % (BRANCHES - 1)
+        heap = sorted((own, [leaf]) for leaf, own in enumerate(np.pad(mass, (0, n_leaves - len(mass))).tolist()))
+        masses, paths = [], [[] for _ in range(n_leaves)]
         while len(heap) > 1:
             rarest = [heapq.heappop(heap) for _ in range(BRANCHES)]
-            heapq.heappush(heap, (sum(own for own, _ in rarest), self._leaves + len(members)))
-            members.append(rarest)
-        masses, nodes = np.moveaxis(np.array(members), 2, 0)
-        self.shares = (masses / np.maximum(masses.sum(axis=1, keepdims=True), 1e-300)).astype(np.float32)
-        self._class_of, self._branch_of = np.divmod(np.argsort(nodes, axis=None), BRANCHES)
-
-    def choices(self, symbols: np.ndarray) -> np.ndarray:
-        """Every choice that leads to one of `symbols`: that symbol's place, the class divided and the branch taken."""
-        places, nodes, found = np.arange(len(symbols)), np.minimum(symbols.astype(np.int64), self._predicted), []
-        while len(places):
-            classes = self._class_of[nodes]
-            found.append([places, classes, self._branch_of[nodes]])
-            nested = classes < len(self.shares) - 1
-            places, nodes = places[nested], self._leaves + classes[nested]
-        return np.concatenate(found, axis=1)
+            for own, leaves in rarest:
+                for leaf in leaves:
+                    paths[leaf].append(len(masses))
+                masses.append(own)
+            heapq.heappush(heap, (sum(masses[-BRANCHES:]), [leaf for _, leaves in rarest for leaf in leaves]))
+        by_class = np.reshape(masses, (-1, BRANCHES))
+        self.shares = (by_class / np.maximum(by_class.sum(axis=1, keepdims=True), 1e-300)).astype(np.float32)
+        self._depths = np.array(list(map(len, paths)), np.int32)
+        self._starts, self._paths = bounds(self._depths), np.concatenate(paths)
+
+    def choices(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every choice that leads to one of `symbols`: that symbol's place, and the cell of `shares` it takes."""
+        leaves = np.minimum(symbols.astype(np.int64), self._predicted)
+        edges = bounds(self._depths.take(leaves))
+        places = np.bincount(edges[1:-1], minlength=edges[-1]).cumsum()
+        return places, self._paths.take((self._starts.take(leaves) - edges[:-1]).take(places) + np.arange(edges[-1]))
 
 
 class _Choices(NamedTuple):
-    """For a batch of choices: the symbol's place, each feature's weight row, and the branches' scores and odds."""
+    """For a batch of choices: the symbol's place, the branch taken and its unigram share, weight rows and all odds."""
 
     places: np.ndarray
     taken: np.ndarray
+    shares: np.ndarray
     rows: np.ndarray
-    scores: np.ndarray
     odds: np.ndarray
 
 
 class ClassSoftmax:
-    """`features` name the earlier symbols that each looks at: (1, 2) is a trigram, and (2,) skips one word."""
+    """`features` name the earlier symbols that each looks at: (1, 2) is a trigram, and (2,) skips one word.
+
+    Weights are held as their exponentials, which turns a softmax's sums and exponentials into plain products.
+    """
 
     def __init__(self, weights: np.ndarray, tree: ClassTree, features: Sequence[Sequence[int]]) -> None:
-        self.weights, self._tree, self._features = weights, tree, features
-        self._shift = np.uint64(65 - len(weights).bit_length())
+        self._tree, self._features = tree, features
+        # A fresh array, because numpy scatters several times slower into one that has the type of an unpickled one.
+        self._factors = np.exp(weights, out=np.empty(weights.shape, np.float32))
         self._random = np.random.default_rng(0)
 
+    @property
+    def weights(self) -> np.ndarray:
+        return np.log(self._factors)
+
     def log_gain(self, symbols: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """For each symbol, the natural log of its probability in context over its unigram probability."""
-        gain = np.zeros(len(symbols))
-        for places, taken, _, scores, odds in self._batches(symbols, edges):
-            own = scores[np.arange(len(taken)), taken] - np.log(np.einsum("ij->i", odds))
-            np.add.at(gain, places, own.astype(np.float64))
-        return gain
+        contexts, gains = self._contexts(symbols, edges), []
+        for batch in (slice(first, first + _BATCH) for first in range(0, len(symbols), _BATCH)):
+            places, taken, shares, _, odds = self._choices(symbols[batch], contexts[:, batch])
+            own_odds = odds.ravel().take(BRANCHES * np.arange(len(taken)) + taken)
+            gains.append(np.bincount(places, np.log(own_odds / (np.einsum("ij->i", odds) * shares))))
+        return np.concatenate(gains)
 
     def learn(self, symbols: np.ndarray, edges: np.ndarray, uses: np.ndarray, rate: float) -> None:
         """Take a gradient step per batch. `uses` counts the examples that each row has met, and slows it down.
 
         The gradient is the branch taken minus the model's expectation. One branch drawn from the model stands
-        for the latter, without bias, so that two weights of a row change instead of all.
+        for the latter, without bias, so that two weights of a row change instead of all. A batch takes symbols
+        from all over the texts, so that no one text pulls the weights its way.
         """
-        flat = self.weights.reshape(-1)
-        for _, taken, rows, _, odds in self._batches(symbols, edges):
-            up_to = np.cumsum(odds, axis=1)
+        contexts, flat = self._contexts(symbols, edges), self._factors.reshape(-1)
+        stride = -(-len(symbols) // _BATCH)
+        for first in range(stride):
+            _, taken, _, rows, odds = self._choices(symbols[first::stride], contexts[:, first::stride])
+            up_to = odds @ _RUNNING_SUM
             drawn = (up_to >= up_to[:, -1:] * self._random.random((len(odds), 1), np.float32)).argmax(axis=1)
             before = uses.take(rows)
-            np.add.at(uses, rows.ravel(), 1)
+            np.add.at(uses, rows.ravel(), uses.dtype.type(1))
             after = uses.take(rows)
             # A row that a batch meets many times takes the mean of its gradients at most, never their sum.
-            steps = 1 / np.maximum(np.sqrt(after + BRANCHES, dtype=np.float32) / rate, after - before, dtype=np.float32)
-            np.add.at(flat, (rows * BRANCHES + taken).ravel(), steps.ravel())
-            np.subtract.at(flat, (rows * BRANCHES + drawn).ravel(), steps.ravel())
-
-    def _batches(self, symbols: np.ndarray, edges: np.ndarray) -> Iterator[_Choices]:
-        """A batch takes symbols from all over the texts, so that no one text pulls the weights its way."""
+            growth = (1 + 1 / np.maximum(np.sqrt(after + BRANCHES) / rate, after - before)).ravel()
+            np.multiply.at(flat, (rows * BRANCHES + taken).ravel(), growth)
+            np.divide.at(flat, (rows * BRANCHES + drawn).ravel(), growth)
+
+    def _choices(self, symbols: np.ndarray, contexts: np.ndarray) -> _Choices:
+        places, cells = self._tree.choices(symbols)
+        classes = cells // BRANCHES
+        rows = (contexts.take(places, axis=1) + classes) & (len(self._factors) - 1)
+        odds = self._tree.shares.take(classes, axis=0)
+        for feature_rows in rows:
+            odds *= self._factors.take(feature_rows, axis=0)
+        return _Choices(places, cells - BRANCHES * classes, self._tree.shares.take(cells), rows, odds)
+
+    def _contexts(self, symbols: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Each feature's hash for every symbol. Before the start of a text, a feature sees the symbol 0."""
         n_before = ranges(np.zeros(len(edges) - 1, np.int64), np.diff(edges))
-        contexts = np.column_stack([self._hashes(symbols, n_before, n) for n in range(len(self._features))])
-        stride = -(-len(symbols) // _BATCH)
-        for first in range(stride):
-            places, classes, taken = self._tree.choices(symbols[first::stride])
-            places = first + stride * places
-            salted = contexts.take(places, axis=0).T ^ classes.view(np.uint64) * _CLASS_MIX
-            rows = np.ascontiguousarray(salted * _MIX >> self._shift).view(np.int64)
-            scores = self.weights.take(rows[0], axis=0)
-            for more in rows[1:]:
-                scores += self.weights.take(more, axis=0)
-            np.clip(scores, -_FAR_ENOUGH, _FAR_ENOUGH, out=scores)
-            yield _Choices(places, taken, rows, scores, np.exp(scores) * self._tree.shares.take(classes, axis=0))
-
-    def _hashes(self, symbols: np.ndarray, n_before: np.ndarray, feature: int) -> np.ndarray:
-        """One feature's hash for every symbol. Before the start of a text it sees the symbol 0."""
-        hashes = np.full(len(symbols), feature + 1, np.uint64)
-        for distance in self._features[feature]:
-            hashes = (hashes * _CLASS_MIX + np.roll(symbols, distance) * (n_before >= distance)) * _MIX
-        return hashes ^ hashes >> np.uint64(32)
+        earlier = {back: np.roll(symbols, back) * (n_before >= back) for back in set().union(*self._features)}
+        contexts = np.empty((len(self._features), len(symbols)), np.uint32)
+        for n, distances in enumerate(self._features):
+            hashes = np.array([n + 1], np.uint64)
+            for back in distances:
+                hashes = (hashes * _REMIX + earlier[back]) * _MIX
+            contexts[n] = hashes >> np.uint64(65 - len(self._factors).bit_length())
+        return contexts

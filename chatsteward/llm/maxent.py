@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chatsteward.llm.batches import bounds, from_binary, map_batches, slices, to_binary, to_lists
 from chatsteward.llm.class_softmax import BRANCHES, ClassSoftmax, ClassTree
-from chatsteward.llm.vocabulary import Vocabulary, build_vocabulary, count_tokens
+from chatsteward.llm.vocabulary import TEXT_BYTES, Vocabulary, build_vocabulary, count_tokens
 from chatsteward.sources.scratch import Scratch, saved
 
 _BLOCK_ROWS = 256
@@ -101,7 +101,7 @@ def _dealt_symbols(docs: DataFrame, vocabulary: Vocabulary, shares: int) -> Data
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], TEXT_BYTES):
                 _, symbols, _, edges = shared.value.tokens(batch["text"][rows])
                 yield pa.record_batch({"symbols": to_binary(symbols, edges), "share": batch["share"][rows]})
 
@@ -115,8 +115,8 @@ def _mean_change(texts: DataFrame, weights: np.ndarray, classes: ClassTree, sett
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, tree = shared.value
-        softmax = ClassSoftmax(start.astype(np.float32), tree, settings.features)
-        uses = np.zeros(len(start), np.int64)
+        softmax = ClassSoftmax(start, tree, settings.features)
+        uses = np.zeros(len(start), np.float32)
         for batch in batches:
             for rows in slices(batch["symbols"]):
                 softmax.learn(*from_binary(batch["symbols"][rows], np.uint16), uses, settings.learning_rate)
@@ -162,7 +162,7 @@ def _scored_by_frequent_words(docs: DataFrame, model: LanguageModel) -> DataFram
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, softmax = shared.value
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], TEXT_BYTES):
                 words, symbols, counts, edges = vocabulary.tokens(batch["text"][rows])
                 unigram = np.log10((np.maximum(counts, 0) + vocabulary.smoothing) / vocabulary.total_mass)
                 yield pa.record_batch(

@@ -23,6 +23,8 @@ from chatsteward.llm.batches import bounds, map_batches, slices
 from chatsteward.sources.scratch import saved
 
 SYMBOLS = 1 << 16
+# Texts are split this many bytes at a time. The more there are, the fewer of their words are distinct.
+TEXT_BYTES = 1 << 21
 # The token that ends every text. No word is empty.
 END = ""
 _SHARED_SYMBOLS = 1 << 12
@@ -86,7 +88,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], TEXT_BYTES):
                 yield pa.record_batch(split_tokens(batch["text"][rows])[0].value_counts().flatten(), ["word", "n"])
 
     partial = map_batches(docs.select("text"), count, "word string, n long")
