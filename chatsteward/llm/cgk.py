@@ -7,9 +7,7 @@ them back together, so few edits leave a small Hamming distance. A hash of some
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cache
-from itertools import count
 
 import numpy as np
 
@@ -19,25 +17,26 @@ _TRIALS = 1000
 _MOST_WALKS = 256
 
 
-def embed(windows: np.ndarray, walk: int) -> np.ndarray:
-    """One row per step of random walk number `walk`, with the symbol it reads in each window; 0 past the end.
+def embed(windows: np.ndarray, walks: range) -> np.ndarray:
+    """By step, random walk and window, the symbol that is read; 0 past the window's end.
 
     A walk moves on every other step on average, so it is given twice as many steps as a window has symbols.
     """
     n, width = windows.shape
     padded = np.column_stack([windows, np.zeros(n, np.uint64)]).ravel()
-    coins = _randomness(width, walk)[0]
-    embedded, at = np.empty((len(coins), n), np.uint64), np.arange(n) * (width + 1)
-    for step, coin in enumerate(coins):
+    embedded = np.empty((2 * width, len(walks), n), np.uint64)
+    at = np.tile(np.arange(n) * (width + 1), (len(walks), 1))
+    for step, coins in enumerate(_randomness(width, walks)[0].T):
         embedded[step] = padded.take(at)
-        at += (embedded[step] * coin >> np.uint64(63)).view(np.int64)
+        at += (embedded[step] * coins[:, None] >> np.uint64(63)).view(np.int64)
     return embedded
 
 
-def signatures(windows: np.ndarray, walk: int) -> np.ndarray:
-    """One row per hash table of that walk, with the hash of each window's sampled steps."""
-    _, steps, salts = _randomness(windows.shape[1], walk)
-    return np.einsum("tsn,ts->tn", embed(windows, walk)[steps] + np.uint64(1), salts)
+def signatures(windows: np.ndarray, walks: range) -> np.ndarray:
+    """For each window, a hash of the sampled steps in each hash table of these walks."""
+    _, steps, salts = _randomness(windows.shape[1], walks)
+    sampled = embed(windows, walks)[steps, np.arange(len(walks))[:, None, None]] + np.uint64(1)
+    return np.einsum("wtsn,wts->wtn", sampled, salts).reshape(-1, len(windows)).T
 
 
 @cache
@@ -51,12 +50,12 @@ def walks_needed(width: int, edits: int, recall: float) -> int:
     originals = _odd_numbers(random, _TRIALS, width)
     edited = np.array([_edited(window, edits, random) for window in originals.tolist()], np.uint64)
     missed = np.arange(_TRIALS)
-    for walk in count():
-        missed = missed[(signatures(originals[missed], walk) != signatures(edited[missed], walk)).all(axis=0)]
+    for n in range(_MOST_WALKS):
+        walk = range(n, n + 1)
+        missed = missed[(signatures(originals[missed], walk) != signatures(edited[missed], walk)).all(axis=1)]
         if len(missed) <= (1 - recall) * _TRIALS:
-            return walk + 1
-        if walk == _MOST_WALKS:
-            raise ValueError(f"a recall of {recall} is out of reach for {edits} edits in {width} words")
+            return n + 1
+    raise ValueError(f"a recall of {recall} is out of reach for {edits} edits in {width} words")
 
 
 def fewest_edits(patterns: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,20 +69,19 @@ def fewest_edits(patterns: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray,
     return distances.min(axis=1), distances.argmin(axis=1)
 
 
-def in_chunks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    return (values[start : start + size] for start in range(0, len(values), size))
-
-
 def _odd_numbers(random: np.random.Generator, *shape: int) -> np.ndarray:
     return random.integers(1 << 64, size=shape, dtype=np.uint64) | np.uint64(1)
 
 
 @cache
-def _randomness(width: int, walk: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A walk's coins, and each of its tables' sampled steps and their multipliers. All tasks derive the same."""
-    random = np.random.default_rng([width, walk, 1])
-    steps = random.integers(2 * width, size=(_TABLES_PER_WALK, _SAMPLED_STEPS))
-    return _odd_numbers(random, 2 * width), steps, _odd_numbers(random, *steps.shape)
+def _randomness(width: int, walks: range) -> tuple[np.ndarray, ...]:
+    """Each walk's coins, and its tables' sampled steps and their multipliers. All tasks derive the same."""
+    drawn = []
+    for walk in walks:
+        random = np.random.default_rng([width, walk, 1])
+        steps = random.integers(2 * width, size=(_TABLES_PER_WALK, _SAMPLED_STEPS))
+        drawn.append((_odd_numbers(random, 2 * width), steps, _odd_numbers(random, *steps.shape)))
+    return tuple(map(np.stack, zip(*drawn, strict=True)))
 
 
 def _edited(window: list[int], edits: int, random: np.random.Generator) -> list[int]:

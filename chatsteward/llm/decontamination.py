@@ -35,7 +35,7 @@ class Decontamination:
     Unchanged passages are always found, and those with the most edits allowed at the rate `recall`. An item of
     over `passage_words` words is searched as several equal passages, so that a leaked part counts too. One of
     under `min_words` words occurs by chance, and is no evidence. A block of the index holds `block_passages`, at
-    some 3 KB each.
+    some 4 KB each.
     """
 
     max_edit_rate: float = 0.2

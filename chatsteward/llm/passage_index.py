@@ -19,15 +19,16 @@ from chatsteward.llm import cgk
 from chatsteward.llm.batches import bounds, ranges
 
 _PAIR_MIX = np.uint64(0x9E3779B97F4A7C15)
-_WINDOWS_AT_ONCE = 2048
+_WINDOWS_AT_ONCE = 512
+_COLLISIONS_AT_ONCE = 1 << 20
 _COMPARED_AT_ONCE = 2048
 
 
 class HashFilter:
-    """A set of 64-bit hashes that errs only by letting a few percent of strangers in."""
+    """A set of 64-bit hashes that errs only by letting some strangers in. It takes 32 MB at most."""
 
     def __init__(self, hashes: np.ndarray) -> None:
-        bits = min(len(hashes).bit_length() + 6, 26)
+        bits = min(len(hashes).bit_length() + 6, 25)
         self._shift = np.uint64(64 - bits)
         self._present = np.zeros(1 << bits, bool)
         self._present[hashes >> self._shift] = True
@@ -42,7 +43,7 @@ class _Tables:
 
     budget: int
     width: int
-    walks: int
+    walks: range
     signatures: np.ndarray
     passages: np.ndarray
 
@@ -65,8 +66,9 @@ class PassageIndex:
             n_windows = max(len(words) - tables.width + 1, 0)
             within = known_pairs[tables.width - 1 :][:n_windows] - known_pairs[:n_windows]
             starts = np.flatnonzero(within >= tables.width - 1 - 2 * tables.budget)
-            for chunk in cgk.in_chunks(starts, _WINDOWS_AT_ONCE):
-                found += self._verified(words, edges, tables, *self._candidates(words, chunk, tables))
+            for chunk in _in_chunks(starts, _WINDOWS_AT_ONCE):
+                for candidates in self._candidates(words, chunk, tables):
+                    found += self._verified(words, edges, tables, *candidates)
         return np.concatenate(found)
 
     @property
@@ -76,22 +78,32 @@ class PassageIndex:
 
     def _index(self, passages: np.ndarray, budget: int, recall: float) -> _Tables:
         width = int(self._lengths[passages].min())
-        walks = cgk.walks_needed(width, budget, recall)
+        walks = range(cgk.walks_needed(width, budget, recall))
         windows = self._words[self._starts[passages, None] + np.arange(width)]
-        signatures = np.concatenate([cgk.signatures(windows, walk) for walk in range(walks)]).ravel()
+        signatures = cgk.signatures(windows, walks).T.ravel()
         order = np.argsort(signatures)
         return _Tables(budget, width, walks, signatures[order], passages[order % len(passages)].astype(np.int32))
 
-    def _candidates(self, words: np.ndarray, starts: np.ndarray, tables: _Tables) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a window's start and a passage that share a signature."""
-        windows, pairs = words[starts[:, None] + np.arange(tables.width)], []
-        for walk in range(tables.walks):
-            signatures = cgk.signatures(windows, walk).ravel()
-            hits = np.flatnonzero(self._signatures.may_hold(signatures))
-            first, end = (np.searchsorted(tables.signatures, signatures[hits], side) for side in ("left", "right"))
-            passages = tables.passages[ranges(first, end - first)]
-            pairs.append(np.unique(np.repeat(starts[hits % len(starts)], end - first) << 32 | passages))
-        return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+    def _candidates(self, words: np.ndarray, starts: np.ndarray, tables: _Tables) -> Iterator[tuple[np.ndarray, ...]]:
+        """The distinct pairs of a window's start and a passage that share a signature.
+
+        Repetitive text shows the same window over and over, so each distinct one is embedded once. Passages from
+        one template can all share a signature, so the pairs come in portions.
+        """
+        windows = words[starts[:, None] + np.arange(tables.width)]
+        identities = windows @ np.cumprod(np.full(tables.width, _PAIR_MIX))
+        _, distinct, same_as = np.unique(identities, return_index=True, return_inverse=True)
+        signatures = cgk.signatures(windows[distinct], tables.walks)
+        hits, buckets = self._signatures.may_hold(signatures), np.zeros((2, *signatures.shape), np.int64)
+        buckets[:, hits] = [np.searchsorted(tables.signatures, signatures[hits], side) for side in ("left", "right")]
+        firsts, sizes = buckets[0], buckets[1] - buckets[0]
+
+        collisions = sizes.sum(axis=1)[same_as]
+        colliding = np.flatnonzero(collisions)
+        portions = bounds(collisions[colliding])[:-1] // _COLLISIONS_AT_ONCE
+        for some in np.split(colliding, np.flatnonzero(np.diff(portions)) + 1):
+            passages = tables.passages[ranges(firsts[same_as[some]].ravel(), sizes[same_as[some]].ravel())]
+            yield np.divmod(np.unique(np.repeat(starts[some], collisions[some]) << 32 | passages), 1 << 32)
 
     def _verified(
         self, words: np.ndarray, edges: np.ndarray, tables: _Tables, starts: np.ndarray, passages: np.ndarray
@@ -102,7 +114,7 @@ class PassageIndex:
         regions = np.unique(np.column_stack([documents, passages, places]), axis=0)
         for length in np.unique(self._lengths[regions[:, 1]]).tolist():
             reach = np.arange(-2 * tables.budget, tables.width + length + 2 * tables.budget)
-            for chunk in cgk.in_chunks(regions[self._lengths[regions[:, 1]] == length], _COMPARED_AT_ONCE):
+            for chunk in _in_chunks(regions[self._lengths[regions[:, 1]] == length], _COMPARED_AT_ONCE):
                 document, passage, place = chunk.T
                 at = (edges[document] + place)[:, None] + reach
                 inside = (at >= edges[document, None]) & (at < edges[document + 1, None])
@@ -111,5 +123,9 @@ class PassageIndex:
                 yield np.column_stack([document, passage, edits, place + reach[0] + end])[edits <= tables.budget]
 
 
+def _in_chunks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
 def _pair_hashes(words: np.ndarray) -> np.ndarray:
     return words[:-1] * _PAIR_MIX + words[1:]

@@ -83,6 +83,14 @@ def test_odd_rows_and_items_in_any_number_of_blocks(spark, block_passages):
     assert clean.columns == docs.columns and bag(clean.select("doc_id", "text")) == bag(rows[3:])
 
 
+def test_items_from_one_template_are_told_apart(spark):
+    template = prose(0, 25)
+    items = [(n, f"{template} {prose(n, 15)}") for n in range(1, 2000)]
+    rows = [(n, f"{prose(-n, 30)} {items[n - 1][1]}") for n in range(1, 9)]
+    found = find_contamination(documents(spark, [*rows, (0, template)], 1), benchmark(spark, items))
+    assert bag(found.select("doc_id", "item_ids")) == bag([(0, []), *[(n, [n]) for n, _ in rows]])
+
+
 def test_empty_tables(spark):
     rows = [(1, "a b c d")]
     assert find_contamination(documents(spark, rows), benchmark(spark, [])).collect() == [(1, False, [], [])]
@@ -92,4 +100,4 @@ def test_empty_tables(spark):
 def test_walks_fall_back_into_step_after_an_insertion():
     windows = np.random.default_rng(0).integers(1, 1 << 64, (200, 60), np.uint64)
     shifted = np.roll(windows, 1, axis=1)
-    assert (cgk.embed(windows, 0) == cgk.embed(shifted, 0)).mean() > 0.6
+    assert (cgk.embed(windows, range(3)) == cgk.embed(shifted, range(3))).mean() > 0.6
