@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import string
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import islice
 from pathlib import Path
@@ -18,6 +20,9 @@ from chatsteward.llm.batches import bounds, from_binary, ranges, to_binary
 # A worker remembers at most this many words of at most this many bytes, in about 100 MB.
 _REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 48
+# A space and Latin-1 letters, whose length no normaliser changes. So many such words are encoded in one call.
+_PLAIN_WORD = re.compile(rb"[ \n](?:[A-Za-z]++|\xc3[^\x97\xb7])++")
+_ASKED_AT_ONCE = 256
 _PROBE = "It's 3.14, isn't it?  Two  spaces.\n\nNew line;\tcafé: naïve! (x)... end \n"
 
 
@@ -59,9 +64,10 @@ class Encoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
+        self._word_bytes = _word_bytes(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
         self._in_pieces = True
-        self._in_pieces = self.encode(pa.array([_PROBE]), 0).ids[:-1].tobytes() == self._ask(_PROBE.encode())
+        self._in_pieces = self.encode(pa.array([_PROBE]), 0).ids[:-1].tobytes() == self._ask_alone(_PROBE.encode())
 
     def encode(self, texts: pa.Array, end_id: int) -> Encoded:
         """Each text's ids followed by `end_id`. A null text is empty."""
@@ -88,14 +94,39 @@ class Encoder:
             # Frequent words tend to be met first, so the later ones make room.
             for piece in list(islice(self._known, _REMEMBERED_WORDS * 3 // 4, None)):
                 del self._known[piece]
-        recall = self._known.get
-        return pa.array([recall(piece) or self._ask(piece) for piece in pieces.to_numpy(False)], pa.binary())
-
-    def _ask(self, piece: bytes) -> bytes:
-        ids = np.array(self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self._known[piece] = ids
-        return ids
+        distinct = pieces.to_numpy(False).tolist()
+        answers = list(map(self._known.get, distinct))
+        new = [piece for piece, ids in zip(distinct, answers, strict=True) if ids is None]
+        learned = self._ask(new)
+        self._known.update((piece, ids) for piece, ids in learned.items() if len(piece) <= _LONGEST_REMEMBERED)
+        return pa.array(list(map(learned.get, distinct, answers)), pa.binary())
+
+    def _ask(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        plain, answers = list(filter(_PLAIN_WORD.fullmatch, pieces)) if self._in_pieces else [], {}
+        for first in range(0, len(plain), _ASKED_AT_ONCE):
+            answers.update(self._ask_together(plain[first : first + _ASKED_AT_ONCE]))
+        answers.update({piece: self._ask_alone(piece) for piece in pieces if piece not in answers})
+        return answers
+
+    def _ask_together(self, words: list[bytes]) -> Iterable[tuple[bytes, bytes]]:
+        """Encode plain words as one text, and part the ids by the bytes they stand for; nothing if those differ."""
+        (encoding,) = self._tokenizer.encode_batch_fast([b"".join(words).decode()], add_special_tokens=False)
+        ids = np.array(encoding.ids, self.dtype)
+        id_edges, word_edges = bounds(self._word_bytes[ids]), bounds([len(word) - 1 for word in words])
+        edges = np.searchsorted(id_edges, word_edges)
+        if edges[-1] != len(ids) or not np.array_equal(id_edges[edges], word_edges):
+            return ()
+        return zip(words, to_binary(ids, edges).to_numpy(False), strict=True)
+
+    def _ask_alone(self, piece: bytes) -> bytes:
+        return np.array(self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
+
+
+def _word_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes other than space and line break in each token of a byte-level vocabulary, which writes those ĠĊ."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    tokens = (tokenizer.id_to_token(n) or "" for n in range(tokenizer.get_vocab_size()))
+    return np.array([len(token.removesuffix(suffix).strip("ĠĊ")) for token in tokens])
 
 
 def _byte_set(characters: str) -> np.ndarray:
