@@ -3,25 +3,21 @@
 from __future__ import annotations
 
 import os
-import re
 import string
-from collections.abc import Iterable
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from chatsteward.llm.batches import bounds, from_binary, ranges, to_binary
+from chatsteward.llm.word_table import WordTable
 
-# A worker remembers at most this many words of at most this many bytes, in about 100 MB.
-_REMEMBERED_WORDS = 650_000
-_LONGEST_REMEMBERED = 48
 # A space and Latin-1 letters, whose length no normaliser changes. So many such words are encoded in one call.
-_PLAIN_WORD = re.compile(rb"[ \n](?:[A-Za-z]++|\xc3[^\x97\xb7])++")
+_PLAIN_WORD = r"\A[ \n][A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 _ASKED_AT_ONCE = 256
 _PROBE = "It's 3.14, isn't it?  Two  spaces.\n\nNew line;\tcafé: naïve! (x)... end \n"
 
@@ -65,9 +61,10 @@ class Encoder:
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
         self._word_bytes = _word_bytes(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._known = WordTable(self._ask, self.dtype)
         self._in_pieces = True
-        self._in_pieces = self.encode(pa.array([_PROBE]), 0).ids[:-1].tobytes() == self._ask_alone(_PROBE.encode())
+        if self.encode(pa.array([_PROBE]), 0).ids[:-1].tolist() != self._ids(_PROBE):
+            self._known, self._in_pieces = WordTable(self._ask_alone, self.dtype), False
 
     def encode(self, texts: pa.Array, end_id: int) -> Encoded:
         """Each text's ids followed by `end_id`. A null text is empty."""
@@ -78,7 +75,7 @@ class Encoder:
         piece_edges = np.flatnonzero(is_edge)
 
         pieces = to_binary(data, piece_edges).dictionary_encode()
-        distinct_ids, distinct_edges = from_binary(self._ids_of(pieces.dictionary), self.dtype)
+        distinct_ids, distinct_edges = from_binary(self._known.ids_of(pieces.dictionary), self.dtype)
         which = pieces.indices.to_numpy()
         lengths = np.diff(distinct_edges)[which]
         ids = distinct_ids[ranges(distinct_edges[which], lengths)]
@@ -89,37 +86,29 @@ class Encoder:
         stops = ids_before[np.searchsorted(piece_edges, stops)] + np.searchsorted(text_edges[1:], stops, "right")
         return Encoded(np.insert(ids, edges[1:], end_id), edges + np.arange(len(edges)), stops)
 
-    def _ids_of(self, pieces: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words tend to be met first, so the later ones make room.
-            for piece in list(islice(self._known, _REMEMBERED_WORDS * 3 // 4, None)):
-                del self._known[piece]
-        distinct = pieces.to_numpy(False).tolist()
-        answers = list(map(self._known.get, distinct))
-        new = [piece for piece, ids in zip(distinct, answers, strict=True) if ids is None]
-        learned = self._ask(new)
-        self._known.update((piece, ids) for piece, ids in learned.items() if len(piece) <= _LONGEST_REMEMBERED)
-        return pa.array(list(map(learned.get, distinct, answers)), pa.binary())
-
-    def _ask(self, pieces: list[bytes]) -> dict[bytes, bytes]:
-        plain, answers = list(filter(_PLAIN_WORD.fullmatch, pieces)) if self._in_pieces else [], {}
-        for first in range(0, len(plain), _ASKED_AT_ONCE):
-            answers.update(self._ask_together(plain[first : first + _ASKED_AT_ONCE]))
-        answers.update({piece: self._ask_alone(piece) for piece in pieces if piece not in answers})
-        return answers
-
-    def _ask_together(self, words: list[bytes]) -> Iterable[tuple[bytes, bytes]]:
-        """Encode plain words as one text, and part the ids by the bytes they stand for; nothing if those differ."""
-        (encoding,) = self._tokenizer.encode_batch_fast([b"".join(words).decode()], add_special_tokens=False)
-        ids = np.array(encoding.ids, self.dtype)
-        id_edges, word_edges = bounds(self._word_bytes[ids]), bounds([len(word) - 1 for word in words])
+    def _ask(self, pieces: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(pieces.cast(pa.string()), _PLAIN_WORD).to_numpy(False)
+        plain = pieces.filter(is_plain)
+        together = [self._ask_together(plain[n : n + _ASKED_AT_ONCE]) for n in range(0, len(plain), _ASKED_AT_ONCE)]
+        answers = pa.concat_arrays([self._ask_alone(pieces.filter(~is_plain)), *together])
+        return answers.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _ask_together(self, words: pa.Array) -> pa.Array:
+        """Encode plain words as one text, and part the ids by the bytes they stand for; singly if those differ."""
+        data, byte_edges = from_binary(words)
+        ids = np.array(self._ids(data.tobytes().decode()), self.dtype)
+        id_edges, word_edges = bounds(self._word_bytes[ids]), byte_edges - np.arange(len(byte_edges))
         edges = np.searchsorted(id_edges, word_edges)
         if edges[-1] != len(ids) or not np.array_equal(id_edges[edges], word_edges):
-            return ()
-        return zip(words, to_binary(ids, edges).to_numpy(False), strict=True)
+            return self._ask_alone(words)
+        return to_binary(ids, edges)
 
-    def _ask_alone(self, piece: bytes) -> bytes:
-        return np.array(self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
+    def _ask_alone(self, pieces: pa.Array) -> pa.Array:
+        texts = pieces.cast(pa.string()).to_numpy(False)
+        return pa.array([np.array(self._ids(text), self.dtype).tobytes() for text in texts], pa.binary())
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _word_bytes(tokenizer: Tokenizer) -> np.ndarray:
