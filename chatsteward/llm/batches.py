@@ -29,14 +29,23 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
+def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """`function` of Arrow arrays as a UDF."""
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        return function(*arrays)
+
+    _ship_library(spark.sparkContext)
+    return F.arrow_udf(apply, returns)
+
+
 def sliced_udf(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """`function` of Arrow arrays as a UDF. It is given about `SLICE_BYTES` of its first argument at a time."""
 
     def apply(*arrays: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(*(array[rows] for array in arrays)) for rows in slices(arrays[0])])
 
-    _ship_library(spark.sparkContext)
-    return F.arrow_udf(apply, returns)
+    return batch_udf(spark, apply, returns)
 
 
 def slices(values: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -46,6 +55,12 @@ def slices(values: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(values)])
 
 
+def chunks(n_rows: int, size: int) -> Iterator[slice]:
+    """Runs of `size` rows each, and of one at least."""
+    size = max(size, 1)
+    return (slice(start, start + size) for start in range(0, n_rows, size))
+
+
 def bounds(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where pieces of these lengths start when they lie end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -1,10 +1,15 @@
-"""Joining and sampling by keys of which one may hold a large share of the rows."""
+"""Joining, numbering and sampling by keys of which one may hold a large share of the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatsteward.operators.ranking import with_position
+from chatsteward.sources.scratch import Scratch, saved
+
 HOT_KEYS = 4096
 _FEW_ROWS = 100
 
@@ -15,10 +20,54 @@ def hot_key_join(rows: DataFrame, table: DataFrame, key: str, n_rows: str) -> Da
     The `HOT_KEYS` largest groups are served by a broadcast and stay where they are. No key that is left to
     the shuffle can then hold more than a `HOT_KEYS`th of the rows. Both inputs are read more than once.
     """
-    hot = F.broadcast(table.where(F.col(n_rows) > _FEW_ROWS).orderBy(F.desc(n_rows), key).limit(HOT_KEYS))
+    hot = _hottest(table, key, n_rows)
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(table, key))
 
 
+def split_by_group_size(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most `limit` rows, and those of the larger groups, if there are any.
+
+    `key` must not be null; a struct around a null will do. Hot keys are treated as in `hot_key_join`.
+    """
+    large = saved(rows.groupBy(key).count().where(F.col("count") > limit))
+    if large.isEmpty():
+        return rows, None
+    hot = _hottest(large, key, "count")
+    others = rows.join(hot, key, "left_anti")
+    in_large = rows.join(hot, key, "left_semi").unionByName(others.join(large, key, "left_semi"))
+    return others.join(large, key, "left_anti"), in_large
+
+
+def numbered_within(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """`rows` with their `position` in their group, from 0, the group's `n_rows`, and a `row` that counts through all.
+
+    Unlike a window, this spreads a group of any size over all tasks, even if its rows are all equal. Rows that tie in
+    `order` take their places in any order. `key` must not be null.
+    """
+    with Scratch(rows.sparkSession) as scratch:
+        distinct = scratch.save(rows.withColumn("tie", F.monotonically_increasing_id()))
+        ordered = with_position(distinct, [key, *order, "tie"], "row").drop("tie")
+    groups = saved(ordered.groupBy(key).agg(F.min("row").alias("first_row"), F.count("*").alias("n_rows")))
+    joined = hot_key_join(ordered, groups, key, "n_rows")
+    return joined.withColumn("position", F.col("row") - F.col("first_row")).drop("first_row")
+
+
+def lowest_draws(rows: DataFrame, k: int) -> DataFrame:
+    """The `k` rows with the lowest `draw`, or all if there are fewer. Of rows with the same draw, any one counts.
+
+    With a 64-bit hash as the draw, the sample is uniform and does not depend on partitioning. A histogram first tells
+    which draws can make the cut, so that tasks need not each offer `k` rows. The rows are read twice.
+    """
+    band = F.floor(16 * F.log1p(F.col("draw").cast("double") + 2.0**63))
+    cut, n_below = None, 0
+    for highest, n_rows in sorted(
+        rows.groupBy(band.alias("band")).agg(F.max("draw"), F.count_distinct("draw")).drop("band").collect()
+    ):
+        if n_below < k:
+            cut, n_below = highest, n_below + n_rows
+    return rows.where(F.col("draw") <= F.lit(cut).cast("long")).dropDuplicates(["draw"]).orderBy("draw").limit(k)
+
+
 def slot_sample(rows: DataFrame, draw: Column, slots: Column | int, *groups: str) -> DataFrame:
     """At most `slots` rows of each group, in no order: a row goes to slot `draw` mod `slots`, and the lowest wins.
 
@@ -28,3 +77,7 @@ def slot_sample(rows: DataFrame, draw: Column, slots: Column | int, *groups: str
     slot = F.pmod(draw, F.lit(slots))
     drawn = rows.select(*groups, draw.alias("draw"), slot.alias("slot"), F.struct("*").alias("row"))
     return drawn.groupBy(*groups, "slot").agg(F.min_by("row", "draw").alias("row")).select("row.*")
+
+
+def _hottest(table: DataFrame, key: str, n_rows: str) -> DataFrame:
+    return F.broadcast(table.where(F.col(n_rows) > _FEW_ROWS).orderBy(F.desc(n_rows), key).limit(HOT_KEYS))

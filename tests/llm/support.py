@@ -7,7 +7,6 @@ import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatsteward.sources.scratch import literal_table
 
@@ -15,7 +14,8 @@ DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_char
 # Names that the operators use for columns of their own.
 CLASHING = """
     key matches spans shard fingerprint score scores kept host words lines row word n draw label buckets content
-    metadata slot share ids start part event history quality failed_rules item_id excerpt
+    metadata slot share ids start part event history quality failed_rules item_id excerpt rank position length annulus
+    block visits tie conversation previous fault given cut prefix form root count
 """.split()
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zu".split()
 
@@ -47,8 +47,12 @@ ODD_ROWS = [
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """Rows of id, text and optionally language and source, with many extra columns that are in the way."""
     full = [(*row, *("en", "site")[len(row) - 2 :], row[1] and len(row[1]) or None) for row in rows]
-    extra = {name: F.lit("extra") for name in [*CLASHING, "with.dot"]}
-    return literal_table(spark, full, DOCUMENT_COLUMNS).repartition(partitions).withColumns(extra)
+    return with_clashing_columns(literal_table(spark, full, DOCUMENT_COLUMNS).repartition(partitions))
+
+
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
+    names = [name for name in [*CLASHING, "with.dot"] if name not in rows.columns]
+    return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in names))
 
 
 def ascii_words(text: str | None) -> list[str]:
