@@ -19,6 +19,9 @@ JOBS = (
     queries.personal_data_spans,
     queries.huffman_token_files,
     queries.packed_pieces,
+    queries.top_inner_products,
+    queries.conversation_repairs,
+    queries.variant_groups,
 )
 _OPTIONS = {"target": "new folder for the token files", "tokenizer_dir": "by default, $TOKENIZER_DIR"}
 

@@ -1,7 +1,8 @@
 """Each operator with its production settings, as a job over a folder of corpus tables.
 
-The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars), `labels.parquet` (doc_id, quality) and
-`benchmark.parquet` (item_id, text). The operators' docstrings say how odd rows are treated.
+The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars), `labels.parquet` (doc_id, quality),
+`benchmark.parquet` (item_id, text), `embeddings.parquet` (vec_id, embedding) and `conversations.parquet` (conv_id,
+turn, role, text). A job needs only the tables that it reads. The operators' docstrings say how odd rows are treated.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatsteward.llm.columns import in_fold
+from chatsteward.llm.conversation_repair import repair_conversations, repair_reports
 from chatsteward.llm.cotraining import score_quality, train_quality_model
 from chatsteward.llm.decontamination import find_contamination
 from chatsteward.llm.host_rules import REPETITIVE, TOO_SHORT, apply_host_rules
@@ -19,7 +21,9 @@ from chatsteward.llm.packing import pack_sequences, pieces_of
 from chatsteward.llm.pii.kinds import KINDS
 from chatsteward.llm.pii.label_model import train_span_classifier
 from chatsteward.llm.pii.spans import find_personal_data
+from chatsteward.llm.pivot_search import build_pivot_index, quantised, top_matches
 from chatsteward.llm.simhash import near_duplicate_groups
+from chatsteward.llm.spelling import Variants, group_variants, letter_runs
 from chatsteward.llm.token_files import read_token_files, write_token_files
 from chatsteward.llm.tokens import tokenizer_path
 from chatsteward.sources.scratch import output_folder
@@ -106,3 +110,19 @@ def host_rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = apply_host_rules(corpus_table(spark, source))
     return judged.select("doc_id", *counts, base_failed, "kept", "host", "failed_rules", "host_failed_rules")
+
+
+def top_inner_products(spark: SparkSession, source: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with which its quantised vector has the highest inner product."""
+    vectors = quantised(corpus_table(spark, source, "embeddings"))
+    return top_matches(build_pivot_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def conversation_repairs(spark: SparkSession, source: str) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that make it well-formed, and a digest of the repaired turns."""
+    return repair_reports(repair_conversations(corpus_table(spark, source, "conversations")))
+
+
+def variant_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each recurring long word of the documents, with the far more frequent spelling that it is a variant of."""
+    return group_variants(letter_runs(corpus_table(spark, source), Variants.min_length))
