@@ -69,6 +69,23 @@ def fewest_edits(patterns: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray,
     return distances.min(axis=1), distances.argmin(axis=1)
 
 
+def closest_stretch(pattern: np.ndarray, region: np.ndarray) -> tuple[int, int]:
+    """`fewest_edits` for one pattern of any length. A column is held as the bits of its steps (Myers, 1999)."""
+    places: dict[int, int] = {}
+    for n, symbol in enumerate(pattern.tolist()):
+        places[symbol] = places.get(symbol, 0) | 1 << n
+    everywhere, last_row = (1 << len(pattern)) - 1, len(pattern) - 1
+    rising, falling, distance, best = everywhere, 0, len(pattern), (len(pattern), 0)
+    for end, symbol in enumerate(region.tolist(), start=1):
+        equal = places.get(symbol, 0) | falling
+        level = ((equal & rising) + rising ^ rising) | equal
+        grew, shrank = (falling | ~(level | rising)) & everywhere, level & rising
+        distance += (grew >> last_row) - (shrank >> last_row)
+        rising, falling = (shrank << 1 | ~(level | grew << 1)) & everywhere, level & grew << 1 & everywhere
+        best = min(best, (distance, end))
+    return best
+
+
 def _odd_numbers(random: np.random.Generator, *shape: int) -> np.ndarray:
     return random.integers(1 << 64, size=shape, dtype=np.uint64) | np.uint64(1)
 

@@ -1,124 +1,85 @@
 """Finding benchmark items in documents, also when some of their words were changed, added or left out.
 
-Words are runs of letters and digits, or single Chinese and Japanese characters; case, punctuation and spacing do
-not count. The benchmark is indexed in blocks of a bounded size. Each block is broadcast and takes one pass over
-the documents, which are never shuffled, so a passage that a third of them share costs no task more than its share.
+Words are runs of letters and digits, or single Chinese and Japanese characters; case, punctuation and spacing do not
+count. A benchmark of a checked size is indexed and broadcast, and the documents are searched where they are read, so a
+passage that a third of them share costs no task more than its share. A larger one goes through `signature_join`.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
-
-from chatsteward.llm.batches import bounds, sliced_udf, to_lists
-from chatsteward.llm.columns import spare_name
-from chatsteward.llm.passage_index import PassageIndex
-from chatsteward.operators.ranking import with_position
-from chatsteward.sources.scratch import Scratch
-
-_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
-_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
-_MATCHES = "array<struct<item_id: long, edits: long, end_word: long>>"
-
 
-@dataclass(frozen=True)
-class Decontamination:
-    """A passage is found where it takes at most `max_edit_rate` word edits per word.
-
-    Unchanged passages are always found, and those with the most edits allowed at the rate `recall`. An item of
-    over `passage_words` words is searched as several equal passages, so that a leaked part counts too. One of
-    under `min_words` words occurs by chance, and is no evidence. A block of the index holds `block_passages`, at
-    some 4 KB each.
-    """
-
-    max_edit_rate: float = 0.2
-    recall: float = 0.98
-    min_words: int = 4
-    passage_words: int = 64
-    block_passages: int = 30_000
+from chatsteward.llm.batches import sliced_udf, to_lists
+from chatsteward.llm.columns import row_key, spare_name
+from chatsteward.llm.passage_index import Decontamination, PassageIndex, hashed_words, packed_words, unpacked_words
+from chatsteward.llm.signature_join import FIND, FIND_TYPE, joined_finds
+from chatsteward.sources.scratch import Scratch, saved
 
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, settings: Decontamination = Decontamination()
 ) -> DataFrame:
-    """Per row of `docs`: doc_id, `contaminated`, the sorted `item_ids` of `benchmark` in its text, and `matches`.
+    """Per row of `docs`: doc_id, `contaminated`, the sorted `item_ids` in its text, `matches` and `partial_item_ids`.
 
-    A match is a passage's closest occurrence, the first of equally close ones: item_id, its exact word `edits`,
-    and `end_word`, the number of words up to its end. Texts of any length are searched in full.
+    A match is a whole item's closest occurrence, the first of equally close ones: item_id, its exact word `edits`,
+    `end_word`, the number of words up to its end, and the item's `length` in words, by which callers can discount items
+    so short that they occur by chance. Items of which only a part is there are listed apart, and do not contaminate.
+    Texts and items of any length are searched in full.
 
-    A null or empty text is clean, and a null or empty item matches nothing. Items with the same text are all
+    A null or empty text is clean, and an item without a word matches nothing. Items with the same text are all
     reported, and a repeated item once. Null ids are reported as null. Repeated rows of `docs` are each returned.
     An empty benchmark leaves all clean, and no documents give no rows. Other columns are ignored.
     """
-    found = _with_matches(docs.select("doc_id", "text"), "matches", benchmark, settings)
+    found = _with_finds(docs.select("doc_id", "text"), "finds", benchmark, settings)
+    whole, partial = (F.filter("finds", lambda find: find["is_partial"] == wanted) for wanted in (False, True))
     return found.select(
         "doc_id",
-        (F.size("matches") > 0).alias("contaminated"),
-        F.sort_array(F.array_distinct("matches.item_id")).alias("item_ids"),
-        F.sort_array("matches").alias("matches"),
+        (F.size(whole) > 0).alias("contaminated"),
+        F.sort_array(F.array_distinct(whole["item_id"])).alias("item_ids"),
+        F.sort_array(F.transform(whole, lambda find: find.dropFields("is_partial"))).alias("matches"),
+        F.sort_array(F.array_distinct(partial["item_id"])).alias("partial_item_ids"),
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, settings: Decontamination = Decontamination()
+    docs: DataFrame, benchmark: DataFrame, settings: Decontamination = Decontamination(), partial_too: bool = False
 ) -> DataFrame:
-    """The rows that `find_contamination` calls clean, with all their columns."""
-    matches = spare_name(docs, "matches")
-    return _with_matches(docs, matches, benchmark, settings).where(F.size(matches) == 0).drop(matches)
-
-
-def hashed_words(text: str | None) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, _WORD.findall((text or "").casefold()))), np.uint64)
-
-
-def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, settings: Decontamination) -> DataFrame:
-    """Between blocks the documents are stored, so that a worker holds one block at a time."""
-    spark = docs.sparkSession
-    docs, scratch = docs.withColumn(name, F.array().cast(_MATCHES)), Scratch(spark)
-    for n, block in enumerate(_blocks(benchmark, settings)):
-        if n:
-            docs = scratch.save(docs)
-            scratch.keep_only([docs])
-        docs = docs.withColumn(name, F.concat(name, _search(spark, block, settings)))
-    return docs
-
-
-def _blocks(benchmark: DataFrame, settings: Decontamination) -> Iterator[pa.Table]:
-    def cut(texts: pa.Array) -> pa.Array:
-        items = [hashed_words(text).view(np.int64) for text in texts.to_pylist()]
-        parts = [
-            np.array_split(words, -(-len(words) // settings.passage_words)) if len(words) >= shortest else []
-            for words in items
-        ]
-        return pa.array(parts, pa.list_(pa.list_(pa.int64())))
-
-    shortest = max(settings.min_words, 1)
-    passages_of = sliced_udf(benchmark.sparkSession, cut, "array<array<long>>")
-    passages = benchmark.select(F.col("item_id").cast("long"), F.explode(passages_of("text")).alias("words"))
-    numbered = with_position(passages.distinct(), ["item_id", "words"])
-    for first in range(1, numbered.count() + 1, settings.block_passages):
-        yield numbered.where(F.col("position").between(first, first + settings.block_passages - 1)).toArrow()
-
-
-def _search(spark: SparkSession, block: pa.Table, settings: Decontamination) -> Column:
-    passages = block["words"].combine_chunks()
-    words, edges = passages.flatten().to_numpy().view(np.uint64), bounds(passages.value_lengths().to_numpy())
-    built = PassageIndex(words, edges, settings.max_edit_rate, settings.recall)
-    shared = spark.sparkContext.broadcast((built, block["item_id"].combine_chunks()))
+    """The rows that `find_contamination` calls clean, with all their columns; if asked, less partial leaks."""
+    finds = spare_name(docs, "finds")
+    is_clean = F.forall(finds, lambda find: find["is_partial"] & (not partial_too))
+    return _with_finds(docs, finds, benchmark, settings).where(is_clean).drop(finds)
+
+
+def _with_finds(docs: DataFrame, name: str, benchmark: DataFrame, settings: Decontamination) -> DataFrame:
+    spark, nothing = docs.sparkSession, F.array().cast(f"array<{FIND}>")
+    words = sliced_udf(spark, packed_words, "binary")("text").alias("words")
+    with Scratch(spark) as scratch:
+        items = benchmark.select(F.col("item_id").cast("long"), words).where(F.length("words") > 0).distinct()
+        items = scratch.save(items.withColumn("item", F.monotonically_increasing_id()))
+        (n_words,) = items.agg(F.sum(F.expr("length(words) div 8"))).first()
+        if not n_words:
+            return docs.withColumn(name, nothing)
+        if n_words <= settings.broadcast_words:
+            return docs.withColumn(name, _broadcast_finds(items, settings))
+        key = spare_name(docs, "key")
+        texts = docs.select(row_key("text").alias("key"), "text")
+        finds = saved(joined_finds(texts, items, n_words, settings, scratch)).toDF(key, name)
+    found = docs.withColumn(key, row_key("text")).join(finds, key, "left").drop(key)
+    return found.withColumn(name, F.coalesce(name, nothing))
+
+
+def _broadcast_finds(items: DataFrame, settings: Decontamination) -> Column:
+    spark, listed = items.sparkSession, items.toArrow()
+    built = PassageIndex(unpacked_words(listed["words"]), settings)
+    shared = spark.sparkContext.broadcast((built, listed["item_id"].to_pylist()))
 
     def search(texts: pa.Array) -> pa.Array:
         index, item_ids = shared.value
-        documents = [np.append(hashed_words(text), np.zeros(index.slack, np.uint64)) for text in texts.to_pylist()]
-        found = np.unique(index.search(np.concatenate(documents), bounds(list(map(len, documents)))), axis=0)
-        document, passage, edits, end = found[np.diff(found[:, :2], axis=0, prepend=-1).any(axis=1)].T
-        matches = pa.record_batch({"item_id": item_ids.take(passage), "edits": edits, "end_word": end})
-        return to_lists(matches.to_struct_array(), np.searchsorted(document, np.arange(len(texts) + 1)))
+        found = sorted(index.search(list(map(hashed_words, texts.to_pylist()))).items())
+        finds = pa.array([(item_ids[item], *find) for (_, item), find in found], FIND_TYPE)
+        return to_lists(finds, np.searchsorted([document for (document, _), _ in found], np.arange(len(texts) + 1)))
 
-    return sliced_udf(spark, search, _MATCHES)("text")
+    return sliced_udf(spark, search, f"array<{FIND}>")("text")

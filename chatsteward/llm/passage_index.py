@@ -1,6 +1,6 @@
-"""An index of benchmark passages, searched with every window of a batch of documents.
+"""Benchmark items as passages, the windows of a text that may match one, and an index that holds both together.
 
-Passages with the same edit budget have nearly the same length, and share a window as wide as the shortest.
+Passages with the same edit budget have nearly the same length, and share a window as wide as the shortest can be.
 A window starts at every word. It is embedded and hashed by `cgk`, and each passage that shares a hash is then
 compared by exact edit distance with the words around it.
 
@@ -10,122 +10,240 @@ beyond the budget of all of them, and is spared the embedding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 from chatsteward.llm import cgk
-from chatsteward.llm.batches import bounds, ranges
+from chatsteward.llm.batches import bounds, chunks, ranges
 
-_PAIR_MIX = np.uint64(0x9E3779B97F4A7C15)
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
+_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 _WINDOWS_AT_ONCE = 512
+_PAIR_MIX = np.uint64(0x9E3779B97F4A7C15)
 _COLLISIONS_AT_ONCE = 1 << 20
 _COMPARED_AT_ONCE = 2048
+# A word that no text has. Unlike 0, it lets a walk move on.
+_FILLER = 1
 
 
-class HashFilter:
-    """A set of 64-bit hashes that errs only by letting some strangers in. It takes 32 MB at most."""
+def hashed_words(text: str | None) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, _WORD.findall((text or "").casefold()))), np.uint64)
 
-    def __init__(self, hashes: np.ndarray) -> None:
-        bits = min(len(hashes).bit_length() + 6, 25)
-        self._shift = np.uint64(64 - bits)
-        self._present = np.zeros(1 << bits, bool)
-        self._present[hashes >> self._shift] = True
 
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        return self._present.take((hashes >> self._shift).view(np.int64))
+def packed_words(texts: pa.Array) -> pa.Array:
+    """The `hashed_words` of each text as bytes."""
+    return pa.array([hashed_words(text).tobytes() for text in texts.to_pylist()], pa.binary())
 
 
-@dataclass(frozen=True)
-class _Tables:
-    """The sorted signatures, from all walks, of the passages with one budget, and the passage of each."""
+def unpacked_words(packed: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(words, np.uint64) for words in packed.to_pylist()]
+
+
+class Shape(NamedTuple):
+    """The windows by which the passages of some lengths are found."""
 
-    budget: int
     width: int
-    walks: range
-    signatures: np.ndarray
+    budget: int
+    n_walks: int
+
+    def signatures(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return cgk.signatures(words[starts[:, None] + np.arange(self.width)], range(self.n_walks))
+
+
+class Find(NamedTuple):
+    """`length` words of an item, or all of it, that lie in a text up to `end_word` with so many `edits`."""
+
+    is_partial: bool
+    edits: int
+    end_word: int
+    length: int
+
+
+@dataclass(frozen=True)
+class Decontamination:
+    """An item of any length has leaked where it takes at most `max_edit_rate` word edits per word, rounded down.
+
+    Unchanged items are always found, and those with the most edits allowed at the rate `recall`. An item of over
+    `passage_words` words is sought by its equal parts, of which one must be as close as the whole, and then verified
+    whole. Shorter items are sought whole, and by their halves if those have `partial_words`. A part without the rest is
+    a partial leak. Up to `broadcast_words` words of a benchmark are broadcast, at under 500 bytes each; a larger one is
+    joined.
+    """
+
+    max_edit_rate: float = 0.2
+    recall: float = 0.98
+    passage_words: int = 64
+    partial_words: int = 16
+    broadcast_words: int = 1 << 19
+
+    def budget(self, length: int) -> int:
+        return math.floor(length * self.max_edit_rate + 1e-9)
+
+    def passages(self, length: int) -> list[tuple[int, int]]:
+        """Where each passage of an item of this length starts, and its own length."""
+        n_parts = -(-length // self.passage_words)
+        if n_parts == 1 and length >= 2 * self.partial_words:
+            return [(0, length), (0, length // 2), (length // 2, length - length // 2)]
+        cuts = (length * n // max(n_parts, 1) for n in range(n_parts + 1))
+        return [(start, end - start) for start, end in pairwise(cuts)]
+
+    def shape(self, length: int) -> Shape:
+        budget = self.budget(length)
+        width = math.ceil(budget / self.max_edit_rate - 1e-9) if budget else length
+        return Shape(width, budget, cgk.walks_needed(width, budget, self.recall))
+
+    def closest(self, wanted: np.ndarray, text: np.ndarray, start: int, leeway: int, is_partial: bool) -> Find | None:
+        """The closest occurrence within the budget that begins within `leeway` words of `start`."""
+        budget, first = self.budget(len(wanted)), max(start - leeway, 0)
+        edits, end = cgk.closest_stretch(wanted, text[first : max(start + leeway + len(wanted) + budget, 0)])
+        return Find(is_partial, edits, first + end, len(wanted)) if edits <= budget else None
+
+
+class HashFilter:
+    """A set of 64-bit hashes that errs only by letting some strangers in. It takes 32 MB at most."""
+
+    def __init__(self, n_hashes: int) -> None:
+        self.shift = 64 - min(n_hashes.bit_length() + 7, 28)
+        self.cells = np.zeros(1 << (58 - self.shift), np.uint64)
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> HashFilter:
+        made = cls(len(hashes))
+        slots = hashes >> made.shift
+        np.bitwise_or.at(made.cells, slots >> 6, np.uint64(1) << (slots & 63))
+        return made
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        slots = hashes >> self.shift
+        return (self.cells.take((slots >> 6).view(np.int64)) >> (slots & 63) & 1).astype(bool)
+
+
+class Texts:
+    """Texts end to end, each between fillers, so that a shortened passage still fills a window at either end."""
+
+    def __init__(self, texts: Sequence[np.ndarray], shapes: Iterable[Shape]) -> None:
+        self.margin = max((shape.budget for shape in shapes), default=0)
+        filler = np.full(self.margin, _FILLER, np.uint64)
+        self.words = np.concatenate([part for text in texts for part in (filler, text, filler)])
+        self.edges = bounds([len(text) + 2 * self.margin for text in texts])
+
+    def locate(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text in which each window starts, and at which of its words; below 0 in the filler before it."""
+        which = np.searchsorted(self.edges, starts, "right") - 1
+        return which, starts - self.edges[which] - self.margin
+
+    def hopeful_windows(self, shapes: Iterable[Shape], pairs: HashFilter) -> Iterator[tuple[Shape, np.ndarray]]:
+        """In portions, the starts of the windows that have enough of the `pairs` to be within a passage's budget."""
+        known = bounds(pairs.may_hold(self.words[:-1] * _PAIR_MIX + self.words[1:])).astype(np.int32)
+        for shape in shapes:
+            n_windows = max(len(self.words) - shape.width + 1, 0)
+            within = known[shape.width - 1 :][:n_windows] - known[:n_windows]
+            is_hopeful = within >= shape.width - 1 - 2 * shape.budget if shape.width > 1 else pairs.may_hold(self.words)
+            starts = np.flatnonzero(is_hopeful)
+            yield from ((shape, starts[some]) for some in chunks(len(starts), _WINDOWS_AT_ONCE))
+
+
+def pairs_of(item: np.ndarray) -> np.ndarray:
+    """The hashes of an item's neighbouring words, or its only word."""
+    return item[:-1] * _PAIR_MIX + item[1:] if len(item) > 1 else item
+
+
+def passage_signatures(
+    items: Sequence[np.ndarray], settings: Decontamination
+) -> Iterator[tuple[Shape, np.ndarray, np.ndarray]]:
+    """For each shape, its passages as rows of item, start and length, and a row of signatures for each."""
+    words, edges = np.concatenate(items), bounds(list(map(len, items)))
+    by_shape: dict[Shape, list[tuple[int, int, int]]] = {}
+    for n, item in enumerate(items):
+        for start, length in settings.passages(len(item)):
+            by_shape.setdefault(settings.shape(length), []).append((n, start, length))
+    for shape, listed in by_shape.items():
+        passages = np.array(listed)
+        starts = edges[passages[:, 0]] + passages[:, 1]
+        parts = [shape.signatures(words, starts[some]) for some in chunks(len(starts), _WINDOWS_AT_ONCE)]
+        yield shape, passages, np.concatenate(parts)
+
+
+class _Table(NamedTuple):
+    """The sorted signatures of the passages of one shape, and the passage of each."""
+
     passages: np.ndarray
+    signatures: np.ndarray
+    owners: np.ndarray
 
 
 class PassageIndex:
-    """`words` holds the hashed words of all passages end to end, and `edges` their bounds."""
-
-    def __init__(self, words: np.ndarray, edges: np.ndarray, max_edit_rate: float, recall: float) -> None:
-        self._words, self._starts, self._lengths = words, edges[:-1], np.diff(edges)
-        self._pairs = HashFilter(_pair_hashes(words))
-        budgets = np.floor(self._lengths * max_edit_rate + 1e-9).astype(np.int64)
-        self._tables = [self._index(np.flatnonzero(budgets == n), n, recall) for n in np.unique(budgets).tolist()]
-        self._signatures = HashFilter(np.concatenate([tables.signatures for tables in self._tables]))
-
-    def search(self, words: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """A row of document, passage, edits and end (in words) for each find in the texts bounded by `edges`."""
-        known_pairs = bounds(self._pairs.may_hold(_pair_hashes(words))).astype(np.int32)
-        found = [np.empty((0, 4), np.int64)]
-        for tables in self._tables:
-            n_windows = max(len(words) - tables.width + 1, 0)
-            within = known_pairs[tables.width - 1 :][:n_windows] - known_pairs[:n_windows]
-            starts = np.flatnonzero(within >= tables.width - 1 - 2 * tables.budget)
-            for chunk in _in_chunks(starts, _WINDOWS_AT_ONCE):
-                for candidates in self._candidates(words, chunk, tables):
-                    found += self._verified(words, edges, tables, *candidates)
-        return np.concatenate(found)
-
-    @property
-    def slack(self) -> int:
-        """The filler words needed after a text, so that a passage shortened by edits still fills a window there."""
-        return self._tables[-1].budget
-
-    def _index(self, passages: np.ndarray, budget: int, recall: float) -> _Tables:
-        width = int(self._lengths[passages].min())
-        walks = range(cgk.walks_needed(width, budget, recall))
-        windows = self._words[self._starts[passages, None] + np.arange(width)]
-        signatures = cgk.signatures(windows, walks).T.ravel()
-        order = np.argsort(signatures)
-        return _Tables(budget, width, walks, signatures[order], passages[order % len(passages)].astype(np.int32))
-
-    def _candidates(self, words: np.ndarray, starts: np.ndarray, tables: _Tables) -> Iterator[tuple[np.ndarray, ...]]:
+    """All that a task needs to search texts for `items`, which are arrays of hashed words."""
+
+    def __init__(self, items: Sequence[np.ndarray], settings: Decontamination) -> None:
+        self._settings, self._words, self._edges = settings, np.concatenate(items), bounds(list(map(len, items)))
+        self._pairs, self._tables = HashFilter.of(np.concatenate(list(map(pairs_of, items)))), {}
+        for shape, passages, signatures in passage_signatures(items, settings):
+            order = np.argsort(signatures, axis=None)
+            self._tables[shape] = _Table(passages, signatures.ravel()[order], np.int32(order // signatures.shape[1]))
+        self._signatures = HashFilter.of(np.concatenate([table.signatures for table in self._tables.values()]))
+
+    def search(self, documents: Sequence[np.ndarray]) -> dict[tuple[int, int], Find]:
+        """The best find for each document and item: whole before partial, then the closest, then the first."""
+        texts, found = Texts(documents, self._tables), set()
+        for shape, starts in texts.hopeful_windows(self._tables, self._pairs):
+            for candidates in self._candidates(texts.words, starts, shape):
+                found.update(self._verified(texts, shape, *candidates))
+
+        best: dict[tuple[int, int], Find] = {}
+        for document, item, start, length, edits, end in sorted(found, key=lambda passage: (-passage[3], passage[5])):
+            wanted, known = self._words[self._edges[item] : self._edges[item + 1]], best.get((document, item))
+            find = Find(length < len(wanted), edits, end, length)
+            if find.is_partial and (known is None or known[:2] > (False, 0)):
+                leeway = self._settings.budget(len(wanted)) + length
+                find = self._settings.closest(wanted, documents[document], end - length - start, leeway, False) or find
+            best[document, item] = min(find, known or find)
+        return best
+
+    def _candidates(self, words: np.ndarray, starts: np.ndarray, shape: Shape) -> Iterator[tuple[np.ndarray, ...]]:
         """The distinct pairs of a window's start and a passage that share a signature.
 
         Repetitive text shows the same window over and over, so each distinct one is embedded once. Passages from
         one template can all share a signature, so the pairs come in portions.
         """
-        windows = words[starts[:, None] + np.arange(tables.width)]
-        identities = windows @ np.cumprod(np.full(tables.width, _PAIR_MIX))
+        table = self._tables[shape]
+        identities = words[starts[:, None] + np.arange(shape.width)] @ np.cumprod(np.full(shape.width, _PAIR_MIX))
         _, distinct, same_as = np.unique(identities, return_index=True, return_inverse=True)
-        signatures = cgk.signatures(windows[distinct], tables.walks)
+        signatures = shape.signatures(words, starts[distinct])
         hits, buckets = self._signatures.may_hold(signatures), np.zeros((2, *signatures.shape), np.int64)
-        buckets[:, hits] = [np.searchsorted(tables.signatures, signatures[hits], side) for side in ("left", "right")]
+        buckets[:, hits] = [np.searchsorted(table.signatures, signatures[hits], side) for side in ("left", "right")]
         firsts, sizes = buckets[0], buckets[1] - buckets[0]
 
         collisions = sizes.sum(axis=1)[same_as]
         colliding = np.flatnonzero(collisions)
         portions = bounds(collisions[colliding])[:-1] // _COLLISIONS_AT_ONCE
         for some in np.split(colliding, np.flatnonzero(np.diff(portions)) + 1):
-            passages = tables.passages[ranges(firsts[same_as[some]].ravel(), sizes[same_as[some]].ravel())]
+            passages = table.owners[ranges(firsts[same_as[some]].ravel(), sizes[same_as[some]].ravel())]
             yield np.divmod(np.unique(np.repeat(starts[some], collisions[some]) << 32 | passages), 1 << 32)
 
-    def _verified(
-        self, words: np.ndarray, edges: np.ndarray, tables: _Tables, starts: np.ndarray, passages: np.ndarray
-    ) -> Iterator[np.ndarray]:
+    def _verified(self, texts: Texts, shape: Shape, starts: np.ndarray, passages: np.ndarray) -> Iterator[tuple]:
         """Neighbouring windows that point to the same passage are compared with it once, as one region."""
-        documents = np.searchsorted(edges, starts, "right") - 1
-        places = (starts - edges[documents]) // tables.width * tables.width
-        regions = np.unique(np.column_stack([documents, passages, places]), axis=0)
-        for length in np.unique(self._lengths[regions[:, 1]]).tolist():
-            reach = np.arange(-2 * tables.budget, tables.width + length + 2 * tables.budget)
-            for chunk in _in_chunks(regions[self._lengths[regions[:, 1]] == length], _COMPARED_AT_ONCE):
-                document, passage, place = chunk.T
-                at = (edges[document] + place)[:, None] + reach
-                inside = (at >= edges[document, None]) & (at < edges[document + 1, None])
-                patterns = self._words[self._starts[passage, None] + np.arange(length)]
-                edits, end = cgk.fewest_edits(patterns, words.take(at, mode="clip") * inside)
-                yield np.column_stack([document, passage, edits, place + reach[0] + end])[edits <= tables.budget]
-
-
-def _in_chunks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    return (values[start : start + size] for start in range(0, len(values), size))
-
-
-def _pair_hashes(words: np.ndarray) -> np.ndarray:
-    return words[:-1] * _PAIR_MIX + words[1:]
+        documents, places = texts.locate(starts)
+        regions = np.unique(np.column_stack([documents, places - places % shape.width, passages]), axis=0)
+        regions = np.column_stack([regions[:, :2], self._tables[shape].passages[regions[:, 2]]])
+        sizes = np.diff(texts.edges) - 2 * texts.margin
+        for length in np.unique(regions[:, -1]).tolist():
+            reach = np.arange(-2 * shape.budget, shape.width + length + 2 * shape.budget)
+            alike = regions[regions[:, -1] == length]
+            for some in chunks(len(alike), _COMPARED_AT_ONCE):
+                document, place, item, start, lengths = alike[some].T
+                at = place[:, None] + reach
+                inside = (at >= 0) & (at < sizes[document, None])
+                around = texts.words.take(texts.edges[document, None] + texts.margin + at, mode="clip") * inside
+                wanted = self._words[(self._edges[item] + start)[:, None] + np.arange(length)]
+                edits, end = cgk.fewest_edits(wanted, around)
+                finds = np.column_stack([document, item, start, lengths, edits, place + reach[0] + end])
+                yield from map(tuple, finds[edits <= shape.budget].tolist())

@@ -53,9 +53,10 @@ def maxent_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
-    """For each document, whether it holds benchmark items, which ones, and the word edits of the closest."""
+    """For each document, whether it holds benchmark items, which ones, the fewest edits, and partial leaks."""
     found = find_contamination(corpus_table(spark, source), corpus_table(spark, source, "benchmark"))
-    return found.select("doc_id", "contaminated", "item_ids", F.array_min("matches.edits").alias("fewest_edits"))
+    fewest_edits = F.array_min("matches.edits").alias("fewest_edits")
+    return found.select("doc_id", "contaminated", "item_ids", fewest_edits, "partial_item_ids")
 
 
 def simhash_groups(spark: SparkSession, source: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -11,6 +12,8 @@ from chatsteward.sources.scratch import literal_table
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import bag
 
+WAYS = {"broadcast": Decontamination(), "joined": Decontamination(broadcast_words=0)}
+
 
 def benchmark(spark, items):
     return literal_table(spark, items, "item_id long, text string")
@@ -54,6 +57,71 @@ def test_edited_passages_are_found_at_the_target_recall_with_their_exact_distanc
     assert len(found) >= Decontamination().recall * len(wanted)
 
 
+def at_its_limit(item, where, dice):
+    """The item with all the edits it may have, made in one stretch at its front, middle or end, or else anywhere."""
+    budget = len(item) // 5
+    if where == "anywhere":
+        return edited(item, budget, dice)
+    at = {"front": 0, "middle": (len(item) - budget) // 2, "end": len(item) - budget}[where]
+    stretch, others = item[at : at + budget], [f"other{'x' * n}" for n in range(budget)]
+    return item[:at] + dice.choice([[], [], others, others + stretch]) + item[at + budget :]
+
+
+def distances_to_all(item, texts):
+    """`closest` for every text, a row of the table at a time."""
+    padded = np.array([[*map(hash, text), *[0] * (max(map(len, texts)) - len(text))] for text in texts])
+    columns, row = np.arange(padded.shape[1] + 1), np.zeros((len(texts), padded.shape[1] + 1), int)
+    for n, word in enumerate(item, start=1):
+        row = np.column_stack([[n] * len(texts), np.minimum(row[:, :-1] + (padded != hash(word)), row[:, 1:] + 1)])
+        row = np.minimum.accumulate(row - columns, axis=1) + columns
+    return row.min(axis=1).tolist()
+
+
+@pytest.fixture(scope="module")
+def planted():
+    dice = random.Random(1)
+    items = [words_of(prose(n, n)) for n in (1, 2, 3, 4, 5, 7, 10, 14, 20, 33, 47, 64, 65, 90, 129, 300)]
+    places = ("front", "middle", "end", "anywhere")
+    cases = [(item, edits, position) for item in items for edits in places for position in places[:3]] * 2
+    texts = []
+    for n, (item, edits, position) in enumerate(cases):
+        before, after = (words_of(prose(seed + n, 25)) for seed in (1000, 2000))
+        texts.append(before * (position != "front") + at_its_limit(item, edits, dice) + after * (position != "end"))
+    distances = {(n, i, d) for i, item in enumerate(items) for n, d in enumerate(distances_to_all(item, texts))}
+    return items, texts, cases, {match for match in distances if match[2] <= len(items[match[1]]) // 5}
+
+
+@pytest.mark.parametrize("settings", WAYS.values(), ids=WAYS)
+def test_recall_holds_for_any_length_and_place_against_all_items_by_all_documents(spark, planted, settings):
+    items, texts, cases, wanted = planted
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    rows = find_contamination(docs, benchmark(spark, list(enumerate(map(" ".join, items)))), settings).collect()
+    found = {(row.doc_id, match.item_id, match.edits) for row in rows for match in row.matches}
+    assert found <= wanted
+    groups = defaultdict(list)
+    for match in wanted:
+        item, edits, position = cases[match[0]]
+        for group in (len(item), f"edits {edits}", f"in the {position}") if item is items[match[1]] else ():
+            groups[group].append(match in found)
+    assert len(groups) == len(items) + 7 and min(map(np.mean, groups.values())) >= 0.9
+
+
+def test_a_part_of_an_item_of_any_length_is_a_partial_leak(spark):
+    items = [words_of(prose(n, n)) for n in (64, 65)]
+    docs = documents(spark, [(0, " ".join(items[0][:50])), (1, " ".join(items[1][:33])), (2, "ภาษาไทย")])
+    listed = benchmark(spark, [*enumerate(map(" ".join, items)), (2, "ภาษาไทย")])
+    found = find_contamination(docs, listed).drop("matches")
+    assert bag(found) == bag([(0, False, [], [0]), (1, False, [], [1]), (2, True, [2], [])])
+    assert [drop_contaminated(docs, listed, partial_too=strict).count() for strict in (False, True)] == [2, 0]
+
+
+def test_bit_parallel_distances_are_exact():
+    dice = np.random.default_rng(0)
+    for n in range(1, 150):
+        pattern, region = dice.integers(3, size=n), dice.integers(3, size=n * 7 % 160)
+        assert cgk.closest_stretch(pattern, region)[0] == closest(pattern.tolist(), region.tolist())
+
+
 def test_the_sample_corpus_leaks_exactly_where_a_text_search_says(spark, small):
     items = corpus_table(spark, small, "benchmark").collect()
     docs = corpus_table(spark, small).collect()
@@ -62,8 +130,8 @@ def test_the_sample_corpus_leaks_exactly_where_a_text_search_says(spark, small):
     assert bag(benchmark_contamination(spark, small).select("doc_id", "item_ids")) == bag(wanted)
 
 
-@pytest.mark.parametrize("block_passages", [4, 1000])
-def test_odd_rows_and_items_in_any_number_of_blocks(spark, block_passages):
+@pytest.mark.parametrize("settings", WAYS.values(), ids=WAYS)
+def test_odd_rows_and_items(spark, settings):
     short, long = prose(11, 20), prose(12, 200)
     items = [(1, short), (1, short), (2, short), (3, long), (4, None), (5, "?!"), (6, "One"), (None, "这是一个测试句子")]
     rows = [
@@ -74,13 +142,15 @@ def test_odd_rows_and_items_in_any_number_of_blocks(spark, block_passages):
         (5, short[len(short) // 2 :]),
         *ODD_ROWS,
     ]
-    docs, settings = documents(spark, rows, 1), Decontamination(block_passages=block_passages)
+    docs = documents(spark, rows, 1)
     found = find_contamination(docs, benchmark(spark, items), settings).collect()
     assert len(found) == len(rows)
-    assert {row.doc_id: row.item_ids for row in found if row.contaminated} == {1: [1, 2], 2: [3], 3: [None]}
-    assert [row.matches for row in found if row.doc_id == 1] == [[(1, 0, 40_020), (2, 0, 40_020)]]
+    assert {row.doc_id: row.item_ids for row in found if row.contaminated} == {1: [1, 2], 3: [None], 9003: [6]}
+    assert {row.doc_id: row.partial_item_ids for row in found if row.partial_item_ids} == {2: [3]}
+    assert [row.matches for row in found if row.doc_id == 1] == [[(1, 0, 40_020, 20), (2, 0, 40_020, 20)]]
     clean = drop_contaminated(docs, benchmark(spark, items), settings)
-    assert clean.columns == docs.columns and bag(clean.select("doc_id", "text")) == bag(rows[3:])
+    assert clean.columns == docs.columns
+    assert bag(clean.select("doc_id", "text")) == bag(row for row in rows if row[0] not in (1, 3, 9003))
 
 
 def test_items_from_one_template_are_told_apart(spark):
@@ -93,7 +163,7 @@ def test_items_from_one_template_are_told_apart(spark):
 
 def test_empty_tables(spark):
     rows = [(1, "a b c d")]
-    assert find_contamination(documents(spark, rows), benchmark(spark, [])).collect() == [(1, False, [], [])]
+    assert find_contamination(documents(spark, rows), benchmark(spark, [])).collect() == [(1, False, [], [], [])]
     assert find_contamination(documents(spark, []), benchmark(spark, rows)).collect() == []
 
 
