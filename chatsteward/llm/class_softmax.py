@@ -1,10 +1,10 @@
 """The arithmetic of the maximum-entropy language model, for one batch of symbols at a time.
 
-A symbol's probability is factored into classes: its class among sixteen, then its place within that class,
-which for less frequent symbols is a class again. That takes two or three small softmaxes instead of one over
-all symbols. Each starts from the log of the unigram shares. Every feature of the context then adds a row of
-sixteen weights: its hash picks a place in one table, and the rows for the classes follow each other from there.
-With all weights zero, this is the unigram model.
+A symbol's probability is factored into choices among sixteen: first of its band of counts, through nested classes, and
+then of the hexadecimal digits of its place in that band. That takes a few small softmaxes instead of one over all
+symbols, and needs no table of words. Each starts from the log of the unigram shares. Every feature of the context then
+adds a row of sixteen weights: its hash picks a place in one table, and the rows for the classes follow each other from
+there. With all weights zero, this is the unigram model, with the counts in each band evened out.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from chatsteward.llm.batches import bounds, ranges
+from chatsteward.llm.batches import bounds, chunks, ranges
 
 BRANCHES = 16
 _BATCH = 2048
@@ -24,45 +24,62 @@ _MIX, _REMIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _RUNNING_SUM = np.triu(np.ones((BRANCHES, BRANCHES), np.float32))
 
 
+class Path(NamedTuple):
+    """For each choice that leads to some symbols: the symbol's place, the class, the branch and the row of shares."""
+
+    places: np.ndarray
+    classes: np.ndarray
+    taken: np.ndarray
+    share_rows: np.ndarray
+
+
 class ClassTree:
-    """Classes by frequency: the sixteen rarest form a class, again and again, which minimises the softmaxes needed.
+    """The classes over bands of consecutive symbols, given how many symbols each band has and their summed mass.
 
-    The symbols from `predicted` on are one member together. Context says how likely that is, but not which it is.
+    The sixteen rarest bands form a class, again and again, which minimises the softmaxes needed. Below a band, classes
+    are not stored: all branches have equal shares, except in the last class of each level.
     """
 
-    def __init__(self, symbol_mass: np.ndarray, predicted: int) -> None:
-        mass = np.append(symbol_mass[:predicted], symbol_mass[predicted:].sum())
-        self._predicted, n_leaves = predicted, len(mass) + -(len(mass) - 1) % (BRANCHES - 1)
-        heap = sorted((own, [leaf]) for leaf, own in enumerate(np.pad(mass, (0, n_leaves - len(mass))).tolist()))
-        masses, paths = [], [[] for _ in range(n_leaves)]
+    def __init__(self, band_sizes: np.ndarray, band_mass: np.ndarray) -> None:
+        self._firsts = bounds(band_sizes)
+        self.dtype = np.min_scalar_type(self._firsts[-1] - 1)
+        # A step is its class, branch and row of shares, and below a band the digit's shift and the last class's place.
+        masses, paths = [[1.0] * BRANCHES], [[] for _ in band_sizes]
+        n_empty = -(len(paths) - 1) % (BRANCHES - 1) if paths[1:] else BRANCHES - 1
+        heap = sorted([(0.0, [])] * n_empty + [(mass, [band]) for band, mass in enumerate(band_mass.tolist())])
         while len(heap) > 1:
             rarest = [heapq.heappop(heap) for _ in range(BRANCHES)]
-            for own, leaves in rarest:
-                for leaf in leaves:
-                    paths[leaf].append(len(masses))
-                masses.append(own)
-            heapq.heappush(heap, (sum(masses[-BRANCHES:]), [leaf for _, leaves in rarest for leaf in leaves]))
-        by_class = np.reshape(masses, (-1, BRANCHES))
-        self.shares = (by_class / np.maximum(by_class.sum(axis=1, keepdims=True), 1e-300)).astype(np.float32)
-        self._depths = np.array(list(map(len, paths)), np.int32)
-        self._starts, self._paths = bounds(self._depths), np.concatenate(paths)
-
-    def choices(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every choice that leads to one of `symbols`: that symbol's place, and the cell of `shares` it takes."""
-        leaves = np.minimum(symbols.astype(np.int64), self._predicted)
-        edges = bounds(self._depths.take(leaves))
+            for branch, (_, bands) in enumerate(rarest):
+                for band in bands:
+                    paths[band].append((len(masses), branch, len(masses), 63, 0))
+            masses.append([mass for mass, _ in rarest])
+            heapq.heappush(heap, (sum(masses[-1]), [band for _, bands in rarest for band in bands]))
+        n_classes = len(masses)
+        for path, size in zip(paths, band_sizes.tolist(), strict=True):
+            for shift in range(0, (size - 1).bit_length(), 4):
+                last = (size - 1) >> (shift + 4)
+                path.append((n_classes, 0, len(masses), shift, last))
+                masses.append(np.clip(size - ((last * BRANCHES + np.arange(BRANCHES)) << shift), 0, 1 << shift))
+                n_classes += last + 1
+        self.shares = (np.array(masses) / np.sum(masses, axis=1, keepdims=True)).astype(np.float32)
+        self._depths = np.array(list(map(len, paths)))
+        self._starts, self._steps = bounds(self._depths), np.concatenate(paths)
+
+    def path(self, symbols: np.ndarray) -> Path:
+        symbols = symbols.astype(np.int64)
+        bands = np.searchsorted(self._firsts, symbols, "right") - 1
+        edges = bounds(self._depths.take(bands))
         places = np.bincount(edges[1:-1], minlength=edges[-1]).cumsum()
-        return places, self._paths.take((self._starts.take(leaves) - edges[:-1]).take(places) + np.arange(edges[-1]))
-
+        steps = (self._starts.take(bands) - edges[:-1]).take(places) + np.arange(edges[-1])
+        first_class, branch, share_row, shift, last = self._steps.take(steps, axis=0).T
+        digits = (symbols - self._firsts.take(bands)).take(places) >> shift
+        above = digits >> 4
+        return Path(places, first_class + above, branch + (digits & (BRANCHES - 1)), share_row * (above == last))
 
-class _Choices(NamedTuple):
-    """For a batch of choices: the symbol's place, the branch taken and its unigram share, weight rows and all odds."""
 
-    places: np.ndarray
-    taken: np.ndarray
-    shares: np.ndarray
-    rows: np.ndarray
-    odds: np.ndarray
+def inertia(uses: np.ndarray, rate: float) -> np.ndarray:
+    """The inverse step size of a row that has met so many examples."""
+    return np.sqrt(uses + BRANCHES) / rate
 
 
 class ClassSoftmax:
@@ -71,58 +88,64 @@ class ClassSoftmax:
     Weights are held as their exponentials, which turns a softmax's sums and exponentials into plain products.
     """
 
-    def __init__(self, weights: np.ndarray, tree: ClassTree, features: Sequence[Sequence[int]]) -> None:
+    def __init__(self, weights: np.ndarray, tree: ClassTree, features: Sequence[Sequence[int]], seed: int = 0) -> None:
         self._tree, self._features = tree, features
         # A fresh array, because numpy scatters several times slower into one that has the type of an unpickled one.
         self._factors = np.exp(weights, out=np.empty(weights.shape, np.float32))
-        self._random = np.random.default_rng(0)
+        self._random = np.random.default_rng(seed)
 
     @property
     def weights(self) -> np.ndarray:
         return np.log(self._factors)
 
-    def log_gain(self, symbols: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """For each symbol, the natural log of its probability in context over its unigram probability."""
-        contexts, gains = self._contexts(symbols, edges), []
-        for batch in (slice(first, first + _BATCH) for first in range(0, len(symbols), _BATCH)):
-            places, taken, shares, _, odds = self._choices(symbols[batch], contexts[:, batch])
+    def log_probabilities(self, symbols: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """For each symbol, the natural log of its probability in its context."""
+        contexts, logs = self._contexts(symbols, edges), []
+        for batch in chunks(len(symbols), _BATCH):
+            places, taken, _, odds = self._choices(symbols[batch], contexts[:, batch])
             own_odds = odds.ravel().take(BRANCHES * np.arange(len(taken)) + taken)
-            gains.append(np.bincount(places, np.log(own_odds / (np.einsum("ij->i", odds) * shares))))
-        return np.concatenate(gains)
+            logs.append(np.bincount(places, np.log(own_odds / np.einsum("ij->i", odds))))
+        return np.concatenate(logs)
 
-    def learn(self, symbols: np.ndarray, edges: np.ndarray, uses: np.ndarray, rate: float) -> None:
+    def learn(
+        self, symbols: np.ndarray, edges: np.ndarray, uses: np.ndarray, curvature: np.ndarray, rate: float
+    ) -> None:
         """Take a gradient step per batch. `uses` counts the examples that each row has met, and slows it down.
 
         The gradient is the branch taken minus the model's expectation. One branch drawn from the model stands
         for the latter, without bias, so that two weights of a row change instead of all. A batch takes symbols
-        from all over the texts, so that no one text pulls the weights its way.
+        from all over the texts, so that no one text pulls the weights its way. `curvature` sums up how sharply
+        the loss bends in each row, which is p (1 - p) for the drawn branch.
         """
         contexts, flat = self._contexts(symbols, edges), self._factors.reshape(-1)
         stride = -(-len(symbols) // _BATCH)
         for first in range(stride):
-            _, taken, _, rows, odds = self._choices(symbols[first::stride], contexts[:, first::stride])
+            _, taken, rows, odds = self._choices(symbols[first::stride], contexts[:, first::stride])
             up_to = odds @ _RUNNING_SUM
             drawn = (up_to >= up_to[:, -1:] * self._random.random((len(odds), 1), np.float32)).argmax(axis=1)
+            likelihood = odds.ravel().take(BRANCHES * np.arange(len(drawn)) + drawn) / up_to[:, -1]
+            np.add.at(curvature, rows.ravel(), np.tile(likelihood * (1 - likelihood), len(rows)))
             before = uses.take(rows)
             np.add.at(uses, rows.ravel(), uses.dtype.type(1))
             after = uses.take(rows)
             # A row that a batch meets many times takes the mean of its gradients at most, never their sum.
-            growth = (1 + 1 / np.maximum(np.sqrt(after + BRANCHES) / rate, after - before)).ravel()
+            growth = 1 + 1 / np.maximum(inertia(np.float32(after), rate), np.float32(after - before)).ravel()
             np.multiply.at(flat, (rows * BRANCHES + taken).ravel(), growth)
             np.divide.at(flat, (rows * BRANCHES + drawn).ravel(), growth)
 
-    def _choices(self, symbols: np.ndarray, contexts: np.ndarray) -> _Choices:
-        places, cells = self._tree.choices(symbols)
-        classes = cells // BRANCHES
+    def _choices(self, symbols: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each choice: its symbol's place, the branch taken, each feature's row of weights, and all odds."""
+        places, classes, taken, share_rows = self._tree.path(symbols)
         rows = (contexts.take(places, axis=1) + classes) & (len(self._factors) - 1)
-        odds = self._tree.shares.take(classes, axis=0)
+        odds = self._tree.shares.take(share_rows, axis=0)
         for feature_rows in rows:
             odds *= self._factors.take(feature_rows, axis=0)
-        return _Choices(places, cells - BRANCHES * classes, self._tree.shares.take(cells), rows, odds)
+        return places, taken, rows, odds
 
     def _contexts(self, symbols: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """Each feature's hash for every symbol. Before the start of a text, a feature sees the symbol 0."""
+        """Each feature's hash for every symbol. Symbols count from 1 here, and 0 stands before the start of a text."""
         n_before = ranges(np.zeros(len(edges) - 1, np.int64), np.diff(edges))
+        symbols = symbols + np.uint64(1)
         earlier = {back: np.roll(symbols, back) * (n_before >= back) for back in set().union(*self._features)}
         contexts = np.empty((len(self._features), len(symbols)), np.uint32)
         for n, distances in enumerate(self._features):

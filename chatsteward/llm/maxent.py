@@ -1,9 +1,10 @@
 """Scoring texts with a hashed maximum-entropy language model of n-gram and skip features.
 
-P(word | context) is P(symbol | context), from `class_softmax`, times the word's share of its symbol's count.
-Training makes one pass over all texts, in rounds (iterative parameter mixing; McDonald et al., 2010). Each task
-takes gradient steps from the round's weights on its own texts. Spark averages the changes block by block, and
-only the table of weights, whose size is a parameter, is ever collected or broadcast.
+Every word of the training texts is predicted from its context, through the classes of `class_softmax`. Training makes
+one pass over shards of a fixed size, which a hash of the rows picks, so the model is the same on any cluster. The
+shards of a round each take gradient steps from the round's weights, and Spark adds up their changes block by block.
+Early rounds have few shards, because weights still move fast then, and more data makes more rounds. Only the table of
+weights, whose size is a parameter, is ever collected or broadcast.
 """
 
 from __future__ import annotations
@@ -11,36 +12,40 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsteward.llm.batches import bounds, from_binary, map_batches, slices, to_binary, to_lists
-from chatsteward.llm.class_softmax import BRANCHES, ClassSoftmax, ClassTree
-from chatsteward.llm.vocabulary import TEXT_BYTES, Vocabulary, build_vocabulary, count_tokens
-from chatsteward.sources.scratch import Scratch, saved
+from chatsteward.llm.batches import SLICE_BYTES, from_binary, map_batches, slices, to_binary
+from chatsteward.llm.class_softmax import BRANCHES, ClassSoftmax, ClassTree, inertia
+from chatsteward.llm.vocabulary import Vocabulary, build_vocabulary, encode_texts
+from chatsteward.sources.scratch import Scratch
 
 _BLOCK_ROWS = 256
-_CHANGE = "block int, change binary, uses binary"
-_SCORED = "doc_id long, n_tokens long, n_known long, base_score double, context_gain double, rare_words array<string>"
+# Half precision is ample for a change, and halves the shuffle.
+_BLOCK_TYPES = {"change": np.float16, "uses": np.float32, "curvature": np.float32}
+_CHANGE = "block int, change binary, uses binary, curvature binary"
+_SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class MaxEnt:
     """`features` are distances to earlier words: here a bigram, a trigram and two skips.
 
-    There are 2 ** `hash_bits` rows of sixteen weights. The `predicted_words` most frequent words are predicted one
-    by one, and the others as a class, within which their counts decide. The counts of `broadcast_words` words are
-    broadcast, and all others are joined. `smoothing` is added to every count.
+    There are 2 ** `hash_bits` rows of sixteen weights. Rounds take 1, 4, 16 and so on shards of `shard_tokens` each,
+    and never more than `max_shards`. `smoothing` is added to every count. The symbols of `broadcast_words` words are
+    broadcast and all others joined, which changes no result.
     """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     hash_bits: int = 18
-    rounds: int = 3
     learning_rate: float = 0.3
-    predicted_words: int = 1 << 14
+    shard_tokens: int = 1 << 22
+    max_shards: int = 1 << 14
     broadcast_words: int = 1 << 18
     smoothing: float = 0.1
 
@@ -48,7 +53,6 @@ class MaxEnt:
 @dataclass(frozen=True)
 class LanguageModel:
     settings: MaxEnt
-    counts: DataFrame
     vocabulary: Vocabulary
     classes: ClassTree
     weights: np.ndarray
@@ -57,20 +61,11 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, settings: MaxEnt = MaxEnt()) -> LanguageModel:
     """Learn from every whole `text` of `docs`, repeated rows included. Without texts, every token is unseen.
 
-    Counts are exact. Weights depend a little on how the texts are partitioned.
+    Counts are exact. Words whose counts tie, or nearly, share a class and take their places in it by code points.
     """
-    if 1 << settings.hash_bits < _BLOCK_ROWS:
-        raise ValueError(f"hash_bits must allow at least {_BLOCK_ROWS} rows")
-    counts = count_tokens(docs)
-    vocabulary = build_vocabulary(counts, settings.broadcast_words, settings.smoothing)
-    classes = ClassTree(vocabulary.symbol_mass, settings.predicted_words)
-    weights = np.zeros((1 << settings.hash_bits, BRANCHES), np.float32)
+    vocabulary = build_vocabulary(docs, settings.smoothing)
     with Scratch(docs.sparkSession) as scratch:
-        dealt = scratch.save(_dealt_symbols(docs, vocabulary, settings.rounds), partition_by="share")
-        for share in range(settings.rounds):
-            texts = dealt.where(F.col("share") == share).select("symbols")
-            weights = weights + _mean_change(texts, weights, classes, settings)
-    return LanguageModel(settings, counts, vocabulary, classes, weights)
+        return _fit(_encoded(docs, vocabulary, settings, scratch), vocabulary, settings)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -79,101 +74,116 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `base_score` is by smoothed unigram counts alone, and `score` by the model. A null or blank text is just the end
     token. Repeated rows and null ids are each returned, and an empty table gives no rows. Other columns are ignored.
     """
-    smoothing = model.vocabulary.smoothing
-    scored = saved(_scored_by_frequent_words(docs, model).withColumn("row", F.monotonically_increasing_id()))
-
-    # Words whose counts were not at hand have been scored as unseen. Those that do have a count gain the difference.
-    gain = F.log10(1 + F.col("n") / smoothing)
-    rare = scored.select("row", F.explode("rare_words").alias("word")).join(model.counts, "word")
-    found = rare.groupBy("row").agg(F.count("*").alias("n_found"), F.sum(gain).alias("gain"))
-    base_score = F.col("base_score") + F.coalesce("gain", F.lit(0.0))
-    return scored.drop("rare_words").join(found, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
-        base_score.alias("base_score"),
-        (base_score + F.col("context_gain")).alias("score"),
-    )
-
-
-def _dealt_symbols(docs: DataFrame, vocabulary: Vocabulary, shares: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], TEXT_BYTES):
-                _, symbols, _, edges = shared.value.tokens(batch["text"][rows])
-                yield pa.record_batch({"symbols": to_binary(symbols, edges), "share": batch["share"][rows]})
+    return _scored(_encoded(docs, model.vocabulary, model.settings, Scratch(docs.sparkSession)), model)
 
-    texts = docs.select("text", F.pmod(F.hash("doc_id"), F.lit(shares)).alias("share"))
-    return map_batches(texts, encode, "symbols binary, share int")
 
+def train_and_score(docs: DataFrame, held_out: Column, settings: MaxEnt = MaxEnt()) -> tuple[LanguageModel, DataFrame]:
+    """Train on the rows whose `doc_id` is not `held_out`, and score all. The texts are encoded once for both."""
+    vocabulary = build_vocabulary(docs.where(~held_out), settings.smoothing)
+    texts = _encoded(docs, vocabulary, settings, Scratch(docs.sparkSession))
+    model = _fit(texts.where(~held_out), vocabulary, settings)
+    return model, _scored(texts, model)
 
-def _mean_change(texts: DataFrame, weights: np.ndarray, classes: ClassTree, settings: MaxEnt) -> np.ndarray:
-    """What the tasks learn from `texts`. In the mean for a row, a task weighs by how often it used that row."""
-    shared = texts.sparkSession.sparkContext.broadcast((weights, classes))
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, tree = shared.value
-        softmax = ClassSoftmax(start, tree, settings.features)
-        uses = np.zeros(len(start), np.float32)
-        for batch in batches:
-            for rows in slices(batch["symbols"]):
-                softmax.learn(*from_binary(batch["symbols"][rows], np.uint16), uses, settings.learning_rate)
-        yield _to_blocks(softmax.weights - start, uses)
+def _encoded(docs: DataFrame, vocabulary: Vocabulary, settings: MaxEnt, results: Scratch) -> DataFrame:
+    """The texts, stored with one file per shard and one folder per `round`."""
+    in_round = F.floor(F.log2(3 * F.col("shard") + 1.5) / 2) + F.expr(f"shard div {settings.max_shards}")
+    with Scratch(docs.sparkSession) as scratch:
+        texts = encode_texts(docs, vocabulary, settings.broadcast_words, settings.shard_tokens, scratch)
+        return results.save(texts.withColumn("round", in_round).sortWithinPartitions("round", "draw"), "round", "zstd")
 
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _to_blocks(*_weighted_mean(batches, 1 << settings.hash_bits))
 
-    means = map_batches(map_batches(texts, learn, _CHANGE).repartition("block"), average, _CHANGE).toArrow()
+def _fit(texts: DataFrame, vocabulary: Vocabulary, settings: MaxEnt) -> LanguageModel:
+    if 1 << settings.hash_bits < _BLOCK_ROWS:
+        raise ValueError(f"hash_bits must allow at least {_BLOCK_ROWS} rows")
+    classes = ClassTree(vocabulary.band_words, vocabulary.band_mass)
+    weights, uses = np.zeros((1 << settings.hash_bits, BRANCHES), np.float32), np.zeros(1 << settings.hash_bits)
+    for (number,) in sorted(texts.select("round").distinct().collect()):
+        change, new_uses = _learned(texts.where(F.col("round") == number), weights, uses, classes, settings)
+        weights, uses = weights + change, uses + new_uses
+    return LanguageModel(settings, vocabulary, classes, weights)
+
+
+def _learned(
+    texts: DataFrame, weights: np.ndarray, uses: np.ndarray, classes: ClassTree, settings: MaxEnt
+) -> tuple[np.ndarray, np.ndarray]:
+    """How the shards of a round change each row of the weights, and how often they use it.
+
+    A shard has moved a row by about its summed gradient over the row's inertia plus the curvature that it met. So the
+    gradients are recovered and summed, and divided by the inertia plus all curvature. For a rare row that adds the
+    shards' steps up, as if one had followed the other, and for a frequent one it takes their mean.
+    """
+    shared, rate = texts.sparkSession.sparkContext.broadcast((weights, uses, classes)), settings.learning_rate
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, earlier_uses, tree = shared.value
+        for shard, portions in groupby(_portions(batches), itemgetter(0)):
+            softmax = ClassSoftmax(start, tree, settings.features, seed=shard)
+            all_uses, curvature = np.add(earlier_uses, 0, out=np.empty(len(start))), np.zeros(len(start), np.float32)
+            for _, symbols in portions:
+                softmax.learn(*from_binary(symbols, tree.dtype), all_uses, curvature, rate)
+            yield _to_blocks(softmax.weights - start, all_uses - earlier_uses, curvature)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        resistance = inertia(shared.value[1], rate)
+        gradients, (all_uses, all_curvature) = np.zeros_like(shared.value[0]), np.zeros((2, len(resistance)))
+        for rows, change, n_uses, curvature in _from_blocks(batches):
+            gradients[rows] += change * (resistance[rows] + curvature)[:, None]
+            all_uses[rows] += n_uses
+            all_curvature[rows] += curvature
+        gradients /= (resistance + all_curvature)[:, None]
+        yield _to_blocks(gradients, all_uses, all_curvature)
+
+    changes = map_batches(texts.select("shard", "symbols"), learn, _CHANGE)
+    combined = map_batches(changes.repartition("block"), combine, _CHANGE).toArrow()
     shared.destroy()
-    return _weighted_mean(iter(means.to_batches()), len(weights))[0]
+    total_change, total_uses = np.zeros_like(weights), np.zeros_like(uses)
+    for rows, change, n_uses, _ in _from_blocks(iter(combined.to_batches())):
+        total_change[rows], total_uses[rows] = change, n_uses
+    return total_change, total_uses
 
 
-def _to_blocks(change: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
-    """The blocks of rows that were used. Half precision is ample for a change, and halves the shuffle."""
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    """Each shard's texts in slices whose bounds do not depend on those of the batches."""
+    pending, size, current = [], 0, None
+    for batch in batches:
+        for shard, symbols in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if pending and (shard != current or size > SLICE_BYTES):
+                yield current, pa.array(pending)
+                pending, size = [], 0
+            pending.append(symbols)
+            size, current = size + len(symbols), shard
+    if pending:
+        yield current, pa.array(pending)
+
+
+def _to_blocks(change: np.ndarray, uses: np.ndarray, curvature: np.ndarray) -> pa.RecordBatch:
+    """The blocks of rows that were used."""
     used = np.flatnonzero(uses.reshape(-1, _BLOCK_ROWS).any(axis=1))
     columns = {"block": used.astype(np.int32)}
-    for name, values, dtype in (("change", change, np.float16), ("uses", uses, np.float32)):
+    for values, (name, dtype) in zip((change, uses, curvature), _BLOCK_TYPES.items(), strict=True):
         blocks = values.reshape(len(uses) // _BLOCK_ROWS, -1)[used].astype(dtype)
         columns[name] = to_binary(blocks.ravel(), blocks.shape[1] * np.arange(len(used) + 1))
     return pa.record_batch(columns)
 
 
-def _weighted_mean(batches: Iterator[pa.RecordBatch], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean change and the total uses of every row. Blocks are added as they arrive, from any number of tasks."""
-    total, uses = np.zeros((n_rows, BRANCHES), np.float32), np.zeros(n_rows)
+def _from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     for batch in batches:
         for block in batch.to_struct_array():
-            rows = slice(block["block"].as_py() * _BLOCK_ROWS, (block["block"].as_py() + 1) * _BLOCK_ROWS)
-            weight = np.frombuffer(block["uses"].as_buffer(), np.float32)
-            change = np.frombuffer(block["change"].as_buffer(), np.float16).reshape(-1, BRANCHES)
-            total[rows] += change * weight[:, None]
-            uses[rows] += weight
-    used = uses > 0
-    total[used] /= uses[used, None]
-    return total, uses
+            first = block["block"].as_py() * _BLOCK_ROWS
+            change, *totals = (np.frombuffer(block[name].as_buffer(), dtype) for name, dtype in _BLOCK_TYPES.items())
+            yield slice(first, first + _BLOCK_ROWS), change.reshape(-1, BRANCHES), *totals
 
 
-def _scored_by_frequent_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    trained = ClassSoftmax(model.weights, model.classes, model.settings.features)
-    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, trained))
+def _scored(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    trained, dtype = ClassSoftmax(model.weights, model.classes, model.settings.features), model.classes.dtype
+    shared = texts.sparkSession.sparkContext.broadcast(trained)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, softmax = shared.value
         for batch in batches:
-            for rows in slices(batch["text"], TEXT_BYTES):
-                words, symbols, counts, edges = vocabulary.tokens(batch["text"][rows])
-                unigram = np.log10((np.maximum(counts, 0) + vocabulary.smoothing) / vocabulary.total_mass)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows],
-                        "n_tokens": np.diff(edges),
-                        "n_known": np.diff(bounds(counts > 0)[edges]),
-                        "base_score": np.add.reduceat(unigram, edges[:-1]),
-                        "context_gain": np.add.reduceat(softmax.log_gain(symbols, edges), edges[:-1]) / math.log(10),
-                        "rare_words": to_lists(words.filter(counts < 0), bounds(counts < 0)[edges]),
-                    }
-                )
-
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), score, _SCORED)
+            for part in (batch[rows] for rows in slices(batch["symbols"])):
+                symbols, edges = from_binary(part["symbols"], dtype)
+                scores = np.add.reduceat(shared.value.log_probabilities(symbols, edges), edges[:-1]) / math.log(10)
+                yield part.drop_columns("symbols").append_column("score", pa.array(scores))
+
+    return map_batches(texts.select("doc_id", "n_tokens", "n_known", "base_score", "symbols"), score, _SCORED)

@@ -16,7 +16,7 @@ from chatsteward.llm.cotraining import score_quality, train_quality_model
 from chatsteward.llm.decontamination import find_contamination
 from chatsteward.llm.host_rules import REPETITIVE, TOO_SHORT, apply_host_rules
 from chatsteward.llm.language import identify_languages, learn_dictionaries
-from chatsteward.llm.maxent import score_texts, train_language_model
+from chatsteward.llm.maxent import train_and_score
 from chatsteward.llm.packing import pack_sequences, pieces_of
 from chatsteward.llm.pii.kinds import KINDS
 from chatsteward.llm.pii.label_model import train_span_classifier
@@ -45,9 +45,9 @@ def cotrained_quality(spark: SparkSession, source: str) -> DataFrame:
 def maxent_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's log10 probability by unigram counts and by the language model, with a tenth held out."""
     docs, held_out = corpus_table(spark, source), in_fold(0, 10)
-    model = train_language_model(docs.where(~held_out))
+    model, scored = train_and_score(docs, held_out)
     train_tokens = F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select(
+    return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -1,7 +1,8 @@
 """Exact word counts of a corpus, and its texts as sequences of the symbols that a language model predicts.
 
-The counts stay a table, however many words there are. Only the most frequent words are sent to the executors.
-The first of those have a symbol each; all other words share the remaining symbols by a hash.
+Every distinct token has a symbol of its own: its place when tokens are sorted by their band of counts, from the
+highest, and then by code points. Symbols and counts stay a table, however many there are. Those of the first words are
+sent to the executors, and all others are joined, which gives the same result.
 """
 
 from __future__ import annotations
@@ -10,8 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import repeat
-from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,59 +18,67 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsteward.llm.batches import bounds, map_batches, slices
-from chatsteward.sources.scratch import saved
+from chatsteward.llm.batches import bounds, from_binary, map_batches, slices, to_binary, to_lists
+from chatsteward.operators.joins import union_all
+from chatsteward.operators.ranking import with_position
+from chatsteward.sources.scratch import Scratch
 
-SYMBOLS = 1 << 16
-# Texts are split this many bytes at a time. The more there are, the fewer of their words are distinct.
-TEXT_BYTES = 1 << 21
 # The token that ends every text. No word is empty.
 END = ""
-_SHARED_SYMBOLS = 1 << 12
-_OWN_SYMBOLS = SYMBOLS - _SHARED_SYMBOLS
-
-
-class Tokens(NamedTuple):
-    """Several texts end to end: the tokens, their symbols, their counts (-1 if not at hand) and each text's bounds."""
-
-    words: pa.Array
-    symbols: np.ndarray
-    counts: np.ndarray
-    edges: np.ndarray
+# Texts are split this many bytes at a time. The more there are, the fewer of their words are distinct.
+_TEXT_BYTES = 1 << 21
+# Counts within a band differ by under 5%, and there are a thousand bands at most.
+_BANDS_PER_DOUBLING = 16
+_LONGEST_BROADCAST_WORD = 64
+_DRAFT = "doc_id long, draw long, n_tokens long, n_known long, base_score double, symbols binary, others array<string>"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The end token and the most frequent words with their counts, and the smoothed count of each symbol.
+    """The `table` of each `word` with its count `n` and its `symbol`, and the number of words and tokens in each band.
 
-    Smoothing adds to the count of every token seen, and of one more that stands for all unseen words. An unseen
-    word has its hashed symbol like any rare word, so that allowance is spread over the shared symbols.
+    Smoothing adds to the count of every token seen, and of one more, the last symbol, that stands for all unseen words.
     """
 
-    words: list[bytes]
-    counts: np.ndarray
-    symbol_mass: np.ndarray
-    n_tokens: int
-    n_distinct: int
+    table: DataFrame
+    band_words: np.ndarray
+    band_tokens: np.ndarray
     smoothing: float
 
     @property
-    def total_mass(self) -> float:
-        return self.n_tokens + self.smoothing * (self.n_distinct + 1)
+    def n_tokens(self) -> int:
+        return int(self.band_tokens.sum())
+
+    @property
+    def unseen(self) -> int:
+        return int(self.band_words.sum()) - 1
+
+    @property
+    def band_mass(self) -> np.ndarray:
+        return self.band_tokens + self.smoothing * self.band_words
+
+    @property
+    def dtype(self) -> np.dtype:
+        return np.min_scalar_type(self.unseen)
+
+
+@dataclass(frozen=True)
+class _WordsAtHand:
+    """Some words with their symbols and counts. One more entry of those serves for all other words."""
+
+    words: list[bytes]
+    symbols: np.ndarray
+    counts: np.ndarray
 
     @cached_property
-    def _ranks(self) -> dict[bytes, int]:
-        return {word: rank for rank, word in enumerate(self.words)}
+    def _places(self) -> dict[bytes, int]:
+        return {word: place for place, word in enumerate(self.words)}
 
-    def tokens(self, texts: pa.Array) -> Tokens:
-        words, edges = split_tokens(texts)
-        encoded = words.dictionary_encode()
+    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = tokens.dictionary_encode()
         distinct, which = encoded.dictionary.cast(pa.binary()).to_numpy(False), encoded.indices.to_numpy()
-        ranks = np.fromiter(map(self._ranks.get, distinct, repeat(-1)), np.int64, len(distinct))
-        counts = np.where(ranks < 0, -1, self.counts[ranks])
-        sharing = (ranks < 0) | (ranks >= _OWN_SYMBOLS)
-        ranks[sharing] = _OWN_SYMBOLS + np.fromiter(map(crc32, distinct[sharing]), np.int64) % _SHARED_SYMBOLS
-        return Tokens(words, ranks.astype(np.uint16)[which], counts[which], edges)
+        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int64, len(distinct))
+        return self.symbols[places][which], self.counts[places][which]
 
 
 def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -83,40 +90,90 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split.flatten(), bounds(split.value_lengths().to_numpy())
 
 
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """Every distinct token of `text` as `word`, with its count `n`. Counts are summed before they are shuffled."""
+def build_vocabulary(docs: DataFrame, smoothing: float) -> Vocabulary:
+    """Count every token of every `text`. Counts are summed before they are shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"], TEXT_BYTES):
+            for rows in slices(batch["text"], _TEXT_BYTES):
                 yield pa.record_batch(split_tokens(batch["text"][rows])[0].value_counts().flatten(), ["word", "n"])
 
-    partial = map_batches(docs.select("text"), count, "word string, n long")
-    return saved(partial.groupBy("word").agg(F.sum("n").alias("n")))
-
-
-def build_vocabulary(counts: DataFrame, size: int, smoothing: float, longest_word: int = 64) -> Vocabulary:
-    """The `size` most frequent words of at most `longest_word` bytes, which bounds what is broadcast."""
-    totals = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == END, F.col("n")))).first()
-    n_tokens, n_distinct, n_ends = (figure or 0 for figure in totals)
-    eligible = counts.where(F.octet_length("word").between(1, longest_word))
-    # The histogram of counts says which words can make the cut, so that tasks need not each offer `size` of them.
-    bands = eligible.groupBy(F.floor(16 * F.log2("n")).alias("band")).agg(F.min("n"), F.count("*")).drop("band")
-    histogram = np.array(sorted(bands.collect(), reverse=True), np.int64).reshape(-1, 2)
-    least = int(histogram[bounds(histogram[:, 1])[:-1] < size, 0].min(initial=n_tokens))
-    frequent = eligible.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(size).toArrow()
-    words = [END.encode(), *frequent["word"].cast(pa.binary()).to_pylist()]
-    frequencies = np.concatenate([[n_ends], frequent["n"].to_numpy()])
-
-    # All tokens are summed by their hash, and those with a symbol of their own are then taken out again.
-    shared = np.zeros((_SHARED_SYMBOLS, 2), np.int64)
-    hashed = F.crc32(F.col("word").cast("binary")) % _SHARED_SYMBOLS
-    for symbol, *totals in counts.groupBy(hashed).agg(F.sum("n"), F.count("*")).collect():
-        shared[symbol] = totals
-    own = frequencies[:_OWN_SYMBOLS]
-    own_hashes = [crc32(word) % _SHARED_SYMBOLS for word in words[:_OWN_SYMBOLS]]
-    np.subtract.at(shared, own_hashes, np.column_stack([own, own > 0]))
-    mass = np.zeros(SYMBOLS)
-    mass[: len(own)] = own + smoothing
-    mass[_OWN_SYMBOLS:] = shared[:, 0] + smoothing * (shared[:, 1] + 1 / _SHARED_SYMBOLS)
-    return Vocabulary(words, frequencies, mass, n_tokens, n_distinct, smoothing)
+    band = -F.floor(_BANDS_PER_DOUBLING * F.log2("n"))
+    with Scratch(docs.sparkSession) as scratch:
+        partial = map_batches(docs.select("text"), count, "word string, n long")
+        table = with_position(scratch.save(partial.groupBy("word").agg(F.sum("n").alias("n"))), [band, "word"])
+    bands = sorted(table.groupBy(band).agg(F.count("*"), F.sum("n")).collect())
+    _, words, tokens = np.array([*bands, (0, 1, 0)], np.int64).T
+    return Vocabulary(table.selectExpr("word", "n", "position - 1 AS symbol"), words, tokens, smoothing)
+
+
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int, shard_tokens: int, scratch: Scratch
+) -> DataFrame:
+    """Per row: doc_id, n_tokens, n_known, the log10 probability by counts as `base_score`, and the text as `symbols`.
+
+    A hash of each row, its `draw`, deals it to a `shard` of about `shard_tokens`. Each partition is one shard, however
+    `docs` were partitioned. The result reads a table in `scratch`.
+    """
+    drafts = _drafts(docs, vocabulary, broadcast_words).withColumn("row", F.monotonically_increasing_id())
+    drafts = scratch.save(drafts, compression="zstd")
+    n_shards = -(-(drafts.agg(F.sum("n_tokens")).first()[0] or 1) // shard_tokens)
+    dtype, unseen = vocabulary.dtype, vocabulary.unseen
+
+    # Words that were not at hand have been taken for unseen. Those that the table has get their symbol and count now.
+    others = drafts.select("row", "draw", F.posexplode("others").alias("place", "word")).join(vocabulary.table, "word")
+    gain = F.log10(1 + F.col("n") / vocabulary.smoothing).alias("base_score")
+    found = others.select("row", "draw", F.struct("place", "symbol").alias("found"), F.lit(1).alias("n_known"), gain)
+    texts = (
+        union_all([drafts.drop("others"), found])
+        .withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+        .repartitionById(n_shards, "shard")
+        .groupBy("shard", "draw", "row")
+        .agg(
+            *(F.max(name).alias(name) for name in ("doc_id", "n_tokens", "symbols")),
+            *(F.sum(name).alias(name) for name in ("n_known", "base_score")),
+            F.collect_list("found").alias("found"),
+        )
+        .drop("row")
+    )
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch[rows] for rows in slices(batch["symbols"])):
+                symbols, edges = from_binary(part["symbols"], dtype)
+                symbols, gaps, found = symbols.copy(), np.flatnonzero(symbols == unseen), part["found"].flatten()
+                first_gaps = np.repeat(np.searchsorted(gaps, edges[:-1]), part["found"].value_lengths())
+                symbols[gaps[first_gaps + found.field("place").to_numpy()]] = found.field("symbol").to_numpy()
+                yield part.drop_columns(["symbols", "found"]).append_column("symbols", to_binary(symbols, edges))
+
+    return map_batches(texts, complete, f"{texts.drop('symbols', 'found').schema.toNullable().toDDL()}, symbols binary")
+
+
+def _drafts(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int) -> DataFrame:
+    """The texts as far as the broadcast words tell, each with its `others` in order."""
+    is_at_hand = (F.col("symbol") < broadcast_words) & (F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+    first = vocabulary.table.where(is_at_hand).toArrow()
+    symbols = np.append(first["symbol"].to_numpy(), vocabulary.unseen).astype(vocabulary.dtype)
+    at_hand = _WordsAtHand(first["word"].cast(pa.binary()).to_pylist(), symbols, np.append(first["n"].to_numpy(), 0))
+    shared = docs.sparkSession.sparkContext.broadcast(at_hand)
+    smoothing, total_mass = vocabulary.smoothing, vocabulary.band_mass.sum()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch[rows] for rows in slices(batch["text"], _TEXT_BYTES)):
+                tokens, edges = split_tokens(part["text"])
+                symbols, counts = shared.value.look_up(tokens)
+                yield pa.record_batch(
+                    {
+                        "doc_id": part["doc_id"],
+                        "draw": part["draw"],
+                        "n_tokens": np.diff(edges),
+                        "n_known": np.diff(bounds(counts > 0)[edges]),
+                        "base_score": np.add.reduceat(np.log10((counts + smoothing) / total_mass), edges[:-1]),
+                        "symbols": to_binary(symbols, edges),
+                        "others": to_lists(tokens.filter(counts == 0), bounds(counts == 0)[edges]),
+                    }
+                )
+
+    draw = F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.monotonically_increasing_id()), "text")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), draw.alias("draw"), "text"), encode, _DRAFT)

@@ -1,17 +1,19 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from chatsteward.llm.class_softmax import ClassSoftmax
-from chatsteward.llm.maxent import MaxEnt, score_texts, train_language_model
-from chatsteward.llm.queries import maxent_scores
+from chatsteward.llm.class_softmax import ClassSoftmax, ClassTree
+from chatsteward.llm.columns import in_fold
+from chatsteward.llm.maxent import MaxEnt, score_texts, train_and_score, train_language_model
+from chatsteward.llm.queries import corpus_table, maxent_scores
 from tests.llm.support import ODD_ROWS, documents, lowered_words, prose
 
 # So few words are at hand that most counts have to come from the join.
-SMALL = MaxEnt(hash_bits=14, rounds=2, predicted_words=100, broadcast_words=200)
+SMALL = MaxEnt(hash_bits=14, shard_tokens=25_000, broadcast_words=200)
 
 
 def patterned(seed, matched=True):
@@ -32,7 +34,7 @@ def model(spark):
 def test_counts_and_unigram_scores_are_exact(spark, model):
     counts = Counter(token for _, text in TRAINING for token in [*lowered_words(text), None])
     mass = counts.total() + 0.1 * (len(counts) + 1)
-    assert (model.vocabulary.n_tokens, model.vocabulary.symbol_mass.sum()) == (counts.total(), pytest.approx(mass))
+    assert (model.vocabulary.n_tokens, model.vocabulary.band_mass.sum()) == (counts.total(), pytest.approx(mass))
 
     rows = [(1, patterned(-1)), (2, prose(5, 300) + " NEVER seen"), *ODD_ROWS]
     wanted = []
@@ -44,14 +46,52 @@ def test_counts_and_unigram_scores_are_exact(spark, model):
     assert all(-math.inf < row[4] < 0 for row in found)
 
 
-def test_probabilities_in_a_context_sum_to_one(model):
-    mass = model.vocabulary.symbol_mass
-    possible = np.flatnonzero(mass)
-    texts = np.column_stack([np.tile([3, 1, 2], (len(possible), 1)), possible]).astype(np.uint16)
+def test_every_word_has_a_symbol_and_equal_counts_go_by_code_points(model):
+    table = sorted(model.vocabulary.table.collect(), key=lambda row: row.symbol)
+    assert {row.word for row in table} == {"", *(word for _, text in TRAINING for word in lowered_words(text))}
+    assert [row.symbol for row in table] == list(range(model.vocabulary.unseen))
+    seen_once = [row.word for row in table if row.n == 1]
+    assert seen_once == sorted(seen_once) == [row.word for row in table[-len(seen_once) :]]
+
+
+def test_probabilities_sum_to_one_and_context_tells_even_the_rarest_words_apart(model):
+    symbols = np.arange(model.vocabulary.unseen + 1)
+    texts = np.column_stack([np.tile([3, 1, 2], (len(symbols), 1)), symbols]).astype(model.classes.dtype)
     softmax = ClassSoftmax(model.weights, model.classes, SMALL.features)
-    gain = softmax.log_gain(texts.ravel(), 4 * np.arange(len(possible) + 1))[3::4]
-    assert np.abs(gain).max() > 0.5
-    assert np.exp(gain) @ mass[possible] / mass.sum() == pytest.approx(1, abs=1e-5)
+    logs = softmax.log_probabilities(texts.ravel(), 4 * np.arange(len(symbols) + 1))[3::4]
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
+    assert len(set(logs[-500:].tolist())) > 450
+
+
+def test_without_weights_the_words_of_a_band_share_its_mass_equally():
+    sizes, mass = np.array([1, 2, 16, 17, 300, *[1] * 20, 4097]), np.arange(1.0, 27)
+    softmax = ClassSoftmax(np.zeros((256, 16)), ClassTree(sizes, mass), SMALL.features)
+    logs = softmax.log_probabilities(np.arange(sizes.sum(), dtype=np.uint16), np.array([0, sizes.sum()]))
+    assert np.exp(logs) == pytest.approx(np.repeat(mass / sizes, sizes) / mass.sum(), rel=1e-5)
+
+
+def test_a_plain_loop_over_the_weights_gives_the_score(spark, model):
+    known = dict(model.vocabulary.table.select("word", "symbol").collect())
+
+    def row(feature, history):
+        hashed = feature + 1
+        for back in SMALL.features[feature]:
+            earlier = history[-back] + 1 if back <= len(history) else 0
+            hashed = (hashed * 0xBF58476D1CE4E5B9 + earlier) * 0x9E3779B97F4A7C15 % (1 << 64)
+        return hashed >> (64 - SMALL.hash_bits)
+
+    def score(text):
+        symbols, total = [known.get(word, len(known)) for word in [*lowered_words(text), ""]], 0
+        for n, symbol in enumerate(symbols):
+            for _, node, taken, shares in zip(*model.classes.path(np.array([symbol])), strict=True):
+                rows = [(row(feature, symbols[:n]) + node) % len(model.weights) for feature in range(4)]
+                odds = model.classes.shares[shares] * np.exp(sum(model.weights[rows]))
+                total += math.log10(odds[taken] / sum(odds))
+        return total
+
+    texts = [patterned(-2), prose(-1, 200) + " never-seen " + "w" * 20_000, None]
+    found = sorted(score_texts(documents(spark, list(enumerate(texts))), model).collect())
+    assert [row.score for row in found] == pytest.approx(list(map(score, texts)), rel=1e-5)
 
 
 def test_skip_features_see_past_a_word(spark, model):
@@ -60,9 +100,19 @@ def test_skip_features_see_past_a_word(spark, model):
     assert matched > 40 and matched > broken + 15
 
 
-def test_held_out_text_is_likelier_than_by_unigrams(spark, small):
+def test_held_out_text_is_likelier_than_by_unigrams_however_training_is_spread(spark, small):
+    def perplexity(rows):
+        return 10 ** -(sum(row.score for row in rows) / sum(row.n_tokens for row in rows))
+
+    def in_sixteen_shards(partitions):
+        docs = corpus_table(spark, small).repartition(partitions)
+        _, scored = train_and_score(docs, in_fold(0, 10), replace(MaxEnt(), shard_tokens=rows[0].train_tokens // 14))
+        return perplexity(scored.where(in_fold(0, 10)).collect())
+
     rows = maxent_scores(spark, small).where("held_out").collect()
     assert sum(row.score > row.base_score for row in rows) > 0.9 * len(rows) > 50
+    spread = in_sixteen_shards(16)
+    assert spread == pytest.approx(in_sixteen_shards(1), rel=1e-3) and spread < 1.05 * perplexity(rows)
 
 
 def test_nothing_to_learn_from_or_to_score(spark):
