@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chatsteward.llm.batches import bounds, map_batches, ranges, slices, to_binary, to_lists
 from chatsteward.llm.columns import or_empty, row_key
+from chatsteward.llm.sentences import sentence_ends
 from chatsteward.llm.shards import plan_shards
 from chatsteward.llm.tokens import Encoder, encoder, read_tokenizer
 
@@ -26,7 +27,7 @@ _SEQUENCE = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{
 class Packing:
     """Penalties are in tokens of padding that it is worth to avoid such a cut; between documents it is free.
 
-    Every `fallback_stride` tokens a sentence may be cut too, so that one longer than `window` still fits.
+    Only a sentence longer than `window` is cut inside, at some multiple of `fallback_stride` tokens.
     A task packs a shard of `shard_bytes` of text. It solves about `run_tokens` at a time, which bounds its
     memory, and leaves one part-filled sequence at the end of each such run.
     """
@@ -108,7 +109,8 @@ def best_cuts(places: list[int], penalties: list[int], window: int) -> list[int]
 def _documents(batches: Iterable[pa.RecordBatch], tokenizer: Encoder, end_id: int) -> Iterator[_Document]:
     for batch in batches:
         for rows in slices(batch["text"]):
-            ids, edges, stops = tokenizer.encode(batch["text"][rows], end_id)
+            texts = batch["text"][rows]
+            ids, edges, stops = tokenizer.encode(texts, end_id, sentence_ends(texts))
             stop_edges = np.searchsorted(stops, edges)
             for n, doc_id in enumerate(batch["doc_id"][rows].to_pylist()):
                 own_stops = stops[stop_edges[n] : stop_edges[n + 1]] - edges[n]
@@ -131,11 +133,17 @@ def _pack_run(run: list[_Document], first_id: int, packing: Packing) -> pa.Recor
     doc_tokens = np.array([len(document.ids) for document in run])
     edges = bounds(doc_tokens)
     penalty = np.full(edges[-1] + 1, -1, np.int32)
-    penalty[:: min(packing.fallback_stride, packing.window)] = packing.mid_sentence_penalty
     stops = [document.sentence_ends + start for document, start in zip(run, edges[:-1], strict=True)]
     penalty[np.concatenate(stops)] = packing.sentence_penalty
     penalty[edges] = 0
     places = np.flatnonzero(penalty >= 0)
+    for too_long in np.flatnonzero(np.diff(places) > packing.window).tolist():
+        start, end = places[too_long : too_long + 2]
+        # A last sentence that fills a window exactly is only parted from its end id.
+        fits = end - start - 1 == packing.window and penalty[end] == 0
+        stride = packing.window if fits else min(packing.fallback_stride, packing.window)
+        penalty[start + stride : end : stride] = packing.mid_sentence_penalty
+    places = np.flatnonzero(penalty >= 0)
     cuts = np.array(best_cuts(places.tolist(), penalty[places].tolist(), packing.window))
 
     piece_edges = np.union1d(cuts, edges)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Sequence
 from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
@@ -23,11 +24,11 @@ _PROBE = "It's 3.14, isn't it?  Two  spaces.\n\nNew line;\tcafé: naïve! (x)...
 
 
 class Encoded(NamedTuple):
-    """The ids of several texts end to end, the bounds of each text, and where sentences end within texts."""
+    """The ids of several texts end to end, the bounds of each text, and how many ids lie before some marks."""
 
     ids: np.ndarray
     edges: np.ndarray
-    sentence_ends: np.ndarray
+    marks: np.ndarray
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -61,15 +62,20 @@ class Encoder:
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
         self._word_bytes = _word_bytes(self._tokenizer)
+        self._ends_word = _letter_endings(self._tokenizer)
         self._known = WordTable(self._ask, self.dtype)
         self._in_pieces = True
         if self.encode(pa.array([_PROBE]), 0).ids[:-1].tolist() != self._ids(_PROBE):
             self._known, self._in_pieces = WordTable(self._ask_alone, self.dtype), False
 
-    def encode(self, texts: pa.Array, end_id: int) -> Encoded:
-        """Each text's ids followed by `end_id`. A null text is empty."""
+    def encode(self, texts: pa.Array, end_id: int, marks: Sequence[int] = ()) -> Encoded:
+        """Each text's ids followed by `end_id`. A null text is empty.
+
+        `marks` are ascending places between characters, in bytes of the texts end to end. One that lies within a token
+        is moved to that token's end.
+        """
         data, text_edges = from_binary(texts)
-        cuts, ends_sentence = _cuts(data if self._in_pieces else data[:0])
+        cuts = _cuts(data if self._in_pieces else data[:0], self._ends_word)
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[cuts] = is_edge[text_edges] = True
         piece_edges = np.flatnonzero(is_edge)
@@ -82,9 +88,18 @@ class Encoder:
 
         ids_before = bounds(lengths)
         edges = ids_before[np.searchsorted(piece_edges, text_edges)]
-        stops = cuts[ends_sentence]
-        stops = ids_before[np.searchsorted(piece_edges, stops)] + np.searchsorted(text_edges[1:], stops, "right")
-        return Encoded(np.insert(ids, edges[1:], end_id), edges + np.arange(len(edges)), stops)
+        marks = np.asarray(marks, np.int64)
+        in_piece = np.searchsorted(piece_edges, marks, "right") - 1
+        at_marks = ids_before[in_piece] + np.searchsorted(text_edges[1:], marks, "right")
+        for piece in np.unique(in_piece[piece_edges[in_piece] != marks]).tolist():
+            own, (start, end) = slice(*np.searchsorted(in_piece, [piece, piece + 1])), piece_edges[piece : piece + 2]
+            at_marks[own] += self._ids_before(data[start:end], marks[own] - start)
+        return Encoded(np.insert(ids, edges[1:], end_id), edges + np.arange(len(edges)), at_marks)
+
+    def _ids_before(self, piece: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        """For marks within a piece, the tokenizer has to say at which character each of its tokens starts."""
+        offsets = self._tokenizer.encode(piece.tobytes().decode(), add_special_tokens=False).offsets
+        return np.searchsorted([start for start, _ in offsets], bounds(piece & 0xC0 != 0x80)[marks])
 
     def _ask(self, pieces: pa.Array) -> pa.Array:
         is_plain = pc.match_substring_regex(pieces.cast(pa.string()), _PLAIN_WORD).to_numpy(False)
@@ -122,24 +137,25 @@ def _byte_set(characters: str) -> np.ndarray:
     return np.isin(np.arange(256), list(characters.encode()))
 
 
-def _letter_endings() -> np.ndarray:
-    """By the last two bytes of some UTF-8, whether it ends with a letter of one or two bytes."""
+def _letter_endings(tokenizer: Tokenizer) -> np.ndarray:
+    """By the last two bytes of some UTF-8, whether it ends with a letter of one or two bytes that stays one.
+
+    A normaliser may make a letter end in a combining mark, as lower case does to İ, and that would join punctuation.
+    """
     table = np.tile(_byte_set(string.ascii_letters), (256, 1))
+    normalised = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
     for letter in filter(str.isalpha, map(chr, range(0x80, 0x800))):
-        table[tuple(letter.encode())] = True
+        table[tuple(letter.encode())] = normalised(letter)[-1:].isalpha()
     return table
 
 
-_ENDS_WITH_LETTER = _letter_endings()
 _VISIBLE = _byte_set(string.digits + string.punctuation)
 _SPACE = _byte_set(" \n")
 _SPACE_OR_MARK = _byte_set(" \n.,;:!?")
-_FULL_STOP = _byte_set(".!?")
 
 
-def _cuts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places at which UTF-8 can be cut without changing its tokens, and whether a sentence ends at each."""
+def _cuts(data: np.ndarray, ends_word: np.ndarray) -> np.ndarray:
+    """The places at which UTF-8 can be cut without changing its tokens."""
     at = np.flatnonzero(_SPACE_OR_MARK[data[2:]]) + 2
-    before, after = data[at - 1], data[at]
-    safe = _ENDS_WITH_LETTER[data[at - 2], before] | _VISIBLE[before] & _SPACE[after]
-    return at[safe], (_FULL_STOP[before] | (after == ord("\n")))[safe]
+    before = data[at - 1]
+    return at[ends_word[data[at - 2], before] | _VISIBLE[before] & _SPACE[data[at]]]

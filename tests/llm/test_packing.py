@@ -72,5 +72,13 @@ def test_cuts_fall_between_sentences_and_the_rest_is_padding(spark):
     assert np.frombuffer(sequences[1].ids, "<u4")[2:].tolist() == [1, 9, 9, 9, 9]
 
 
+def test_only_a_sentence_longer_than_the_window_is_cut_inside(spark):
+    lengths = [300, 250, 511, 512, 130, 1500, 400, 90, 512]
+    packed = pieces_of(pack(spark, [(1, " ".join("word " * (length - 1) + "。" for length in lengths))])).collect()
+    ends = list(accumulate(lengths, initial=0))
+    inside = [piece.start for piece in packed if piece.start not in ends]
+    assert inside and all(ends[5] < start < ends[6] for start in inside)
+
+
 def test_no_documents_give_no_sequences(spark):
     assert pack(spark, []).collect() == []

@@ -7,9 +7,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from chatsteward.llm.queries import FILE_TOKENIZER, PACKING_TOKENIZER
+from chatsteward.llm.sentences import sentence_ends
 from chatsteward.llm.tokens import Encoder, read_tokenizer, tokenizer_path
 
-CHARACTERS = "ab Z9.,!?;:'\n\t\r×éΣ中😀\u0301\u00a0\u0085\u2028\u3000\ufdd0"
+CHARACTERS = "ab Z9.,!?;:'\n\t\r×éİΣ中😀\u0301\u00a0\u0085\u2028\u3000\ufdd0"
 FRAGMENTS = st.sampled_from([*CHARACTERS, "  ", "'s", "<|endoftext|>"])
 TEXTS = st.lists(st.none() | st.text() | st.lists(FRAGMENTS, max_size=30).map("".join), min_size=1, max_size=4)
 
@@ -36,7 +37,27 @@ def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     assert ids[:-1].tolist() == Tokenizer.from_str(json.dumps(definition)).encode(text).ids
 
 
-def test_sentences_end_after_a_full_stop_or_at_a_line_break():
-    texts = pa.array(["one two. three\nfour, five", "six! seven"])
-    encoded = Encoder(read_tokenizer(tokenizer_path(PACKING_TOKENIZER))).encode(texts, 1)
-    assert (encoded.edges.tolist(), encoded.sentence_ends.tolist()) == ([0, 8, 12], [3, 4, 10])
+@pytest.mark.parametrize("name", [FILE_TOKENIZER, PACKING_TOKENIZER])
+def test_no_character_before_any_cut_changes_the_ids(name):
+    texts = ["TAKSİ. Geldi", *(f"ab{chr(point)}{cut}cd" for point in range(0x800) for cut in " \n.,;:!?")]
+    ids = Encoder(read_tokenizer(tokenizer_path(name))).encode(pa.array(texts), 7).ids
+    whole = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
+    assert ids.tolist() == [token for text in whole for token in [*text.ids, 7]]
+
+
+def test_sentences_end_at_their_stops_in_any_script_or_with_their_line():
+    sentences = [
+        ["one two.", " three", " \n\nfour, 3.5 five. "],
+        [""],
+        ["\n six?!", " “seven.”", " (eight…)", " nine"],
+        ["中文。", "「再见！」", "好。"],
+        ["नमस्ते।", " धन्यवाद"],
+    ]
+    texts, name = pa.array([None, *map("".join, sentences)]), tokenizer_path(PACKING_TOKENIZER)
+    _, edges, marks = Encoder(read_tokenizer(name)).encode(texts, 1, sentence_ends(texts))
+    tokenizer = Tokenizer.from_file(name)
+    assert marks.tolist() == [
+        start + len(tokenizer.encode("".join(own[:n]), add_special_tokens=False))
+        for own, start in zip(sentences, edges[1:], strict=False)
+        for n in range(1, len(own))
+    ]
