@@ -4,7 +4,7 @@ One logistic model reads a document's content, another its page metadata. In eac
 unlabelled document, and each passes some that it is sure of to the other as training data. Both are calibrated
 on true labels that neither was trained on, and so is the way their log-odds are added up.
 
-The texts are read once for training. All rounds work on a stored table of some sixty numbers per document.
+The texts are read once for training. All rounds work on a stored table of some two hundred numbers per document.
 """
 
 from __future__ import annotations
@@ -19,27 +19,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsteward.llm.batches import map_batches, sliced_udf, slices, to_lists
-from chatsteward.llm.groups import slot_sample
+from chatsteward.llm.batches import from_binary, map_batches, sliced_udf, slices, to_binary
+from chatsteward.llm.groups import lowest_draws
 from chatsteward.llm.logistic import fit_logistic, logit, sigmoid
-from chatsteward.llm.page_views import BUCKETS, WIDTHS, describe, page_buckets
+from chatsteward.llm.page_views import BUCKETS, CONTENT_WIDTH, WORD_BUCKETS, Hosts, describe_texts, page_record
 from chatsteward.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+VIEWS = ("content", "metadata")
 _TEACHER_OF = {"content": "metadata", "metadata": "content"}
-_FEATURES = "draw long, buckets array<int>, content array<float>, metadata array<float>"
+_FEATURES = "draw long, host int, language int, size double, content binary"
 _SCORES = "content_score double, metadata_score double, score double"
 _CALIBRATION_EVERY = 4
 _RIDGE, _BUCKET_RIDGE, _CALIBRATION_RIDGE = 1.0, 10.0, 4.0
 _LEAST_SPREAD = 0.05
+# Hashed words are many and each says little, so they are scaled down, which holds their weights back.
+_WORD_SCALE = 0.1
 
 
 @dataclass(frozen=True)
 class CoTraining:
     """The models are fitted on at most `max_labelled` true labels, and `pseudo_labels` more per view and round.
 
-    A view is sure of a document at the calibrated probability `confidence`.
+    Up to those bounds every label is used; beyond them, those of the documents with the lowest hashes. A view is sure
+    of a document at the calibrated probability `confidence`.
     """
 
     rounds: int = 3
@@ -56,13 +60,16 @@ class Examples:
     buckets: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table | pa.RecordBatch) -> Examples:
-        return cls({view: _matrix(rows[view], width) for view, width in WIDTHS.items()}, _matrix(rows["buckets"], 2))
+    def of(cls, rows: pa.Table | pa.RecordBatch, hosts: Hosts) -> Examples:
+        host, language, size = (rows[name].to_numpy() for name in ("host", "language", "size"))
+        content = from_binary(pa.table(rows)["content"].combine_chunks(), np.float16)[0].reshape(-1, CONTENT_WIDTH)
+        numbers = {"content": content.astype(np.float32), "metadata": hosts.describe_pages(host, size)}
+        return cls(numbers, np.column_stack([host, language]))
 
 
 @dataclass(frozen=True)
 class ViewModel:
-    """One view's classifier. Sizes matter in relation to each other, so the metadata view also has their products."""
+    """One view's classifier. That of the metadata also has a weight for each bucket of hosts and of languages."""
 
     view: str
     centre: np.ndarray
@@ -74,8 +81,9 @@ class ViewModel:
 
     def design(self, examples: Examples) -> np.ndarray:
         scaled = np.clip((examples.numbers[self.view] - self.centre) / self.spread, -8, 8)
-        left, right = np.triu_indices(scaled.shape[1] if self.view == "metadata" else 0)
-        return np.column_stack([np.ones(len(scaled)), scaled, scaled[:, left] * scaled[:, right] / 4])
+        if self.view == "content":
+            scaled[:, -WORD_BUCKETS:] *= _WORD_SCALE
+        return np.column_stack([np.ones(len(scaled)), scaled])
 
     def log_odds(self, examples: Examples) -> np.ndarray:
         by_bucket = sum(weights[examples.buckets[:, n]] for n, weights in enumerate(self.bucket_weights))
@@ -90,6 +98,7 @@ class QualityModel:
     views: Mapping[str, ViewModel]
     blend: np.ndarray
     pseudo_labels: Mapping[str, int]
+    hosts: Hosts
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()) -> QualityModel:
@@ -101,42 +110,43 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: CoTraining
     verdicts = labels.where(F.col("quality").cast("int").isin(0, 1)).groupBy("doc_id")
     verdicts = verdicts.agg(F.avg(F.col("quality").cast("int")).alias("label")).where(F.col("label").isin(0, 1))
     with Scratch(docs.sparkSession) as scratch:
-        features = scratch.save(_features(docs).join(verdicts, "doc_id", "left").drop("doc_id"))
-        known = slot_sample(features.where(F.col("label").isNotNull()), F.col("draw"), training.max_labelled)
-        known = known.toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
+        features = scratch.save(features_of(docs).join(verdicts, "doc_id", "left").drop("doc_id"))
+        hosts = Hosts.of(features)
+        known = lowest_draws(features.where(F.col("label").isNotNull()), training.max_labelled)
+        known = known.sort_by([("label", "ascending"), ("draw", "ascending")])
         set_aside = np.arange(len(known)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
         seed, held = known.filter(~set_aside), known.filter(set_aside)
         good_share = (known["label"].to_numpy().sum() + 1) / (len(known) + 2)
         base = float(logit(good_share))
 
-        lessons = dict.fromkeys(WIDTHS, seed)
-        views = {view: _fit_view(view, seed, held, base) for view in WIDTHS}
+        lessons = dict.fromkeys(VIEWS, seed)
+        views = {view: fit_view(view, seed, held, base, hosts) for view in VIEWS}
         unlabelled = features.where(F.col("label").isNull()).drop("label")
         # Pseudo-labels come in the proportion of the true ones, and no round brings more than there are of those.
         class_share = F.when(F.col("label") == 1, float(good_share)).otherwise(float(1 - good_share))
-        slots = F.ceil(class_share * min(training.pseudo_labels, len(seed)))
+        quota = F.ceil(class_share * min(training.pseudo_labels, len(seed)))
         for n in range(training.rounds if len(seed) else 0):
-            offers = _confident_offers(unlabelled, views, lessons, training.confidence)
-            taught = slot_sample(offers, F.xxhash64("draw", F.lit(n)), slots, "learner", "label").toArrow()
-            for view in WIDTHS:
-                new = taught.filter(pc.field("learner") == view).select(seed.column_names).sort_by("draw")
+            offers = _confident_offers(unlabelled, views, hosts, lessons, training.confidence)
+            taught = lowest_draws(offers, quota, F.concat_ws(" ", "learner", "label"))
+            for view in VIEWS:
+                new = taught.filter(pc.field("learner") == view).select(seed.column_names)
                 lessons[view] = pa.concat_tables([lessons[view], new.cast(seed.schema)])
                 log.info("co-training: the %s view is taught %d pseudo-labels", view, len(new))
-            views = {view: _fit_view(view, lessons[view], held, base) for view in WIDTHS}
+            views = {view: fit_view(view, lessons[view], held, base, hosts) for view in VIEWS}
 
     # Independent views would simply add their evidence. The held labels correct that for what the views share.
     independent = np.array([1.0, 1.0, -base])
-    evidence = _evidence(views, Examples.of(held))
+    evidence = _evidence(views, Examples.of(held, hosts))
     blend = independent + fit_logistic(evidence, held["label"].to_numpy(), _CALIBRATION_RIDGE, evidence @ independent)
-    return QualityModel(views, blend, {view: len(rows) - len(seed) for view, rows in lessons.items()})
+    return QualityModel(views, blend, {view: len(rows) - len(seed) for view, rows in lessons.items()}, hosts)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Per row: doc_id, the probability of good quality by each view and by both (`score`), and `kept`.
 
     A score exactly at the threshold is kept. A null or blank text scores 0, and a long one is read in full. A null
-    source or language is a value of its own, and a null `n_chars` is taken to be right. Repeated rows and null ids
-    are returned as they come, and an empty table gives no rows. Other columns are ignored.
+    source, language or `n_chars` is a value of its own. `metadata_score` never depends on the text. Repeated rows and
+    null ids are returned as they come, and an empty table gives no rows. Other columns are ignored.
     """
     scored = docs.select("doc_id", _scores(docs, model).alias("scores")).select("doc_id", "scores.*")
     return scored.withColumn("kept", F.col("score") >= threshold)
@@ -147,28 +157,27 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
     return docs.where(_scores(docs, model)["score"] >= threshold)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(-1, width)
+def features_of(docs: DataFrame) -> DataFrame:
+    """doc_id, a hash of the row as its `draw`, the `page_record`, and the numbers of the `content` as bytes."""
 
-
-def _features(docs: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch[rows] for rows in slices(batch["text"])):
-                measured = part.drop_columns(["text", "n_chars"])
-                for view, numbers in describe(part["text"], part["n_chars"]).items():
-                    edges = WIDTHS[view] * np.arange(len(part) + 1)
-                    measured = measured.append_column(view, to_lists(numbers.ravel(), edges))
-                yield measured
-
-    draw = F.xxhash64("doc_id", "text", "source", "lang", "n_chars").alias("draw")
-    pages = docs.select(F.col("doc_id").cast("long"), draw, page_buckets().alias("buckets"), "text", "n_chars")
+                yield part.drop_columns("text").append_column("content", _content(part["text"]))
+
+    record = {"draw": F.xxhash64("doc_id", "text", "source", "lang", "n_chars")} | page_record()
+    pages = docs.select(F.col("doc_id").cast("long"), *(value.alias(name) for name, value in record.items()), "text")
     return map_batches(pages, measure, f"doc_id long, {_FEATURES}")
 
 
-def _fit_view(view: str, lessons: pa.Table, held: pa.Table, base: float) -> ViewModel:
-    examples, labels = Examples.of(lessons), lessons["label"].to_numpy()
-    numbers = examples.numbers[view] if len(lessons) else np.zeros((1, WIDTHS[view]))
+def _content(texts: pa.Array) -> pa.Array:
+    return to_binary(describe_texts(texts).ravel(), CONTENT_WIDTH * np.arange(len(texts) + 1))
+
+
+def fit_view(view: str, lessons: pa.Table, held: pa.Table, base: float, hosts: Hosts) -> ViewModel:
+    """A view's model from the labelled features in `lessons`, calibrated on those in `held`."""
+    examples, labels = Examples.of(lessons, hosts), lessons["label"].to_numpy()
+    numbers = examples.numbers[view] if len(lessons) else np.zeros((1, examples.numbers[view].shape[1]))
     model = ViewModel(view, numbers.mean(axis=0), np.maximum(numbers.std(axis=0), _LEAST_SPREAD), base)
     model = replace(model, weights=fit_logistic(model.design(examples), labels, _RIDGE, base))
     for buckets in examples.buckets.T if view == "metadata" else ():
@@ -177,14 +186,14 @@ def _fit_view(view: str, lessons: pa.Table, held: pa.Table, base: float) -> View
         curvature = np.bincount(buckets, predicted * (1 - predicted), BUCKETS) + _BUCKET_RIDGE
         step = np.bincount(buckets, labels - predicted, BUCKETS) / curvature
         model = replace(model, bucket_weights=(*model.bucket_weights, step.astype(np.float32)))
-    raw = model.log_odds(Examples.of(held))
+    raw = model.log_odds(Examples.of(held, hosts))
     platt = np.column_stack([raw, np.ones(len(raw))])
     slope, shift = fit_logistic(platt, held["label"].to_numpy(), _CALIBRATION_RIDGE, raw)
     return replace(model, calibration=(1 + slope, shift))
 
 
 def _confident_offers(
-    unlabelled: DataFrame, views: Mapping[str, ViewModel], lessons: Mapping[str, pa.Table], confidence: float
+    rows: DataFrame, views: Mapping[str, ViewModel], hosts: Hosts, lessons: Mapping[str, pa.Table], confidence: float
 ) -> DataFrame:
     """Each document that one view is sure of, with that `label`, for a `learner` not sure of the opposite."""
     sure = logit(confidence)
@@ -192,7 +201,7 @@ def _confident_offers(
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            examples = Examples.of(batch)
+            examples = Examples.of(batch, hosts)
             opinion = {view: model.log_odds(examples) for view, model in views.items()}
             for learner, teacher in _TEACHER_OF.items():
                 side = np.sign(opinion[teacher])
@@ -201,19 +210,19 @@ def _confident_offers(
                 offered = offered.filter(new & (side * opinion[teacher] >= sure) & (side * opinion[learner] > -sure))
                 yield offered.append_column("learner", pa.repeat(learner, len(offered)))
 
-    return map_batches(unlabelled, offer, f"{_FEATURES}, label double, learner string")
+    return map_batches(rows, offer, f"{_FEATURES}, label double, learner string")
 
 
 def _evidence(views: Mapping[str, ViewModel], examples: Examples) -> np.ndarray:
-    return np.column_stack([*(views[view].log_odds(examples) for view in WIDTHS), np.ones(len(examples.buckets))])
+    return np.column_stack([*(views[view].log_odds(examples) for view in VIEWS), np.ones(len(examples.buckets))])
 
 
 def _scores(docs: DataFrame, model: QualityModel) -> Column:
-    def score(texts: pa.Array, declared_chars: pa.Array, buckets: pa.Array) -> pa.Array:
-        examples = Examples(describe(texts, declared_chars), _matrix(buckets, 2))
-        evidence = _evidence(model.views, examples)
+    def score(texts: pa.Array, *record: pa.Array) -> pa.Array:
+        rows = pa.record_batch([*record, _content(texts)], ["host", "language", "size", "content"])
+        evidence = _evidence(model.views, Examples.of(rows, model.hosts))
         has_text = pc.match_substring_regex(texts, r"[^\x20\x09-\x0D]").fill_null(False).to_numpy(False)
         scores = [sigmoid(evidence[:, 0]), sigmoid(evidence[:, 1]), sigmoid(evidence @ model.blend) * has_text]
         return pa.StructArray.from_arrays(scores, ["content_score", "metadata_score", "score"])
 
-    return sliced_udf(docs.sparkSession, score, _SCORES)("text", "n_chars", page_buckets())
+    return sliced_udf(docs.sparkSession, score, _SCORES)("text", *page_record().values())

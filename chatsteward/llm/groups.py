@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,31 +56,29 @@ def numbered_within(rows: DataFrame, key: str, order: Sequence[Column | str]) ->
     return joined.withColumn("position", F.col("row") - F.col("first_row")).drop("first_row")
 
 
-def lowest_draws(rows: DataFrame, k: int) -> DataFrame:
-    """The `k` rows with the lowest `draw`, or all if there are fewer. Of rows with the same draw, any one counts.
+def lowest_draws(rows: DataFrame, quota: Column | int, group: Column | str = "", weight: Column | int = 1) -> pa.Table:
+    """Of each `group`, the rows with the lowest `draw` that it takes for their `weight` to reach its `quota`; or all.
 
-    With a 64-bit hash as the draw, the sample is uniform and does not depend on partitioning. A histogram first tells
-    which draws can make the cut, so that tasks need not each offer `k` rows. The rows are read twice.
+    They are collected in that order, so the groups, named by strings, must be few. Of rows with the same group and
+    draw, any one counts. With a 64-bit hash as the draw, the sample is uniform and does not depend on partitioning. A
+    histogram first tells which draws can make the cut, so that tasks need not each offer a full sample. The rows are
+    read twice.
     """
-    band = F.floor(16 * F.log1p(F.col("draw").cast("double") + 2.0**63))
-    cut, n_below = None, 0
-    for highest, n_rows in sorted(
-        rows.groupBy(band.alias("band")).agg(F.max("draw"), F.count_distinct("draw")).drop("band").collect()
-    ):
-        if n_below < k:
-            cut, n_below = highest, n_below + n_rows
-    return rows.where(F.col("draw") <= F.lit(cut).cast("long")).dropDuplicates(["draw"]).orderBy("draw").limit(k)
-
-
-def slot_sample(rows: DataFrame, draw: Column, slots: Column | int, *groups: str) -> DataFrame:
-    """At most `slots` rows of each group, in no order: a row goes to slot `draw` mod `slots`, and the lowest wins.
-
-    With a hash as `draw`, the sample is uniform and does not depend on partitioning. It takes one pass and
-    no count, and each task passes on one row per slot at most, however large a group is.
-    """
-    slot = F.pmod(draw, F.lit(slots))
-    drawn = rows.select(*groups, draw.alias("draw"), slot.alias("slot"), F.struct("*").alias("row"))
-    return drawn.groupBy(*groups, "slot").agg(F.min_by("row", "draw").alias("row")).select("row.*")
+    given = {"_group": F.lit(group), "_quota": F.lit(quota), "_weight": F.lit(weight)}
+    rows, band = rows.withColumns(given), F.floor(16 * F.log1p(F.col("draw").cast("double") + 2.0**63))
+    bands = rows.select(*given, "draw").distinct().groupBy("_group", "_quota", band)
+    cuts, below = {}, Counter()
+    for name, limit, _, highest, total in sorted(bands.agg(F.max("draw"), F.sum("_weight")).collect()):
+        if below[name] < limit:
+            cuts[name] = highest
+        below[name] += total
+    cut = F.from_json(F.lit(json.dumps(cuts)), "map<string, long>")[F.col("_group")]
+    near = rows.where(F.col("draw") <= cut).dropDuplicates(["_group", "draw"]).toArrow().sort_by("draw")
+    groups, quotas, weights = (near[name].to_numpy() for name in given)
+    before = np.zeros(len(near))
+    for own in (groups == name for name in cuts):
+        before[own] = weights[own].cumsum() - weights[own]
+    return near.filter(before < quotas).drop_columns(list(given))
 
 
 def _hottest(table: DataFrame, key: str, n_rows: str) -> DataFrame:

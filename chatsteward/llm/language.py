@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsteward.llm.batches import map_batches, slices
-from chatsteward.llm.groups import slot_sample
-from chatsteward.sources.scratch import Scratch
+from chatsteward.llm.groups import lowest_draws
 
 UNDETERMINED = "und"
-_EXCERPT_CHARS = 256
 # Zstandard stores a block that hardly shrinks as it is, which would hide the few bytes that tell short texts apart.
 _FILLER = bytes(64)
 _VERDICT = "lang_pred string, score double, margin double, rejected boolean"
@@ -25,13 +23,17 @@ _VERDICT = "lang_pred string, score double, margin double, rejected boolean"
 
 @dataclass(frozen=True)
 class Compression:
-    """A dictionary holds at most `dictionary_bytes`, and there are at most `max_languages`, which bounds the model.
+    """Sampled texts fill a dictionary until it has `dictionary_bytes`, and there are at most `max_languages`.
+
+    Each sampled text gives `excerpt_chars` from a random place, so that many texts have a say. With None it goes in
+    whole, unless it alone is longer than a dictionary.
 
     A text is compressed in chunks of `chunk_bytes`, or it would soon serve as its own dictionary. A verdict is
     rejected unless the runner-up needs `min_margin` more, as a share of its size, and `min_margin_bytes` more.
     """
 
     dictionary_bytes: int = 1 << 17
+    excerpt_chars: int | None = 256
     max_languages: int = 256
     chunk_bytes: int = 2048
     min_margin: float = 0.02
@@ -43,21 +45,20 @@ def learn_dictionaries(labelled: DataFrame, compression: Compression = Compressi
 
     Copies of a text count once. Rows with a null `lang`, or without a letter in `text`, teach nothing.
     """
-    spare_chars = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))
-    excerpt = F.substr(F.col("text"), F.pmod(F.hash("text"), spare_chars + 1) + 1, F.lit(_EXCERPT_CHARS))
-    excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", F.xxhash64("text").alias("draw"), excerpt.alias("excerpt")
+    labelled = labelled.where(F.col("lang").isNotNull())
+    if (found := labelled.select("lang").distinct().count()) > compression.max_languages:
+        raise ValueError(f"{found} languages are more than max_languages, {compression.max_languages}")
+    n_chars = compression.excerpt_chars or compression.dictionary_bytes
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - n_chars, F.lit(0)) + 1) + 1
+    excerpts = labelled.where(F.col("text").rlike(r"\p{L}")).select(
+        "lang", F.xxhash64("text").alias("draw"), F.substr(F.col("text"), start, F.lit(n_chars)).alias("excerpt")
     )
-    slots = max(compression.dictionary_bytes // _EXCERPT_CHARS, 1)
-    with Scratch(labelled.sparkSession) as scratch:
-        sample = scratch.save(slot_sample(excerpts, F.col("draw"), slots, "lang"))
-        if (found := sample.select("lang").distinct().count()) > compression.max_languages:
-            raise ValueError(f"{found} languages are more than max_languages, {compression.max_languages}")
-        by_language = defaultdict(list)
-        for lang, _, text in sorted(sample.collect()):
-            by_language[lang].append(_normalised(text))
-    ranked = sorted(by_language.items(), key=lambda entry: -len(entry[1]))
-    return {lang: (_FILLER + b"".join(texts))[-compression.dictionary_bytes :] for lang, texts in ranked}
+    by_language = defaultdict(lambda: bytearray(_FILLER))
+    sample = lowest_draws(excerpts, compression.dictionary_bytes, F.col("lang"), F.octet_length("excerpt"))
+    for row in sample.to_pylist():
+        by_language[row["lang"]] += _normalised(row["excerpt"])
+    ranked = sorted(by_language, key=lambda lang: (-min(len(by_language[lang]), compression.dictionary_bytes), lang))
+    return {lang: bytes(by_language[lang]) for lang in ranked}
 
 
 def identify_languages(

@@ -1,61 +1,81 @@
-"""The two views of a document that are co-trained: what its text says, and what is known about its page."""
+"""The two views of a document that are co-trained: what its text says, and what is known about its page without it."""
 
 from __future__ import annotations
 
 import math
 import string
 from collections import Counter
+from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hosts and languages are hashed into this many buckets each.
+# Hosts and languages are hashed into this many buckets each, and words into `WORD_BUCKETS`.
 BUCKETS = 1 << 16
+WORD_BUCKETS = 128
 _LONGEST_WORD = 12
+# The declared size is also told by whether it lies below each of these numbers of characters.
+_SIZE_STEPS = np.log1p(2.0 ** np.arange(5, 19))
 _BYTE_CLASSES = (
     *(mark.encode() for mark in string.punctuation),
     *(group.encode() for group in (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace)),
     bytes(range(0xC0, 0x100)),
 )
 _CLASS_OF_BYTE = np.array([[byte in group for group in _BYTE_CLASSES] for byte in range(256)], np.float32)
-WIDTHS = {"content": len(_BYTE_CLASSES) + _LONGEST_WORD + 3, "metadata": 5}
+CONTENT_WIDTH = len(_BYTE_CLASSES) + _LONGEST_WORD + 3 + 4 + WORD_BUCKETS
 
 
-def page_buckets() -> Column:
-    """The buckets of the page's host and of its declared language. Null has a bucket like any value."""
-    return F.array(*(F.pmod(F.hash(name), F.lit(BUCKETS)) for name in ("source", "lang")))
+def page_record() -> dict[str, Column]:
+    """All that the metadata view reads: the buckets of `source` and `lang`, and the logarithm of `n_chars`, or -1."""
+    host, language = (F.pmod(F.hash(name), F.lit(BUCKETS)) for name in ("source", "lang"))
+    size = F.when(F.col("n_chars") >= 0, F.log1p("n_chars")).otherwise(-1.0)
+    return {"host": host, "language": language, "size": size}
 
 
-def describe(texts: pa.Array, declared_chars: pa.Array) -> dict[str, np.ndarray]:
-    """For each view, a row of numbers per document."""
-    data = [text or b"" for text in texts.cast(pa.binary()).to_pylist()]
+@dataclass(frozen=True)
+class Hosts:
+    """For each bucket of hosts: the logarithm of its number of pages, and the mean and the spread of their sizes."""
+
+    figures: np.ndarray
+
+    @classmethod
+    def of(cls, records: DataFrame) -> Hosts:
+        found = records.groupBy("host").agg(F.log1p(F.count("*")), F.avg("size"), F.stddev_pop("size")).toArrow()
+        figures = np.zeros((BUCKETS, 3), np.float32)
+        figures[found["host"].to_numpy()] = np.column_stack([column.to_numpy() for column in found.columns[1:]])
+        return cls(figures)
+
+    def describe_pages(self, host: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The metadata view, as a row of numbers per page."""
+        n_pages, usual_size, spread = self.figures[host].T
+        is_unusual = np.abs(size - usual_size) / (spread + 1) * (n_pages > 0)
+        return np.column_stack([size, size < 0, size[:, None] < _SIZE_STEPS, n_pages, usual_size, spread, is_unusual])
+
+
+def describe_texts(texts: pa.Array) -> np.ndarray:
+    """The content view, as a row of numbers per text. The hashed words come last."""
     compressor = zstandard.ZstdCompressor(level=1)
-    pages = zip(data, declared_chars.to_pylist(), strict=True)
-    return {
-        "content": np.array([_content(text) for text in data], np.float32),
-        "metadata": np.array([_metadata(text, declared, compressor) for text, declared in pages], np.float32),
-    }
+    return np.array([_content(text or b"", compressor) for text in texts.cast(pa.binary()).to_pylist()], np.float16)
+
 
+def _content(text: bytes, compressor: zstandard.ZstdCompressor) -> np.ndarray:
+    """Layout, the mix of characters, the lengths of words, how they repeat and which they are.
 
-def _content(text: bytes) -> np.ndarray:
-    """The mix of characters, the lengths of words and how words repeat. Roots of shares make small ones count."""
-    words = text.split()
+    Roots of shares make small ones count.
+    """
+    words, lines, size = text.split(), list(map(len, text.split(b"\n"))), math.log1p(len(text))
     counts = Counter(words)
     lengths = np.minimum(np.fromiter(map(len, words), np.int64, len(words)), _LONGEST_WORD)
     repeats = [len(words) - len(counts), max(counts.values(), default=1) - 1, sum(map(eq, words, words[1:]))]
-    by_word = np.concatenate([np.bincount(lengths, minlength=_LONGEST_WORD + 1)[1:], repeats])
+    buckets = np.fromiter(map(crc32, counts), np.int64, len(counts)) % WORD_BUCKETS
+    hashed = np.bincount(buckets, np.fromiter(counts.values(), np.float64, len(counts)), WORD_BUCKETS)
+    by_word = np.concatenate([np.bincount(lengths, minlength=_LONGEST_WORD + 1)[1:], repeats, hashed])
     by_byte = np.bincount(np.frombuffer(text, np.uint8), minlength=256).astype(np.float32) @ _CLASS_OF_BYTE
-    return np.sqrt(np.concatenate([by_byte / max(len(text), 1), by_word / max(len(words), 1)]))
-
-
-def _metadata(page: bytes, declared_chars: int | None, compressor: zstandard.ZstdCompressor) -> list[float]:
-    """The sizes that a crawl index records without reading a word: declared, stored, compressed, and of lines."""
-    lines = [len(line) for line in page.split(b"\n")]
-    stored = math.log1p(len(page))
-    declared = stored if declared_chars is None else math.log1p(max(declared_chars, 0))
-    compressed = math.log1p(len(compressor.compress(page)))
-    return [stored, declared - stored, compressed - stored, stored - math.log(len(lines)), math.log1p(max(lines))]
+    compressed = math.log1p(len(compressor.compress(text)))
+    layout = [size, compressed - size, size - math.log(len(lines)), math.log1p(max(lines))]
+    return np.concatenate([layout, np.sqrt(by_byte / max(len(text), 1)), np.sqrt(by_word / max(len(words), 1))])

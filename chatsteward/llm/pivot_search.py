@@ -106,7 +106,7 @@ def build_pivot_index(vectors: DataFrame, layout: PivotLayout = PivotLayout()) -
     vectors = _usable(vectors)
     n_vectors, packing = _measure(vectors)
     drawn = vectors.select("vector", F.xxhash64("vector").alias("draw"))
-    sample = lowest_draws(drawn, max(layout.sample_components // packing.width, 1)).toArrow()["vector"]
+    sample = lowest_draws(drawn, max(layout.sample_components // packing.width, 1))["vector"]
     sample = packing.matrix(sample) if n_vectors else np.zeros((1, packing.width), packing.dtype)
     pivots = Pivots.fit(sample, min(math.ceil(math.cbrt(n_vectors)), layout.max_pivots), layout.annuli_each)
 

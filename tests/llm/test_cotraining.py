@@ -1,7 +1,21 @@
+import math
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chatsteward.llm.columns import in_fold
-from chatsteward.llm.cotraining import CoTraining, drop_low_quality, score_quality, train_quality_model
+from chatsteward.llm.cotraining import (
+    VIEWS,
+    CoTraining,
+    Examples,
+    drop_low_quality,
+    features_of,
+    fit_view,
+    score_quality,
+    train_quality_model,
+)
+from chatsteward.llm.logistic import logit, sigmoid
 from chatsteward.llm.queries import corpus_table
 from chatsteward.sources.scratch import literal_table
 from tests.llm.support import ODD_ROWS, ascii_words, documents, prose
@@ -27,8 +41,9 @@ def test_the_metadata_view_learns_of_an_unlabelled_host_from_the_content_view(sp
 
     rows = [page(n, n % 2, "mixed") for n in range(400)]
     rows += [page(n, n % 2, "library" if n % 2 else "farm") for n in range(400, 800)]
-    docs, labels = documents(spark, rows), labelled(spark, [(n, n % 2) for n in range(400)])
-    probes = documents(spark, [(n, prose(-2, 100), "en", host) for n, host in enumerate(["farm", "library"])])
+    probes = [(n, prose(-2, 100), "en", host) for n, host in enumerate(["farm", "library"])]
+    docs, probes = (documents(spark, pages).withColumn("n_chars", F.lit(500)) for pages in (rows, probes))
+    labels = labelled(spark, [(n, n % 2) for n in range(400)])
 
     def gap(rounds):
         farm, library = sorted(score_quality(probes, train_quality_model(docs, labels, CoTraining(rounds))).collect())
@@ -37,6 +52,43 @@ def test_the_metadata_view_learns_of_an_unlabelled_host_from_the_content_view(sp
     assert gap(0) == pytest.approx(0) and gap(1) > 0.4
 
 
+def test_both_views_equal_a_plain_loop_and_that_of_the_metadata_ignores_the_text(spark, small):
+    docs, labels = corpus_table(spark, small), corpus_table(spark, small, "labels")
+    quality = dict(labels.select("doc_id", "quality").collect())
+    model = train_quality_model(docs, labels, CoTraining(rounds=2, max_labelled=len(quality), pseudo_labels=60))
+
+    pages = sorted(features_of(docs).toArrow().to_pylist(), key=lambda page: page["draw"])
+    known = [page | {"label": label} for label in (0, 1) for page in pages if quality.get(page["doc_id"]) == label]
+    held, good_share = known[3::4], (sum(quality.values()) + 1) / (len(quality) + 2)
+    lessons = {view: [page for page in known if page not in held] for view in VIEWS}
+
+    def opinions(view):
+        tables = (pa.Table.from_pylist(rows) for rows in (lessons[view], held))
+        fitted = fit_view(view, *tables, float(logit(good_share)), model.hosts)
+        return sigmoid(fitted.log_odds(Examples.of(pa.Table.from_pylist(pages), model.hosts)))
+
+    for _ in range(2):
+        good = {view: opinions(view) for view in VIEWS}
+        for learner, teacher in (VIEWS, VIEWS[::-1]):
+            taught = {page["doc_id"] for page in [*lessons[learner], *held]}
+            for label, share in ((0, 1 - good_share), (1, good_share)):
+                sure = (abs(good[teacher] - label) <= 0.05) & (abs(good[learner] - label) < 0.95)
+                offers = [page for n, page in enumerate(pages) if sure[n] and page["doc_id"] not in taught]
+                lessons[learner] += [page | {"label": label} for page in offers[: math.ceil(60 * share)]]
+
+    scored = {row.doc_id: row for row in score_quality(docs, model).collect()}
+    for view in VIEWS:
+        assert [scored[page["doc_id"]][f"{view}_score"] for page in pages] == pytest.approx(opinions(view), abs=1e-3)
+    rewritten = score_quality(docs.withColumn("text", F.repeat(F.lit("$$ buy "), 99)), model).collect()
+    assert all(row.metadata_score == pytest.approx(scored[row.doc_id].metadata_score) for row in rewritten)
+
+
+def test_words_alone_can_tell_good_from_bad(spark):
+    docs = documents(spark, [(n, prose(n, 60) + [" silent", " listen"][n % 2] * 3) for n in range(600)])
+    model = train_quality_model(docs, labelled(spark, [(n, n % 2) for n in range(400)]), CoTraining(rounds=0))
+    assert sum(row.kept == row.doc_id % 2 for row in score_quality(docs.where("doc_id >= 400"), model).collect()) > 170
+
+
 @pytest.mark.parametrize("labels", [[], [(9003, 1), (9003, 1), (9005, 0), (9005, 1), (9006, None), (None, 0), (7, 0)]])
 def test_without_a_usable_bad_example_only_blank_texts_go(spark, labels):
     rows = [(*row, None, None) for row in ODD_ROWS]

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from chatsteward.llm import shards
 from chatsteward.llm.columns import row_key
-from chatsteward.llm.groups import hot_key_join, slot_sample
+from chatsteward.llm.groups import hot_key_join, lowest_draws, numbered_within
 from tests.support import NO_BROADCASTS, bag, configured
 
 
@@ -26,9 +26,18 @@ def test_the_rows_of_a_hot_key_stay_spread_in_a_join(spark):
 
 
 def test_a_sample_is_bounded_per_group_and_the_same_in_any_partitioning(spark):
-    groups = (skewed(spark, partitions).withColumn("hot", F.col("key") < 0) for partitions in (2, 9))
-    one, other = (slot_sample(rows, F.xxhash64("id"), 50, "hot").collect() for rows in groups)
-    assert bag(one) == bag(other) and bag([row.hot] for row in one) == {(True,): 50, (False,): 50}
+    drawn = [skewed(spark, n).selectExpr("string(key < 0) AS hot", "xxhash64(id) AS draw") for n in (2, 9)]
+    in_order = sorted(drawn[0].collect(), key=lambda row: row.draw)
+    wanted = [row.draw for hot in ("true", "false") for row in [row for row in in_order if row.hot == hot][:12_000]]
+    for rows in (drawn[0], drawn[1].union(drawn[1])):
+        assert lowest_draws(rows, 12_000, F.col("hot"))["draw"].to_pylist() == sorted(wanted)
+    assert len(wanted) == 10_000 + 12_000
+
+
+def test_rows_are_numbered_within_their_groups(spark):
+    numbered = numbered_within(skewed(spark), "key", ["id"]).select("id", "position", "n_rows")
+    window = "OVER (PARTITION BY key ORDER BY id) - 1", "OVER (PARTITION BY key)"
+    assert bag(numbered) == bag(skewed(spark).selectExpr("id", f"row_number() {window[0]}", f"count(*) {window[1]}"))
 
 
 def test_shards_are_even_and_few_even_if_a_third_of_the_ids_are_null(spark, monkeypatch):
