@@ -1,4 +1,4 @@
-"""Quality rules judged per host: a site on which too many pages fail loses its other pages too.
+"""Quality rules judged per registrable domain: a site on which too many pages fail loses its other pages too.
 
 Everything here is a DataFrame expression. Texts are measured where they are read, and only counts are shuffled.
 """
@@ -12,20 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsteward.llm.columns import let, or_empty
+from chatsteward.llm.domains import COMMON_SUFFIXES, registrable_domain
 from chatsteward.llm.groups import hot_key_join
 from chatsteward.sources.scratch import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
-_HOST = r"^(?:[a-z][a-z0-9+.-]*+://)?(?:[^/?#@]*+@)?(?:(?:www|m)\.)?([^/?#:]*)"
 _WINDOW_WORDS = 3
-# A prior counts as at least and at most this many documents: one page never condemns a host, and many always can.
+# A prior counts as at least and at most this many documents: one page never condemns a site, and many always can.
 _PRIOR_STRENGTH = (4.0, 1000.0)
 
 
 @dataclass(frozen=True)
 class Rule:
-    """`fails` is SQL over the columns of `measure_texts`. A host may fail at a shrunken rate of up to `host_limit`."""
+    """`fails` is SQL over the columns of `measure_texts`. A domain may fail at a shrunken rate up to `host_limit`."""
 
     name: str
     fails: str
@@ -39,23 +39,26 @@ REPEATED_LINES = Rule("repeated_lines", "100 * n_dup_lines > 50 * n_lines", 0.5)
 RULES = (TOO_SHORT, REPETITIVE, SYMBOL_HEAVY, REPEATED_LINES)
 
 
-def apply_host_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The columns of `measure_texts`, `failed_rules`, `host_failed_rules`, and `kept`: whether both are empty.
+def apply_host_rules(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, suffixes: Sequence[str] = COMMON_SUFFIXES
+) -> DataFrame:
+    """The columns of `measure_texts`, `failed_rules`, `domain_failed_rules`, and `kept`: whether both are empty.
 
-    A null text has no words and so is too short; long texts are measured in full. A row without a `source` has
-    no host and answers only for itself. A count exactly at a limit passes. Repeated rows are each returned and
-    each count for their host, and `doc_id` may be null. An empty table gives no rows. Other columns are ignored.
+    All hosts of a registrable domain answer together; `suffixes` are the rules that tell it. A null text has no words
+    and so is too short; long texts are measured in full. A row without a `source` has no domain and answers only for
+    itself. A count exactly at a limit passes. Repeated rows are each returned and each count for their domain, and
+    `doc_id` may be null. An empty table gives no rows. Other columns are ignored.
     """
     failed = _names_of({rule.name: F.expr(rule.fails) for rule in rules})
-    measured = saved(measure_texts(docs)).withColumn("failed_rules", failed)
-    verdicts = host_verdicts(measured, rules).select("host", "n_docs", "host_failed_rules")
-    kept = F.size(F.concat("failed_rules", "host_failed_rules")) == 0
-    judged = hot_key_join(measured, verdicts, "host", "n_docs")
-    return judged.select(*measured.columns, "host_failed_rules", kept.alias("kept"))
+    measured = saved(measure_texts(docs, suffixes)).withColumn("failed_rules", failed)
+    verdicts = domain_verdicts(measured, rules).select("domain", "n_docs", "domain_failed_rules")
+    kept = F.size(F.concat("failed_rules", "domain_failed_rules")) == 0
+    judged = hot_key_join(measured, verdicts, "domain", "n_docs")
+    return judged.select(*measured.columns, "domain_failed_rules", kept.alias("kept"))
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
-    """doc_id, the `host` of the name or address in `source` ('' if none), and these counts for `text`.
+def measure_texts(docs: DataFrame, suffixes: Sequence[str] = COMMON_SUFFIXES) -> DataFrame:
+    """doc_id, the `domain` of the name or address in `source` ('' if none), and these counts for `text`.
 
     n_words; word_chars, their code points; n_symbols; n_lines that hold a word; n_dup_lines, those of them that
     equal an earlier one; and n_repeat_words, the words within any run of three that occurs more than once.
@@ -75,42 +78,42 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": F.when(F.size(words) > _WINDOW_WORDS, _repeat_words(words)).otherwise(0),
     }
-    host = F.regexp_extract(F.lower(F.trim(or_empty("source"))), _HOST, 1)
-    return split.select("doc_id", host.alias("host"), *(n.cast("long").alias(name) for name, n in counts.items()))
+    domain = registrable_domain("source", suffixes).alias("domain")
+    return split.select("doc_id", domain, *(n.cast("long").alias(name) for name, n in counts.items()))
 
 
-def host_verdicts(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Per `host` of rows with `failed_rules`: n_docs, `rates` (each rule's shrunken rate) and host_failed_rules.
+def domain_verdicts(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Per `domain` of rows with `failed_rules`: n_docs, `rates` (each rule's shrunken rate) and domain_failed_rules.
 
-    A rate is the mean of the beta posterior under a prior fitted to all hosts. A host with few documents
-    therefore stays near the usual rate, and one with many speaks for itself.
+    A rate is the mean of the beta posterior under a prior fitted to all domains. A domain with few documents therefore
+    stays near the usual rate, and one with many speaks for itself. The prior can excuse a domain but never condemn it:
+    a domain fails only if its own rate is too high as well.
     """
-    failures = [F.count_if(F.array_contains("failed_rules", rule.name)).alias(rule.name) for rule in rules]
-    hosts = saved(measured.groupBy("host").agg(F.count("*").alias("n_docs"), F.struct(*failures).alias("failures")))
-    named = F.col("host") != ""
-    priors = beta_priors(hosts.where(named), [rule.name for rule in rules])
-    rates = {
-        name: (F.col("failures")[name] + alpha) / (F.col("n_docs") + alpha + beta)
-        for name, (alpha, beta) in priors.items()
+    failures = F.struct(*(F.count_if(F.array_contains("failed_rules", rule.name)).alias(rule.name) for rule in rules))
+    domains = saved(measured.groupBy("domain").agg(F.count("*").alias("n_docs"), failures.alias("failures")))
+    named, failures, n_docs = F.col("domain") != "", F.col("failures"), F.col("n_docs")
+    priors = beta_priors(domains.where(named), [rule.name for rule in rules])
+    rates = {name: (failures[name] + alpha) / (n_docs + alpha + beta) for name, (alpha, beta) in priors.items()}
+    too_high = {
+        rule.name: named & (F.least(rates[rule.name], failures[rule.name] / n_docs) > rule.host_limit) for rule in rules
     }
-    too_high = {rule.name: named & (rates[rule.name] > rule.host_limit) for rule in rules}
-    return hosts.select(
-        "host",
+    return domains.select(
+        "domain",
         "n_docs",
         F.struct(*(rate.alias(name) for name, rate in rates.items())).alias("rates"),
-        _names_of(too_high).alias("host_failed_rules"),
+        _names_of(too_high).alias("domain_failed_rules"),
     )
 
 
-def beta_priors(hosts: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
+def beta_priors(domains: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
     """Alpha and beta for each field of `failures`, by the method of moments for the beta-binomial.
 
-    Hosts weigh the same, so that one huge site does not become the prior. With the correlation r between a
-    host's documents, a rate over n of them varies by `mean * (1 - mean) * (1/n + r * (1 - 1/n))`.
+    Domains weigh the same, so that one huge site does not become the prior. With the correlation r between a
+    domain's documents, a rate over n of them varies by `mean * (1 - mean) * (1/n + r * (1 - 1/n))`.
     """
     rates = [F.col("failures")[name] / F.col("n_docs") for name in names]
     moments = [F.array(F.coalesce(F.avg(rate), F.lit(0.0)), F.var_pop(rate)) for rate in rates]
-    by_chance, *found = hosts.agg(F.coalesce(F.avg(1 / F.col("n_docs")), F.lit(1.0)), *moments).first()
+    by_chance, *found = domains.agg(F.coalesce(F.avg(1 / F.col("n_docs")), F.lit(1.0)), *moments).first()
     weakest, strongest = _PRIOR_STRENGTH
     priors = {}
     for name, (mean, variance) in zip(names, found, strict=True):

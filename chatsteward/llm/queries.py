@@ -106,11 +106,11 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None =
 
 
 def host_rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's counts, whether it is too short or repetitive, and whether it and its host pass all rules."""
+    """Each document's counts, whether it is too short or repetitive, and whether it and its domain pass."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([TOO_SHORT.name, REPETITIVE.name])).alias("base_failed")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = apply_host_rules(corpus_table(spark, source))
-    return judged.select("doc_id", *counts, base_failed, "kept", "host", "failed_rules", "host_failed_rules")
+    return judged.select("doc_id", *counts, base_failed, "kept", "domain", "failed_rules", "domain_failed_rules")
 
 
 def top_inner_products(spark: SparkSession, source: str) -> DataFrame:

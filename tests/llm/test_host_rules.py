@@ -1,10 +1,11 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from chatsteward.llm.domains import registrable_domain, suffix_rules
 from chatsteward.llm.host_rules import apply_host_rules, beta_priors, measure_texts
 from chatsteward.sources.scratch import literal_table
 from tests.llm.support import ODD_ROWS, ascii_words, documents, prose, uses_python
@@ -40,10 +41,59 @@ def test_a_host_answers_for_its_documents_as_far_as_there_is_evidence(spark):
     rows = judged.collect()
     assert len(rows) == len(pages) and not uses_python(judged)
     assert not any(row.kept for row in rows if row.failed_rules)
-    rejected = [(row.host, row.host_failed_rules) for row in rows if not row.failed_rules and not row.kept]
+    rejected = [(row.domain, row.domain_failed_rules) for row in rows if not row.failed_rules and not row.kept]
     assert rejected == [("farm.example", ["repetitive"])]
 
 
+def test_a_farm_on_many_subdomains_is_one_domain_and_no_prior_condemns_a_clean_one(spark):
+    good, spam = prose(0, 80), "buy now " * 40
+    for farm, spared in (("s{}.farm.example", False), ("farm{}.example", True)):
+        pages = [(n, spam, "en", farm.format(n)) for n in range(150)] + [(150, good, "en", farm.format(150))]
+        pages += [(n, good, "en", "innocent.org") for n in range(151, 154)]
+        kept = apply_host_rules(documents(spark, pages)).where("kept").collect()
+        assert sorted(row.doc_id for row in kept) == [150] * spared + [151, 152, 153]
+
+
+def test_domains_follow_the_suffix_rules(spark):
+    rules = suffix_rules("// made up\nco.uk\n\n*.ck\n!www.ck remark\nPages.Host.example\n")
+    domains = {
+        "HTTPS://ann@News.Shop.co.uk:80/a.b?c": "shop.co.uk",
+        "a.b.site.org.": "site.org",
+        "x.y.any.ck": "y.any.ck",
+        "x.www.ck": "www.ck",
+        "m.ann.pages.host.example": "ann.pages.host.example",
+        "co.uk": "co.uk",
+        "intranet": "intranet",
+        "http://10.1.2.3/": "10.1.2.3",
+        "http://[::1]:8080": "[::1]",
+        None: "",
+    }
+    sources = literal_table(spark, [(source,) for source in domains], "source string")
+    assert dict(sources.select("source", registrable_domain("source", rules)).collect()) == domains
+
+
+def test_verdicts_equal_a_plain_computation(spark):
+    dice, texts = random.Random(0), [prose(0, 80), "few words", "buy now " * 40]
+    pages = []
+    for site in range(60):
+        weights = [dice.random() ** 2 for _ in texts]
+        pages += [(f"site{site}.co.uk", text) for text in dice.choices(texts, weights, k=dice.randint(1, 30))]
+    failures = defaultdict(list)
+    for domain, text in pages:
+        failures[domain].append([text == texts[1], text == texts[2]])
+    sizes = np.array([[len(own)] for own in failures.values()])
+    rates = np.array([np.mean(own, axis=0) for own in failures.values()])
+    mean, by_chance = rates.mean(axis=0), np.mean(1 / sizes)
+    strength = np.clip((1 - by_chance) / (rates.var(axis=0) / (mean * (1 - mean)) - by_chance) - 1, 4, 1000)
+    shrunk = (rates * sizes + mean * strength) / (sizes + strength)
+    rejected = dict(zip(failures, (np.minimum(shrunk, rates) > [0.8, 0.5]).any(axis=1), strict=True))
+
+    docs = documents(spark, [(n, text, "en", f"h{n % 3}.{domain}") for n, (domain, text) in enumerate(pages)])
+    wanted = [text == texts[0] and not rejected[domain] for domain, text in pages]
+    assert [row.kept for row in sorted(apply_host_rules(docs).collect())] == wanted
+    assert 0 < sum(rejected.values()) < (rates > [0.8, 0.5]).any(axis=1).sum()
+
+
 def test_a_count_exactly_at_a_limit_passes(spark):
     distinct = [f"w{n}" for n in range(50)]
     texts = [distinct, distinct[:49], distinct[:25] + ["x"] * 25, distinct[:24] + ["x"] * 26]
