@@ -19,6 +19,8 @@ JOBS = (
     queries.personal_data_spans,
     queries.huffman_token_files,
     queries.packed_pieces,
+    queries.chat_texts,
+    queries.chat_text_digests,
     queries.top_inner_products,
     queries.conversation_repairs,
     queries.variant_groups,

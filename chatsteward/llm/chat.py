@@ -17,32 +17,59 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatsteward.llm.columns import let, or_empty, running_totals
+from chatsteward.llm.groups import numbered_within, split_by_group_size
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
-TURNS_PER_PART = 256
+_SPLIT_ABOVE_EVENTS = 1 << 15
+
+# What `chat_digests` gives for the formatted rows of a table `conversations`, as DuckDB SQL.
+CHAT_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS transcript,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS learned
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(transcript) AS turns_sha256,
+       length(learned) AS loss_chars, sha256(learned) AS loss_sha256,
+       length(transcript) + n_turns * length('<|im_start|><|im_end|>')
+           + len(regexp_extract_all(transcript, '<\\*\|')) AS formatted_chars
+FROM joined
+"""
 
 
-def format_chats(events: DataFrame, turns_per_part: int = TURNS_PER_PART, learn_from: str = "assistant") -> DataFrame:
-    """conv_id, `part`, the rendered `text`, and `loss_spans`, where the texts of the role `learn_from` lie in it.
+def format_chats(events: DataFrame, messages_per_part: int = 256, learn_from: str = "assistant") -> DataFrame:
+    """conv_id, `part` of `n_parts`, the rendered `text`, and `loss_spans`, where the texts of `learn_from` lie in it.
 
-    Spans are in code points, from 0, without their end. A part is a range of `turns_per_part` turn numbers, so
-    that a huge conversation is spread over tasks and rows; its parts in order, null last, are its whole text.
-    The log is shuffled once.
+    Spans are in code points, from 0, without their end. A part holds at most `messages_per_part` messages, and the
+    parts from 0 on are a conversation's whole text. The log of an ordinary conversation is shuffled once. A huge one is
+    spread over all tasks, even if its turn numbers are all equal or null.
 
     See `final_messages` for odd events. Messages of the same turn are ordered by role and then text, and null
     turns come last. Texts may be empty or of any length. An empty log gives no rows. Other columns are ignored.
     """
-    message = F.struct(F.isnull("turn"), "turn", "role", "text")
-    parts = (
-        final_messages(events, turns_per_part)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(message)).alias("messages"))
-    )
+    order = [F.isnull("turn"), "turn", "role", "text"]
+
+    def in_parts(numbered: DataFrame) -> DataFrame:
+        part, n_parts = f"position div {messages_per_part}", f"(n_rows - 1) div {messages_per_part} + 1"
+        return numbered.groupBy("conversation", F.expr(part).alias("part"), F.expr(n_parts).alias("n_parts")).agg(
+            F.sort_array(F.collect_list(F.struct(*order))).alias("messages")
+        )
+
+    ordinary, huge = split_by_group_size(_known(events), "conversation", _SPLIT_ABOVE_EVENTS)
+    in_order = Window.partitionBy("conversation").orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbers = {"position": F.row_number().over(in_order) - 1, "n_rows": F.count("*").over(whole)}
+    parts = in_parts(_folded(ordinary.repartition("conversation")).withColumns(numbers))
+    if huge is not None:
+        parts = parts.union(in_parts(numbered_within(_folded(huge), "conversation", order)))
 
     def rendered(message: Column) -> Column:
         return F.struct(
@@ -62,38 +89,73 @@ def format_chats(events: DataFrame, turns_per_part: int = TURNS_PER_PART, learn_
         parts.withColumn("turns", F.transform("messages", rendered))
         .withColumn("pieces", F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END))))
         .select(
-            "conv_id",
+            "conversation.conv_id",
             "part",
+            "n_parts",
             F.concat_ws("", "pieces").alias("text"),
             let(running_totals(F.transform("pieces", lambda piece: F.length(piece))), loss_spans).alias("loss_spans"),
         )
     )
 
 
-def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """conv_id, part, turn, message_id, role and text of each message as its events, in any order, leave it.
+def final_messages(events: DataFrame) -> DataFrame:
+    """conv_id, turn, message_id, role and text of each message as its events, in any order, leave it.
 
     An event that is delivered twice counts once, and one of an unknown or null kind not at all. Events with the
     same `seq` apply in the order of `KINDS`, then of their text; a null `seq` comes first. The last role that is
     not null holds, else ''. A null text is empty. Deltas need no opening event, but do not revive a deleted
     message. Null is a value like any other for `conv_id`, `turn` and `message_id`.
     """
-    event = F.struct("seq", F.array_position(F.lit(list(KINDS)), F.col("kind")), "kind", "text", "role")
-    part = F.floor(F.col("turn") / turns_per_part)
-    histories = (
-        events.where(F.col("kind").isin(*KINDS))
-        .select("conv_id", part.alias("part"), "turn", "message_id", event.alias("event"))
-        .repartition("conv_id", "part")
-        .groupBy("conv_id", "part", "turn", "message_id")
-        .agg(F.sort_array(F.collect_set("event")).alias("history"))
+    return _folded(_known(events)).select("conversation.conv_id", "turn", "message_id", "role", "text")
+
+
+def as_events(messages: DataFrame) -> DataFrame:
+    """Final `messages` (conv_id, turn, role, text) as a log with one event each. Repeated rows stay apart."""
+    opening = "monotonically_increasing_id() AS message_id", "0L AS seq", "'message' AS kind"
+    return messages.selectExpr("conv_id", "turn", *opening, "role", "text")
+
+
+def chat_digests(parts: DataFrame) -> DataFrame:
+    """Per conv_id of formatted `parts`, what their text reads back as, by which copies of a data set can be compared.
+
+    n_turns; turns_sha256, of each role and text with a line break after either; loss_chars and loss_sha256, of all text
+    under the loss mask; and formatted_chars. SHA-256 takes one string, so here, and only here, the parts of a long
+    conversation meet in one row. A null conv_id is one conversation, no parts give no rows, and other columns are
+    ignored.
+    """
+    turns, is_split = parse_turns(F.col("text")), F.col("n_parts") > 1
+    lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    read_back = parts.withColumns({"lines": lines, "learned": texts_under_mask(F.col("text"), F.col("loss_spans"))})
+
+    def digest(pieces: str) -> Column:
+        text = F.concat_ws("", pieces)
+        in_order = F.sort_array(F.collect_list(F.when(is_split, F.struct("part", text.alias("text")))))
+        return F.coalesce(F.max(F.when(~is_split, F.sha2(text, 256))), F.sha2(F.concat_ws("", in_order["text"]), 256))
+
+    return read_back.groupBy("conv_id").agg(
+        F.sum(F.size("lines")).alias("n_turns"),
+        digest("lines").alias("turns_sha256"),
+        F.sum(F.length(F.concat_ws("", "learned"))).alias("loss_chars"),
+        digest("learned").alias("loss_sha256"),
+        F.sum(F.length("text")).alias("formatted_chars"),
     )
+
+
+def _known(events: DataFrame) -> DataFrame:
+    event = F.struct("seq", F.array_position(F.lit(list(KINDS)), F.col("kind")), "kind", "text", "role")
+    conversation = F.struct("conv_id").alias("conversation")
+    return events.where(F.col("kind").isin(*KINDS)).select(conversation, "turn", "message_id", event.alias("event"))
+
+
+def _folded(events: DataFrame) -> DataFrame:
+    histories = events.groupBy("conversation", "turn", "message_id")
+    histories = histories.agg(F.sort_array(F.collect_set("event")).alias("history"))
     history = F.col("history")
     # Every kind but a delta starts the text afresh, so only the last of those and the deltas after it count.
     restart = F.array_max(F.transform(history, lambda step, n: F.when(step["kind"] != "delta", n).otherwise(0)))
     folded = histories.withColumn("current", F.slice(history, restart + 1, F.size(history)))
     return folded.where(F.col("current")[0]["kind"] != "delete").select(
-        "conv_id",
-        "part",
+        "conversation",
         "turn",
         "message_id",
         or_empty(F.try_element_at(F.array_compact(history["role"]), F.lit(-1))).alias("role"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsteward.llm.chat import as_events, chat_digests, format_chats
 from chatsteward.llm.columns import in_fold
 from chatsteward.llm.conversation_repair import repair_conversations, repair_reports
 from chatsteward.llm.cotraining import score_quality, train_quality_model
@@ -20,6 +21,7 @@ from chatsteward.llm.maxent import train_and_score
 from chatsteward.llm.packing import pack_sequences, pieces_of
 from chatsteward.llm.pii.kinds import KINDS
 from chatsteward.llm.pii.label_model import train_span_classifier
+from chatsteward.llm.pii.labelers import propose
 from chatsteward.llm.pii.spans import find_personal_data
 from chatsteward.llm.pivot_search import build_pivot_index, quantised, top_matches
 from chatsteward.llm.simhash import near_duplicate_groups
@@ -105,6 +107,16 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None =
     return pieces_of(sequences).drop("ids")
 
 
+def chat_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Each conversation as training text in a template that no message can break out of, with its loss mask."""
+    return format_chats(as_events(corpus_table(spark, source, "conversations")))
+
+
+def chat_text_digests(spark: SparkSession, source: str) -> DataFrame:
+    """Per conversation, digests of the turns and of the text under the loss mask, as read back from `chat_texts`."""
+    return chat_digests(chat_texts(spark, source))
+
+
 def host_rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's counts, whether it is too short or repetitive, and whether it and its domain pass."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([TOO_SHORT.name, REPETITIVE.name])).alias("base_failed")
