@@ -23,12 +23,13 @@ _HASHES_AT_ONCE = 1 << 15
 
 @dataclass(frozen=True)
 class SimHash:
-    """`node_size` bounds the fingerprints that a task holds; it does not change the result."""
+    """`node_size` bounds the fingerprints in a task, and `broadcast_keys` a broadcast. Neither changes a result."""
 
     shingle_words: int = 3
     max_distance: int = 2
     seed: int = 42
     node_size: int = 1 << 16
+    broadcast_keys: int = 1 << 20
 
     def fingerprint(self, text: bytes) -> int:
         """Each bit as it is in over half of the XXH64 hashes of the shingles, repeats included.
@@ -64,13 +65,24 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Of each group of `near_duplicate_groups` exactly one row, the one with the smallest id, with all its columns.
 
-    If ids tie or are null, a hash of the text decides, and of rows equal in both, any one stays.
+    If ids tie or are null, a hash of the text decides, and of rows equal in both, any one stays. No text is shuffled
+    while the keys of the rows that go are few enough to broadcast.
     """
     key = spare_name(docs, "key")
     keyed = docs.withColumn(key, row_key("text"))
-    groups = _groups(keyed.select(key, _fingerprint(docs, simhash)), F.col(key), simhash)
-    keepers = groups.where(F.col("own_first") == F.col("first")).select(F.col("first").alias(key))
-    return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
+    with Scratch(docs.sparkSession) as scratch:
+        rows = scratch.save(keyed.select(key, _fingerprint(docs, simhash)))
+        groups = _groups(rows, F.col(key), simhash).where(F.col("size") > 1)
+        stays = (F.col(key) == F.col("first")).alias("stays")
+        in_groups = hot_key_join(rows, groups, "fingerprint", "copies").groupBy(key, stays).count()
+        surplus = saved(in_groups.where("NOT stays OR count > 1"))
+    n_keys, n_repeated = surplus.agg(F.count("*"), F.count_if("stays")).first()
+    hinted = F.broadcast if n_keys <= simhash.broadcast_keys else lambda keys: keys
+    kept = keyed.join(hinted(surplus.select(key)), key, "left_anti")
+    if n_repeated:
+        repeated = keyed.join(hinted(surplus.where("stays").select(key)), key, "left_semi")
+        kept = kept.union(repeated.dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _fingerprint(docs: DataFrame, simhash: SimHash) -> Column:

@@ -6,11 +6,11 @@ import pytest
 import xxhash
 
 from chatsteward.llm.components import component_roots
-from chatsteward.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from chatsteward.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups
 from chatsteward.llm.trie_join import spanning_links
-from chatsteward.sources.scratch import Scratch, literal_table
+from chatsteward.sources.scratch import Scratch, literal_table, saved
 from tests.llm.support import ODD_ROWS, documents, lowered_words, prose
-from tests.support import bag
+from tests.support import NO_BROADCASTS, bag, column, configured
 
 LONG = prose(1, 1000)
 ROWS = [
@@ -96,3 +96,12 @@ def test_a_chain_and_a_hub_each_end_at_their_smallest_node(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_no_text_is_shuffled_while_the_rows_that_go_can_be_broadcast(spark):
+    docs = saved(documents(spark, [(n, prose(n % 20, 60)) for n in range(50)]))
+    with configured(spark, NO_BROADCASTS):
+        few, many = (drop_near_duplicates(docs, SimHash(broadcast_keys=keys)) for keys in (30, 29))
+        plans = [kept._jdf.queryExecution().executedPlan().toString() for kept in (few, many)]
+        assert ["Exchange hashpartitioning" in plan for plan in plans] == [False, True]
+        assert column(few, "doc_id") == column(many, "doc_id") == list(range(20))
