@@ -1,5 +1,5 @@
 """Finding and masking personal data by weak supervision, with DataFrame expressions only.
 
-`kinds` says what may be personal data, `labelers` votes on each such span, `label_model` learns from the votes
-alone how far to trust them, and `spans` applies the resulting classifier.
+`kinds` says what may be personal data, `labelers` votes on each such span with the help of a `gazetteer`, `label_model`
+learns from the votes alone how far to trust them, and `spans` applies the resulting classifier.
 """

@@ -14,13 +14,23 @@ from pyspark.sql import functions as F
 
 from chatsteward.llm.columns import let, total
 
-# Common given names in English, German, French and Spanish, and some that are frequent worldwide.
+# Common given names and surnames in English, German, French and Spanish, and some that are frequent worldwide.
+# Longer lists are given as a `Gazetteer`.
 GIVEN_NAMES = """
-    Ahmed Alejandro Alice Andreas Andrew Anna Antonio Barbara Bob Camille Carlos Carmen Charles Christopher Claire
-    Daniel David Elizabeth Emily Emma Fatima Francisco François Hans Isabel Jacques James Jane Javier Jean Jennifer
-    Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lisa Lucía Luis Lukas Manuel Maria María Marie
-    Mary Matthew Michael Michel Miguel Mohammed Monika Nathalie Nicolas Olga Olivia Pablo Patricia Paul Peter Philippe
-    Pierre Priya Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
+    Adam Ahmed Alejandro Alexander Ali Alice Amanda Amy Andrea Andreas Andrew Angela Anna Anne Anthony Antoine Antonio
+    Ashley Barbara Benjamin Betty Bob Brian Camille Carlos Carmen Carol Catherine Charles Christine Christopher Claire
+    Claudia Cynthia Daniel David Deborah Dennis Diego Donald Donna Dorothy Edward Elena Elizabeth Emily Emma Eric Fatima
+    Fernando Francisco François Gary George Gregory Hannah Hans Helen Henry Isabel Ivan Jacob Jacques James Jane Jason
+    Javier Jean Jeffrey Jennifer Jessica John Jonathan Jorge José Joseph Joshua Juan Julia Jürgen Justin Karen Kathleen
+    Kenneth Kevin Kimberly Klaus Larry Laura Linda Lisa Lucía Luis Lukas Manuel Margaret Maria María Marie Mary Matthew
+    Melissa Michael Michel Michelle Miguel Mohammed Monika Nancy Nathalie Nicholas Nicolas Nicole Olga Olivia Omar Pablo
+    Patricia Patrick Paul Pedro Peter Philippe Pierre Priya Rachel Rebecca Richard Robert Ronald Ryan Sabine Samuel
+    Sandra Sarah Scott Sharon Sophie Stefan Stephanie Stephen Steven Susan Thomas Timothy Ursula William Wolfgang
+"""
+SURNAMES = """
+    Anderson Becker Bernard Chen Clark Davis Dubois Dupont Fernández Fischer Garcia García González Harris Hernandez
+    Johnson Jones Khan Kumar Lewis Lopez López Martinez Martínez Meyer Miller Moore Moreau Müller Nguyen Patel Pérez
+    Robinson Rodriguez Rodríguez Sánchez Schmidt Schneider Singh Smith Taylor Thompson Wagner Wang Weber Williams Wilson
 """
 # Capitalised words that name a place, a body, a document or a date rather than a person.
 NOT_PERSONS = """
@@ -37,6 +47,8 @@ ROLE_MAILBOXES = "abuse admin contact help info no-reply noreply postmaster sale
 # Countries with international bank account numbers, and the prefixes of widely used access keys.
 IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR HU IE IT LU NL NO PL PT RO SE"
 KEY_PREFIXES = "AIza AKIA ASIA ghp_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp-"
+# What forms and manuals write where a password would stand.
+NO_PASSWORDS = "empty false hidden none null optional redacted required string true your"
 
 
 def any_of(words: str) -> str:
@@ -115,6 +127,8 @@ _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _DAY = "(?:0?[1-9]|[12][0-9]|3[01])"
 _MAIL_CUES = "contact correo courriel e-mail email mail mailto reach write"
 _PHONE_CUES = "call cell fax handy mobile móvil phone tel telefon telephone teléfono téléphone whatsapp"
+_PASSWORD_CUES = "contraseña passcode passphrase passwd password passwort pwd"
+_KEY_INITIALS = "".join(sorted({prefix[0] for prefix in KEY_PREFIXES.split()}))
 _MAIL_LISTS = {"listed": f"(?i){whole(MAIL_PROVIDERS)}", "excluded": f"(?i)^{whole(ROLE_MAILBOXES)}"}
 
 KINDS = (
@@ -188,11 +202,18 @@ KINDS = (
     Kind(
         "secret",
         rf"(?<![\w-])(?=[\w-]{{12}})(?:(?={any_of(KEY_PREFIXES)})|(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z]))[\w-]++",
-        needs=r"[0-9]|A[KS]IA",
-        cues="apikey bearer contraseña credential key passphrase passwd password passwort pwd secret token",
+        needs=f"(?=[0-9{_KEY_INITIALS}])(?:[0-9]|{any_of(KEY_PREFIXES)})",
+        cues=f"{_PASSWORD_CUES} apikey bearer credential key secret token",
         well_formed=_only_if(r"^(?:A[KS]IA[A-Z0-9]{16}|gh[opsu]_\w{36})$"),
         listed=f"^{any_of(KEY_PREFIXES)}",
     ),
+    Kind(
+        "password",
+        rf"""(?<=[:= "'])(?<=[:=] ?["']?)(?<=(?iu:{any_of(_PASSWORD_CUES)})["']? ?[:=] ?["']?)[^\s"',;]{{4,}}+""",
+        needs="[:=]",
+        cues=_PASSWORD_CUES,
+        excluded=rf"(?i)^(?:[$<{{%*\[]|{any_of(NO_PASSWORDS)}\W*+$)",
+    ),
     Kind(
         "birth_date",
         r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\1[0-9]{4})(?![\w/-]|\.[0-9])",
@@ -213,7 +234,7 @@ KINDS = (
         rf"{_CAPITALISED}(?: \p{{Lu}}\.)?(?:[ -]{_CAPITALISED}){{1,2}}+",
         needs="",
         cues=f"{TITLES} author customer name nom nombre patient regards signed sincerely",
-        listed=whole(GIVEN_NAMES),
+        listed=whole(GIVEN_NAMES + SURNAMES),
         excluded=whole(NOT_PERSONS),
     ),
 )

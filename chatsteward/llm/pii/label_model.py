@@ -1,22 +1,25 @@
 """Learning a span classifier from the labelers' votes alone (Dawid and Skene, 1979; Ratner et al., 2016).
 
-Candidates with the same kind and signals are alike to both models. Spark therefore counts those combinations over
-the whole corpus, and the models are fitted to the counts: at most 2 ** 13 rows per kind, for a corpus of any size.
+Candidates with the same kind and signals are alike to the label model. Spark therefore counts those combinations over
+the whole corpus, and reliabilities and signal weights are fitted to the counts: at most 2 ** 13 rows per kind. Where
+all labelers abstain, the classifier goes by the hashed words in and around a span instead. It learns those from the
+spans that were voted on, by gradient steps that Spark sums over all candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsteward.llm.columns import or_empty
 from chatsteward.llm.logistic import fit_logistic, logit, sigmoid
 from chatsteward.llm.pii.kinds import KINDS
-from chatsteward.llm.pii.labelers import LABELERS, SIGNALS, candidates
+from chatsteward.llm.pii.labelers import FEATURES, LABELERS, SIGNALS, Proposals, as_proposals, is_voted_on
+from chatsteward.sources.scratch import Scratch
 
 # A labeler is presumed this reliable, as firmly as if that had been seen in so many votes.
 _PRESUMED_RELIABILITY, _PRESUMED_VOTES = 0.9, 20
@@ -24,10 +27,14 @@ _PRESUMED_RELIABILITY, _PRESUMED_VOTES = 0.9, 20
 _RELIABILITY_RANGE = (0.55, 0.99)
 # The probability given to a candidate on which all labelers abstain.
 _UNVOTED = 0.1
+# Such a candidate is unlabelled rather than negative, so it weighs less against the words that it shares with others.
+_UNVOTED_WEIGHT = 0.25
 # The weight of a training copy in which one labeler is silenced, which makes the classifier use other signals too.
 _SILENCED_WEIGHT = 0.05
 _EM_STEPS = 200
 _RIDGE = 1.0
+# All of a span's features step at once, so each takes only this share of its Newton step, and never a long one.
+_WORD_STEPS, _STEP_SHARE, _LONGEST_STEP = 6, 0.35, 1.0
 
 # For each signal and labeler, the vote that the signal casts.
 _VOTE = np.array([[(signal == pro) - (signal == contra) for pro, contra in LABELERS.values()] for signal in SIGNALS])
@@ -35,16 +42,37 @@ _VOTE = np.array([[(signal == pro) - (signal == contra) for pro, contra in LABEL
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """For each kind: how reliable each labeler is, and the log-odds of each of `SIGNALS` followed by a constant."""
+    """For each kind, how reliable each labeler is, and the log-odds of each of `SIGNALS` followed by a constant.
+
+    `word_weights` are the log-odds of the hashed features. Either set of a span's features can speak for it alone.
+    """
 
     reliabilities: Mapping[str, Mapping[str, float]]
     weights: Mapping[str, list[float]]
+    word_weights: Sequence[float]
+
+    def probability(self, candidate: Column) -> Column:
+        by_signals = _by_signals([self.weights[kind.name] for kind in KINDS], candidate)
+        by_words = F.array_max(F.transform(candidate["features"], lambda some: _by_words(self.word_weights, some)))
+        return _sigmoid(F.when(is_voted_on(candidate["signals"]), by_signals).otherwise(by_words))
 
 
-def train_span_classifier(docs: DataFrame) -> SpanClassifier:
-    """Learn from every candidate in every `text`. For a kind without candidates, the presumptions stand."""
-    found = docs.select(F.inline(candidates(or_empty("text")))).groupBy("kind", "signals").count().collect()
-    histogram = np.array(sorted(found), np.int64).reshape(-1, 3)
+def train_span_classifier(docs: DataFrame | Proposals) -> SpanClassifier:
+    """Learn from every candidate in every whole `text`, however long. For a kind without any, the presumptions stand.
+
+    Null and empty texts teach nothing, and so does an empty table. Each copy of a repeated row votes again. Ids and
+    other columns are ignored.
+    """
+    proposals = as_proposals(docs)
+    found = proposals.rows.select(F.explode_outer(proposals.column).alias("span")).where("span IS NOT NULL")
+    with Scratch(found.sparkSession) as scratch:
+        examples = scratch.save(found.groupBy("span.kind", "span.signals", "span.features").count())
+        reliabilities, weights = _fit_to_signals(examples.groupBy("kind", "signals").sum("count").collect())
+        return SpanClassifier(reliabilities, weights, _fit_to_words(examples, reliabilities).round(3).tolist())
+
+
+def _fit_to_signals(counted: Sequence[tuple[int, int, int]]) -> tuple[dict, dict]:
+    histogram = np.array(sorted(counted), np.int64).reshape(-1, 3)
     reliabilities, weights = {}, {}
     for n, kind in enumerate(KINDS):
         _, packed, counts = histogram[histogram[:, 0] == n].T
@@ -52,7 +80,7 @@ def train_span_classifier(docs: DataFrame) -> SpanClassifier:
         reliability = estimate_reliabilities(signals @ _VOTE, counts)
         reliabilities[kind.name] = dict(zip(LABELERS, reliability.tolist(), strict=True))
         weights[kind.name] = _fit_classifier(signals, counts, reliability).tolist()
-    return SpanClassifier(reliabilities, weights)
+    return reliabilities, weights
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -81,3 +109,47 @@ def _fit_classifier(signals: np.ndarray, counts: np.ndarray, reliability: np.nda
     presumed = np.append(_VOTE @ logit(reliability), logit(_UNVOTED) / 2)
     targets = np.tile(soft_labels, 1 + len(LABELERS))
     return presumed + fit_logistic(features, targets, _RIDGE, features @ presumed, copy_counts)
+
+
+def _fit_to_words(examples: DataFrame, reliabilities: Mapping[str, Mapping[str, float]]) -> np.ndarray:
+    """Logistic regression of the probabilities that the votes give on each set of hashed features by itself.
+
+    Fitted together, the words that made a labeler vote would explain its vote, and the other set would learn nothing.
+    """
+    by_votes = [[*(_VOTE @ logit(list(reliabilities[kind.name].values()))).tolist(), 0] for kind in KINDS]
+    is_voted, verdict = is_voted_on(F.col("signals")), _sigmoid(_by_signals(by_votes, F.struct("kind", "signals")))
+    labelled = examples.select(
+        F.when(is_voted, verdict).otherwise(_UNVOTED).alias("target"),
+        # A span that is copied all over the corpus is little more evidence than one that is not.
+        (F.when(is_voted, 1.0).otherwise(_UNVOTED_WEIGHT) * (1 + F.log("count"))).alias("weight"),
+        F.explode("features").alias("features"),
+    )
+    weights = np.zeros(FEATURES)
+    for _ in range(_WORD_STEPS):
+        sums = (
+            labelled.withColumn("p", _sigmoid(_by_words(weights.round(3).tolist(), F.col("features"))))
+            .withColumn("feature", F.explode("features"))
+            .groupBy("feature")
+            .agg(F.expr("sum(weight * (target - p))"), F.expr("sum(weight * p * (1 - p))"))
+        )
+        used, gradient, curvature = (column.to_numpy() for column in sums.toArrow().columns)
+        step = _STEP_SHARE * (gradient - _RIDGE * weights[used]) / (curvature + _RIDGE)
+        weights[used] += step.clip(-_LONGEST_STEP, _LONGEST_STEP)
+    return weights
+
+
+def _by_signals(weights_by_kind: Sequence[Sequence[float]], candidate: Column) -> Column:
+    """The summed weights of the signals that hold, and of the constant after them."""
+    weights = F.from_json(F.lit(json.dumps(weights_by_kind)), "array<array<double>>")[candidate["kind"]]
+    holding = candidate["signals"] + (1 << len(SIGNALS))
+    terms = F.transform(weights, lambda weight, n: weight * F.getbit(holding, n))
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _by_words(weights: Sequence[float], features: Column) -> Column:
+    table = F.from_json(F.lit(json.dumps([weight or 0 for weight in weights], separators=",:")), "array<double>")
+    return F.aggregate(features, F.lit(float(logit(_UNVOTED))), lambda total, feature: total + table[feature])
+
+
+def _sigmoid(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsteward.llm.columns import let, running_totals
+from chatsteward.functions.text import quoted
+from chatsteward.llm.columns import let, or_empty, running_totals, spare_name
+from chatsteward.llm.pii.gazetteer import Gazetteer
 from chatsteward.llm.pii.kinds import KINDS, Kind, whole
+from chatsteward.sources.scratch import saved
 
 # Each labeler votes for a span on its first signal and against it on its second. With neither or both, it abstains.
 LABELERS = {
@@ -22,6 +27,8 @@ LABELERS = {
 # These describe a span without voting. Only the final classifier uses them.
 _SHAPES = ("long", "mixed_case", "opens_sentence", "assigned")
 SIGNALS = (*(signal for pair in LABELERS.values() for signal in pair if signal), *_SHAPES)
+# The words in and around a span are hashed to this many features.
+FEATURES = 1 << 15
 
 _CONTEXT_CHARS = 40
 # Words that introduce a technical identifier, that claim what precedes them for a person, and units.
@@ -31,8 +38,30 @@ _UNITS = "bytes cm dollars eur euros gb items kg km mb miles ms percent units us
 _UP_TO_TWO_WORDS = r"(?:[^\p{L}\n]++\p{L}++){0,2}[^\p{L}\n]*+$"
 
 
-def candidates(text: Column) -> Column:
-    """Every candidate in a text that is not null: `kind` (its place in `KINDS`), start, end and `signals`.
+@dataclass(frozen=True)
+class Proposals:
+    """The `rows` of documents, with their `candidates` in the further `column`."""
+
+    rows: DataFrame
+    column: str
+
+
+def propose(docs: DataFrame, gazetteer: Gazetteer = Gazetteer(), columns: Sequence[str] | None = None) -> Proposals:
+    """Search each whole `text` once, and store the candidates with the given `columns`; by default all."""
+    found = as_proposals(docs, gazetteer)
+    return Proposals(saved(found.rows.select(*map(quoted, columns or docs.columns), found.column)), found.column)
+
+
+def as_proposals(docs: DataFrame | Proposals, gazetteer: Gazetteer = Gazetteer()) -> Proposals:
+    """Plain documents are searched when they are read. A null text has no candidates."""
+    if isinstance(docs, Proposals):
+        return docs
+    column = spare_name(docs, "candidates")
+    return Proposals(docs.withColumn(column, candidates(or_empty("text"), gazetteer)), column)
+
+
+def candidates(text: Column, gazetteer: Gazetteer = Gazetteer()) -> Column:
+    """Every candidate in a text that is not null: start, `kind` (its place in `KINDS`), end, signals and features.
 
     Offsets are in code points, from 0, without the end. Bit n of `signals` says whether `SIGNALS[n]` holds.
     Candidates of one kind are the leftmost that do not overlap.
@@ -40,30 +69,34 @@ def candidates(text: Column) -> Column:
     tests = list(dict.fromkeys(kind.needs for kind in KINDS))
 
     def all_kinds(passed: Column) -> Column:
-        found = [F.when(passed[tests.index(kind.needs)], _candidates_of(kind, text)) for kind in KINDS]
+        found = [F.when(passed[tests.index(kind.needs)], _candidates_of(kind, text, gazetteer)) for kind in KINDS]
         return F.flatten(F.filter(F.array(*found), lambda spans: spans.isNotNull()))
 
-    return let(F.array(*(text.rlike(test) for test in tests)), all_kinds)
+    return F.transform(let(F.array(*(text.rlike(test) for test in tests)), all_kinds), _described)
 
 
 def holds(signals: Column, signal: str) -> Column:
     return signals.bitwiseAND(1 << SIGNALS.index(signal)) != 0
 
 
-def _candidates_of(kind: Kind, text: Column) -> Column:
+def is_voted_on(signals: Column) -> Column:
+    """Whether any labeler does not abstain."""
+    masks = (sum(1 << SIGNALS.index(signal) for signal in pair if signal) for pair in LABELERS.values())
+    return reduce(operator.or_, (F.bit_count(signals.bitwiseAND(mask)) == 1 for mask in masks))
+
+
+def _candidates_of(kind: Kind, text: Column, gazetteer: Gazetteer) -> Column:
     """Spark does not say where matches are, but the lengths of the matches and of the gaps between them do."""
 
     def located(values: Column, gaps: Column) -> Column:
         def candidate(ends: Column, value: Column, n: Column) -> Column:
-            return F.struct(
-                (ends[n] - F.length(value)).alias("start"),
-                F.lit(KINDS.index(kind)).alias("kind"),
-                ends[n].alias("end"),
-                let(
-                    F.array(F.right(gaps[n], F.lit(_CONTEXT_CHARS)), F.left(gaps[n + 1], F.lit(_CONTEXT_CHARS))),
-                    lambda around: _signals(kind, value, around[0], around[1]),
-                ).alias("signals"),
-            )
+            def in_context(around: Column) -> Column:
+                fields = {"kind": F.lit(KINDS.index(kind)), "end": ends[n], "value": value, "around": around}
+                fields["signals"] = _signals_of_kind(kind, value, around[0], gazetteer)
+                return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+            reach = F.lit(_CONTEXT_CHARS)
+            return let(F.array(F.right(gaps[n], reach), F.left(gaps[n + 1], reach)), in_context)
 
         steps = F.transform(values, lambda value, n: F.length(gaps[n]) + F.length(value))
         return let(running_totals(steps), lambda ends: F.transform(values, partial(candidate, ends)))
@@ -74,10 +107,28 @@ def _candidates_of(kind: Kind, text: Column) -> Column:
     )
 
 
-def _signals(kind: Kind, value: Column, before: Column, after: Column) -> Column:
+def _signals_of_kind(kind: Kind, value: Column, before: Column, gazetteer: Gazetteer) -> Column:
+    found = {"announced": before.rlike(f"(?iu){whole(kind.cues)}{_UP_TO_TWO_WORDS}")}
+    if kind.well_formed:
+        well_formed = kind.well_formed(value)
+        found |= {"well_formed": well_formed, "malformed": ~well_formed}
+    for signal, pattern in (("listed", kind.listed), ("excluded", kind.excluded)):
+        tests = [value.rlike(pattern)] if pattern else []
+        if (in_table := gazetteer.lists(kind.name, signal == "listed", value)) is not None:
+            tests.append(in_table)
+        if tests:
+            found[signal] = reduce(operator.or_, tests)
+    return _packed(found)
+
+
+def _described(span: Column) -> Column:
+    """Adds what is found alike for all kinds.
+
+    The features come in two sets: the words before and after the span, and its own first and last word.
+    """
+    value, before, after = span["value"], span["around"][0], span["around"][1]
     found = {
         "monotonous": value.rlike(r"^(\p{L}++) \1(?!\p{L})|^\W*+(\w)(?:\W*+\2)++$"),
-        "announced": before.rlike(f"(?iu){whole(kind.cues)}{_UP_TO_TWO_WORDS}"),
         "technical": before.rlike(rf"(?i){whole(_TECHNICAL)}(?: id| no| number)?[^\p{{L}}\n]*+$"),
         "claimed": after.rlike(f"(?i)^,? {whole(_CLAIMING)}"),
         "measured": after.rlike(f"(?i)^ ?(?:%|{whole(_UNITS)})"),
@@ -86,11 +137,18 @@ def _signals(kind: Kind, value: Column, before: Column, after: Column) -> Column
         "opens_sentence": before.rlike(r"(?:^|\n|[.!?] )\z"),
         "assigned": before.rlike(r"""[:=] ?["']?\z"""),
     }
-    if kind.well_formed:
-        well_formed = kind.well_formed(value)
-        found |= {"well_formed": well_formed, "malformed": ~well_formed}
-    if kind.listed:
-        found["listed"] = value.rlike(kind.listed)
-    if kind.excluded:
-        found["excluded"] = value.rlike(kind.excluded)
-    return reduce(operator.add, (F.when(test, 1 << SIGNALS.index(name)).otherwise(0) for name, test in found.items()))
+    # The word before is taken backwards, because a search from the front is cheaper and a hash does not mind.
+    neighbours = [F.regexp_extract(side, r"\p{L}++", 0) for side in (F.reverse(before), after)]
+    words = [*neighbours, F.substring_index(value, " ", 1), F.substring_index(value, " ", -1)]
+    hashed = [F.pmod(F.hash(span["kind"], F.lit(n), F.lower(word)), FEATURES) for n, word in enumerate(words)]
+    return F.struct(
+        (span["end"] - F.length(value)).alias("start"),
+        span["kind"].alias("kind"),
+        span["end"].alias("end"),
+        (span["signals"] + _packed(found)).alias("signals"),
+        F.array(F.array(*hashed[:2]), F.array(*hashed[2:])).alias("features"),
+    )
+
+
+def _packed(signals: dict[str, Column]) -> Column:
+    return reduce(operator.add, (F.when(test, 1 << SIGNALS.index(name)).otherwise(0) for name, test in signals.items()))

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import json
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsteward.llm.columns import let, or_empty
+from chatsteward.llm.columns import let
 from chatsteward.llm.pii.kinds import KINDS
 from chatsteward.llm.pii.label_model import SpanClassifier
-from chatsteward.llm.pii.labelers import SIGNALS, candidates, holds
+from chatsteward.llm.pii.labelers import Proposals, as_proposals, holds
 
 THRESHOLD = 0.6
-_KIND_TABLE = "array<struct<name: string, base: boolean, weights: array<double>>>"
 
 
-def find_personal_data(docs: DataFrame, classifier: SpanClassifier, threshold: float = THRESHOLD) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame | Proposals, classifier: SpanClassifier, threshold: float = THRESHOLD
+) -> DataFrame:
     """Per row: doc_id, and the `spans` in its whole `text`, each with kind, start, end, base and probability.
 
     Offsets are in code points, from 0, without the end. Well-formed spans of the base kinds are always reported,
@@ -27,43 +27,38 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, threshold: f
     A null or empty text has no spans. Repeated rows and null ids are returned as they come, and an empty table
     gives no rows. Other columns are ignored.
     """
-    return docs.select("doc_id", _spans(or_empty("text"), classifier, threshold).alias("spans"))
+    proposals = as_proposals(docs)
+    return proposals.rows.select("doc_id", _spans(proposals.column, classifier, threshold).alias("spans"))
 
 
-def mask_personal_data(docs: DataFrame, classifier: SpanClassifier, threshold: float = THRESHOLD) -> DataFrame:
+def mask_personal_data(
+    docs: DataFrame | Proposals, classifier: SpanClassifier, threshold: float = THRESHOLD
+) -> DataFrame:
     """All rows and columns, with each span of `find_personal_data` in `text` replaced by a tag such as [EMAIL].
 
     Overlapping spans are replaced together, by the tag of the first. A null text stays null.
     """
-    text = F.col("text")
-    spans = _spans(or_empty(text), classifier, threshold)
+    text, proposals = F.col("text"), as_proposals(docs)
+    spans = _spans(proposals.column, classifier, threshold)
     masked = let(spans, lambda found: F.when(F.size(found) > 0, _masked(text, found)).otherwise(text))
-    return docs.withColumn("text", masked)
-
-
-def _spans(text: Column, classifier: SpanClassifier, threshold: float) -> Column:
-    described = [{"name": kind.name, "base": kind.base, "weights": classifier.weights[kind.name]} for kind in KINDS]
-    kinds = F.from_json(F.lit(json.dumps(described)), _KIND_TABLE)
-
-    def judged(candidate: Column, kind: Column) -> Column:
-        signals, weights = candidate["signals"], kind["weights"]
-        terms = (F.when(holds(signals, signal), weights[n]).otherwise(0.0) for n, signal in enumerate(SIGNALS))
-
-        def reported(probability: Column) -> Column:
-            fields = {
-                "kind": kind["name"],
-                "start": candidate["start"],
-                "end": candidate["end"],
-                "base": kind["base"],
-                "probability": probability,
-            }
-            accepted = F.when(kind["base"], holds(signals, "well_formed")).otherwise(probability >= threshold)
-            return F.when(accepted, F.struct(*(value.alias(name) for name, value in fields.items())))
-
-        return let(1 / (1 + F.exp(-sum(terms, weights[len(SIGNALS)]))), reported)
-
-    in_order = F.sort_array(candidates(text))
-    verdicts = F.transform(in_order, lambda found: let(kinds[found["kind"]], partial(judged, found)))
+    return proposals.rows.withColumn("text", masked).drop(proposals.column)
+
+
+def _spans(candidates: str, classifier: SpanClassifier, threshold: float) -> Column:
+    def reported(candidate: Column, probability: Column) -> Column:
+        is_base = F.lit([kind.base for kind in KINDS])[candidate["kind"]]
+        fields = {
+            "kind": F.lit([kind.name for kind in KINDS])[candidate["kind"]],
+            "start": candidate["start"],
+            "end": candidate["end"],
+            "base": is_base,
+            "probability": probability,
+        }
+        accepted = F.when(is_base, holds(candidate["signals"], "well_formed")).otherwise(probability >= threshold)
+        return F.when(accepted, F.struct(*(value.alias(name) for name, value in fields.items())))
+
+    in_order = F.sort_array(candidates)
+    verdicts = F.transform(in_order, lambda found: let(classifier.probability(found), partial(reported, found)))
     return F.filter(verdicts, lambda span: span.isNotNull())
 
 

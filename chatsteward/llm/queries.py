@@ -92,8 +92,8 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
 
-    docs = corpus_table(spark, source)
-    return find_personal_data(docs, train_span_classifier(docs)).select(
+    proposals = propose(corpus_table(spark, source), columns=["doc_id"])
+    return find_personal_data(proposals, train_span_classifier(proposals)).select(
         "doc_id",
         *(count(kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.base),
         F.sha2(listing(F.filter("spans", lambda span: span["base"])), 256).alias("base_sha256"),
