@@ -2,7 +2,7 @@
 
 A stage is a function of a session, the documents that the stage before it kept, and the folder of the corpus
 tables. All but the last return the columns that they were given, extra ones included. Null ids and repeated rows
-are accepted everywhere, and no documents in gives no rows out.
+are accepted everywhere, texts of any length are read in full, and no documents in gives no rows out.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from chatsteward.llm.cotraining import drop_low_quality, train_quality_model
 from chatsteward.llm.decontamination import drop_contaminated
 from chatsteward.llm.packing import pack_sequences, pieces_of
 from chatsteward.llm.pii.label_model import train_span_classifier
+from chatsteward.llm.pii.labelers import propose
 from chatsteward.llm.pii.spans import mask_personal_data
 from chatsteward.llm.queries import PACKING_TOKENIZER, corpus_table
 from chatsteward.llm.simhash import drop_near_duplicates
@@ -22,27 +23,38 @@ from chatsteward.sources.scratch import Scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier rejects, which includes null and blank texts."""
+    """Drop what the co-trained classifier rejects, which includes null and blank texts. A score of one half stays."""
     return drop_low_quality(docs, train_quality_model(docs, corpus_table(spark, sf_dir, "labels")))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of SimHash near copies, keep one row with the smallest id. Texts without a word are a group."""
+    """Of each group of SimHash near copies, keep one row with the smallest id. Texts without a word are a group.
+
+    If ids tie or are null, a hash of the text decides.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, edited or not. Null and empty texts stay."""
+    """Drop documents that hold a benchmark item, even with the most edits allowed. Null and empty texts stay."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and recount `n_chars`. No row goes, and a null text stays null."""
-    return mask_personal_data(docs, train_span_classifier(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by tags, and recount `n_chars`. No row goes, and a null text stays null.
+
+    Spans that start together are replaced by the tag of the kind that is listed first.
+    """
+    proposals = propose(docs)
+    masked = mask_personal_data(proposals, train_span_classifier(proposals))
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document in a sequence of 2048 tokens, with its ids. A null text is just the end id."""
+    """One row per piece of a document in a sequence of 2048 tokens, with its ids. A null text is just the end id.
+
+    A long text spans as many sequences as it needs, and rows whose ids tie follow each other by a hash of their text.
+    """
     return pieces_of(pack_sequences(docs, tokenizer_path(PACKING_TOKENIZER)))
 
 
