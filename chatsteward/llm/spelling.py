@@ -57,7 +57,7 @@ SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
 
 @dataclass(frozen=True)
 class Variants:
-    """A word has `min_length` code points and `min_count` occurrences at least. Its form is `ratio` times as frequent."""
+    """The least code points and occurrences of a word, and how many times as frequent its form has to be."""
 
     min_length: int = 7
     min_count: int = 2

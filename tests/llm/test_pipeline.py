@@ -1,9 +1,12 @@
 import re
 
+import pytest
+
 import corpus_pipeline
 from chatsteward.llm.queries import corpus_table
 from chatsteward.sources.scratch import saved
-from tests.llm.support import ODD_ROWS, base_spans, documents
+from tests.llm.support import ODD_ROWS, ascii_words, base_spans, documents
+from tests.support import bag
 
 
 def stage_results(spark, docs, source):
@@ -37,6 +40,18 @@ def test_each_stage_takes_effect_on_the_sample_corpus_with_odd_rows(spark, small
     assert sum(piece.length for piece in pieces) > 0.98 * 2048 * len({piece.sequence_id for piece in pieces})
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_has_a_result_for_odd_rows(spark, small, name, stage):
+    docs = documents(spark, ODD_ROWS)
+    result = stage(spark, docs, small)
+    if name == "packing":
+        assert bag(result.where("start = 0").select("doc_id")) == bag(row[:1] for row in ODD_ROWS)
+        return
+    with_words = [row for row in ODD_ROWS if ascii_words(row[1])]
+    kept = {"quality": with_words, "near_duplicates": {*with_words, ODD_ROWS[0]}}.get(name, ODD_ROWS)
+    assert result.dtypes == docs.dtypes and bag(result.select("doc_id", "text")) == bag(kept)
+
+
 def test_a_run_over_empty_tables_gives_no_pieces(spark, small, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         corpus_table(spark, small, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
