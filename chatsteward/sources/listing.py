@@ -6,10 +6,13 @@ directory would look empty.
 
 from __future__ import annotations
 
+import logging
 import os
 import stat
 from collections.abc import Callable, Iterator
 from functools import reduce
+from importlib import import_module
+from importlib.util import find_spec
 from itertools import islice
 from urllib.parse import unquote, urlparse
 
@@ -19,8 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chatsteward.sources.buckets import bucket_inventory
 from chatsteward.sources.scratch import Scratch, literal_table
 
+log = logging.getLogger(__name__)
+
 # `pending` marks a path that a task of the next level has to look at.
 _ENTRY = "path string, is_dir boolean, size bigint, pending boolean"
 _BATCH_ROWS = 10_000
@@ -32,11 +38,17 @@ Entry = tuple[str, bool | None, int | None, bool]
 def file_inventory(root: str, scratch: Scratch) -> DataFrame:
     """`path`, `is_dir` and `size` of everything below `root`, with paths relative to it.
 
-    `root` is a path that all executors have mounted, or a URI that Arrow can open. Symbolic links on a
-    mounted path are listed as files and never followed. A directory that can't be read fails the job. Each
-    level is stored, so the listing is fixed once this returns.
+    `root` is a path that all executors have mounted, whose directories are streamed, or an `s3://` address, which is
+    read in pages by `buckets`. Other URIs go through Arrow, which hands a task each directory whole. Symbolic links on
+    a mounted path are listed as files and never followed. A directory that can't be read fails the job. Each level is
+    stored, so the listing is fixed once this returns.
     """
-    spark = scratch.spark
+    spark, (scheme, _, location) = scratch.spark, root.partition("://")
+    if scheme in ("s3", "s3a"):
+        if find_spec("boto3"):
+            bucket, _, prefix = location.partition("/")
+            return bucket_inventory(bucket, prefix, lambda: import_module("boto3").client("s3"), scratch)
+        log.warning("without boto3, a task has to hold each directory of %s whole", root)
     visit = _visitor(root, to_arrow_schema(StructType.fromDDL(_ENTRY)))
     pending, n_pending, levels = literal_table(spark, [("",)], "path string"), 1, []
     while n_pending:

@@ -1,11 +1,17 @@
+import bisect
+import hashlib
 import logging
 import os
 from dataclasses import replace
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from chatsteward.plans import files
 from chatsteward.settings import EXAMPLE_SITE
+from chatsteward.sources.buckets import bucket_inventory
+from chatsteward.sources.scratch import Scratch
 from chatsteward.sources.store import Store
 from tests.support import bag, column, files_below
 
@@ -60,6 +66,26 @@ def test_a_store_can_be_listed_through_arrow(spark, tmp_path):
     assert bag(listed) == bag([("a", True, None), ("a/empty", True, None), ("a/.b", False, 3)])
 
 
+def test_a_huge_flat_directory_of_a_bucket_is_listed_in_pages_by_many_tasks(spark):
+    flat = [f"users/{hashlib.md5(bytes(n)).hexdigest()}" for n in range(20_000)]
+    stored = [*flat, "top", "a/b/.c", "users/~ü😀", "users0", "z/\U0010ffff/\U0010ffff"]
+    keys = sorted(["other/x", "store-2/y", "store/", "store/a/empty/", *(f"store/{path}" for path in stored)])
+
+    class Bucket:
+        """Answers like the storage service, from a list."""
+
+        def list_objects_v2(self, **request):
+            after = max(request.get("ContinuationToken") or request["StartAfter"], request["Prefix"])
+            onward = [key for key in keys[bisect.bisect(keys, after) :][:101] if key.startswith(request["Prefix"])]
+            page = {"IsTruncated": len(onward) > 100} | {"NextContinuationToken": key for key in onward[:100]}
+            return page | ({"Contents": [{"Key": key, "Size": 7} for key in onward[:100]]} if onward else {})
+
+    listed = bucket_inventory("bucket", "store", Bucket, Scratch(spark), pages_per_range=3)
+    directories = [(path, True, None) for path in ("users", "a", "a/b", "a/empty", "z", "z/\U0010ffff")]
+    assert bag(listed) == bag([*directories, *((path, False, 7) for path in stored)])
+    assert max(pq.read_metadata(urlparse(file).path).num_rows for file in listed.inputFiles()) < len(flat) / 10
+
+
 def test_an_empty_store_gives_an_empty_listing(spark, tmp_path):
     assert column(files.list_file_store(spark, str(tmp_path)), "path") == []
 
