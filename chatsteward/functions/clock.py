@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
 WEEK_MS = 7 * DAY_MS
+# The month of a time that is null or not in this century, so that stray values cannot make months without number.
+NO_MONTH = 0
+_CENTURY = (date(2000, 1, 1), date(2099, 12, 31))
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -52,6 +55,19 @@ def utc_date(ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(ms / DAY_MS).try_cast("int"))
 
 
+def utc_month(ms: Column) -> Column:
+    """The month in which a time falls, as a number like 202503, or else `NO_MONTH`."""
+    day = utc_date(ms)
+    return F.when(day.between(*_CENTURY), 100 * F.year(day) + F.month(day)).otherwise(NO_MONTH)
+
+
+def months_after(ms: int) -> set[int]:
+    """Every `utc_month` that a later time than `ms` can have."""
+    first = _EPOCH + timedelta(milliseconds=ms)
+    months = (100 * year + month for year in range(first.year, _CENTURY[1].year + 1) for month in range(1, 13))
+    return {NO_MONTH, *(month for month in months if month >= 100 * first.year + first.month)}
+
+
 def closing_date(ms: Column) -> Column:
     """The date of the first midnight at or after a time: the first daily report that can see it."""
     return F.date_from_unix_date(F.ceil(ms / DAY_MS).try_cast("int"))

@@ -33,7 +33,7 @@ def loss_causes(run: MaintenanceRun) -> DataFrame:
     is_reply = F.col("rule") == orphans.orphan_replies.code
 
     # A null channel id dangles only if no channel is left at all.
-    channel_dangles = F.when(F.isnull("channelid"), run.is_empty("channels")).otherwise(
+    channel_dangles = F.when(F.isnull("channelid"), run.read("channels", "id").isEmpty()).otherwise(
         F.isnull("channels") | F.isnotnull("channels._deleted_by")
     )
     cause = (

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping
-from itertools import count
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsteward.maintenance import expiry, orphans, policy, repair
-from chatsteward.maintenance.phases import PHASES, STEPS, enabled
+from chatsteward.maintenance import cascade, expiry, orphans, policy, repair
+from chatsteward.maintenance.phases import ALL_RULES, PHASES, STEPS, enabled
 from chatsteward.maintenance.rule import Effect, Rule
 from chatsteward.maintenance.run import MaintenanceRun
 from chatsteward.operators.joins import union_all
+from chatsteward.session import concurrently
 from chatsteward.settings import Settings
-from chatsteward.sources.schemas import SCHEMAS, WORKSPACE_TABLES
-from chatsteward.sources.scratch import Scratch, literal_table, saved
-from chatsteward.sources.store import Store
+from chatsteward.sources.schemas import KEYS, SCHEMAS, WORKSPACE_TABLES
+from chatsteward.sources.scratch import Scratch, literal_table
+from chatsteward.sources.store import Store, Upsert, Write
 from chatsteward.sources.versions import RUNS, unfinished_runs
-from chatsteward.sources.workspace import Workspace, stored_sizes
+from chatsteward.sources.workspace import Workspace, laid_out
 
 log = logging.getLogger(__name__)
 
@@ -58,101 +58,126 @@ def run_maintenance(workspace: Workspace, settings: Settings, scratch: Scratch)
     """Apply every enabled rule once. All tables are checked against their schemas before any work is done."""
     workspace.load(*WORKSPACE_TABLES)
     run = MaintenanceRun(workspace, settings, scratch, slim_posts=True, markers=settings.expire_marked_messages)
-    for phase in PHASES:
-        _run_phase(run, phase)
+    _check_policy(run.apply(enabled(ALL_RULES, settings)))
     return run
 
 
 def run_to_fixed_point(run: MaintenanceRun) -> DataFrame:
     """Repeat a finished run's rules until a pass changes nothing, and return the counts of each pass.
 
-    Later passes skip rules whose inputs are unchanged. One that finds nothing is therefore done again in full.
+    The later passes are worked out together, from what the first one changed. One full pass then has to confirm that
+    nothing is left to do. If it does not, or if `cascade` declines, the passes are made one by one instead.
     """
-    earlier, rows = dict.fromkeys(run.rules, 0), []
 
-    def new_hits() -> dict[Rule, int]:
+    def hits(counts: Mapping[Rule, int]) -> dict[Rule, int]:
         if run.settings.enforce_policy:
             # Even a dry run needs the placeholder here, or its channels would be reassigned in every pass.
             require_placeholder(run)
-        run.end_pass()
-        totals = run.counts([rule for rule in run.rules if rule.effect is not Effect.REPLACE])
-        found = {rule: n_rows - earlier[rule] for rule, n_rows in totals.items() if n_rows > earlier[rule]}
-        earlier.update(totals)
-        return found
+        return {rule: n_rows for rule, n_rows in counts.items() if n_rows and rule.effect is not Effect.REPLACE}
+
+    rules, passes = list(run.rules), [hits(run.end_pass())]
+    after_first_pass = run.marked(run.changed_tables)
+    if passes[0] and (outcome := cascade.foresee(run)):
+        run.restore(after_first_pass | outcome.tables)
+        if hits(run.apply(rules).settle(changes_only=True).counts()):
+            log.warning("the rules do more in later passes than was foreseen, so those are made one by one")
+            run.restore(after_first_pass)
+        else:
+            run.restore(after_first_pass | outcome.tables | run.marked(run.replaced_tables))
+            passes += [*outcome.passes, {}]
+    while passes[-1]:
+        passes.append(hits(run.apply(rules).end_pass()))
+    rows = [(n, rule.code, rule.table, found[rule]) for n, found in enumerate(passes, start=1) for rule in found]
+    return literal_table(run.spark, rows, "pass_no int, rule string, table_name string, n_rows bigint")
+
+
+def _logs(runs: Mapping[bool, MaintenanceRun]) -> dict[str, DataFrame]:
+    """The log of runs, by whether they are applied: `rule_counts`, `removed_users` and `removed_channels`."""
 
-    hits = new_hits()
-    for pass_no in count(1):
-        log.info("pass %d changed %d rows", pass_no, sum(hits.values()))
-        if not hits:
-            return literal_table(run.spark, rows, "pass_no int, rule string, table_name string, n_rows bigint")
-        rows += [(pass_no, rule.code, rule.table, n_rows) for rule, n_rows in hits.items()]
-        _repeat(run, hits.keys(), {rule: n for rule, n in earlier.items() if rule.effect is not Effect.REPLACE})
-        if not (hits := new_hits()):
-            run.apply(list(run.rules))
-            hits = new_hits()
+    def removed(table: str) -> DataFrame:
+        is_notable = F.col("rule").isin([rule.code for rule in _NOTABLE_RULES if rule.effect is Effect.DELETE])
+        return union_all(
+            run.changes(table).where(is_notable).selectExpr("rule", *SCHEMAS[table].names, f"{applied} AS applied")
+            for applied, run in runs.items()
+        )
+
+    counts = sorted(
+        (STEPS[rule], rule.code, rule.table, n_rows, applied)
+        for applied, run in runs.items()
+        for rule, n_rows in run.counts().items()
+    )
+    columns = "step int, rule string, table_name string, n_rows bigint, applied boolean"
+    return {
+        "rule_counts": literal_table(runs[True].spark, counts, columns).coalesce(1),
+        "removed_users": removed("users"),
+        "removed_channels": removed("channels"),
+    }
 
 
-def _repeat(run: MaintenanceRun, last_hits: Collection[Rule], totals: Mapping[Rule, int]) -> None:
-    """One more pass. It skips each rule for which nothing of consequence has changed since its last turn."""
+def write_snapshot(
+    run: MaintenanceRun, target: Store, hit_tables: Collection[str], logs: Mapping[str, DataFrame], **notes: object
+) -> None:
+    """Publish all workspace tables and the run's `logs` as one version of `target`.
 
-    def changed_inputs(rule: Rule) -> set[str]:
-        causes = [cause for cause in totals if rule.is_affected_by(cause)]
-        in_last_pass = {cause.table for cause in causes if cause in last_hits and STEPS[cause] >= STEPS[rule]}
-        preceding = [cause for cause in causes if STEPS[cause] < STEPS[rule] and cause.table not in in_last_pass]
-        return in_last_pass | {cause.table for cause, n_rows in run.counts(preceding).items() if n_rows > totals[cause]}
+    If that is also the source, the tables that no rule hit, and the months in which no post changed, are shared with
+    the version before instead of copied.
+    """
 
-    run.apply(list(run.rules), changed_inputs)
+    def write(table: str) -> Write:
+        months = run.touched_months() if table in current and target.can_replace_months(table) else None
+        return laid_out(table, run.table(table, months), months)
 
+    current = {table for table in WORKSPACE_TABLES if run.workspace.is_current_in(target, table)}
+    tables = [table for table in WORKSPACE_TABLES if table not in current - {*hit_tables, *run.replaced_tables}]
+    _publish(target, dict(zip(tables, concurrently(run.spark, write, tables), strict=True)) | dict(logs), **notes)
 
-def _logs(run: MaintenanceRun) -> dict[str, DataFrame]:
-    """The run's log: `rule_counts`, `removed_users` and `removed_channels`.
 
-    Policy that is not enforced is still evaluated, on the input tables, and reported with `applied` false.
-    """
-    runs = {True: run.settle()}
-    if not run.settings.enforce_policy:
-        runs[False] = MaintenanceRun(run.workspace, run.settings, run.scratch).apply(policy.RULES)
+def write_changes(
+    run: MaintenanceRun, target: Store, hit_tables: Collection[str], logs: Mapping[str, DataFrame], **notes: object
+) -> None:
+    """Publish a run on the version of `target` that it read, storing only updated rows and the keys of deleted ones.
 
-    def combined(rows_of: Callable[[MaintenanceRun], DataFrame]) -> DataFrame:
-        return union_all(rows_of(part).withColumn("applied", F.lit(applied)) for applied, part in runs.items())
+    Rows without a key are named by all their declared values. Rules see nothing else, so equal rows share their fate.
+    """
 
-    def removed(table: str) -> DataFrame:
-        is_notable = F.col("rule").isin([rule.code for rule in _NOTABLE_RULES if rule.effect is Effect.DELETE])
-        return combined(lambda part: part.changes(table).where(is_notable).select("rule", *SCHEMAS[table].names))
+    def write(table: str) -> Write:
+        if table in run.replaced_tables:
+            return run.table(table)
+        if not run.workspace.is_current_in(target, table):
+            raise ValueError(f"the run did not read table {table} as it is published in {target.path}")
+        updated = run.updated(table)
+        key = KEYS.get(table) or [name for name in SCHEMAS[table].names if name in updated.columns]
+        return Upsert(updated, key, run.removed(table), folds=False)
 
-    return {
-        "rule_counts": combined(MaintenanceRun.count_table).repartition(1).sortWithinPartitions("step"),
-        "removed_users": removed("users"),
-        "removed_channels": removed("channels"),
-    }
+    tables = [table for table in WORKSPACE_TABLES if table in hit_tables or table in run.replaced_tables]
+    _publish(target, dict(zip(tables, concurrently(run.spark, write, tables), strict=True)) | dict(logs), **notes)
 
 
-def write_snapshot(run: MaintenanceRun, target: Store, logs: Mapping[str, DataFrame], **notes: object) -> None:
-    """Publish all workspace tables and the run's `logs` as one version of `target`.
+def _publish(target: Store, writes: Mapping[str, Write], **notes: object) -> None:
+    target.commit(writes, **notes)
+    n_bytes = sum(concurrently(target.spark, target.n_bytes, WORKSPACE_TABLES))
+    log.info("published %s, version %d: %d bytes", target.path, target.version, n_bytes)
 
-    If that is also the source, a table that no rule hit is shared with the version before instead of copied.
-    """
-    shared = {table for table in WORKSPACE_TABLES if run.workspace.is_current_in(target, table)}
-    hits = run.settle().counts([rule for rule in run.rules if rule.table in shared])
-    shared -= {rule.table for rule, n_rows in hits.items() if n_rows or rule.effect is Effect.REPLACE}
-    target.commit(dict(logs) | {table: run.table(table) for table in WORKSPACE_TABLES if table not in shared}, **notes)
-    size = stored_sizes(target, WORKSPACE_TABLES).where("is_total").first()
-    log.info("published %s, version %d: %d bytes in %d files", target.path, target.version, size.bytes, size.files)
 
+def conclude(run: MaintenanceRun, target: Store | None, as_changes: bool = False, **notes: object) -> DataFrame:
+    """Publish a run with its log, unless there is no `target`, and return the rows that each rule hit.
 
-def conclude(run: MaintenanceRun, target: Store | None, **notes: object) -> DataFrame:
-    """Publish a run with its log, unless there is no `target`, and return the rows that each rule hit."""
-    logs = _logs(run)
+    Policy that is not enforced is still evaluated, on the input tables, and reported with `applied` false.
+    """
+    runs = {True: run.settle(changes_only=as_changes or not target)}
+    if not run.settings.enforce_policy:
+        runs[False] = MaintenanceRun(run.workspace, run.settings, run.scratch).apply(policy.RULES).settle()
+    logs = _logs(runs)
     if target:
-        write_snapshot(run, target, logs, **notes)
-    rule_counts = target.read("rule_counts") if target else saved(logs["rule_counts"])
+        hit_tables = {rule.table for rule, n_rows in run.counts().items() if n_rows}
+        (write_changes if as_changes else write_snapshot)(run, target, hit_tables, logs, **notes)
 
     if not run.settings.enforce_policy:
         log.warning("account policy is not enforced: its changes were counted and rolled back")
     if skipped := [rule.name for rule in expiry.RULES if rule not in run.rules]:
         log.warning("message expiry skipped: %s", ", ".join(skipped))
-    flag_faults(dict(rule_counts.select("rule", "n_rows").collect()))
-    return rule_counts
+    flag_faults({rule.code: n_rows for rule, n_rows in run.counts().items()})
+    return logs["rule_counts"]
 
 
 def start_or_resume(

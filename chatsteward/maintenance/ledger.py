@@ -7,15 +7,14 @@ from the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsteward.functions.text import quoted
-from chatsteward.operators.joins import lookup
+from chatsteward.operators.joins import lookup, union_all
 from chatsteward.sources.schemas import SCHEMAS
 
 # The columns that some rule assigns. Their earlier values are kept for the change log.
@@ -31,13 +30,15 @@ EDITABLE = {
 # _updated_by: a comma and a code for each rule that updated or inserted it, in order.
 # _earlier: the editable columns as they were before each of those updates.
 _MARKS = ("_deleted_by", "_updated_by", "_earlier")
+# Stands for the code of any rule of an earlier pass.
+EARLIER_PASS = "-"
 _IS_TOUCHED = "_deleted_by IS NOT NULL OR _updated_by != ''"
 _RULES = "split(substring(concat_ws(',', _updated_by, _deleted_by), 2), ',')"
 
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
-    """A left join that adds, as the struct `alias`, the one row of `source` whose `id` equals the column `key`.
+    """A left join that adds, as the struct `alias`, the one row of `source` whose `id` equals the SQL `key`.
 
     Rows that fail `only` get null and are spared the shuffle. `is_small` says that the size of `source` has
     been checked against the broadcast threshold.
@@ -52,11 +53,12 @@ class Lookup:
     def joined_to(self, rows: DataFrame) -> DataFrame:
         details = [column for column in self.source.columns if column != "id"] or ["true AS found"]
         packed = f"struct({', '.join(details)}) AS {self.alias}"
+        source = self.source.selectExpr("id AS _key", packed)
         if not self.is_small:
-            return lookup(rows, self.source.selectExpr(f"id AS {self.key}", packed), self.key, self.only)
+            return lookup(rows.withColumn("_key", F.expr(self.key)), source, "_key", self.only).drop("_key")
         matches = F.expr(f"{self.key} = _key")
-        small = F.broadcast(self.source.selectExpr("id AS _key", packed))
-        return rows.join(small, matches if self.only is None else matches & self.only, "left").drop("_key")
+        condition = matches if self.only is None else matches & self.only
+        return rows.join(F.broadcast(source), condition, "left").drop("_key")
 
 
 @dataclass(frozen=True, eq=False)
@@ -76,13 +78,15 @@ class Ledger:
     """`frame` has the table's `columns`, the marks and the lookups made so far.
 
     `base` is the frame as of the last deletion. It has the same rows, and differs only in the columns
-    `reassigned` since, so a reader of other columns need not pay for the joins behind those updates.
+    `reassigned` since, so a reader of other columns need not pay for the joins behind those updates. `start` is the
+    frame as it was opened or last stored, and so has no joins at all.
     """
 
     table: str
     columns: tuple[str, ...]
     frame: DataFrame
     base: DataFrame
+    start: DataFrame
     reassigned: frozenset[str] = frozenset()
     lookups: frozenset[str] = frozenset()
     frame_shuffles: bool = False
@@ -100,7 +104,7 @@ class Ledger:
     @classmethod
     def from_marked(cls, table: str, marked: DataFrame) -> Ledger:
         """The ledger whose `marked()` rows these are."""
-        return cls(table, tuple(column for column in marked.columns if column not in _MARKS), marked, marked)
+        return cls(table, tuple(column for column in marked.columns if column not in _MARKS), marked, marked, marked)
 
     def marked(self) -> DataFrame:
         """The rows with their marks: what has to be stored to carry on later."""
@@ -108,7 +112,7 @@ class Ledger:
 
     def reading(self, stored: DataFrame) -> Ledger:
         """The ledger that reads its frame, lookups included, from a `stored` copy."""
-        return Ledger(self.table, self.columns, stored, stored, lookups=self.lookups)
+        return Ledger(self.table, self.columns, stored, stored, stored, lookups=self.lookups)
 
     def with_lookup(self, wanted: Lookup | Derived) -> Ledger:
         """Rules that ask for the same alias share one join."""
@@ -121,9 +125,26 @@ class Ledger:
             frame_shuffles=self.frame_shuffles or not wanted.is_small,
         )
 
-    def reshaped(self, columns: Sequence[str], reshape: Callable[[DataFrame], DataFrame]) -> Ledger:
-        """The same rows and marks, with the table's columns turned into `columns` by `reshape`."""
-        return replace(self, columns=tuple(columns), frame=reshape(self.frame), base=reshape(self.base))
+    def edits(self) -> DataFrame:
+        """The `id` of each touched row, with all that the rules may have changed of it."""
+        return self.touched().selectExpr("id", f"struct({', '.join(self._changeable())}) AS _edit")
+
+    def replaying(self, edits: DataFrame) -> Ledger:
+        """The same rows by one join: the `start` with its stored `edits`, which must be few enough to broadcast."""
+        values = {name: F.expr(f"IF(_edit IS NULL, {name}, _edit.{name})") for name in self._changeable()}
+        frame = self.start.join(F.broadcast(edits), "id", "left").withColumns(values).drop("_edit")
+        return Ledger(self.table, self.columns, frame, frame, self.start)
+
+    def _changeable(self) -> tuple[str, ...]:
+        return *EDITABLE[self.table], *_MARKS
+
+    def for_next_pass(self) -> Ledger:
+        """The same rows, whose marks no longer name a rule, so that the next pass is counted by itself."""
+        marks = {
+            "_deleted_by": F.expr(f"IF(_deleted_by IS NULL, NULL, '{EARLIER_PASS}')"),
+            "_updated_by": F.expr(f"IF(_updated_by = '', '', ',{EARLIER_PASS}')"),
+        }
+        return Ledger.from_marked(self.table, self.marked().withColumns(marks))
 
     def delete(self, code: str, where: Column) -> Ledger:
         frame = self.frame.withColumn("_deleted_by", F.coalesce("_deleted_by", F.when(where, code)))
@@ -171,7 +192,7 @@ class Ledger:
 
 def count_hits(ledgers: Iterable[Ledger]) -> DataFrame:
     """`rule` and `n_rows` for each rule that has hit rows of these tables."""
-    marks = reduce(DataFrame.union, [ledger.frame.selectExpr("_deleted_by", "_updated_by") for ledger in ledgers])
+    marks = union_all(ledger.frame.select("_deleted_by", "_updated_by") for ledger in ledgers)
     hits = marks.where(_IS_TOUCHED).selectExpr(f"explode({_RULES}) AS rule")
     return hits.groupBy("rule").agg(F.count("*").alias("n_rows"))
 

@@ -6,90 +6,47 @@ parent table has no rows at all.
 
 from __future__ import annotations
 
-from functools import partial, reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chatsteward.functions.predicates import PRIVATE, is_reply
+from chatsteward.functions.predicates import PRIVATE
+from chatsteward.maintenance.links import (
+    CATEGORIES,
+    CHANNELS,
+    FILES,
+    GROUPS,
+    POSTS,
+    ROOTS,
+    TEAMS,
+    THREADS,
+    USERS,
+    Link,
+    Parent,
+    has_broken_link,
+)
 from chatsteward.maintenance.policy import member_count
 from chatsteward.maintenance.rule import deletes
 from chatsteward.maintenance.scope import Scope
-from chatsteward.operators.files import attachments
-from chatsteward.operators.joins import missing_ids, union_all
-from chatsteward.sources.schemas import KEYS, SCHEMAS
-
-# The parents that many tables name, by the column that names them.
-_PARENTS = {"userid": "users", "channelid": "channels", "postid": "posts"}
-# The categories of preferences whose `name` is an id of those parents.
-_NAMING_CATEGORIES = {
-    "users": ["direct_channel_show"],
-    "channels": ["channel_approximate_view_time", "favorite_channel"],
-    "posts": ["flagged_post"],
-}
-
-
-def _lost_ids(scope: Scope, column: str, parent: str) -> DataFrame:
-    """The ids that child tables name and `parent` lacks. One join serves the rules of all those tables."""
-    children = sorted({rule.table for rule in RULES if parent in rule.reads and rule in scope.rules})
-    named = [scope.table(table, column) for table in children if column in SCHEMAS[table].names]
-    if "preferences" in children:
-        is_id = F.col("category").isin(_NAMING_CATEGORIES[parent])
-        named.append(scope.table("preferences", "category", "name").where(is_id).selectExpr(f"name AS {column}"))
-    return missing_ids(union_all(named), scope.table(parent, "id"))
-
-
-_LOST_IDS = {parent: partial(_lost_ids, column=column, parent=parent) for column, parent in _PARENTS.items()}
-
-
-def _is_lost(scope: Scope, column: str, parent: str) -> Column:
-    if not scope.has_changed(parent):
-        return F.lit(False)
-    if scope.is_empty(parent):
-        return F.lit(True)
-    return scope.lookup_rare(f"_{column}_not_in_{parent}", column, _LOST_IDS[parent]).isNotNull()
-
 
-def _is_gone(scope: Scope, *columns: str) -> Column:
-    """Whether any of these columns names a user, channel or post that no longer exists."""
-    return reduce(or_, [_is_lost(scope, column, _PARENTS[column]) for column in columns])
+_TEAM, _USER = Link("teamid", TEAMS), Link("userid", USERS)
+_CHANNEL, _POST = Link("channelid", CHANNELS), Link("postid", POSTS)
 
 
-def _dangles(scope: Scope, column: str, parent: str, key: str = "id") -> Column:
-    """Whether `column` certainly names no row of `parent`, whose `key` can be null or repeat.
+def _named_in(category: str, parent: Parent, only: str = "true") -> tuple[Link]:
+    """In this category of preferences, `name` is the id of a row of `parent`."""
+    return (Link("name", parent, f"category = '{category}' AND {only}"),)
 
-    This is SQL's NOT IN. Spark would run that by broadcasting the parent, whatever its size; here it is an
-    ordinary join, plus two facts about the parent as a whole.
-    """
-    if scope.is_empty(parent):
-        return F.lit(True)
-    parents = scope.table(parent, key).toDF("id")
-    is_certain = F.isnotnull(column)
-    if KEYS[parent] != (key,):
-        is_certain &= ~parents.where(F.isnull("id")).exists()
-        parents = parents.distinct()
-    return is_certain & scope.lookup(f"_{column}_in_{parent}", column, parents).isNull()
 
-
-def _team_is_gone(scope: Scope) -> Column:
-    return _dangles(scope, "teamid", "teams")
-
-
-def _is_category(category: str) -> Column:
-    return F.col("category") == category
-
-
-@deletes("O1", "commands", reads=("teams",))
+@deletes("O1", "commands", links=(_TEAM,))
 def orphan_commands(scope: Scope) -> Column:
     """Slash commands of vanished teams."""
-    return _team_is_gone(scope)
+    return has_broken_link(scope)
 
 
-@deletes("O2", "channels", reads=("teams",))
+@deletes("O2", "channels", links=(Link("teamid", TEAMS, "NOT teamid <=> ''"),))
 def orphan_channels(scope: Scope) -> Column:
     """Channels of vanished teams. Direct and group chats belong to no team."""
-    return _team_is_gone(scope) & ~F.col("teamid").eqNullSafe("")
+    return has_broken_link(scope)
 
 
 @deletes("O3", "channels", reads=("channelmembers",))
@@ -98,139 +55,130 @@ def orphan_private_channels(scope: Scope) -> Column:
     return (F.col("type") == PRIVATE) & (member_count(scope) == 0)
 
 
-@deletes("O4", "posts", reads=("channels", "users"))
+@deletes("O4", "posts", links=(_CHANNEL, _USER))
 def orphan_posts(scope: Scope) -> Column:
     """Posts whose channel or author is gone."""
-    return _is_gone(scope, "channelid", "userid")
+    return has_broken_link(scope)
 
 
-def _lost_roots(scope: Scope) -> DataFrame:
-    return missing_ids(scope.table("posts", "rootid").where(is_reply()), scope.table("posts", "id"))
-
-
-@deletes("O5", "posts", reads=("posts",))
+@deletes("O5", "posts", links=(Link("rootid", ROOTS, "rootid != ''"),))
 def orphan_replies(scope: Scope) -> Column:
     """Replies to a vanished post. Replies to those replies go in the next run."""
-    return scope.lookup_rare("_lost_root", "rootid", _lost_roots, only=is_reply()).isNotNull()
+    return has_broken_link(scope)
 
 
-@deletes("O6", "threads", reads=("posts",), watches=("threads",))
+@deletes("O6", "threads", links=(_POST,))
 def orphan_threads(scope: Scope) -> Column:
     """Thread summaries whose root is gone, or that record no replies."""
-    return _is_gone(scope, "postid") | (F.col("replycount") == 0)
+    return has_broken_link(scope) | (F.col("replycount") == 0)
 
 
-@deletes("O7", "threadmemberships", reads=("threads", "posts", "users"))
+@deletes("O7", "threadmemberships", links=(Link("postid", THREADS), _POST, _USER))
 def orphan_thread_members(scope: Scope) -> Column:
     """Followers of vanished threads, and vanished followers."""
-    return _dangles(scope, "postid", "threads", key="postid") | _is_gone(scope, "postid", "userid")
+    return has_broken_link(scope)
 
 
-@deletes("O8", "reactions", reads=("posts", "users"))
+@deletes("O8", "reactions", links=(_POST, _USER))
 def orphan_reactions(scope: Scope) -> Column:
     """Reactions whose post or user is gone."""
-    return _is_gone(scope, "postid", "userid")
+    return has_broken_link(scope)
 
 
-@deletes("O9", "postspriority", reads=("posts",))
+@deletes("O9", "postspriority", links=(_POST,))
 def orphan_post_priorities(scope: Scope) -> Column:
     """Priority marks of vanished posts."""
-    return _is_gone(scope, "postid")
+    return has_broken_link(scope)
 
 
-@deletes("O10", "postacknowledgements", reads=("posts", "users"))
+@deletes("O10", "postacknowledgements", links=(_POST, _USER))
 def orphan_acknowledgements(scope: Scope) -> Column:
     """Read confirmations whose post or user is gone."""
-    return _is_gone(scope, "postid", "userid")
+    return has_broken_link(scope)
 
 
-@deletes("O11", "channelmembers", reads=("channels", "users"))
+@deletes("O11", "channelmembers", links=(_CHANNEL, _USER))
 def orphan_channel_members(scope: Scope) -> Column:
     """Channel memberships whose channel or user is gone."""
-    return _is_gone(scope, "channelid", "userid")
+    return has_broken_link(scope)
 
 
-@deletes("O12", "channelmemberhistory", reads=("channels", "users"))
+@deletes("O12", "channelmemberhistory", links=(_CHANNEL, _USER))
 def orphan_member_history(scope: Scope) -> Column:
     """Past stays whose channel or user is gone."""
-    return _is_gone(scope, "channelid", "userid")
+    return has_broken_link(scope)
 
 
-@deletes("O13", "teammembers", reads=("users",))
+@deletes("O13", "teammembers", links=(_USER,))
 def orphan_team_members(scope: Scope) -> Column:
     """Team memberships of vanished users. The team is not checked."""
-    return _is_gone(scope, "userid")
+    return has_broken_link(scope)
 
 
-@deletes("O14", "groupmembers", reads=("usergroups", "users"))
+@deletes("O14", "groupmembers", links=(Link("groupid", GROUPS), _USER))
 def orphan_group_members(scope: Scope) -> Column:
     """Group memberships whose group or user is gone."""
-    return _dangles(scope, "groupid", "usergroups") | _is_gone(scope, "userid")
+    return has_broken_link(scope)
 
 
-@deletes("O15", "status", reads=("users",))
+@deletes("O15", "status", links=(_USER,))
 def orphan_statuses(scope: Scope) -> Column:
     """Presence of vanished users."""
-    return _is_gone(scope, "userid")
+    return has_broken_link(scope)
 
 
-@deletes("O16", "sidebarcategories", reads=("teams", "users"))
+@deletes("O16", "sidebarcategories", links=(_TEAM, _USER))
 def orphan_sidebar_categories(scope: Scope) -> Column:
     """Sidebar sections whose team or user is gone."""
-    return _team_is_gone(scope) | _is_gone(scope, "userid")
+    return has_broken_link(scope)
 
 
-@deletes("O17", "sidebarchannels", reads=("channels", "sidebarcategories"))
+@deletes("O17", "sidebarchannels", links=(_CHANNEL, Link("categoryid", CATEGORIES)))
 def orphan_sidebar_channels(scope: Scope) -> Column:
     """Sidebar entries whose channel or section is gone."""
-    return _is_gone(scope, "channelid") | _dangles(scope, "categoryid", "sidebarcategories")
+    return has_broken_link(scope)
 
 
-@deletes("O18", "sessions", reads=("users",))
+@deletes("O18", "sessions", links=(_USER,))
 def orphan_sessions(scope: Scope) -> Column:
     """Logins of vanished users."""
-    return _is_gone(scope, "userid")
-
-
-def _held_files(scope: Scope) -> DataFrame:
-    return attachments(scope.table("posts", "fileids")).toDF("id").distinct()
+    return has_broken_link(scope)
 
 
-@deletes("O19", "fileinfo", reads=("posts",))
+@deletes("O19", "fileinfo", links=(Link("id", FILES),))
 def orphan_file_records(scope: Scope) -> Column:
     """Upload records that no remaining post holds."""
-    return scope.lookup("_held", "id", _held_files(scope)).isNull()
+    return has_broken_link(scope)
 
 
-@deletes("O20", "preferences", reads=("users",))
+@deletes("O20", "preferences", links=(_USER,))
 def orphan_preferences(scope: Scope) -> Column:
     """Settings of vanished users."""
-    return _is_gone(scope, "userid")
+    return has_broken_link(scope)
 
 
-@deletes("O21", "preferences", reads=("users",))
+@deletes("O21", "preferences", links=_named_in("direct_channel_show", USERS))
 def orphan_direct_preferences(scope: Scope) -> Column:
     """Listed direct chats with vanished users."""
-    return _is_category("direct_channel_show") & _is_lost(scope, "name", "users")
+    return has_broken_link(scope)
 
 
-@deletes("O22", "preferences", reads=("channels",))
+@deletes("O22", "preferences", links=_named_in("channel_approximate_view_time", CHANNELS, "name != ''"))
 def orphan_view_time_preferences(scope: Scope) -> Column:
     """View times of vanished channels. The entry without a name is the user's default."""
-    names_a_channel = _is_category("channel_approximate_view_time") & (F.col("name") != "")
-    return names_a_channel & _is_lost(scope, "name", "channels")
+    return has_broken_link(scope)
 
 
-@deletes("O23", "preferences", reads=("channels",))
+@deletes("O23", "preferences", links=_named_in("favorite_channel", CHANNELS))
 def orphan_favorite_preferences(scope: Scope) -> Column:
     """Favourite marks on vanished channels."""
-    return _is_category("favorite_channel") & _is_lost(scope, "name", "channels")
+    return has_broken_link(scope)
 
 
-@deletes("O24", "preferences", reads=("posts",))
+@deletes("O24", "preferences", links=_named_in("flagged_post", POSTS))
 def orphan_flagged_preferences(scope: Scope) -> Column:
     """Flags on vanished posts."""
-    return _is_category("flagged_post") & _is_lost(scope, "name", "posts")
+    return has_broken_link(scope)
 
 
 CHANNEL_RULES = (orphan_commands, orphan_channels, orphan_private_channels)

@@ -10,21 +10,34 @@ from chatsteward.functions.predicates import PUBLIC, is_guest
 from chatsteward.maintenance.rule import Update, deletes, updates
 from chatsteward.maintenance.scope import Scope
 from chatsteward.operators.activity import with_last_activity
+from chatsteward.operators.joins import missing_ids
+from chatsteward.settings import Settings
 
 _ACTIVITY_TABLES = ("users", "sessions", "status")
 
 
-@deletes("P1", "users", reads=("posts",), watches=("posts",))
+def is_unverified(settings: Settings) -> Column:
+    """Whether only a recent post can save an account."""
+    return ~F.col("emailverified") & (F.col("updateat") < days_before(settings.now, settings.unverified_days))
+
+
+def is_recent_post(settings: Settings) -> Column:
+    return F.col("createat") > days_before(settings.now, settings.unverified_days)
+
+
+def _quiet_unverified_accounts(scope: Scope) -> DataFrame:
+    unverified = scope.table("users", "id", "emailverified", "updateat").where(is_unverified(scope.settings))
+    authors = scope.table("posts", "userid", "createat").where(is_recent_post(scope.settings)).select("userid")
+    return missing_ids(unverified.select("id"), authors).where(~authors.where(F.isnull("userid")).exists())
+
+
+@deletes("P1", "users", reads=("posts",))
 def purge_unverified_users(scope: Scope) -> Column:
     """Accounts that never verified their address, and have neither been updated nor posted lately.
 
     A recent post without an author could be anybody's, so it protects everybody.
     """
-    limit = days_before(scope.settings.now, scope.settings.unverified_days)
-    recent = scope.table("posts", "userid", "createat").where(F.col("createat") > limit)
-    posted = scope.lookup("_posted", "id", recent.selectExpr("userid AS id").distinct())
-    has_anonymous_post = recent.where(F.isnull("userid")).exists()
-    return ~F.col("emailverified") & (F.col("updateat") < limit) & posted.isNull() & ~has_anonymous_post
+    return scope.lookup_rare("_unverified", "id", _quiet_unverified_accounts).isNotNull()
 
 
 def _idle_accounts(scope: Scope) -> DataFrame:
@@ -93,20 +106,27 @@ def member_count(scope: Scope) -> Column:
     return F.coalesce(scope.lookup("_size", "id", _member_counts(scope))["members"], F.lit(0))
 
 
-@deletes("P7", "channels", reads=("channelmembers",), watches=("channels",))
+def is_silent_chat(settings: Settings, last_post: Column) -> Column:
+    """Whether a channel that is not public has long seen neither a post nor an update."""
+    limit = months_before(settings.now, settings.idle_channel_months)
+    return ~F.col("type").eqNullSafe(PUBLIC) & (last_post < limit) & (F.col("updateat") < limit)
+
+
+def is_unapproved(settings: Settings, creator: Column) -> Column:
+    by_a_person = (creator != "") & ~creator.eqNullSafe(settings.house_bot)
+    return (F.col("teamid") == F.lit(settings.managed_team)) & (F.col("type") == PUBLIC) & by_a_person
+
+
+@deletes("P7", "channels", reads=("channelmembers",))
 def purge_idle_solo_channels(scope: Scope) -> Column:
     """Long-silent channels that are not public and have nobody left to talk to."""
-    limit = months_before(scope.settings.now, scope.settings.idle_channel_months)
-    is_silent = (F.col("lastpostat") < limit) & (F.col("updateat") < limit)
-    return ~F.col("type").eqNullSafe(PUBLIC) & is_silent & (member_count(scope) <= 1)
+    return is_silent_chat(scope.settings, F.col("lastpostat")) & (member_count(scope) <= 1)
 
 
-@deletes("P8", "channels", watches=("channels",))
+@deletes("P8", "channels")
 def purge_unapproved_channels(scope: Scope) -> Column:
     """Public channels of the managed team that someone other than the house bot created."""
-    settings = scope.settings
-    by_a_person = (F.col("creatorid") != "") & ~F.col("creatorid").eqNullSafe(settings.house_bot)
-    return (F.col("teamid") == F.lit(settings.managed_team)) & (F.col("type") == PUBLIC) & by_a_person
+    return is_unapproved(scope.settings, F.col("creatorid"))
 
 
 RULES = (

@@ -9,13 +9,17 @@ from chatsteward.functions.clock import days_before
 from chatsteward.functions.predicates import is_soft_deleted
 from chatsteward.maintenance.rule import Effect, Rule, deletes
 from chatsteward.maintenance.scope import Scope
+from chatsteward.settings import Settings
 
 
-@deletes("D1", "posts", watches=("posts",))
+def is_past_grace(settings: Settings) -> Column:
+    return is_soft_deleted() & (F.col("deleteat") < days_before(settings.now, settings.deleted_post_days))
+
+
+@deletes("D1", "posts")
 def purge_deleted_posts(scope: Scope) -> Column:
     """Soft-deleted posts, after a grace period in which they can be restored."""
-    limit = days_before(scope.settings.now, scope.settings.deleted_post_days)
-    return is_soft_deleted() & (F.col("deleteat") < limit)
+    return is_past_grace(scope.settings)
 
 
 @deletes("D2", "drafts")

@@ -28,21 +28,25 @@ MAIN_CATEGORY = "channels"
 
 def _deleted_roots(scope: Scope) -> DataFrame:
     """The soft-deleted posts that have replies or a live thread summary. Most deleted posts have neither."""
-    named = [scope.table("posts", "rootid").where(is_reply()).toDF("id")]
+    rows = [
+        scope.table("posts", "id", "deleteat").where(is_soft_deleted()),
+        scope.earlier("posts").where(is_reply()).selectExpr("rootid AS id", "true AS is_named"),
+    ]
     if propagate_thread_deletes in scope.rules:
-        threads = scope.table("threads", "postid", "threaddeleteat").where(is_live("threaddeleteat"))
-        named.append(threads.selectExpr("postid AS id"))
-    return scope.table("posts", "id", "deleteat").where(is_soft_deleted()).join(union_all(named).distinct(), "id")
+        threads = scope.earlier("threads").where(is_live("threaddeleteat"))
+        rows.append(threads.selectExpr("postid AS id", "true AS is_named"))
+    by_id = union_all(rows).groupBy("id").agg(F.max("deleteat").alias("deleteat"), F.max("is_named").alias("is_named"))
+    return by_id.where("is_named AND deleteat IS NOT NULL").drop("is_named")
 
 
-@updates("C1", "threads", reads=("posts",), watches=("posts",))
+@updates("C1", "threads", reads=("posts",))
 def propagate_thread_deletes(scope: Scope) -> Update:
     """The summary of a soft-deleted post takes over its deletion time."""
     root = scope.lookup_rare("_root", "postid", _deleted_roots)
     return Update(is_live("threaddeleteat") & root.isNotNull(), {"threaddeleteat": root["deleteat"]})
 
 
-@updates("C2", "posts", reads=("posts",), watches=("posts",))
+@updates("C2", "posts", reads=("posts",))
 def propagate_reply_deletes(scope: Scope) -> Update:
     """The live replies to a soft-deleted post take over its deletion time."""
     root = scope.lookup_rare("_root", "rootid", _deleted_roots, only=is_reply())
@@ -54,7 +58,7 @@ def _actual_threads(scope: Scope) -> DataFrame:
     return summaries.selectExpr("postid AS id", "replycount", "participants")
 
 
-@updates("C3", "threads", reads=("posts",), watches=("posts",))
+@updates("C3", "threads", reads=("posts",))
 def rebuild_thread_summaries(scope: Scope) -> Update:
     """Reply counts and participants that are known to be stale. A thread without replies stays as it is."""
     actual = scope.lookup("_actual", "postid", _actual_threads(scope))
@@ -101,19 +105,19 @@ def _clamp(scope: Scope, read_mark: str, counter: str) -> Update:
     return Update(F.col(read_mark) > limit, {read_mark: limit})
 
 
-@updates("C6", "channelmembers", reads=("channels",), watches=("channels",))
+@updates("C6", "channelmembers", reads=("channels",))
 def clamp_member_counts(scope: Scope) -> Update:
     """Nobody has read more messages than the channel holds."""
     return _clamp(scope, "msgcount", "totalmsgcount")
 
 
-@updates("C7", "channelmembers", reads=("channels",), watches=("channels",))
+@updates("C7", "channelmembers", reads=("channels",))
 def clamp_member_root_counts(scope: Scope) -> Update:
     """Nobody has read more root messages than the channel holds."""
     return _clamp(scope, "msgcountroot", "totalmsgcountroot")
 
 
-@updates("C8", "channelmembers", reads=("channels",), watches=("channels",))
+@updates("C8", "channelmembers", reads=("channels",))
 def clamp_member_last_viewed(scope: Scope) -> Update:
     """Nobody's read mark is later than the channel's last post."""
     return _clamp(scope, "lastviewedat", "lastpostat")

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
+from chatsteward.maintenance.links import Link
 from chatsteward.maintenance.scope import Scope
 
 
@@ -32,8 +34,8 @@ class Effect(Enum):
 class Rule:
     """`code` is the rule's short name in logs.
 
-    Once a rule has run, it finds nothing more until rows vanish from a table that it `reads`, or rows are
-    updated in a table that it `watches`.
+    A rule must declare the tables that it `reads`, other than the parents of its `links`, because rules that have no
+    table in common are applied side by side.
     """
 
     code: str
@@ -42,20 +44,25 @@ class Rule:
     effect: Effect
     define: Callable[[Scope], Column | Update | DataFrame]
     reads: tuple[str, ...] = ()
-    watches: tuple[str, ...] = ()
+    links: tuple[Link, ...] = ()
 
     @property
     def action(self) -> str:
         """The word that logs use for the rule's effect on a row."""
         return {Effect.DELETE: "delete", Effect.REPLACE: "insert"}.get(self.effect, "update")
 
-    def is_affected_by(self, other: Rule) -> bool:
-        """Whether the changes of `other` can give this rule new rows to hit."""
-        return other.table in (self.reads if other.effect is Effect.DELETE else self.watches)
+    @cached_property
+    def tables(self) -> frozenset[str]:
+        """All tables that the rule looks at."""
+        return frozenset([self.table, *self.reads, *(link.parent.table for link in self.links)])
+
+    def conflicts_with(self, other: Rule) -> bool:
+        """Whether the order of the two rules can matter."""
+        return self.table in other.tables or other.table in self.tables
 
 
 def _declaration(effect: Effect) -> Callable[..., Callable[[Callable], Rule]]:
-    def declare(code: str, table: str, **inputs: tuple[str, ...]) -> Callable[[Callable], Rule]:
+    def declare(code: str, table: str, **inputs: tuple) -> Callable[[Callable], Rule]:
         return lambda define: Rule(code, define.__name__, table, effect, define, **inputs)
 
     return declare

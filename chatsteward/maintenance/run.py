@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import groupby
+from operator import or_
+from threading import RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsteward.functions.clock import millis
+from chatsteward.functions.clock import millis, utc_month
 from chatsteward.functions.text import quoted
 from chatsteward.maintenance import slim
-from chatsteward.maintenance.ledger import Ledger, count_hits
+from chatsteward.maintenance.ledger import EDITABLE, Ledger, count_hits, original
 from chatsteward.maintenance.phases import STEPS
 from chatsteward.maintenance.rule import Effect, Rule
-from chatsteward.maintenance.scope import Finder, Scope
-from chatsteward.operators.joins import union_all
+from chatsteward.maintenance.scope import Finder, Scope, Search
+from chatsteward.operators.joins import fits_broadcast, union_all
+from chatsteward.session import in_dependency_order
 from chatsteward.settings import Settings
 from chatsteward.sources.schemas import SCHEMAS, row_key_sql
-from chatsteward.sources.scratch import Scratch, literal_table
+from chatsteward.sources.scratch import Scratch
 from chatsteward.sources.workspace import Workspace
 
 LOG_COLUMNS = ("step", "rule", "table_name", "action", "row_key")
@@ -27,7 +31,8 @@ LOG_COLUMNS = ("step", "rule", "table_name", "action", "row_key")
 class MaintenanceRun:
     """The tables of a workspace, as the rules applied so far have left them.
 
-    Rules only extend query plans. A table is stored in `scratch` when another rule is about to read it
+    Rules extend query plans, after searching for the few ids that concern them. Rules that have no table in common
+    do so side by side. A table is stored in `scratch` when another rule is about to read it
     and reading it would repeat a shuffle. With `slim_posts`, the rules work on a stored copy of the posts
     without their text, which pays off when many rules read them. The results are the same either way.
     That copy needs the expiry `markers` only if rules for marked messages are going to be applied.
@@ -44,33 +49,35 @@ class MaintenanceRun:
         self._slim_posts = slim_posts
         self._markers = markers
         self._ledgers: dict[str, Ledger] = {}
-        self._unsaved: set[str] = set()
-        self._counts: dict[Rule, int] = {}
-        self._empty: dict[str, bool] = {}
-        self._is_settled = False
-
-    def apply(
-        self, rules: Sequence[Rule], changed_inputs: Callable[[Rule], Collection[str]] | None = None
-    ) -> MaintenanceRun:
-        """Apply `rules` in the given order, each to the tables as the ones before left them.
-
-        When rules are repeated, `changed_inputs` is asked at each one's turn which of its tables have changed
-        since it last ran. If none have, it is skipped.
-        """
-        if self._is_settled:
+        self._locks = {table: RLock() for table in SCHEMAS}
+        self._counts: dict[Rule, int] | None = None
+        # Once the run is settled: for some tables, a stored copy of at least the touched rows.
+        self._settled: dict[str, Ledger] | None = None
+
+    def apply(self, rules: Sequence[Rule]) -> MaintenanceRun:
+        """Apply `rules` with the effect of the given order, each to the tables as the ones before left them."""
+        if self._settled is not None:
             raise RuntimeError("no rules can follow once a run is settled")
-        self.workspace.load(*{table for rule in rules for table in (rule.table, *rule.reads)})
-        found: dict[Finder, DataFrame] = {}
+        self.workspace.load(*{table for rule in rules for table in rule.tables})
+        searches: dict[Finder, Search] = {}
         removing_posts = [rule for rule in rules if rule.table == "posts" and rule.effect is Effect.DELETE]
-        for batch in _batches(rules):
-            changed = changed_inputs and {table for rule in batch for table in changed_inputs(rule)}
-            if changed is None or changed:
-                self._apply(batch, Scope(self, rules, found, changed))
-                if self._slim_posts and batch == removing_posts[-1:] and batch[-1] is not rules[-1]:
-                    # Many later rules read the remaining posts, and each would repeat the joins that found them.
-                    self.save(["posts"])
+
+        def take_turn(batch: list[Rule]) -> None:
+            self._apply(batch, Scope(self, batch[0], rules, searches))
+            if self._slim_posts and batch == removing_posts[-1:] and batch[-1] is not rules[-1]:
+                self._store_edits("posts")
+
+        in_dependency_order(self.spark, take_turn, list(_batches(rules)), _conflict)
+        self.rules += [rule for rule in rules if rule not in self.rules]
+        self._counts = None
         return self
 
+    def _store_edits(self, table: str) -> None:
+        """Many later rules read the remaining rows, and each would repeat the joins that found them."""
+        ledger = self._ledger(table)
+        if not ledger.frame_shuffles and fits_broadcast(edits := self.scratch.save(ledger.edits())):
+            self._ledgers[table] = ledger.replaying(edits)
+
     def _apply(self, batch: Sequence[Rule], scope: Scope) -> None:
         rule = batch[0]
         definitions = {member.code: member.define(scope) for member in batch}
@@ -88,19 +95,20 @@ class MaintenanceRun:
             case Effect.REPLACE:
                 ledger = Ledger.open(rule.table, definition, inserted_by=rule.code)
         self._ledgers[rule.table] = ledger
-        self._unsaved.add(rule.table)
-        if rule.effect in (Effect.DELETE, Effect.REPLACE):
-            self._empty.pop(rule.table, None)
-        self._counts = {counted: n_rows for counted, n_rows in self._counts.items() if counted not in batch}
-        self.rules += [member for member in batch if member not in self.rules]
 
     def _ledger(self, table: str) -> Ledger:
         if table not in self._ledgers:
-            rows = self.workspace[table]
-            rows = self.scratch.save(slim.slimmed(rows, self._markers)) if self._is_slim(table) else rows
-            self._ledgers[table] = Ledger.open(table, rows)
+            with self._locks[table]:
+                if table not in self._ledgers:
+                    rows = self.workspace[table]
+                    rows = self.scratch.save(slim.slimmed(rows, self._markers)) if self._is_slim(table) else rows
+                    self._ledgers[table] = Ledger.open(table, rows)
         return self._ledgers[table]
 
+    def _hits(self, table: str) -> Ledger:
+        """A ledger that has at least the touched rows."""
+        return (self._settled or {}).get(table) or self._ledger(table)
+
     def _is_slim(self, table: str) -> bool:
         return table == "posts" and self._slim_posts
 
@@ -111,14 +119,13 @@ class MaintenanceRun:
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """Some columns of a table's remaining rows, cheap enough to be read again and again."""
-        if self._ledger(table).shuffles(*columns):
-            self.save([table])
+        with self._locks[table]:
+            if self._ledger(table).shuffles(*columns):
+                self._ledgers[table] = Ledger.from_marked(table, self.scratch.save(self._ledger(table).marked()))
         return self._ledger(table).rows(*columns)
 
-    def is_empty(self, table: str) -> bool:
-        if table not in self._empty:
-            self._empty[table] = self.read(table).isEmpty()
-        return self._empty[table]
+    def as_last_stored(self, table: str) -> DataFrame:
+        return self._ledger(table).start.where("_deleted_by IS NULL")
 
     # Cutting lineage.
 
@@ -129,31 +136,44 @@ class MaintenanceRun:
     def restore(self, marked: Mapping[str, DataFrame], rules: Iterable[Rule] = ()) -> None:
         """Carry on from stored `marked` tables, to which `rules` have been applied."""
         self._ledgers |= {table: Ledger.from_marked(table, rows) for table, rows in marked.items()}
-        self._unsaved -= marked.keys()
+        self._settled = self._counts = None
         self.rules += [rule for rule in rules if rule not in self.rules]
 
-    def save(self, tables: Iterable[str]) -> None:
-        """Store those of `tables` that rules have worked on since they were last stored."""
-        self.restore(self.scratch.save_all(self.marked(self._unsaved.intersection(tables))))
-
-    def end_pass(self) -> None:
-        """Store all changed tables, so that another pass can start from them, and free everything older."""
-        self.save(self.changed_tables)
-        self.scratch.keep_only(ledger.frame for ledger in self._ledgers.values())
+    def end_pass(self) -> dict[Rule, int]:
+        """Store the tables so that another pass can start from them, free everything older, and return the `counts`."""
+        stored = self.scratch.save_together(self.marked(self.changed_tables))
+        self.scratch.keep_only(stored.values())
+        self.restore(stored)
+        counts = self.counts()
+        self._ledgers |= {table: self._ledgers[table].for_next_pass() for table in stored}
+        return counts
 
-    def settle(self) -> MaintenanceRun:
-        """End the run. Its remaining shuffles are done once, for callers who read both rows and changes.
+    def settle(self, changes_only: bool = False) -> MaintenanceRun:
+        """End the run. Its remaining joins are done once, for callers who read both the changes and the tables.
 
-        Posts are too large to store for that alone. Of slim ones, only the touched rows are still needed.
+        A run of many rules does that in one query, in which the tables share their broadcasts. Of its posts, and with
+        `changes_only` of all tables, it stores just the touched rows.
         """
-        if not self._is_settled:
+        if self._settled is not None:
+            return self
+        if not self._slim_posts:
             frames = {table: ledger.frame for table, ledger in self._ledgers.items() if ledger.frame_shuffles}
             frames.pop("posts", None)
-            if self._slim_posts and "posts" in self._ledgers:
-                frames["posts"] = self._ledgers["posts"].touched()
             for table, stored in self.scratch.save_all(frames).items():
                 self._ledgers[table] = self._ledgers[table].reading(stored)
-            self._is_settled = True
+            self._settled = {}
+            return self
+        ledgers = {table: self._ledgers[table] for table in self.changed_tables}
+        whole = {table for table, ledger in ledgers.items() if ledger.lookups and not changes_only} - {"posts"}
+        stored = self.scratch.save_together(
+            {
+                table: (ledger.frame if table in whole else ledger.touched()).drop(*ledger.lookups)
+                for table, ledger in ledgers.items()
+                if ledger.lookups or table == "posts"
+            }
+        )
+        self._settled = {table: Ledger.from_marked(table, rows) for table, rows in stored.items()}
+        self._ledgers |= {table: self._settled[table] for table in whole}
         return self
 
     # Results.
@@ -163,16 +183,35 @@ class MaintenanceRun:
         """The tables that the applied rules work on."""
         return list(dict.fromkeys(rule.table for rule in self.rules))
 
-    def table(self, name: str) -> DataFrame:
-        """A maintained table, with all columns of the input."""
-        ledger = self._ledger(name)
+    @property
+    def replaced_tables(self) -> set[str]:
+        return {rule.table for rule in self.rules if rule.effect is Effect.REPLACE}
+
+    def table(self, name: str, months: Collection[int] | None = None) -> DataFrame:
+        """A maintained table, with all columns of the input. Posts outside the given `months` may be left out."""
         if self._is_slim(name):
-            return slim.full_posts(self.workspace[name], ledger)
+            return slim.full_posts(self.workspace.posts_of(months), self._hits(name))
+        ledger = self._ledger(name)
         return self.workspace.as_given(name, ledger.rows(*ledger.columns))
 
     def touched(self, table: str) -> DataFrame:
         """The rows that some rule hit, in their last state."""
-        return self._with_text(table, self._ledger(table).touched())
+        return self._with_text(table, self._hits(table).touched())
+
+    def touched_months(self) -> set[int]:
+        """The months in which the posts that some rule hit were created."""
+        months = self._hits("posts").touched().select(utc_month(F.col("createat")))
+        return {month for (month,) in months.distinct().collect()}
+
+    def removed(self, table: str) -> DataFrame:
+        """The rows that were deleted; posts may come without their text."""
+        return self._hits(table).touched().where("_deleted_by IS NOT NULL")
+
+    def updated(self, table: str) -> DataFrame:
+        """The remaining rows whose values differ from the input's, with all its columns."""
+        differences = [~F.col(name).eqNullSafe(original(name)) for name in EDITABLE.get(table, ())]
+        rows = self.touched(table).where(F.isnull("_deleted_by") & reduce(or_, differences, F.lit(False)))
+        return self.workspace.as_given(table, rows.select(*map(quoted, self.workspace[table].columns)))
 
     def changes(self, table: str, as_json: bool = False) -> DataFrame:
         """One row per rule and row that it hit: the LOG_COLUMNS, and the row's values just after that rule.
@@ -180,7 +219,7 @@ class MaintenanceRun:
         The values are the table's declared columns. With `as_json` they are instead the object `row_json`,
         which has all columns.
         """
-        return self._log(table, self._with_text(table, self._ledger(table).history()), as_json)
+        return self._log(table, self._with_text(table, self._hits(table).history()), as_json)
 
     def _log(self, table: str, history: DataFrame, as_json: bool = False) -> DataFrame:
         values = SCHEMAS[table].names
@@ -202,29 +241,22 @@ class MaintenanceRun:
     def all_changes(self, *columns: str) -> DataFrame:
         """The given columns of the `changes` to all tables. A column that a table lacks is null."""
         per_table = (
-            self.changes(table) if "message" in columns else self._log(table, self._ledger(table).history())
+            self.changes(table) if "message" in columns else self._log(table, self._hits(table).history())
             for table in self.changed_tables
         )
         present = (rows.selectExpr(*[c for c in columns if c in rows.columns]) for rows in per_table)
         return union_all(present).select(*columns)
 
-    def count_table(self) -> DataFrame:
-        """`step`, `rule`, `table_name` and `n_rows` for every applied rule, zeros included."""
-        listed = [(STEPS[rule], rule.code, rule.table) for rule in self.rules]
-        hits = count_hits(self._ledgers[table] for table in self.changed_tables)
-        return (
-            literal_table(self.spark, listed, "step int, rule string, table_name string")
-            .join(hits, "rule", "left")
-            .selectExpr("step", "rule", "table_name", "coalesce(n_rows, 0) AS n_rows")
-        )
+    def counts(self) -> dict[Rule, int]:
+        """How many rows each applied rule has hit in the present pass, zeros included."""
+        if self._counts is None:
+            by_code = dict(count_hits(self._hits(table) for table in self.changed_tables).collect())
+            self._counts = {rule: by_code.get(rule.code, 0) for rule in self.rules}
+        return self._counts
+
 
-    def counts(self, rules: Sequence[Rule]) -> dict[Rule, int]:
-        """How many rows each of these applied rules has hit so far."""
-        if uncounted := {rule.table for rule in rules if rule not in self._counts}:
-            self.save(table for table in uncounted if self._ledgers[table].frame_shuffles)
-            by_code = dict(count_hits(self._ledgers[table] for table in uncounted).collect())
-            self._counts |= {rule: by_code.get(rule.code, 0) for rule in self.rules if rule.table in uncounted}
-        return {rule: self._counts[rule] for rule in rules}
+def _conflict(batch: Sequence[Rule], other: Sequence[Rule]) -> bool:
+    return any(rule.conflicts_with(earlier) for rule in batch for earlier in other)
 
 
 def _batches(rules: Iterable[Rule]) -> Iterator[list[Rule]]:

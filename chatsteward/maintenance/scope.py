@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from threading import Lock
 from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
@@ -20,18 +21,27 @@ if TYPE_CHECKING:
 Finder = Callable[["Scope"], DataFrame]
 
 
+@dataclass
+class Search:
+    """The stored result of a finder. Of the rules that ask for it at once, one searches and the others wait."""
+
+    lock: Lock = field(default_factory=Lock)
+    found: DataFrame | None = None
+    is_small: bool = False
+
+
 @dataclass(frozen=True)
 class Scope:
-    """One rule's turn in a pass over `rules`.
+    """The turn of a `rule` in a pass over `rules`.
 
     Plain column names in the rule's expressions refer to the table that it changes. The `lookups` that it
-    asks for are joined to that table afterwards. `found` is shared by all turns of the pass.
+    asks for are joined to that table afterwards. `searches` are shared by all turns of the pass.
     """
 
     run: MaintenanceRun
+    rule: Rule
     rules: Sequence[Rule]
-    found: dict[Finder, DataFrame]
-    changed_tables: Collection[str] | None = None
+    searches: dict[Finder, Search]
     lookups: list[Lookup | Derived] = field(default_factory=list)
 
     @property
@@ -42,18 +52,18 @@ class Scope:
         """The given columns of a table, as the earlier rules left it."""
         return self.run.read(name, *columns)
 
-    def is_empty(self, name: str) -> bool:
-        return self.run.is_empty(name)
-
-    def has_changed(self, name: str) -> bool:
-        """Whether a table may have changed since the rule last ran. On a first pass, all may have."""
-        return self.changed_tables is None or name in self.changed_tables
+    def earlier(self, name: str) -> DataFrame:
+        """A table as it was at some point before its own rules' turns: it has further rows, and costs no join."""
+        return self.run.as_last_stored(name)
 
     def stored(self, find: Finder) -> DataFrame:
         """What `find` returns, computed once for all rules of the pass that ask for it."""
-        if find not in self.found:
-            self.found[find] = self.run.scratch.save(find(self))
-        return self.found[find]
+        search = self.searches.setdefault(find, Search())
+        with search.lock:
+            if search.found is None:
+                search.found = self.run.scratch.save(find(self))
+                search.is_small = fits_broadcast(search.found)
+        return search.found
 
     def derived(self, alias: str, value: Column) -> Column:
         """`value`, computed once per row for all rules that ask for the same alias."""
@@ -71,5 +81,5 @@ class Scope:
         They are `stored` first. If they then prove few enough to broadcast, the table is not shuffled at all.
         """
         source = self.stored(find)
-        self.lookups.append(Lookup(alias, key, source, only, is_small=fits_broadcast(source)))
+        self.lookups.append(Lookup(alias, key, source, only, self.searches[find].is_small))
         return F.col(alias)

@@ -14,6 +14,9 @@ from chatsteward.functions.predicates import is_live, is_reply, is_soft_deleted
 from chatsteward.operators.joins import lookup, skew_join, union_all
 from chatsteward.sources.scratch import Scratch
 
+# In one query of `passed_down`, each post looks so many times further up its chain.
+_HOPS = 8
+
 
 def _nearest_marked(posts: DataFrame, is_marked: Column, scratch: Scratch) -> DataFrame:
     """For each `rootid` in use, the `ancestor` at or above it for which `is_marked` first holds.
@@ -62,3 +65,29 @@ def with_deleted_ancestor(posts: DataFrame, scratch: Scratch) -> DataFrame:
     """All posts; the live ones with their nearest soft-deleted `ancestor`, if they have one."""
     deleted = _nearest_marked(posts, is_soft_deleted(), scratch)
     return lookup(posts, deleted, "rootid", only=is_reply() & is_live())
+
+
+def passed_down(posts: DataFrame, scratch: Scratch) -> DataFrame:
+    """When something that moves down one reply per pass reaches each post, given where and when it starts.
+
+    `posts` have `id`, `rootid`, a `pass_no` if it starts at them, and any further columns that travel along. Returns
+    the stored `id`, `pass_no` and further columns of the earliest arrival, for each post that is reached.
+    """
+    cargo = posts.drop("id", "rootid", "pass_no").columns
+    start = F.when(F.isnotnull("pass_no"), F.struct("pass_no", *cargo)).alias("first")
+    reach = posts.select("id", start, F.when(is_reply(), F.col("rootid")).alias("up"))
+    reach, distance = scratch.save(reach.where("first IS NOT NULL OR up IS NOT NULL")), 1
+    while True:
+        # `first` covers a post and its nearest ancestors, `distance` posts in all, and `up` is the one above those.
+        above, nested = reach.selectExpr("id AS up", "struct(first, up) AS hop"), reach.where("up IS NOT NULL")
+        for hops in range(1, _HOPS + 1):
+            arrival = F.col("hop.first").withField("pass_no", F.col("hop.first.pass_no") + hops * distance)
+            earliest = F.least("first", arrival)
+            nested = lookup(nested, above, "up").select(
+                "id", earliest.alias("first"), "hop.up", (~earliest.eqNullSafe(F.col("first"))).alias("is_new")
+            )
+        reach = scratch.save(union_all([nested, reach.where("up IS NULL").drop("is_new")]))
+        distance *= _HOPS + 1
+        # If the furthest hop has told no post anything new, neither will one beyond it.
+        if reach.where("is_new").isEmpty():
+            return reach.where("first IS NOT NULL").select("id", "first.*")

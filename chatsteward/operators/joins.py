@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +37,13 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def missing_ids(named: DataFrame, parent: DataFrame) -> DataFrame:
-    """As `id`, the distinct values in the one column of `named` that no row of `parent` has as its id.
+def missing_ids(named: DataFrame, present: DataFrame) -> DataFrame:
+    """As `id`, the distinct values in the one column of `named` that the one column of `present` lacks.
 
-    Few links are broken, so this is far smaller than either table, and only ids are shuffled to find it.
+    Few links are broken, so this is far smaller than either table. It takes one shuffle of distinct ids, and no join.
     """
-    return named.toDF("id").dropna().distinct().join(parent.select("id"), "id", "left_anti")
+    sightings = named.toDF("id").selectExpr("id", "false AS found").union(present.selectExpr("*", "true"))
+    return sightings.groupBy("id").agg(F.bool_or("found").alias("found")).where("NOT found").select("id")
 
 
 def ids(table: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -52,5 +52,17 @@ def ids(table: DataFrame, name: str, *columns: str) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, by column name. A column that a frame lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+    """All rows of all frames, by column name. A column that a frame lacks is null.
+
+    Spark analyses both sides of a union anew, so many frames are united in halves rather than one by one.
+    """
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
+
+
+def stacked(frames: Sequence[DataFrame], number: str) -> DataFrame:
+    """Like `union_all`, with the place of each row's frame in the column `number`."""
+    return union_all(rows.selectExpr("*", f"{place} AS {number}") for place, rows in enumerate(frames))

@@ -64,7 +64,7 @@ def nightly_maintenance_run(
         (listed,) = scan_tables(spark, listing or workspace, "storefiles")
         inventory = scratch.save(listed.select("path", "is_dir", "size").distinct())
         run = job.run_maintenance(workspace, settings, scratch)
-        job.conclude(run, store)
+        job.conclude(run.settle(), store)
         maintained = {table: store.read(table) if store else run.table(table) for table in WORKSPACE_TABLES}
 
         referenced = files.referenced_files(*[maintained[table] for table in CLAIMING_TABLES])
@@ -106,7 +106,8 @@ def maintenance_change_log(
     store, today = Store(spark, output_folder(spark, target)), settings.today
     with Scratch(spark) as scratch:
         run = job.run_maintenance(open_workspace(spark, source), replace(settings, dry_run=True), scratch)
-        entries = union_all(run.changes(table, as_json=True) for table in run.settle().changed_tables)
+        run.settle(changes_only=True)
+        entries = union_all(run.changes(table, as_json=True) for table in run.changed_tables)
         dated = entries.withColumn("run_date", F.lit(today))
         store.commit({"change_log": ReplaceDates(dated, "run_date", today, today)})
     return store.read("change_log").where(F.col("run_date") == today).drop("run_date")
@@ -134,7 +135,7 @@ def maintenance_fixed_point(
         run = job.run_maintenance(open_workspace(spark, source), settings, scratch)
         passes = job.run_to_fixed_point(run)
         if store:
-            job.write_snapshot(run, store, {"pass_counts": passes})
+            job.write_snapshot(run, store, {row.table_name for row in passes.collect()}, {"pass_counts": passes})
     return passes
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,3 +51,22 @@ def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def in_dependency_order(
+    spark: SparkSession, action: Callable[[T], object], items: Sequence[T], waits_for: Callable[[T, T], bool]
+) -> None:
+    """Like `concurrently`, except that an item starts only when the earlier ones that it `waits_for` have ended."""
+
+    def when_ready(item: T, earlier: list[Future]) -> None:
+        for future in earlier:
+            future.result()
+        action(item)
+
+    futures: list[Future] = []
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        for item in items:
+            earlier = [future for other, future in zip(items, futures, strict=False) if waits_for(item, other)]
+            futures.append(pool.submit(inheritable_thread_target(spark)(when_ready), item, earlier))
+    for future in futures:
+        future.result()

@@ -30,10 +30,25 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def names(self, name: str) -> list[str]:
+        """The entries of a folder that is known to have few."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._resolve(name))]
+
+    def is_file(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._resolve(name)).isFile()
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
+        return self.read(name).decode()
+
+    def read(self, name: str, start: int = 0) -> bytes:
         stream = self._fs.open(self._resolve(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.seek(start)
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -65,6 +80,12 @@ class OwnFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
 
+    def hand_over(self, name: str, path: str) -> None:
+        """Give an entry its final `path` on the same storage."""
+        final = self._hadoop_path(path)
+        if not (self._fs.mkdirs(final.getParent()) and self._fs.rename(self._resolve(name), final)):
+            raise OSError(f"{self / name} could not be moved to {path}")
+
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path(self.path), True)
         self._fs.cancelDeleteOnExit(self._hadoop_path(self.path))

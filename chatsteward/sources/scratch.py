@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chatsteward.operators.joins import stacked
 from chatsteward.session import concurrently
 from chatsteward.sources.folders import OwnFolder
 
@@ -18,9 +21,16 @@ log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`, or else one in the warehouse, which executors share too."""
-    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    """The folder named by `spark.checkpoint.dir`, or else one in the warehouse, which executors share too.
+
+    The warehouse that Spark makes up when none is configured lies on one machine's disk, so a cluster must name either.
+    """
+    if named := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return named
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if re.fullmatch("file:.*/spark-warehouse", warehouse) and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{warehouse}/_checkpoints"
 
 
 def output_folder(spark: SparkSession, target: str | None = None) -> str:
@@ -56,13 +66,41 @@ class Scratch:
         """Save several named DataFrames side by side."""
         return dict(zip(frames, concurrently(self.spark, self.save, frames.values()), strict=True))
 
+    def save_together(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Like `save_all`, but in one query, so that a broadcast or a shuffle that several have in common is made once.
+
+        The frames are stacked. Columns of one type share the stack's columns, which keeps it narrow.
+        """
+        if len(frames) < 2:
+            return self.save_all(frames)
+        folder, types = OwnFolder(self.spark, self._folder.path, "tables"), {}
+
+        def in_slots(rows: DataFrame) -> DataFrame:
+            used, slots = Counter(), []
+            for _, kind in rows.dtypes:
+                used[kind] += 1
+                slots.append(f"slot_{types.setdefault(kind, len(types))}_{used[kind]}")
+            return rows.toDF(*slots)
+
+        def read_back(place: int) -> DataFrame:
+            paths = [folder / name for name in [f"frame={place}"] if folder.has(name)]
+            return self.spark.read.schema(slotted[place].schema).parquet(*paths).toDF(*originals[place].columns)
+
+        originals = list(frames.values())
+        slotted = [in_slots(rows) for rows in originals]
+        stacked(slotted, "frame").write.parquet(folder.path, partitionBy="frame")
+        self._folder.remove_at_exit()
+        stored = concurrently(self.spark, read_back, range(len(frames)))
+        self._saved += [(rows, folder) for rows in stored]
+        return dict(zip(frames, stored, strict=True))
+
     def keep_only(self, needed: Iterable[DataFrame]) -> None:
         """Free the space of all tables saved here so far, other than the `needed` ones."""
-        kept = {id(frame) for frame in needed}
-        for stored, folder in self._saved:
-            if id(stored) not in kept:
-                folder.remove()
-        self._saved = [(stored, folder) for stored, folder in self._saved if id(stored) in kept]
+        wanted = {id(frame) for frame in needed}
+        kept = {folder for stored, folder in self._saved if id(stored) in wanted}
+        for folder in {folder for _, folder in self._saved} - kept:
+            folder.remove()
+        self._saved = [(stored, folder) for stored, folder in self._saved if folder in kept]
 
     def __enter__(self) -> Scratch:
         return self

@@ -9,25 +9,29 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
+from operator import itemgetter, or_
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from chatsteward.functions.clock import NO_MONTH, utc_month
 from chatsteward.functions.text import quoted
+from chatsteward.operators.joins import stacked
 from chatsteward.session import concurrently
-from chatsteward.sources.folders import Folder
+from chatsteward.sources.folders import Folder, OwnFolder
 
 # An upserted table is rewritten as one folder when it has this many, to keep reading it cheap.
 MAX_UPSERT_FOLDERS = 32
 # So many appended folders of one generation are merged into one of the next, so their number grows logarithmically.
 APPEND_FOLDERS_MERGED = 8
-_REMOVED = "_removed"
+# Among upserted rows, this column is true for a notice that a key is gone.
+REMOVED = "_removed"
 
 
 @dataclass(frozen=True)
@@ -42,12 +46,14 @@ class Append:
 class Upsert:
     """Replace the stored rows that have the `key` of one of `rows`, and drop those whose key is in `removed`.
 
-    Only the changes are written; readers lay them over the stored rows.
+    Only the changes are written; readers lay them over the stored rows. Unless `folds` is off, the table is compacted
+    when there are many.
     """
 
     rows: DataFrame
     key: Sequence[str]
     removed: DataFrame | None = None
+    folds: bool = True
 
 
 @dataclass(frozen=True)
@@ -63,6 +69,33 @@ class ReplaceDates:
     last: date
 
 
+@dataclass(frozen=True)
+class ByMonth:
+    """Replace a table, and store it in one folder per `utc_month` of its time `column`.
+
+    With `months`, the rows replace just those, and the folders of all others are shared with the version before.
+    """
+
+    rows: DataFrame
+    column: str
+    months: Collection[int] | None = None
+
+
+@dataclass(frozen=True)
+class Narrow:
+    """Replace a table of a few plain columns. All such tables of a commit are written by one Spark job."""
+
+    rows: DataFrame
+
+
+@dataclass(frozen=True)
+class Compact:
+    """Fold the upserted changes into a table's rows, so that its folders hold nothing removed or replaced.
+
+    Of a table stored by month, only the months that the changes touch are written.
+    """
+
+
 @dataclass(frozen=True)
 class Staged:
     """A whole table that `Store.stage` has written, and its `rows` as read back, hidden columns included."""
@@ -72,7 +105,7 @@ class Staged:
 
 
 # A plain DataFrame replaces the whole table.
-Write = DataFrame | Append | Upsert | ReplaceDates | Staged
+Write = DataFrame | Append | Upsert | ReplaceDates | ByMonth | Narrow | Compact | Staged
 
 
 class Store:
@@ -104,10 +137,25 @@ class Store:
     def folders(self, table: str) -> list[str]:
         return [self._folder / part["folder"] for part in self._tables[table]["parts"]]
 
-    def read(self, table: str) -> DataFrame:
+    def n_bytes(self, table: str) -> int:
+        return sum(self._folder.size(part["folder"]) for part in self._tables[table]["parts"])
+
+    def has_changes(self, table: str) -> bool:
+        """Whether readers of the table have to lay upserted changes over its rows."""
+        return bool(_layers(self._tables[table])[1])
+
+    def can_replace_months(self, table: str) -> bool:
+        return "month_column" in self._tables.get(table, {}) and not self.has_changes(table)
+
+    def read(self, table: str, months: Collection[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """A table. Callers who want only some of its rows can save work in two ways.
+
+        Of a table stored by month, no folder outside `months` is listed or opened; rows of other months may come all
+        the same. With `keys`, each folder is narrowed to the rows that match one before changes are laid over them.
+        """
         if table not in self:
             raise LookupError(f"no table {table} is published in {self.path}")
-        return self._assemble(self._tables[table])
+        return self._assemble(self._tables[table], months, keys)
 
     def stage(self, table: str, rows: DataFrame, hidden: Sequence[str] = ()) -> Staged:
         """Write a table ahead of its commit, so that others can be derived from it. Readers won't see `hidden`."""
@@ -124,13 +172,18 @@ class Store:
         another writer has published since this store was opened.
         """
 
-        def write(table: str) -> dict[str, Any]:
-            entry = self._write(table, writes[table])
-            if verify:
+        def write(group: list[str]) -> dict[str, dict[str, Any]]:
+            if group is narrow:
+                entries = self._write_together({table: writes[table].rows for table in group})
+            else:
+                entries = {table: self._write(table, writes[table]) for table in group}
+            for table, entry in entries.items() if verify else ():
                 verify(table, self._assemble(entry))
-            return entry
+            return entries
 
-        tables = self._tables | dict(zip(writes, concurrently(self.spark, write, writes), strict=True))
+        narrow = [table for table in writes if isinstance(writes[table], Narrow)]
+        groups = filter(None, [narrow, *([table] for table in writes if table not in narrow)])
+        tables = reduce(or_, concurrently(self.spark, write, groups), self._tables)
         notes = self.notes | notes
         self._folder.create_text(_manifest(self.version + 1), json.dumps({"tables": tables, "notes": notes}))
         self.version, self._tables, self.notes = self.version + 1, tables, notes
@@ -154,9 +207,17 @@ class Store:
             return dict(write.entry)
         if isinstance(write, DataFrame):
             return {"schema": write.schema.jsonValue(), "parts": [self._write_part(table, write)]}
+        if isinstance(write, Compact):
+            return self._folded(table, self._tables[table])
+        if isinstance(write, ByMonth):
+            if write.months is not None and not self.can_replace_months(table):
+                raise ValueError(f"table {table} is not stored in a way that lets single months be replaced")
+            return self._write_months(table, write, self._tables.get(table, {}).get("parts", []))
         entry = {"schema": write.rows.schema.jsonValue(), "kind": type(write).__name__}
         stored = self._tables.get(table, {"kind": entry["kind"], "parts": []})
-        if stored.get("kind") != entry["kind"] and ("kind" in stored or isinstance(write, ReplaceDates)):
+        if isinstance(write, Upsert) and "month_column" in stored:
+            entry["month_column"] = stored["month_column"]
+        elif stored.get("kind") != entry["kind"] and ("kind" in stored or isinstance(write, ReplaceDates)):
             raise ValueError(f"table {table} was written in a way that {entry['kind']} cannot continue")
         earlier = stored["parts"]
         match write:
@@ -167,14 +228,57 @@ class Store:
                 part = self._write_part(table, rows.where(F.col(column).between(first, last)), column, first < last)
                 parts = [*_without_dates(earlier, first, last), part | _dates(first, last)]
                 return entry | {"date_column": column, "parts": parts}
-            case Upsert(rows, key, removed):
+            case Upsert(rows, key, removed, folds):
                 if removed is not None and earlier:
-                    notices = removed.select(*key, F.lit(True).alias(_REMOVED))
+                    notices = removed.select(*key, F.lit(True).alias(REMOVED))
                     rows = rows.unionByName(notices, allowMissingColumns=True)
                 entry |= {"key": list(key), "parts": [*earlier, self._write_part(table, rows)]}
-                if len(entry["parts"]) >= MAX_UPSERT_FOLDERS:
-                    entry["parts"] = [self._write_part(table, self._assemble(entry))]
-                return entry
+                is_due = folds and len(_layers(entry)[1]) + 1 >= MAX_UPSERT_FOLDERS
+                return self._folded(table, entry) if is_due else entry
+
+    def _write_months(self, table: str, write: ByMonth, earlier: list[dict]) -> dict[str, Any]:
+        folder = f"{self._new_folder(table)}.months"
+        rows = write.rows.withColumn("_month", utc_month(F.col(write.column)))
+        parts = [] if write.months is None else [part for part in earlier if part["month"] not in write.months]
+        if write.months is not None:
+            rows = rows.where(F.col("_month").isin(list(write.months)))
+        rows.write.parquet(self._folder / folder, partitionBy="_month")
+        for name in self._folder.names(folder):
+            if name.startswith("_month="):
+                parts.append({"folder": f"{folder}/{name}", "month": int(name.removeprefix("_month="))})
+        parts = parts or [self._write_part(table, write.rows.limit(0)) | {"month": NO_MONTH}]
+        layout = {"kind": ByMonth.__name__, "month_column": write.column}
+        return {"schema": write.rows.schema.jsonValue(), "parts": sorted(parts, key=itemgetter("month"))} | layout
+
+    def _write_together(self, tables: Mapping[str, DataFrame]) -> dict[str, dict[str, Any]]:
+        """Each table still gets its own folder. Its files also have the columns of the others, which are null."""
+
+        def entry(place: int, table: str) -> dict[str, Any]:
+            part = {"folder": self._new_folder(table)}
+            if batch.has(f"_table={place}"):
+                batch.hand_over(f"_table={place}", self._folder / part["folder"])
+            else:
+                part = self._write_part(table, tables[table].limit(0))
+            return {"schema": tables[table].schema.jsonValue(), "parts": [part]}
+
+        batch = OwnFolder(self.spark, self.path, "_batch")
+        try:
+            stacked(list(tables.values()), "_table").write.parquet(batch.path, partitionBy="_table")
+            return {table: entry(place, table) for place, table in enumerate(tables)}
+        finally:
+            batch.remove()
+
+    def _folded(self, table: str, entry: dict[str, Any]) -> dict[str, Any]:
+        schema, (base, changes) = StructType.fromJson(entry["schema"]), _layers(entry)
+        if not changes:
+            return entry
+        if not (column := entry.get("month_column")):
+            return entry | {"parts": [self._write_part(table, self._assemble(entry))]}
+        changed = self._scan(_flagged(schema), changes)
+        replaced = _matching(self._scan(schema, base), changed.select(*entry["key"]), "left_semi")
+        times = replaced.select(column).union(changed.where(F.isnull(REMOVED)).select(column))
+        months = {month for (month,) in times.select(utc_month(F.col(column))).distinct().collect()}
+        return self._write_months(table, ByMonth(self._assemble(entry, months), column, months), base)
 
     def _compacted(self, table: str, entry: dict[str, Any]) -> dict[str, Any]:
         older, newest = entry["parts"][:-APPEND_FOLDERS_MERGED], entry["parts"][-APPEND_FOLDERS_MERGED:]
@@ -187,7 +291,7 @@ class Store:
     def _write_part(
         self, table: str, rows: DataFrame, date_column: str | None = None, many_dates: bool = True
     ) -> dict[str, Any]:
-        folder = f"{table}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder(table)
         if date_column and many_dates:
             # A quiet date ends up in one file, and a busy one is still written by many tasks.
             tasks = self.spark.sparkContext.defaultParallelism
@@ -195,10 +299,27 @@ class Store:
         rows.write.parquet(self._folder / folder, partitionBy=date_column)
         return {"folder": folder}
 
-    def _assemble(self, entry: Mapping[str, Any]) -> DataFrame:
-        schema, parts = StructType.fromJson(entry["schema"]), entry["parts"]
-        if "key" in entry and len(parts) > 1:
-            return self._overlay(schema, entry["key"], parts)
+    def _new_folder(self, table: str) -> str:
+        return f"{table}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+
+    def _assemble(
+        self, entry: Mapping[str, Any], months: Collection[int] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else _matching(rows, keys, "left_semi")
+
+        schema, (base, changes) = StructType.fromJson(entry["schema"]), _layers(entry)
+        base = [part for part in base if months is None or "month" not in part or part["month"] in months]
+        rows = narrowed(self._base_rows(entry, schema, base))
+        if not changes:
+            return rows
+        changed = narrowed(stacked([self._scan(_flagged(schema), [part]) for part in changes], "_order"))
+        age = F.rank().over(Window.partitionBy(*entry["key"]).orderBy(F.desc("_order"))) if changes[1:] else F.lit(1)
+        newest = changed.withColumn("_age", age).where((F.col("_age") == 1) & F.isnull(REMOVED))
+        unchanged = _matching(rows, changed.select(*entry["key"]), "left_anti")
+        return unchanged.union(newest.select(*map(quoted, schema.names)))
+
+    def _base_rows(self, entry: Mapping[str, Any], schema: StructType, parts: list[dict]) -> DataFrame:
         if "date_column" not in entry:
             return self._scan(schema, parts)
 
@@ -208,22 +329,27 @@ class Store:
 
         return reduce(DataFrame.union, map(valid_rows, parts))
 
-    def _overlay(self, schema: StructType, key: list[str], parts: list[dict]) -> DataFrame:
-        """The first folder's rows, with the newest change to each key laid over them."""
-        flagged = StructType([*schema, StructField(_REMOVED, BooleanType())])
-        changes = reduce(
-            DataFrame.unionByName,
-            [self._scan(flagged, [part]).withColumn("_order", F.lit(n)) for n, part in enumerate(parts[1:])],
-        )
-        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_order")))
-        newest = changes.withColumn("_age", age).where((F.col("_age") == 1) & F.col(_REMOVED).isNull())
-        unchanged = self._scan(schema, parts[:1]).join(changes.select(*key), key, "left_anti")
-        return unchanged.select(*schema.names).unionByName(newest.select(*schema.names))
-
     def _scan(self, schema: StructType, parts: list[dict]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[self._folder / part["folder"] for part in parts])
 
 
+def _layers(entry: Mapping[str, Any]) -> tuple[list[dict], list[dict]]:
+    """The folders that hold a table's rows, and those with upserted changes to them, oldest first."""
+    parts = entry["parts"]
+    n_base = max(sum("month" in part for part in parts), 1) if "key" in entry else len(parts)
+    return parts[:n_base], parts[n_base:]
+
+
+def _flagged(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(REMOVED, BooleanType())])
+
+
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the columns of `keys`, in which null equals null."""
+    same = " AND ".join(f"{quoted(name)} <=> _key_{n}" for n, name in enumerate(keys.columns))
+    return rows.join(keys.toDF(*(f"_key_{n}" for n in range(len(keys.columns)))), F.expr(same), how)
+
+
 def _manifest(version: int) -> str:
     return f"_versions/{version:010d}.json"
 

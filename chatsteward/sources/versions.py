@@ -1,21 +1,25 @@
-"""Which of a store's data folders its newest versions still need. Nothing is removed here."""
+"""What a store's versions hold, and which data folders the newest still need. Nothing is removed here."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsteward.operators.joins import union_all
+from chatsteward.session import concurrently
 from chatsteward.sources.listing import file_inventory
 from chatsteward.sources.scratch import Scratch, literal_table
-from chatsteward.sources.store import Store
+from chatsteward.sources.store import REMOVED, Store
+from chatsteward.sources.workspace import row_counts
 
 # Resumable runs keep their progress in stores below this folder of their target.
 RUNS = "_runs"
-# A data folder, the run that it belongs to if any, its table, and the version for which it was written.
-_DATA_FOLDER = rf"^((?:{RUNS}/([^/]+)/)?([^/]+)/v(\d+)-[0-9a-f]{{12}})/"
+# A data folder, the run that it belongs to if any, its table, and the version for which it was written. Each month of
+# a table that is stored by month is a data folder of its own.
+_DATA_FOLDER = rf"^((?:{RUNS}/([^/]+)/)?([^/]+)/v(\d+)-[0-9a-f]{{12}}(?:\.months/[^/]+)?)/"
 
 
 def unfinished_runs(store: Store) -> dict[str, Store]:
@@ -66,11 +70,8 @@ def row_survival(store: Store, needed: DataFrame, tables: Sequence[str]) -> Data
         # Versions that share their folders hold the same rows, so only the newest of them is read.
         distinct = {tuple(version.folders(table)): version for version in versions if table in version}
         found = [old.read(table).selectExpr("id", f"{old.version} AS version") for old in distinct.values()]
-        found += [
-            store.spark.read.schema("id string").parquet(f"{store.path}/{path}").selectExpr("id", "true AS stored")
-            for name, path in remaining
-            if name == table
-        ]
+        paths = [f"{store.path}/{path}" for name, path in remaining if name == table]
+        found.append(stored_rows(store, paths).selectExpr("id", "true AS stored"))
         sightings += [rows.withColumn("table_name", F.lit(table)) for rows in found]
     no_rows = literal_table(store.spark, [], "table_name string, id string, version int, stored boolean")
     return (
@@ -79,3 +80,33 @@ def row_survival(store: Store, needed: DataFrame, tables: Sequence[str]) -> Data
         .agg(F.max("version").alias("last_version"), (F.count("stored") > 0).alias("still_stored"))
         .where(F.isnotnull("last_version"))
     )
+
+
+def stored_rows(store: Store, folders: Iterable[str]) -> DataFrame:
+    """The `id`, if any, of every row in these data folders, seen by readers or not. Deletion notices are none."""
+    return store.spark.read.schema(f"id string, {REMOVED} boolean").parquet(*folders).where(F.isnull(REMOVED))
+
+
+def version_changes(store: Store, tables: Sequence[str], replaced: Collection[str]) -> DataFrame:
+    """What the store's version did to each table. It `replaced` some, and inserted no row into the others.
+
+    All figures are counted in the stored data: `n_rows` as readers see them, and `rows_written` in the folders that the
+    version added.
+    """
+    before = Store(store.spark, store.path, store.version - 1)
+
+    def counted(table: str) -> dict[str, DataFrame]:
+        if not (added := sorted(set(store.folders(table)) - set(before.folders(table)))):
+            return {f"{table} after": store.read(table)}
+        sides = {"before": before.read(table), "after": store.read(table), "written": stored_rows(store, added)}
+        return {f"{table} {side}": rows for side, rows in sides.items()}
+
+    counts = dict(row_counts(store.spark, dict(ChainMap(*concurrently(store.spark, counted, tables)))).collect())
+    rows = []
+    for table in tables:
+        n_rows, written = counts[f"{table} after"], counts.get(f"{table} written", 0)
+        inserted = written if table in replaced else 0
+        deleted = counts.get(f"{table} before", n_rows) + inserted - n_rows
+        rows.append((store.version, table, n_rows, deleted, inserted, written - inserted, written))
+    figures = ", ".join(f"{name} bigint" for name in ("n_rows", "deleted", "inserted", "updated", "rows_written"))
+    return literal_table(store.spark, rows, f"version int, table_name string, {figures}")

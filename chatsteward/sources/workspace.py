@@ -6,19 +6,25 @@ tables and `storefiles.parquet` for the listing of the file store.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Collection, Iterable, Mapping
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatsteward.functions.clock import months_after
+from chatsteward.functions.text import quoted
+from chatsteward.operators.joins import union_all
 from chatsteward.session import concurrently
 from chatsteward.sources.folders import Folder
 from chatsteward.sources.schemas import SCHEMAS, SIDE_TABLES, WORKSPACE_TABLES, SchemaError, absent_columns, checked
 from chatsteward.sources.scratch import literal_table
-from chatsteward.sources.store import Store
+from chatsteward.sources.store import ByMonth, Narrow, Store, Write
 
 UNKNOWN_ROWS = "unknown"
+# The column types that Arrow and Spark read alike from any Parquet file.
+_PLAIN_TYPES = {pa.string(): "string", pa.int64(): "bigint", pa.bool_(): "boolean"}
 
 
 class IncompleteSnapshot(RuntimeError):
@@ -61,6 +67,15 @@ class Workspace:
             self._opened.setdefault(table, rows.withColumns(nulls) if nulls else rows)
         return self._opened[table]
 
+    def posts_of(self, months: Collection[int] | None) -> DataFrame:
+        """The posts that were created in these months, or in any if None; and maybe others.
+
+        Of a snapshot, only the folders of those months are read.
+        """
+        if months is None or "posts" not in self._store:
+            return self["posts"]
+        return checked("posts", self._store.read("posts", months))
+
     def as_given(self, table: str, rows: DataFrame) -> DataFrame:
         """`rows` of an opened table, without the optional columns that it came without."""
         return rows.drop(*self._absent[table]) if self._absent[table] else rows
@@ -73,6 +88,7 @@ class Workspace:
         """Several tables, opened and checked side by side."""
         files = {"siderows" if self._is_packed(table) else table for table in set(tables) - self._opened.keys()}
         concurrently(self.spark, self.__getitem__, sorted(files))
+        concurrently(self.spark, self.__getitem__, set(tables) - self._opened.keys())
         return [self[table] for table in tables]
 
     def _is_packed(self, table: str) -> bool:
@@ -83,11 +99,24 @@ class Workspace:
             return self._store.read(table)
         if self._is_packed(table):
             return self["siderows"].where(F.col("tablename") == table).select(*SCHEMAS[table].names)
-        if self._export.has(f"{table}.parquet"):
-            return self.spark.read.parquet(self._export / f"{table}.parquet")
+        if self._export.has(name := f"{table}.parquet"):
+            return self.spark.read.load(self._export / name, "parquet", _plain_schema(self._export, name))
         raise SchemaError(f"table {table} is missing from {self._export.path}")
 
 
+def _plain_schema(folder: Folder, name: str) -> str | None:
+    """The columns of a single Parquet file, if all have plain types. Spark would start a job to read that footer."""
+    if not folder.is_file(name) or (size := folder.size(name)) < 8:
+        return None
+    ending = folder.read(name, size - 8)
+    if not ending.endswith(b"PAR1"):
+        return None
+    fields = pq.read_schema(pa.BufferReader(folder.read(name, size - 8 - int.from_bytes(ending[:4], "little"))))
+    if not set(fields.types) <= _PLAIN_TYPES.keys():
+        return None
+    return ", ".join(f"{quoted(field.name)} {_PLAIN_TYPES[field.type]}" for field in fields)
+
+
 # Jobs take the folder of an export or snapshot, or a Workspace that several jobs are to share.
 Source = str | Workspace
 
@@ -101,6 +130,19 @@ def scan_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataF
     return open_workspace(spark, source).load(*tables)
 
 
+def scan_window(spark: SparkSession, source: Source, after: int, *tables: str) -> list[DataFrame]:
+    """The posts created `after` a time, for which older months are not opened, and then the other named tables."""
+    workspace = open_workspace(spark, source)
+    return [workspace.posts_of(months_after(after)).where(F.col("createat") > after), *workspace.load(*tables)]
+
+
+def laid_out(table: str, rows: DataFrame, months: Collection[int] | None = None) -> Write:
+    """How a snapshot stores a table: posts by the month of their creation, and plain side tables in one go."""
+    if table == "posts":
+        return ByMonth(rows, "createat", months)
+    return Narrow(rows) if table in SIDE_TABLES and set(rows.columns) <= set(SCHEMAS[table].names) else rows
+
+
 def open_snapshot(spark: SparkSession, path: str) -> Workspace:
     """A published snapshot. Anything else is refused."""
     snapshot = Workspace(spark, path)
@@ -112,7 +154,7 @@ def open_snapshot(spark: SparkSession, path: str) -> Workspace:
 def import_export(export: Workspace, target: Store) -> None:
     """Publish a raw export as a snapshot with one folder per table. Unknown side rows are set aside."""
     export.load(*WORKSPACE_TABLES)
-    tables = {table: export.as_given(table, export[table]) for table in WORKSPACE_TABLES}
+    tables = {table: laid_out(table, export.as_given(table, export[table])) for table in WORKSPACE_TABLES}
     unknown = export["siderows"].where(~F.col("tablename").isin(*SIDE_TABLES))
     target.commit(tables | {UNKNOWN_ROWS: unknown})
 
@@ -121,7 +163,7 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
     """`table_name` and `n_rows` for each named table, empty ones included."""
     none = literal_table(spark, [(table, 0) for table in tables], "table_name string, n_rows bigint")
     ones = [rows.selectExpr(f"'{table}' AS table_name", "1L AS n_rows") for table, rows in tables.items()]
-    return reduce(DataFrame.union, ones, none).groupBy("table_name").agg(F.sum("n_rows").alias("n_rows"))
+    return union_all([none, *ones]).groupBy("table_name").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def stored_sizes(store: Store, tables: Iterable[str]) -> DataFrame:
@@ -129,7 +171,7 @@ def stored_sizes(store: Store, tables: Iterable[str]) -> DataFrame:
     folders = [folder for table in tables for folder in store.folders(table)]
     files = store.spark.read.format("binaryFile").load(folders)
     return (
-        files.select(F.split_part("path", F.lit("/"), F.lit(-3)).alias("table_name"), "length")
+        files.select(F.regexp_extract("path", r".*/([^/]+)/v\d+-[0-9a-f]{12}[./]", 1).alias("table_name"), "length")
         .rollup("table_name")
         .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         .select(

@@ -22,7 +22,7 @@ def _with_reason(posts: DataFrame, channels: DataFrame, users: DataFrame, scratc
     does need one, the result is stored, because both output tables read it.
     """
     parents = {"channelid": channels, "userid": users}
-    searches = {column: missing_ids(posts.select(column), parent) for column, parent in parents.items()}
+    searches = {name: missing_ids(posts.select(name).dropna(), rows.select("id")) for name, rows in parents.items()}
     unknown = scratch.save_all(searches)
     for column in parents:
         posts = lookup(posts, ids(unknown[column], column).withColumn(f"unknown_{column}", F.lit(True)), column)

@@ -6,12 +6,13 @@ import copy
 import json
 import re
 from collections import defaultdict
+from datetime import datetime
 
-from chatsteward.functions.clock import months_before
+from chatsteward.functions.clock import days_before, millis, months_before
 from chatsteward.maintenance.expiry import CLUTTER_TYPES, INVITATION_TYPES
 from chatsteward.settings import EXAMPLE_SITE
 from chatsteward.sources.schemas import SCHEMAS
-from tests.support import HOUSE_BOT, NOW, PLACEHOLDER, ago
+from tests.support import HOUSE_BOT, PLACEHOLDER
 
 # For each plain orphan rule: its table, and the columns that must name a row of another table.
 _LINKS = {
@@ -63,12 +64,15 @@ class RowModel:
         self.tables = copy.deepcopy(tables)
         self.log: list[tuple[str, dict]] = []
 
-    def one_pass(self) -> RowModel:
-        self.log = []
+    def one_pass(self, now: datetime = EXAMPLE_SITE.now) -> RowModel:
+        self.log, self._now = [], now
         for phase in (self._policy, self._purge, self._orphans, self._expiry, self._threads, self._repair):
             phase()
         return self
 
+    def _ago(self, days: int) -> int:
+        return days_before(self._now, days)
+
     def _delete(self, rule, table, hits) -> None:
         verdicts = [(bool(hits(row)), row) for row in self.tables[table]]
         self.log += [(rule, row) for hit, row in verdicts if hit]
@@ -91,14 +95,15 @@ class RowModel:
         return lambda value: not present or (value is not None and not present & {value, None})
 
     def _policy(self) -> None:
-        recent = {post["userid"] for post in self.tables["posts"] if less(ago(31), post["createat"])}
+        old = self._ago(31)
+        recent = {post["userid"] for post in self.tables["posts"] if less(old, post["createat"])}
         self._delete(
             "purge_unverified_users",
             "users",
-            lambda u: u["emailverified"] is False and less(u["updateat"], ago(31)) and not recent & {u["id"], None},
+            lambda u: u["emailverified"] is False and less(u["updateat"], old) and not recent & {u["id"], None},
         )
         sessions, status = self._by("sessions", "userid"), self._by("status", "userid")
-        limits = {"guest": ("system_guest", ago(91)), "user": ("", months_before(EXAMPLE_SITE.now, 48))}
+        limits = {"guest": ("system_guest", self._ago(91)), "user": ("", months_before(EXAMPLE_SITE.now, 48))}
         inherited = {"userid": PLACEHOLDER}
         for kind, (role, limit) in limits.items():
             idle = set()
@@ -132,12 +137,12 @@ class RowModel:
         )
 
     def _purge(self) -> None:
-        old = ago(31)
+        old = self._ago(31)
         self._delete("purge_old_audits", "audits", lambda r: less(r["createat"], old))
         self._delete("purge_old_jobs", "jobs", lambda r: less(r["createat"], old) and r["status"] == "success")
         self._delete("purge_old_link_metadata", "linkmetadata", lambda r: less(r["timestamp"], old))
         self._delete("purge_old_member_history", "channelmemberhistory", lambda r: less(r["leavetime"], old))
-        self._delete("purge_deleted_posts", "posts", lambda r: r["deleteat"] and r["deleteat"] < ago(14))
+        self._delete("purge_deleted_posts", "posts", lambda r: r["deleteat"] and r["deleteat"] < self._ago(14))
         self._delete("purge_deleted_drafts", "drafts", lambda r: r["deleteat"] or r["message"] == "")
         self._delete(
             "purge_deleted_team_members",
@@ -182,8 +187,12 @@ class RowModel:
             self._delete(rule, "preferences", lambda r: r["category"] == category and r["name"] not in known)
 
     def _expiry(self) -> None:
+        def outlived(post: dict, days: int) -> bool:
+            return post["ispinned"] is False and less(post["createat"], self._ago(days))
+
         def expire(rule, hits) -> None:
-            self._update(rule, "posts", lambda p: not p["deleteat"] and hits(p) and dict(deleteat=NOW, updateat=NOW))
+            stamps = dict.fromkeys(("deleteat", "updateat"), millis(self._now))
+            self._update(rule, "posts", lambda p: not p["deleteat"] and hits(p) and stamps)
 
         expire(
             "expire_system_messages",
@@ -198,11 +207,11 @@ class RowModel:
             ("week", "AUTODELETE-WEEK", 7),
         ):
             starts = re.compile(f"``{tag}``", re.DOTALL).match
-            expire(f"expire_{name}_markers", lambda p: _outlived(p, days) and starts(p["message"] or ""))
+            expire(f"expire_{name}_markers", lambda p: outlived(p, days) and starts(p["message"] or ""))
         key = "somecleaner_autodelete"
-        expire("expire_day_props", lambda p: _outlived(p, 1) and properties(p).get(key) == "day")
-        expire("expire_week_props", lambda p: _outlived(p, 7) and properties(p).get(key) == "week")
-        expire("expire_any_props", lambda p: _outlived(p, 31) and key in properties(p))
+        expire("expire_day_props", lambda p: outlived(p, 1) and properties(p).get(key) == "day")
+        expire("expire_week_props", lambda p: outlived(p, 7) and properties(p).get(key) == "week")
+        expire("expire_any_props", lambda p: outlived(p, 31) and key in properties(p))
 
     def _threads(self) -> None:
         deleted = {post["id"]: post["deleteat"] for post in self.tables["posts"] if post["deleteat"]}
@@ -280,10 +289,6 @@ class RowModel:
         self._delete("purge_sidebar_ordering", "sidebarchannels", lambda r: r["categoryid"] in main)
 
 
-def _outlived(post: dict, days: int) -> bool:
-    return post["ispinned"] is False and less(post["createat"], ago(days))
-
-
 def _stripped(post: dict) -> dict | None:
     rest = properties(post)
     if "disable_group_highlight" not in rest:

@@ -1,5 +1,6 @@
 """What the whole-workspace jobs write, refuse and survive."""
 
+import os
 from dataclasses import replace
 from datetime import timedelta
 
@@ -10,7 +11,6 @@ import pytest
 from chatsteward.definitions import sql_definition
 from chatsteward.maintenance import job
 from chatsteward.maintenance.phases import ALL_RULES, rules_named
-from chatsteward.maintenance.rule import Rule
 from chatsteward.maintenance.run import MaintenanceRun
 from chatsteward.plans import maintenance, rules
 from chatsteward.plans.files import ListingTooShort
@@ -29,6 +29,7 @@ from tests.support import (
     bag,
     column,
     configured,
+    counted_jobs,
     files_below,
     pairs,
 )
@@ -139,10 +140,7 @@ def test_a_run_resumes_after_stops_and_crashes_without_repeating_a_rule(spark, e
     assert pairs(second_night.where("n_rows > 0 AND table_name = 'posts'"), "rule", "n_rows") == {"O5": 1}
 
 
-@pytest.mark.parametrize("skips_blindly", [False, True])
-def test_a_channel_that_passes_to_the_placeholder_in_a_later_pass_is_purged(spark, export, monkeypatch, skips_blindly):
-    if skips_blindly:
-        monkeypatch.setattr(Rule, "is_affected_by", lambda rule, other: False)
+def test_a_channel_that_passes_to_the_placeholder_in_a_later_pass_is_purged(spark, export):
     source = export(
         teams=[dict(id=EXAMPLE_SITE.managed_team)],
         users=[*accounts(PLACEHOLDER), dict(id=HOUSE_BOT, emailverified=False, updateat=ago(40))],
@@ -165,16 +163,18 @@ def test_changed_posts_have_their_text_however_the_run_was_carried_out(spark, ex
                 assert pairs(rows, "id", "message") == {"inherited": "kept word for word", "reply": "hello"}
 
 
-def test_the_source_posts_are_scanned_for_the_slim_copy_and_for_the_final_write(spark, export, target):
+def test_a_run_scans_the_source_posts_twice_and_takes_under_a_hundred_jobs(spark, small, tmp_path, target):
     def plans():
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         executions = spark._jsparkSession.sharedState().statusStore().executionsList()
         return [executions.apply(n).physicalPlanDescription() for n in range(executions.size())[-150:]]
 
-    source = export(**TABLES)
+    source = str(tmp_path / "export")
+    os.symlink(small, source)
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        maintenance.table_maintenance_run(spark, source, target=target)
-        assert sum(f"{source}/posts.parquet" in plan for plan in plans()) == 2
+        with counted_jobs(spark) as jobs:
+            maintenance.table_maintenance_run(spark, source, target=target)
+        assert sum(f"{source}/posts.parquet" in plan for plan in plans()) == 2 and 0 < len(jobs) < 100
         rules.marked_message_expiry(spark, source)
         assert sum(f"{source}/posts.parquet" in plan for plan in plans()) == 3
 

@@ -93,14 +93,18 @@ def test_the_change_log_has_each_row_as_it_was_just_after_each_rule(outcome, mod
             assert entry.row_key == keys[entry.table_name].format(**row)
 
 
-def test_skipping_unaffected_rules_reaches_the_same_fixed_point_as_full_passes(outcome, model):
-    expected = []
+def passes_until_nothing_changes(model: RowModel) -> list[tuple]:
+    found = []
     for pass_no in count(1):
         hits = Counter(RULES[name] for name, _ in model.one_pass().log if name != "refresh_public_channels")
         if not hits:
-            break
-        expected += [(pass_no, rule.code, rule.table, n_rows) for rule, n_rows in hits.items()]
-    assert pass_no > 3
+            return found
+        found += [(pass_no, rule.code, rule.table, n_rows) for rule, n_rows in hits.items()]
+
+
+def test_the_fixed_point_is_that_of_repeated_passes(outcome, model):
+    expected = passes_until_nothing_changes(model)
+    assert expected[-1][0] > 3
     passes, store = outcome("maintenance_fixed_point")
     assert bag(passes) == bag(expected)
     assert store.version == 1

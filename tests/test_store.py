@@ -119,3 +119,13 @@ def test_without_a_checkpoint_folder_the_warehouse_is_shared_instead(spark, rows
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     stored = Scratch(spark).save(rows(a=1))
     assert stored.count() == 1 and Path(urlparse(stored.inputFiles()[0]).path).is_relative_to(tmp_path)
+
+
+def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
+    settings = {"spark.sql.warehouse.dir": "file:/home/ann/spark-warehouse"}
+    monkeypatch.setattr(spark.conf, "get", settings.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert shared_folder(spark).startswith("file:/home/ann")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(spark)
