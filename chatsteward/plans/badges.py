@@ -20,7 +20,7 @@ from chatsteward.plans.statistics import Posting, outbox_write
 from chatsteward.settings import EXAMPLE_SITE, Settings
 from chatsteward.sources.scratch import output_folder, saved
 from chatsteward.sources.store import Store, Upsert, Write
-from chatsteward.sources.workspace import Source, open_workspace, scan_tables
+from chatsteward.sources.workspace import Source, open_workspace, scan_tables, scan_window
 
 
 def _totals(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
@@ -48,9 +48,8 @@ def user_post_totals(spark: SparkSession, source: Source, settings: Settings = E
 
 def weekly_top_posters(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """The week's top poster by number of posts, and by characters."""
-    posts, users = scan_tables(spark, source, "posts", "users")
     week_start = days_before(settings.now, 7)
-    totals = leaderboard.post_totals(posts.where(F.col("createat") > week_start), users, week_start)
+    totals = leaderboard.post_totals(*scan_window(spark, source, week_start, "users"), week_start)
     return leaderboard.weekly_winners(totals, settings)
 
 

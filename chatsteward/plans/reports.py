@@ -11,12 +11,12 @@ from chatsteward.operators import activity, history
 from chatsteward.settings import EXAMPLE_SITE, Settings
 from chatsteward.sources.scratch import output_folder
 from chatsteward.sources.store import ReplaceDates, Store
-from chatsteward.sources.workspace import Source, scan_tables
+from chatsteward.sources.workspace import Source, scan_tables, scan_window
 
 
 def _channel_figures(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
-    tables = scan_tables(spark, source, "posts", "channels", "teams")
-    return activity.channel_figures(*tables, report_windows(settings.now, settings.cutoff))
+    windows = report_windows(settings.now, settings.cutoff)
+    return activity.channel_figures(*scan_window(spark, source, min(windows.values()), "channels", "teams"), windows)
 
 
 def channel_activity(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
@@ -32,11 +32,10 @@ def channel_activity_totals(spark: SparkSession, source: Source, settings: Setti
 
 def top_reacted_posts(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """The recent public posts with the most reactions, with links to them."""
+    since = months_before(settings.now, settings.top_post_months)
+    posts, reactions, *places = scan_window(spark, source, since, "reactions", "channels", "teams")
     return activity.most_reacted(
-        *scan_tables(spark, source, "reactions", "posts", "channels", "teams"),
-        since=months_before(settings.now, settings.top_post_months),
-        k=settings.top_posts,
-        base_url=settings.base_url,
+        reactions, posts, *places, since=since, k=settings.top_posts, base_url=settings.base_url
     )
 
 
@@ -48,8 +47,9 @@ def user_last_activity(spark: SparkSession, source: Source) -> DataFrame:
 
 def user_activity_counts(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """How many users were online, posted, and posted in public, private and direct channels, per window."""
-    *presence, posts, channels = scan_tables(spark, source, "users", "sessions", "status", "posts", "channels")
     shortest_first = dict(reversed(report_windows(settings.now, settings.cutoff).items()))
+    earliest = min(shortest_first.values())
+    posts, channels, *presence = scan_window(spark, source, earliest, "channels", "users", "sessions", "status")
     return activity.user_counts(activity.with_last_activity(*presence), posts, channels, shortest_first)
 
 
@@ -57,7 +57,7 @@ def active_users_and_posts(spark: SparkSession, source: Source, settings: Settin
     """Distinct authors and posts of the whole workspace: in the last day and week, and since the cutoff."""
     windows = report_windows(settings.now, settings.cutoff)
     periods = {name: windows[name] for name in ("day", "week", "cutoff")}
-    return activity.workspace_figures(*scan_tables(spark, source, "posts"), periods)
+    return activity.workspace_figures(*scan_window(spark, source, min(periods.values())), periods)
 
 
 def active_user_history(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
