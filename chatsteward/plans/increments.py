@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatsteward.functions.clock import utc_month
 from chatsteward.functions.predicates import is_counted
 from chatsteward.operators.joins import ids, skew_join
 from chatsteward.sources.scratch import Scratch
-from chatsteward.sources.store import Store, Upsert
+from chatsteward.sources.store import ByMonth, Store, Upsert
 
 
 def merge_post_changes(store: Store, changes: DataFrame, delete_notices: DataFrame) -> DataFrame:
@@ -33,29 +34,33 @@ def merge_post_changes(store: Store, changes: DataFrame, delete_notices: DataFra
 
 
 def _counted(posts: DataFrame, users: DataFrame) -> DataFrame:
-    counted = posts.where(is_counted()).select("id", "userid")
+    counted = posts.where(is_counted()).select("id", "userid", "createat")
     return skew_join(counted, ids(users, "userid"), "userid", "left_semi")
 
 
 def start_user_totals(store: Store, posts: DataFrame, users: DataFrame) -> None:
     """Count all `posts` into the store's `user_totals`, and record in `counted_posts` which ones those are."""
-    counted = store.stage("counted_posts", _counted(posts, users))
-    totals = counted.rows.groupBy("userid").agg(F.count("*").alias("posts"))
-    no_changes = totals.limit(0).selectExpr("userid", "0L AS added", "0L AS removed")
-    store.commit({"counted_posts": counted, "user_totals": totals, "user_total_changes": no_changes})
+    with Scratch(store.spark) as scratch:
+        counted = scratch.save(_counted(posts, users))
+        totals = counted.groupBy("userid").agg(F.count("*").alias("posts"))
+        no_changes = totals.limit(0).selectExpr("userid", "0L AS added", "0L AS removed")
+        by_month = ByMonth(counted, "createat")
+        store.commit({"counted_posts": by_month, "user_totals": totals, "user_total_changes": no_changes})
 
 
 def merge_user_totals(store: Store, changed_posts: DataFrame, users: DataFrame) -> DataFrame:
     """Move the store's `user_totals` on by posts that have arrived or changed, each given once in its present state.
 
-    A post is added if it counts and is not yet recorded as counted, and removed in the opposite case. So it does
-    not matter how late it is, what time it bears, or in how many merges it is given. Returns each user's total,
-    with the posts that were added and removed by the latest merge that changed anything.
+    A post is added if it counts and is not yet recorded as counted, and removed in the opposite case. So it does not
+    matter how late it is, what time it bears, or in how many merges it is given. A post keeps its `createat`, so only
+    the months of the changed posts are looked up. Returns each user's total, with the posts that were added and removed
+    by the latest merge that changed anything.
     """
-    recorded = store.read("counted_posts").join(changed_posts.select("id"), "id", "left_semi")
+    months = {month for (month,) in changed_posts.select(utc_month(F.col("createat"))).distinct().collect()}
+    recorded = store.read("counted_posts", months, keys=changed_posts.select("id"))
     steps = _counted(changed_posts, users).selectExpr("*", "1 AS step").union(recorded.selectExpr("*", "-1 AS step"))
     with Scratch(store.spark) as scratch:
-        steps = scratch.save(steps.groupBy("id", "userid").agg(F.sum("step").alias("step")).where("step != 0"))
+        steps = scratch.save(steps.groupBy(*recorded.columns).agg(F.sum("step").alias("step")).where("step != 0"))
         if not steps.isEmpty():
             is_added = F.col("step") > 0
             added = steps.where(is_added).drop("step")

@@ -58,14 +58,16 @@ def stream_thread_summaries(
 ) -> DataFrame:
     """Maintain each thread's reply count and participants in `thread_summaries`, even before its root arrives.
 
-    The published table is the only state. A batch is summed up per thread and author first, and then added to it.
+    The published table is the only state. A batch is summed up per thread and author first, and then added to the
+    stored rows of just its threads.
     """
     table, target = "thread_summaries", output_folder(spark, target)
     posts = arrivals(spark, source, "posts", pace).where(is_reply()).select("rootid", "userid", "createat")
 
-    def writes(batch: DataFrame, _: Scratch) -> dict[str, Write]:
-        new = thread_summaries(batch)
-        stored = published(Store(spark, target), table, new).select("postid", F.struct("*").alias("stored"))
+    def writes(batch: DataFrame, scratch: Scratch) -> dict[str, Write]:
+        new = scratch.save(thread_summaries(batch))
+        stored = published(Store(spark, target), table, new, keys=new.select("postid"))
+        stored = stored.select("postid", F.struct("*").alias("stored"))
         merged = new.join(stored, "postid", "left").selectExpr(
             "postid",
             "replycount + coalesce(stored.replycount, 0) AS replycount",

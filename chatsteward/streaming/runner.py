@@ -69,6 +69,8 @@ def keep_current(aggregate: DataFrame, table: str, key: Sequence[str], target: s
     return published(store, table, aggregate)
 
 
-def published(store: Store, table: str, like: DataFrame) -> DataFrame:
-    """A stream's output table; without rows, and with the columns of `like`, if nothing has arrived yet."""
-    return store.read(table) if table in store else literal_table(store.spark, [], like.schema.toNullable().toDDL())
+def published(store: Store, table: str, like: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """A stream's output table, or its rows with these `keys`; with the columns of `like` if nothing has arrived yet."""
+    if table in store:
+        return store.read(table, keys=keys)
+    return literal_table(store.spark, [], like.schema.toNullable().toDDL())
