@@ -48,6 +48,7 @@ _OPTIONS = {
     "target": dict(help="folder to publish to"),
     "listing": dict(help="folder with the listing of the file store, if that is not in the source"),
     "keep": dict(type=int, help="number of newest versions to keep"),
+    "nights": dict(type=int, help="number of nights in a row"),
     "until": dict(type=datetime.fromisoformat, metavar="TIME", help="end of the period, with its zone"),
     "other": dict(help="folder of the newer snapshot"),
     "url": dict(help="JDBC address of the database"),

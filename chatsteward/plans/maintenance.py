@@ -1,8 +1,9 @@
-"""The maintenance jobs that span the whole workspace. They publish to a target and never touch the source."""
+"""The maintenance jobs that span the whole workspace. They add versions to a store, and change no stored data."""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,23 @@ from pyspark.sql import functions as F
 from chatsteward.maintenance import causes, job
 from chatsteward.maintenance.phases import enabled
 from chatsteward.maintenance.run import MaintenanceRun
-from chatsteward.operators import chains, files
+from chatsteward.operators import chains, files, traces
 from chatsteward.operators.joins import union_all
 from chatsteward.plans.files import CLAIMING_TABLES, Sweep, plan_sweep
 from chatsteward.settings import EXAMPLE_SITE, Settings
-from chatsteward.sources.schemas import WORKSPACE_TABLES
+from chatsteward.sources.schemas import WORKSPACE_TABLES, row_key_sql
 from chatsteward.sources.scratch import Scratch, output_folder, saved
 from chatsteward.sources.store import ReplaceDates, Store
-from chatsteward.sources.workspace import Source, open_snapshot, open_workspace, row_counts, scan_tables
+from chatsteward.sources.versions import version_changes
+from chatsteward.sources.workspace import (
+    Source,
+    Workspace,
+    import_export,
+    open_snapshot,
+    open_workspace,
+    row_counts,
+    scan_tables,
+)
 
 
 def _output(spark: SparkSession, settings: Settings, target: str | None) -> Store | None:
@@ -61,8 +71,7 @@ def nightly_maintenance_run(
     """
     store, workspace = _output(spark, settings, target), open_workspace(spark, source)
     with Scratch(spark) as scratch:
-        (listed,) = scan_tables(spark, listing or workspace, "storefiles")
-        inventory = scratch.save(listed.select("path", "is_dir", "size").distinct())
+        inventory = _fixed_listing(listing or workspace, scratch)
         run = job.run_maintenance(workspace, settings, scratch)
         job.conclude(run.settle(), store)
         maintained = {table: store.read(table) if store else run.table(table) for table in WORKSPACE_TABLES}
@@ -77,6 +86,11 @@ def nightly_maintenance_run(
         return saved(tables.unionByName(_store_sizes(inventory, sweep)))
 
 
+def _fixed_listing(source: Source, scratch: Scratch) -> DataFrame:
+    (listed,) = scan_tables(scratch.spark, source, "storefiles")
+    return scratch.save(listed.select("path", "is_dir", "size").distinct())
+
+
 def _store_sizes(inventory: DataFrame, sweep: Sweep) -> DataFrame:
     measures = {
         "store_files": F.when(~F.col("is_dir"), 1),
@@ -95,6 +109,56 @@ def _store_sizes(inventory: DataFrame, sweep: Sweep) -> DataFrame:
     return entries.agg(F.array(*items).alias("items")).select(F.inline("items"))
 
 
+def maintain_by_changes(spark: SparkSession, source: str, settings: Settings = EXAMPLE_SITE) -> DataFrame:
+    """Maintain the newest version of a snapshot, and add a version that stores only what has changed.
+
+    That is the updated rows, the keys of the deleted ones, and the new search copy of the public channels. Readers lay
+    these over the earlier data, which stays as it is until `compact_tables` folds them in. Returns, per table, the rows
+    that the new version has, deleted, inserted, updated and wrote.
+    """
+    if settings.dry_run:
+        raise ValueError("this job reports on the version that it publishes; preview with table_maintenance_run")
+    snapshot = open_snapshot(spark, source)
+    store = Store(spark, source, snapshot.version)
+    with Scratch(spark) as scratch:
+        run = job.run_maintenance(snapshot, settings, scratch)
+        job.conclude(run, store, as_changes=True)
+    return version_changes(store, WORKSPACE_TABLES, run.replaced_tables)
+
+
+def maintenance_delta_publish(
+    spark: SparkSession, source: str, settings: Settings = EXAMPLE_SITE, target: str | None = None, nights: int = 2
+) -> DataFrame:
+    """Import an export, and `maintain_by_changes` that snapshot on several nights in a row, starting now."""
+    if settings.dry_run or nights < 1:
+        raise ValueError("each night works on what the one before it published, so at least one has to publish")
+    store = Store(spark, output_folder(spark, target))
+    import_export(Workspace(spark, source), store)
+    each_night = (replace(settings, now=settings.now + timedelta(days=night)) for night in range(nights))
+    return union_all(maintain_by_changes(spark, store.path, as_of) for as_of in each_night)
+
+
+def removed_account_traces(
+    spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE, listing: Source | None = None
+) -> DataFrame:
+    """Every place where the id of an account that the nightly job removes would outlive that job.
+
+    All text columns of the maintained tables are searched, and the paths that the file sweep leaves. An id counts as
+    the whole value, or as a whole run of ASCII letters and digits within it. Nothing is published.
+    """
+    workspace = open_workspace(spark, source)
+    with Scratch(spark) as scratch:
+        inventory = _fixed_listing(listing or workspace, scratch)
+        run = job.run_maintenance(workspace, replace(settings, dry_run=True), scratch).settle()
+        left = {table: run.table(table) for table in WORKSPACE_TABLES}
+        referenced = files.referenced_files(*[left[table] for table in CLAIMING_TABLES])
+        swept = plan_sweep(inventory, referenced, settings, scratch).manifest
+        values = [traces.text_values(table, rows, row_key_sql(table)) for table, rows in left.items()]
+        paths = inventory.join(swept, ["path", "is_dir"], "left_anti")
+        removed = scratch.save(run.removed("users").selectExpr("id AS userid", "_deleted_by AS rule"))
+        return saved(traces.mentions(union_all([*values, traces.text_values("storefiles", paths, "path")]), removed))
+
+
 def maintenance_change_log(
     spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE, target: str | None = None
 ) -> DataFrame:

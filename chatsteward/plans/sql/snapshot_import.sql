@@ -1,10 +1,4 @@
-WITH side_tables(table_name) AS (
-    SELECT unnest([
-        'status', 'teammembers', 'publicchannels', 'channelmemberhistory', 'threadmemberships', 'postspriority',
-        'postacknowledgements', 'drafts', 'emoji', 'usergroups', 'outgoingwebhooks', 'incomingwebhooks',
-        'groupmembers', 'sidebarcategories', 'sidebarchannels', 'commands', 'audits', 'jobs', 'linkmetadata'
-    ])
-)
+WITH $side_tables
 SELECT table_name, count(rowno) AS n_rows FROM side_tables LEFT JOIN siderows ON tablename = table_name GROUP BY ALL
 UNION ALL SELECT 'unknown', count(*) FROM siderows ANTI JOIN side_tables ON tablename = table_name
 UNION ALL SELECT 'posts', count(*) FROM posts

@@ -201,3 +201,32 @@ def test_each_lost_post_is_traced_to_the_row_where_its_loss_began(spark, export)
     found = maintenance.post_loss_causes(spark, source)
     assert found.columns == ["id", "rule", "was_live", "cause_table", "cause_id", "cause_rule"]
     assert bag(found) == bag((post, *loss) for post, (_, loss) in posts.items() if loss)
+
+
+def test_a_removed_account_is_traced_wherever_its_whole_id_is_left(spark, export):
+    source = export(
+        teams=TABLES["teams"],
+        users=[*TABLES["users"], dict(id="a-b", updateat=0)],
+        channels=[dict(id="town", header="ask idle!", purpose="Idle, idle2, gone"), dict(id="dm", name="ann__idle")],
+        posts=[
+            dict(id="soft", message="idle and idle", props='{"by":"idle', deleteat=NOW),
+            dict(id="purged", message="idle", deleteat=1),
+            dict(id="inherited", userid="idle", message="a-b", props='{"disable_group_highlight":"idle"}'),
+        ],
+        reactions=[dict(postid="soft", emojiname="éidle")] * 2,
+        drafts=[dict(message="to a-b and idle")],
+        storefiles=[*TABLES["storefiles"], dict(path="plugins/idle.json")],
+    )
+    before = files_below(source)
+    found = maintenance.removed_account_traces(spark, source)
+    places = [
+        *[(table, "header", "town") for table in ("channels", "publicchannels")],
+        *[(table, "name", "dm") for table in ("channels", "publicchannels")],
+        ("posts", "message", "soft"),
+        ("posts", "props", "soft"),
+        ("reactions", "emojiname", "soft/ann/éidle"),
+        ("drafts", "message", "1"),
+        ("storefiles", "path", "plugins/idle.json"),
+    ]
+    assert bag(found) == bag([("a-b", "P5", "posts", "message", "inherited"), *[("idle", "P5", *at) for at in places]])
+    assert files_below(source) == before
