@@ -9,8 +9,7 @@ from chatsteward.functions.clock import days_before, months_before
 from chatsteward.functions.predicates import PUBLIC, is_guest
 from chatsteward.maintenance.rule import Update, deletes, updates
 from chatsteward.maintenance.scope import Scope
-from chatsteward.operators.activity import with_last_activity
-from chatsteward.operators.joins import missing_ids
+from chatsteward.operators.joins import union_all
 from chatsteward.settings import Settings
 
 _ACTIVITY_TABLES = ("users", "sessions", "status")
@@ -25,32 +24,41 @@ def is_recent_post(settings: Settings) -> Column:
     return F.col("createat") > days_before(settings.now, settings.unverified_days)
 
 
-def _quiet_unverified_accounts(scope: Scope) -> DataFrame:
-    unverified = scope.table("users", "id", "emailverified", "updateat").where(is_unverified(scope.settings))
-    authors = scope.table("posts", "userid", "createat").where(is_recent_post(scope.settings)).select("userid")
-    return missing_ids(unverified.select("id"), authors).where(~authors.where(F.isnull("userid")).exists())
+def _lapsed_accounts(scope: Scope) -> DataFrame:
+    """The accounts that the pass's rules remove, found by one aggregation of all signs of life.
+
+    An account `is_unverified`, or else idle since its `last_activity`, `as_guest` or not.
+    """
+    settings, last_activity = scope.settings, F.col("last_activity")
+    users = scope.table("users", "id", "roles", "emailverified", "updateat")
+    traits = [is_guest().alias("is_guest"), is_unverified(settings).alias("is_unverified")]
+    sightings, unverified = [users.select("id", F.col("updateat").alias("last_activity"), *traits)], F.lit(False)
+    if any("sessions" in rule.reads for rule in scope.rules if rule is not purge_unverified_users):
+        presence = union_all(scope.table(table, "userid", "lastactivityat") for table in ("sessions", "status"))
+        sightings.append(presence.toDF("id", "last_activity"))
+    if purge_unverified_users in scope.rules:
+        recent = scope.table("posts", "userid", "createat").where(is_recent_post(settings))
+        sightings.append(recent.selectExpr("userid AS id", "true AS has_posted"))
+        unverified = F.col("is_unverified") & F.isnull("has_posted") & ~recent.where(F.isnull("userid")).exists()
+    sightings = union_all(sightings)
+    accounts = sightings.groupBy("id").agg(*(F.max(name).alias(name) for name in sightings.columns[1:]))
+    as_guest = F.col("is_guest") & (last_activity < days_before(settings.now, settings.idle_guest_days))
+    is_idle = as_guest | (last_activity < months_before(settings.now, settings.idle_user_months))
+    return (
+        accounts.where(F.isnotnull("is_guest"))
+        .withColumn("is_unverified", unverified.eqNullSafe(True))
+        .where(F.col("is_unverified") | is_idle)
+        .select("id", "is_unverified", "last_activity", F.when(~F.col("is_unverified"), as_guest).alias("as_guest"))
+    )
 
 
-@deletes("P1", "users", reads=("posts",))
+@deletes("P1", "users", reads=("posts", *_ACTIVITY_TABLES))
 def purge_unverified_users(scope: Scope) -> Column:
     """Accounts that never verified their address, and have neither been updated nor posted lately.
 
     A recent post without an author could be anybody's, so it protects everybody.
     """
-    return scope.lookup_rare("_unverified", "id", _quiet_unverified_accounts).isNotNull()
-
-
-def _idle_accounts(scope: Scope) -> DataFrame:
-    """`id` and `last_activity` of the idle accounts; `as_guest` if the limit for guests applies."""
-    settings = scope.settings
-    activity = with_last_activity(
-        scope.table("users", "id", "roles", "updateat"),
-        scope.table("sessions", "userid", "lastactivityat"),
-        scope.table("status", "userid", "lastactivityat"),
-    )
-    as_guest = is_guest() & (F.col("last_activity") < days_before(settings.now, settings.idle_guest_days))
-    as_anyone = F.col("last_activity") < months_before(settings.now, settings.idle_user_months)
-    return activity.where(as_guest | as_anyone).select("id", "last_activity", as_guest.alias("as_guest"))
+    return scope.lookup_rare("_lapsed", "id", _lapsed_accounts)["is_unverified"]
 
 
 def _placeholder(scope: Scope) -> Column:
@@ -60,14 +68,14 @@ def _placeholder(scope: Scope) -> Column:
 @updates("P2", "posts", reads=_ACTIVITY_TABLES)
 def reassign_idle_guest_posts(scope: Scope) -> Update:
     """The placeholder inherits the posts of idle guests, so that conversations outlive their authors."""
-    author = scope.lookup_rare("_idle", "userid", _idle_accounts)
+    author = scope.lookup_rare("_lapsed", "userid", _lapsed_accounts)
     return Update(author["as_guest"], {"userid": _placeholder(scope)})
 
 
 @deletes("P3", "users", reads=_ACTIVITY_TABLES)
 def purge_idle_guests(scope: Scope) -> Column:
     """Guests with no recent presence, session or account update. Posting is not activity."""
-    return scope.lookup_rare("_idle", "id", _idle_accounts)["as_guest"]
+    return scope.lookup_rare("_lapsed", "id", _lapsed_accounts)["as_guest"]
 
 
 @updates("P4", "posts", reads=_ACTIVITY_TABLES)
@@ -76,9 +84,9 @@ def reassign_idle_user_posts(scope: Scope) -> Update:
 
     The lookup may date from before the guests' posts changed hands, so the placeholder is tested apart.
     """
-    author = scope.lookup_rare("_idle", "userid", _idle_accounts)
+    author = scope.lookup_rare("_lapsed", "userid", _lapsed_accounts)
     placeholder = _placeholder(scope)
-    idle_placeholder = scope.stored(_idle_accounts).where((F.col("id") == placeholder) & ~F.col("as_guest"))
+    idle_placeholder = scope.stored(_lapsed_accounts).where((F.col("id") == placeholder) & ~F.col("as_guest"))
     is_idle = F.when(F.col("userid") == placeholder, not idle_placeholder.isEmpty())
     return Update(is_idle.otherwise(~author["as_guest"]), {"userid": placeholder})
 
@@ -86,7 +94,7 @@ def reassign_idle_user_posts(scope: Scope) -> Update:
 @deletes("P5", "users", reads=_ACTIVITY_TABLES)
 def purge_idle_users(scope: Scope) -> Column:
     """All other long-idle accounts."""
-    return ~scope.lookup_rare("_idle", "id", _idle_accounts)["as_guest"]
+    return ~scope.lookup_rare("_lapsed", "id", _lapsed_accounts)["as_guest"]
 
 
 @updates("P6", "channels", reads=("users",))

@@ -60,23 +60,29 @@ class MaintenanceRun:
             raise RuntimeError("no rules can follow once a run is settled")
         self.workspace.load(*{table for rule in rules for table in rule.tables})
         searches: dict[Finder, Search] = {}
-        removing_posts = [rule for rule in rules if rule.table == "posts" and rule.effect is Effect.DELETE]
+        last_removals = {rule.table: rule for rule in rules if rule.effect is Effect.DELETE}
 
         def take_turn(batch: list[Rule]) -> None:
             self._apply(batch, Scope(self, batch[0], rules, searches))
-            if self._slim_posts and batch == removing_posts[-1:] and batch[-1] is not rules[-1]:
-                self._store_edits("posts")
+            if self._slim_posts and batch[0] in last_removals.values() and batch[0] is not rules[-1]:
+                self._spare_readers(batch[0].table)
 
         in_dependency_order(self.spark, take_turn, list(_batches(rules)), _conflict)
         self.rules += [rule for rule in rules if rule not in self.rules]
         self._counts = None
         return self
 
-    def _store_edits(self, table: str) -> None:
-        """Many later rules read the remaining rows, and each would repeat the joins that found them."""
+    def _spare_readers(self, table: str) -> None:
+        """Many later rules read the remaining users and posts, and each would repeat the joins that found them."""
         ledger = self._ledger(table)
-        if not ledger.frame_shuffles and fits_broadcast(edits := self.scratch.save(ledger.edits())):
-            self._ledgers[table] = ledger.replaying(edits)
+        if table == "users":
+            self._store(table)
+        elif table == "posts" and not ledger.frame_shuffles:
+            edits = self.scratch.save(ledger.edits())
+            self._ledgers[table] = ledger.replaying(edits) if fits_broadcast(edits) else ledger
+
+    def _store(self, table: str) -> None:
+        self._ledgers[table] = Ledger.from_marked(table, self.scratch.save(self._ledger(table).marked()))
 
     def _apply(self, batch: Sequence[Rule], scope: Scope) -> None:
         rule = batch[0]
@@ -121,7 +127,7 @@ class MaintenanceRun:
         """Some columns of a table's remaining rows, cheap enough to be read again and again."""
         with self._locks[table]:
             if self._ledger(table).shuffles(*columns):
-                self._ledgers[table] = Ledger.from_marked(table, self.scratch.save(self._ledger(table).marked()))
+                self._store(table)
         return self._ledger(table).rows(*columns)
 
     def as_last_stored(self, table: str) -> DataFrame:

@@ -131,7 +131,7 @@ def unverified_user_purge(spark: SparkSession, source: Source, settings: Setting
 def idle_account_purge(spark: SparkSession, source: Source, settings: Settings = EXAMPLE_SITE) -> DataFrame:
     """The guests and other accounts that have been idle beyond their limit."""
     run = _run(spark, source, settings, policy.purge_idle_guests, policy.purge_idle_users)
-    return run.touched("users").select("id", "username", "roles", "_idle.last_activity", _first_rule())
+    return run.touched("users").select("id", "username", "roles", "_lapsed.last_activity", _first_rule())
 
 
 def idle_author_reassignment(
