@@ -103,7 +103,7 @@ class RowModel:
             lambda u: u["emailverified"] is False and less(u["updateat"], old) and not recent & {u["id"], None},
         )
         sessions, status = self._by("sessions", "userid"), self._by("status", "userid")
-        limits = {"guest": ("system_guest", self._ago(91)), "user": ("", months_before(EXAMPLE_SITE.now, 48))}
+        limits = {"guest": ("system_guest", self._ago(91)), "user": ("", months_before(self._now, 48))}
         inherited = {"userid": PLACEHOLDER}
         for kind, (role, limit) in limits.items():
             idle = set()
@@ -116,7 +116,7 @@ class RowModel:
             self._delete(f"purge_idle_{kind}s", "users", lambda u: u["id"] in idle)
 
         known = {None, "", *self._by("users", "id")}
-        members, year_ago = self._by("channelmembers", "channelid"), months_before(EXAMPLE_SITE.now, 12)
+        members, year_ago = self._by("channelmembers", "channelid"), months_before(self._now, 12)
         self._update(
             "reassign_channel_creators",
             "channels",
