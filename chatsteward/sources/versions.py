@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,6 @@ from chatsteward.session import concurrently
 from chatsteward.sources.listing import file_inventory
 from chatsteward.sources.scratch import Scratch, literal_table
 from chatsteward.sources.store import REMOVED, Store
-from chatsteward.sources.workspace import row_counts
 
 # Resumable runs keep their progress in stores below this folder of their target.
 RUNS = "_runs"
@@ -95,18 +93,12 @@ def version_changes(store: Store, tables: Sequence[str], replaced: Collection[st
     """
     before = Store(store.spark, store.path, store.version - 1)
 
-    def counted(table: str) -> dict[str, DataFrame]:
-        if not (added := sorted(set(store.folders(table)) - set(before.folders(table)))):
-            return {f"{table} after": store.read(table)}
-        sides = {"before": before.read(table), "after": store.read(table), "written": stored_rows(store, added)}
-        return {f"{table} {side}": rows for side, rows in sides.items()}
-
-    counts = dict(row_counts(store.spark, dict(ChainMap(*concurrently(store.spark, counted, tables)))).collect())
-    rows = []
-    for table in tables:
-        n_rows, written = counts[f"{table} after"], counts.get(f"{table} written", 0)
+    def counted(table: str) -> tuple:
+        n_rows, added = store.read(table).count(), set(store.folders(table)) - set(before.folders(table))
+        n_before, written = (before.read(table).count(), stored_rows(store, added).count()) if added else (n_rows, 0)
         inserted = written if table in replaced else 0
-        deleted = counts.get(f"{table} before", n_rows) + inserted - n_rows
-        rows.append((store.version, table, n_rows, deleted, inserted, written - inserted, written))
+        return store.version, table, n_rows, n_before + inserted - n_rows, inserted, written - inserted, written
+
+    rows = concurrently(store.spark, counted, tables)
     figures = ", ".join(f"{name} bigint" for name in ("n_rows", "deleted", "inserted", "updated", "rows_written"))
     return literal_table(store.spark, rows, f"version int, table_name string, {figures}")
