@@ -41,6 +41,7 @@ class ClassTree:
     """
 
     def __init__(self, band_sizes: np.ndarray, band_mass: np.ndarray) -> None:
+        band_sizes, band_mass = _by_first_digit(band_sizes, band_mass)
         self._firsts = bounds(band_sizes)
         self.dtype = np.min_scalar_type(self._firsts[-1] - 1)
         # A step is its class, branch and row of shares, and below a band the digit's shift and the last class's place.
@@ -77,6 +78,13 @@ class ClassTree:
         return Path(places, first_class + above, branch + (digits & (BRANCHES - 1)), share_row * (above == last))
 
 
+def _by_first_digit(sizes: np.ndarray, mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A band's first digit seldom has all sixteen values, so rather than cost a softmax, each value becomes a band."""
+    units = [BRANCHES ** max(((size - 1).bit_length() - 1) // 4, 0) for size in sizes.tolist()]
+    pieces = [np.diff([*range(0, size, unit), size]) for size, unit in zip(sizes, units, strict=True)]
+    return np.concatenate(pieces), np.concatenate(pieces) * np.repeat(mass / sizes, list(map(len, pieces)))
+
+
 def inertia(uses: np.ndarray, rate: float) -> np.ndarray:
     """The inverse step size of a row that has met so many examples."""
     return np.sqrt(uses + BRANCHES) / rate
@@ -91,7 +99,10 @@ class ClassSoftmax:
     def __init__(self, weights: np.ndarray, tree: ClassTree, features: Sequence[Sequence[int]], seed: int = 0) -> None:
         self._tree, self._features = tree, features
         # A fresh array, because numpy scatters several times slower into one that has the type of an unpickled one.
-        self._factors = np.exp(weights, out=np.empty(weights.shape, np.float32))
+        # It is placed so that each row fills one cache line rather than parts of two.
+        space = np.empty(weights.size + BRANCHES, np.float32)
+        first = -space.ctypes.data % (4 * BRANCHES) // 4
+        self._factors = np.exp(weights, out=space[first : first + weights.size].reshape(weights.shape))
         self._random = np.random.default_rng(seed)
 
     @property
@@ -107,31 +118,32 @@ class ClassSoftmax:
             logs.append(np.bincount(places, np.log(own_odds / np.einsum("ij->i", odds))))
         return np.concatenate(logs)
 
-    def learn(
-        self, symbols: np.ndarray, edges: np.ndarray, uses: np.ndarray, curvature: np.ndarray, rate: float
-    ) -> None:
-        """Take a gradient step per batch. `uses` counts the examples that each row has met, and slows it down.
+    def learn(self, symbols: np.ndarray, edges: np.ndarray, tallies: np.ndarray, rate: float) -> None:
+        """Take a gradient step per batch, and add to each row's `tallies`: its uses, which slow it, and its curvature.
 
         The gradient is the branch taken minus the model's expectation. One branch drawn from the model stands
         for the latter, without bias, so that two weights of a row change instead of all. A batch takes symbols
-        from all over the texts, so that no one text pulls the weights its way. `curvature` sums up how sharply
+        from all over the texts, so that no one text pulls the weights its way. The curvature sums up how sharply
         the loss bends in each row, which is p (1 - p) for the drawn branch.
         """
         contexts, flat = self._contexts(symbols, edges), self._factors.reshape(-1)
-        stride = -(-len(symbols) // _BATCH)
+        # As the parts of a complex number, both tallies are reached by one scattered addition.
+        both, stride = tallies.view(np.complex64).ravel(), -(-len(symbols) // _BATCH)
         for first in range(stride):
             _, taken, rows, odds = self._choices(symbols[first::stride], contexts[:, first::stride])
             up_to = odds @ _RUNNING_SUM
             drawn = (up_to >= up_to[:, -1:] * self._random.random((len(odds), 1), np.float32)).argmax(axis=1)
             likelihood = odds.ravel().take(BRANCHES * np.arange(len(drawn)) + drawn) / up_to[:, -1]
-            np.add.at(curvature, rows.ravel(), np.tile(likelihood * (1 - likelihood), len(rows)))
-            before = uses.take(rows)
-            np.add.at(uses, rows.ravel(), uses.dtype.type(1))
-            after = uses.take(rows)
+            met = np.empty(rows.shape, np.complex64)
+            met.real, met.imag = 1, likelihood * (1 - likelihood)
+            before = both.take(rows).real
+            np.add.at(both, rows.ravel(), met.ravel())
+            after = both.take(rows).real
             # A row that a batch meets many times takes the mean of its gradients at most, never their sum.
-            growth = 1 + 1 / np.maximum(inertia(np.float32(after), rate), np.float32(after - before)).ravel()
-            np.multiply.at(flat, (rows * BRANCHES + taken).ravel(), growth)
-            np.divide.at(flat, (rows * BRANCHES + drawn).ravel(), growth)
+            growth = (1 + 1 / np.maximum(inertia(after, rate), after - before)).ravel()
+            rows *= BRANCHES
+            np.multiply.at(flat, (rows + taken).ravel(), growth)
+            np.divide.at(flat, (rows + drawn).ravel(), growth)
 
     def _choices(self, symbols: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each choice: its symbol's place, the branch taken, each feature's row of weights, and all odds."""

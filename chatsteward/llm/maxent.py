@@ -119,10 +119,11 @@ def _learned(
         start, earlier_uses, tree = shared.value
         for shard, portions in groupby(_portions(batches), itemgetter(0)):
             softmax = ClassSoftmax(start, tree, settings.features, seed=shard)
-            all_uses, curvature = np.add(earlier_uses, 0, out=np.empty(len(start))), np.zeros(len(start), np.float32)
+            tallies = np.zeros((len(start), 2), np.float32)
+            tallies[:, 0] = earlier_uses
             for _, symbols in portions:
-                softmax.learn(*from_binary(symbols, tree.dtype), all_uses, curvature, rate)
-            yield _to_blocks(softmax.weights - start, all_uses - earlier_uses, curvature)
+                softmax.learn(*from_binary(symbols, tree.dtype), tallies, rate)
+            yield _to_blocks(softmax.weights - start, tallies[:, 0] - np.float32(earlier_uses), tallies[:, 1])
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         resistance = inertia(shared.value[1], rate)
@@ -176,14 +177,15 @@ def _from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[slice, np.
 
 
 def _scored(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    trained, dtype = ClassSoftmax(model.weights, model.classes, model.settings.features), model.classes.dtype
-    shared = texts.sparkSession.sparkContext.broadcast(trained)
+    shared = texts.sparkSession.sparkContext.broadcast((model.weights, model.classes, model.settings.features))
+    dtype = model.classes.dtype
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        softmax = ClassSoftmax(*shared.value)
         for batch in batches:
             for part in (batch[rows] for rows in slices(batch["symbols"])):
                 symbols, edges = from_binary(part["symbols"], dtype)
-                scores = np.add.reduceat(shared.value.log_probabilities(symbols, edges), edges[:-1]) / math.log(10)
+                scores = np.add.reduceat(softmax.log_probabilities(symbols, edges), edges[:-1]) / math.log(10)
                 yield part.drop_columns("symbols").append_column("score", pa.array(scores))
 
     return map_batches(texts.select("doc_id", "n_tokens", "n_known", "base_score", "symbols"), score, _SCORED)

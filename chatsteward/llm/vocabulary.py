@@ -121,18 +121,18 @@ def encode_texts(
     dtype, unseen = vocabulary.dtype, vocabulary.unseen
 
     # Words that were not at hand have been taken for unseen. Those that the table has get their symbol and count now.
-    others = drafts.select("row", "draw", F.posexplode("others").alias("place", "word")).join(vocabulary.table, "word")
-    gain = F.log10(1 + F.col("n") / vocabulary.smoothing).alias("base_score")
-    found = others.select("row", "draw", F.struct("place", "symbol").alias("found"), F.lit(1).alias("n_known"), gain)
+    drafts = drafts.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+    others = drafts.select("row", "shard", F.posexplode("others").alias("place", "word")).join(vocabulary.table, "word")
+    gain = F.log10(1 + F.col("n") / vocabulary.smoothing)
     texts = (
-        union_all([drafts.drop("others"), found])
-        .withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+        union_all([drafts.drop("others"), others.drop("word")])
         .repartitionById(n_shards, "shard")
-        .groupBy("shard", "draw", "row")
+        .groupBy("shard", "row")
         .agg(
-            *(F.max(name).alias(name) for name in ("doc_id", "n_tokens", "symbols")),
-            *(F.sum(name).alias(name) for name in ("n_known", "base_score")),
-            F.collect_list("found").alias("found"),
+            *(F.max(name).alias(name) for name in ("doc_id", "draw", "n_tokens", "symbols")),
+            (F.sum("n_known") + F.count("n")).alias("n_known"),
+            F.sum(F.coalesce("base_score", gain)).alias("base_score"),
+            F.collect_list(F.when(F.isnotnull("n"), F.struct("place", "symbol"))).alias("found"),
         )
         .drop("row")
     )
