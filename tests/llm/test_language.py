@@ -1,5 +1,7 @@
 import pytest
+import zstandard
 
+from chatsteward.llm.columns import in_fold
 from chatsteward.llm.language import Compression, identify_languages, learn_dictionaries
 from chatsteward.llm.queries import compression_languages, corpus_table
 from tests.llm.support import ODD_ROWS, SYLLABLES, documents, prose
@@ -20,6 +22,37 @@ def test_held_out_documents_are_identified(spark, small):
     assert sum(row.lang_accepted == row.lang for row in rows) > 0.97 * len(rows)
 
 
+def test_dictionaries_of_whole_texts_identify_held_out_documents_too(spark, small):
+    docs, whole = corpus_table(spark, small), Compression(excerpt_chars=None)
+    learned = learn_dictionaries(docs.where(~in_fold(2, 4)), whole)
+    texts = {row.text for row in docs.where(~in_fold(2, 4)).where("lang = 'en'").collect()}
+    inside = [text for text in texts if f" {text.lower()} ".encode() in learned["en"]]
+    assert sum(len(text.encode()) for text in inside) >= whole.dictionary_bytes
+    rows = identify_languages(docs.where(in_fold(2, 4)), learned).join(docs, "doc_id").collect()
+    assert sum(row.lang_accepted == row.lang for row in rows) > 0.95 * len(rows)
+
+
+def test_predictions_equal_a_plain_loop_that_compresses_and_compares(spark, dictionaries):
+    def size(text, content):
+        reach = len(content).bit_length()
+        tuning = zstandard.ZstdCompressionParameters(
+            window_log=reach + 1, hash_log=reach, chain_log=reach, search_log=4, min_match=4, strategy=4
+        )
+        raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(compression_params=tuning)
+        compressor, data = zstandard.ZstdCompressor(dict_data=raw, compression_params=tuning), f" {text} ".encode()
+        return sum(len(compressor.compress(data[n : n + 2048] + bytes(64))) for n in range(0, len(data), 2048))
+
+    texts = [f"{prose(-n, n * 13 % 500)} {prose(-n, n * 7 % 400, TONGUES['hard'])}" for n in range(1, 80)]
+    wanted = []
+    for text in texts:
+        sizes = {lang: size(text, content) for lang, content in dictionaries.items()}
+        best, other = sorted(sizes.values())
+        wanted.append((min(sizes, key=sizes.get), other - best < max(2, 0.02 * other)))
+    found = sorted(identify_languages(documents(spark, list(enumerate(texts))), dictionaries).collect())
+    assert [(row.lang_pred, row.rejected) for row in found] == wanted and len(set(wanted)) > 2
+
+
 def test_the_whole_text_decides_and_a_narrow_margin_is_rejected(spark, dictionaries):
     soft, hard = (prose(99, 3000, syllables) for syllables in TONGUES.values())
     docs = documents(spark, [(1, soft), (2, soft[:3000] + hard), (3, "中文")])
