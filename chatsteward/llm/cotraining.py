@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatsteward.llm.batches import from_binary, map_batches, sliced_udf, slices, to_binary
+from chatsteward.llm.batches import chunks, from_binary, map_batches, sliced_udf, slices, to_binary
 from chatsteward.llm.groups import lowest_draws
 from chatsteward.llm.logistic import fit_logistic, logit, sigmoid
 from chatsteward.llm.page_views import BUCKETS, CONTENT_WIDTH, WORD_BUCKETS, Hosts, describe_texts, page_record
@@ -34,6 +34,7 @@ _SCORES = "content_score double, metadata_score double, score double"
 _CALIBRATION_EVERY = 4
 _RIDGE, _BUCKET_RIDGE, _CALIBRATION_RIDGE = 1.0, 10.0, 4.0
 _LEAST_SPREAD = 0.05
+_ROWS_AT_ONCE = 2048
 # Hashed words are many and each says little, so they are scaled down, which holds their weights back.
 _WORD_SCALE = 0.1
 
@@ -63,7 +64,7 @@ class Examples:
     def of(cls, rows: pa.Table | pa.RecordBatch, hosts: Hosts) -> Examples:
         host, language, size = (rows[name].to_numpy() for name in ("host", "language", "size"))
         content = from_binary(pa.table(rows)["content"].combine_chunks(), np.float16)[0].reshape(-1, CONTENT_WIDTH)
-        numbers = {"content": content.astype(np.float32), "metadata": hosts.describe_pages(host, size)}
+        numbers = {"content": content, "metadata": hosts.describe_pages(host, size)}
         return cls(numbers, np.column_stack([host, language]))
 
 
@@ -80,15 +81,19 @@ class ViewModel:
     calibration: tuple[float, float] = (1.0, 0.0)
 
     def design(self, examples: Examples) -> np.ndarray:
-        scaled = np.clip((examples.numbers[self.view] - self.centre) / self.spread, -8, 8)
+        """A constant and the standardised numbers. The matrix is the largest thing that training holds."""
+        design = np.ones((len(examples.buckets), 1 + len(self.centre)), np.float32)
+        for rows in chunks(len(design), _ROWS_AT_ONCE):
+            design[rows, 1:] = np.clip((examples.numbers[self.view][rows] - self.centre) / self.spread, -8, 8)
         if self.view == "content":
-            scaled[:, -WORD_BUCKETS:] *= _WORD_SCALE
-        return np.column_stack([np.ones(len(scaled)), scaled])
+            design[:, -WORD_BUCKETS:] *= _WORD_SCALE
+        return design
 
     def log_odds(self, examples: Examples) -> np.ndarray:
         by_bucket = sum(weights[examples.buckets[:, n]] for n, weights in enumerate(self.bucket_weights))
         slope, shift = self.calibration
-        return slope * (self.base + self.design(examples) @ self.weights + by_bucket) + shift
+        by_numbers = (self.design(examples) @ self.weights.astype(np.float32)).astype(np.float64)
+        return slope * (self.base + by_numbers + by_bucket) + shift
 
 
 @dataclass(frozen=True)
@@ -178,7 +183,8 @@ def fit_view(view: str, lessons: pa.Table, held: pa.Table, base: float, hosts: H
     """A view's model from the labelled features in `lessons`, calibrated on those in `held`."""
     examples, labels = Examples.of(lessons, hosts), lessons["label"].to_numpy()
     numbers = examples.numbers[view] if len(lessons) else np.zeros((1, examples.numbers[view].shape[1]))
-    model = ViewModel(view, numbers.mean(axis=0), np.maximum(numbers.std(axis=0), _LEAST_SPREAD), base)
+    centre, spread = np.array([(column.mean(), column.std()) for column in (own.astype(float) for own in numbers.T)]).T
+    model = ViewModel(view, centre, np.maximum(spread, _LEAST_SPREAD), base)
     model = replace(model, weights=fit_logistic(model.design(examples), labels, _RIDGE, base))
     for buckets in examples.buckets.T if view == "metadata" else ():
         # A document is in one bucket only, so each bucket's Newton step is independent of the others.

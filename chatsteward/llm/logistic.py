@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
+from chatsteward.llm.batches import chunks
+
 _MAX_STEPS = 50
+_ROWS_AT_ONCE = 2048
 
 
 def sigmoid(log_odds: np.ndarray | float) -> np.ndarray:
@@ -25,18 +28,25 @@ def fit_logistic(
     """The weights for which `sigmoid(offset + features @ weights)` best predicts `targets`, by Newton's method.
 
     Targets may be probabilities, and `counts` says how often each row occurs. The ridge pulls towards the
-    offset, so with few rows or none the prediction stays there.
+    offset, so with few rows or none the prediction stays there. No copy of `features` is made.
     """
+    parts = list(chunks(len(features), _ROWS_AT_ONCE)) or [slice(0)]
+
+    def log_odds_by(weights: np.ndarray) -> np.ndarray:
+        return offset + np.concatenate([features[rows] @ weights for rows in parts])
 
     def loss(weights: np.ndarray) -> float:
-        log_odds = offset + features @ weights
+        log_odds = log_odds_by(weights)
         return np.sum(counts * (np.logaddexp(0, log_odds) - targets * log_odds)) + ridge / 2 * weights @ weights
 
     weights = np.zeros(features.shape[1])
     for _ in range(_MAX_STEPS):
-        predicted = sigmoid(offset + features @ weights)
-        gradient = features.T @ (counts * (predicted - targets)) + ridge * weights
-        curvature = (features.T * (counts * predicted * (1 - predicted))) @ features + ridge * np.eye(len(weights))
+        predicted = sigmoid(log_odds_by(weights))
+        errors, variances = counts * (predicted - targets), counts * predicted * (1 - predicted)
+        gradient, curvature = ridge * weights, ridge * np.eye(len(weights))
+        for rows in parts:
+            gradient += errors[rows] @ features[rows]
+            curvature += (features[rows].T * variances[rows]) @ features[rows]
         step, before = np.linalg.solve(curvature, gradient), loss(weights)
         while loss(weights - step) > before:
             step /= 2
