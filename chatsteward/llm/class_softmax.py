@@ -19,9 +19,11 @@ from chatsteward.llm.batches import bounds, chunks, ranges
 
 BRANCHES = 16
 _BATCH = 2048
+# The bands of so many frequent symbols are looked up rather than searched for.
+_LOOKED_UP = 1 << 18
 # Odd multipliers of the SplitMix64 generator.
 _MIX, _REMIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-_RUNNING_SUM = np.triu(np.ones((BRANCHES, BRANCHES), np.float32))
+_RUNNING_SUM = np.tril(np.ones((BRANCHES, BRANCHES), np.float32))
 
 
 class Path(NamedTuple):
@@ -43,6 +45,7 @@ class ClassTree:
     def __init__(self, band_sizes: np.ndarray, band_mass: np.ndarray) -> None:
         band_sizes, band_mass = _by_first_digit(band_sizes, band_mass)
         self._firsts = bounds(band_sizes)
+        self._first_bands = np.uint16(np.searchsorted(self._firsts, np.arange(_LOOKED_UP), "right") - 1)
         self.dtype = np.min_scalar_type(self._firsts[-1] - 1)
         # A step is its class, branch and row of shares, and below a band the digit's shift and the last class's place.
         masses, paths = [[1.0] * BRANCHES], [[] for _ in band_sizes]
@@ -68,7 +71,8 @@ class ClassTree:
 
     def path(self, symbols: np.ndarray) -> Path:
         symbols = symbols.astype(np.int64)
-        bands = np.searchsorted(self._firsts, symbols, "right") - 1
+        bands, rare = np.int64(self._first_bands.take(symbols, mode="clip")), np.flatnonzero(symbols >= _LOOKED_UP)
+        bands[rare] = np.searchsorted(self._firsts, symbols.take(rare), "right") - 1
         edges = bounds(self._depths.take(bands))
         places = np.bincount(edges[1:-1], minlength=edges[-1]).cumsum()
         steps = (self._starts.take(bands) - edges[:-1]).take(places) + np.arange(edges[-1])
@@ -131,9 +135,10 @@ class ClassSoftmax:
         both, stride = tallies.view(np.complex64).ravel(), -(-len(symbols) // _BATCH)
         for first in range(stride):
             _, taken, rows, odds = self._choices(symbols[first::stride], contexts[:, first::stride])
-            up_to = odds @ _RUNNING_SUM
-            drawn = (up_to >= up_to[:, -1:] * self._random.random((len(odds), 1), np.float32)).argmax(axis=1)
-            likelihood = odds.ravel().take(BRANCHES * np.arange(len(drawn)) + drawn) / up_to[:, -1]
+            up_to = _RUNNING_SUM @ odds.T
+            drawn = (up_to < up_to[-1] * self._random.random(len(odds), np.float32)).sum(axis=0, dtype=np.uint8)
+            drawn = drawn.astype(np.int64)
+            likelihood = odds.ravel().take(BRANCHES * np.arange(len(drawn)) + drawn) / up_to[-1]
             met = np.empty(rows.shape, np.complex64)
             met.real, met.imag = 1, likelihood * (1 - likelihood)
             before = both.take(rows).real
@@ -148,7 +153,10 @@ class ClassSoftmax:
     def _choices(self, symbols: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each choice: its symbol's place, the branch taken, each feature's row of weights, and all odds."""
         places, classes, taken, share_rows = self._tree.path(symbols)
-        rows = (contexts.take(places, axis=1) + classes) & (len(self._factors) - 1)
+        rows = contexts.take(places, axis=1)
+        rows += classes.astype(np.uint32)
+        rows &= len(self._factors) - 1
+        rows = rows.astype(np.int64)
         odds = self._tree.shares.take(share_rows, axis=0)
         for feature_rows in rows:
             odds *= self._factors.take(feature_rows, axis=0)

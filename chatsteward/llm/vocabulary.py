@@ -123,30 +123,33 @@ def encode_texts(
     # Words that were not at hand have been taken for unseen. Those that the table has get their symbol and count now.
     drafts = drafts.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
     others = drafts.select("row", "shard", F.posexplode("others").alias("place", "word")).join(vocabulary.table, "word")
-    gain = F.log10(1 + F.col("n") / vocabulary.smoothing)
-    texts = (
-        union_all([drafts.drop("others"), others.drop("word")])
-        .repartitionById(n_shards, "shard")
-        .groupBy("shard", "row")
-        .agg(
-            *(F.max(name).alias(name) for name in ("doc_id", "draw", "n_tokens", "symbols")),
-            (F.sum("n_known") + F.count("n")).alias("n_known"),
-            F.sum(F.coalesce("base_score", gain)).alias("base_score"),
-            F.collect_list(F.when(F.isnotnull("n"), F.struct("place", "symbol"))).alias("found"),
-        )
-        .drop("row")
-    )
+    dealt = union_all([drafts.drop("others"), others.drop("word")]).repartitionById(n_shards, "shard")
+    columns, smoothing = drafts.drop("others", "row").schema.toNullable(), vocabulary.smoothing
+
+    def completed(rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Each text comes after the words that were found for it."""
+        is_text = rows["symbols"].is_valid().to_numpy(False)
+        texts, found, owner = rows.filter(is_text), rows.filter(~is_text), is_text.cumsum()[~is_text]
+        symbols, edges = from_binary(texts["symbols"], dtype)
+        symbols, gaps = symbols.copy(), np.flatnonzero(symbols == unseen)
+        symbols[gaps[np.searchsorted(gaps, edges)[owner] + found["place"].to_numpy()]] = found["symbol"].to_numpy()
+        gains = np.log10(1 + found["n"].to_numpy() / smoothing)
+        changed = {
+            "symbols": to_binary(symbols, edges),
+            "n_known": texts["n_known"].to_numpy() + np.bincount(owner, minlength=len(texts)),
+            "base_score": texts["base_score"].to_numpy() + np.bincount(owner, gains, len(texts)),
+        }
+        return pa.record_batch({name: changed.get(name, texts[name]) for name in columns.names})
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
         for batch in batches:
-            for part in (batch[rows] for rows in slices(batch["symbols"])):
-                symbols, edges = from_binary(part["symbols"], dtype)
-                symbols, gaps, found = symbols.copy(), np.flatnonzero(symbols == unseen), part["found"].flatten()
-                first_gaps = np.repeat(np.searchsorted(gaps, edges[:-1]), part["found"].value_lengths())
-                symbols[gaps[first_gaps + found.field("place").to_numpy()]] = found.field("symbol").to_numpy()
-                yield part.drop_columns(["symbols", "found"]).append_column("symbols", to_binary(symbols, edges))
-
-    return map_batches(texts, complete, f"{texts.drop('symbols', 'found').schema.toNullable().toDDL()}, symbols binary")
+            if n_ready := np.flatnonzero(batch["symbols"].is_valid().to_numpy(False)).max(initial=-1) + 1:
+                yield completed(pa.concat_batches([*waiting, batch[:n_ready]]))
+                waiting = []
+            waiting.append(batch[n_ready:])
+
+    return map_batches(dealt.sortWithinPartitions("row", F.isnull("n")), complete, columns.toDDL())
 
 
 def _drafts(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int) -> DataFrame:
