@@ -15,11 +15,11 @@ from chatsteward.maintenance.run import MaintenanceRun
 from chatsteward.operators.joins import union_all
 from chatsteward.session import concurrently
 from chatsteward.settings import Settings
-from chatsteward.sources.schemas import KEYS, SCHEMAS, WORKSPACE_TABLES
+from chatsteward.sources.schemas import KEYS, SCHEMAS, SIDE_TABLES, WORKSPACE_TABLES
 from chatsteward.sources.scratch import Scratch, literal_table
-from chatsteward.sources.store import Store, Upsert, Write
+from chatsteward.sources.store import Narrow, Store, Upsert, Write
 from chatsteward.sources.versions import RUNS, unfinished_runs
-from chatsteward.sources.workspace import Workspace, laid_out
+from chatsteward.sources.workspace import Workspace, by_month
 
 log = logging.getLogger(__name__)
 
@@ -124,8 +124,11 @@ def write_snapshot(
     """
 
     def write(table: str) -> Write:
-        months = run.touched_months() if table in current and target.can_replace_months(table) else None
-        return laid_out(table, run.table(table, months), months)
+        if table == "posts":
+            months = run.touched_months() if table in current and target.can_replace_months(table) else None
+            return by_month(run.table(table, months), months)
+        rows = run.table(table)
+        return Narrow(rows) if table in SIDE_TABLES and set(rows.columns) <= set(SCHEMAS[table].names) else rows
 
     current = {table for table in WORKSPACE_TABLES if run.workspace.is_current_in(target, table)}
     tables = [table for table in WORKSPACE_TABLES if table not in current - {*hit_tables, *run.replaced_tables}]

@@ -20,7 +20,7 @@ from chatsteward.session import concurrently
 from chatsteward.sources.folders import Folder
 from chatsteward.sources.schemas import SCHEMAS, SIDE_TABLES, WORKSPACE_TABLES, SchemaError, absent_columns, checked
 from chatsteward.sources.scratch import literal_table
-from chatsteward.sources.store import ByMonth, Narrow, Store, Write
+from chatsteward.sources.store import ByMonth, Store
 
 UNKNOWN_ROWS = "unknown"
 # The column types that Arrow and Spark read alike from any Parquet file.
@@ -136,11 +136,9 @@ def scan_window(spark: SparkSession, source: Source, after: int, *tables: str) -
     return [workspace.posts_of(months_after(after)).where(F.col("createat") > after), *workspace.load(*tables)]
 
 
-def laid_out(table: str, rows: DataFrame, months: Collection[int] | None = None) -> Write:
-    """How a snapshot stores a table: posts by the month of their creation, and plain side tables in one go."""
-    if table == "posts":
-        return ByMonth(rows, "createat", months)
-    return Narrow(rows) if table in SIDE_TABLES and set(rows.columns) <= set(SCHEMAS[table].names) else rows
+def by_month(posts: DataFrame, months: Collection[int] | None = None) -> ByMonth:
+    """A snapshot stores its posts by the month of their creation, which no rule changes."""
+    return ByMonth(posts, "createat", months)
 
 
 def open_snapshot(spark: SparkSession, path: str) -> Workspace:
@@ -154,9 +152,9 @@ def open_snapshot(spark: SparkSession, path: str) -> Workspace:
 def import_export(export: Workspace, target: Store) -> None:
     """Publish a raw export as a snapshot with one folder per table. Unknown side rows are set aside."""
     export.load(*WORKSPACE_TABLES)
-    tables = {table: laid_out(table, export.as_given(table, export[table])) for table in WORKSPACE_TABLES}
+    tables = {table: export.as_given(table, export[table]) for table in WORKSPACE_TABLES}
     unknown = export["siderows"].where(~F.col("tablename").isin(*SIDE_TABLES))
-    target.commit(tables | {UNKNOWN_ROWS: unknown})
+    target.commit(tables | {"posts": by_month(tables["posts"]), UNKNOWN_ROWS: unknown})
 
 
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

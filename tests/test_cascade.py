@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from chatsteward.maintenance import cascade
 from chatsteward.maintenance.run import MaintenanceRun
 from chatsteward.operators.chains import passed_down
 from chatsteward.plans.maintenance import maintenance_fixed_point
@@ -102,7 +103,10 @@ def test_a_long_cascade_through_all_tables_takes_two_full_passes(settled):
     assert passes[-1][0] > 12 and n_full == 2
 
 
-def test_when_the_last_post_goes_the_passes_are_made_one_by_one(settled):
+@pytest.mark.parametrize("overlooked", [False, pytest.param(True, marks=pytest.mark.thorough)])
+def test_the_passes_are_made_one_by_one_if_the_last_post_goes_or_a_row_is_overlooked(settled, monkeypatch, overlooked):
+    if overlooked:
+        monkeypatch.setattr(cascade, "foresee", lambda run: cascade.Outcome({}, []))
     passes, n_full = settled(
         teams=[dict(id="team")],
         users=accounts(PLACEHOLDER, "ann"),
@@ -110,7 +114,7 @@ def test_when_the_last_post_goes_the_passes_are_made_one_by_one(settled):
         posts=[dict(id="reply", rootid="gone"), dict(id="last", rootid="reply")],
         reactions=[dict(postid=None)],
     )
-    assert (2, "O8", "reactions", 1) in passes and n_full == 3
+    assert (2, "O8", "reactions", 1) in passes and n_full == 3 + overlooked
 
 
 def test_the_earliest_arrival_is_found_down_long_chains_and_round_cycles(spark):
