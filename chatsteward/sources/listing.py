@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chatsteward.sources import webhdfs
 from chatsteward.sources.buckets import bucket_inventory
 from chatsteward.sources.scratch import Scratch, literal_table
 
@@ -35,13 +36,14 @@ _PATHS_PER_TASK = 100_000
 Entry = tuple[str, bool | None, int | None, bool]
 
 
-def file_inventory(root: str, scratch: Scratch) -> DataFrame:
+def file_inventory(root: str, scratch: Scratch, open_url: webhdfs.Opener = webhdfs.PLAIN_OPENER) -> DataFrame:
     """`path`, `is_dir` and `size` of everything below `root`, with paths relative to it.
 
-    `root` is a path that all executors have mounted, whose directories are streamed, or an `s3://` address, which is
-    read in pages by `buckets`. Other URIs go through Arrow, which hands a task each directory whole. Symbolic links on
-    a mounted path are listed as files and never followed. A directory that can't be read fails the job. Each level is
-    stored, so the listing is fixed once this returns.
+    `root` is a path that all executors have mounted, whose directories are streamed, or an `s3://`, `webhdfs://` or
+    `swebhdfs://` address, which is read in pages. A name node that wants Kerberos needs an `open_url` that logs in.
+    Other URIs go through Arrow, which hands a task each directory whole. Symbolic links on a mounted path are listed
+    as files and never followed. A directory that can't be read fails the job. Each level is stored, so the listing is
+    fixed once this returns.
     """
     spark, (scheme, _, location) = scratch.spark, root.partition("://")
     if scheme in ("s3", "s3a"):
@@ -49,7 +51,9 @@ def file_inventory(root: str, scratch: Scratch) -> DataFrame:
             bucket, _, prefix = location.partition("/")
             return bucket_inventory(bucket, prefix, lambda: import_module("boto3").client("s3"), scratch)
         log.warning("without boto3, a task has to hold each directory of %s whole", root)
-    visit = _visitor(root, to_arrow_schema(StructType.fromDDL(_ENTRY)))
+    elif scheme == "hdfs":
+        log.warning("a task has to hold each directory of %s whole; its webhdfs:// address is read in pages", root)
+    visit = _visitor(root, to_arrow_schema(StructType.fromDDL(_ENTRY)), open_url)
     pending, n_pending, levels = literal_table(spark, [("",)], "path string"), 1, []
     while n_pending:
         tasks = max(min(n_pending, spark.sparkContext.defaultParallelism), n_pending // _PATHS_PER_TASK)
@@ -60,11 +64,14 @@ def file_inventory(root: str, scratch: Scratch) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
-def _visitor(root: str, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _visitor(
+    root: str, schema: pa.Schema, open_url: webhdfs.Opener
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that looks at pending paths. It is a closure, so executors don't need this package."""
     location = urlparse(root)
     is_mounted = location.scheme in ("", "file")
     mount = unquote(location.path) if location.scheme else root
+    read_pages = webhdfs.directory_reader(root, open_url) if location.scheme in webhdfs.PROTOCOLS else None
 
     def mounted_entries(paths: Iterator[str]) -> Iterator[Entry]:
         """Names are only passed on here, so that the stat calls for one huge directory spread over tasks."""
@@ -90,9 +97,15 @@ def _visitor(root: str, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]
                 is_dir = child.type == arrow_fs.FileType.Directory
                 yield f"{path}/{child.base_name}" if path else child.base_name, is_dir, child.size, is_dir
 
+    def paged_entries(paths: Iterator[str]) -> Iterator[Entry]:
+        for path in paths:
+            for name, is_dir, size in read_pages(path):
+                yield f"{path}/{name}" if path else name, is_dir, size, is_dir
+
+    entries_of = mounted_entries if is_mounted else paged_entries if read_pages else remote_entries
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = (path for batch in batches for path in batch["path"].to_pylist())
-        entries = mounted_entries(paths) if is_mounted else remote_entries(paths)
+        entries = entries_of(path for batch in batches for path in batch["path"].to_pylist())
         while rows := list(islice(entries, _BATCH_ROWS)):
             yield pa.record_batch([list(column) for column in zip(*rows, strict=True)], schema=schema)
 
