@@ -1,7 +1,8 @@
 """Exact top-k search by inner product in a pivot-distance index (Jagadish et al., 2005).
 
-Every vector is keyed by its nearest pivot and its distance from it. The keys are cut into annuli, and an annulus is
-stored in blocks of a bounded size, so a crowded one, or a vector with very many copies, spreads over tasks.
+Every vector is keyed by its nearest pivot and its distance from it. The keys are cut into annuli. Neighbouring annuli
+share a shelf, so that a query travels once for all that it wants of them. A shelf is stored in blocks of a bounded
+size, so a crowded one, or a vector with very many copies, spreads over tasks.
 
 Each query sorts the annuli by what they can score at most, and expands through them in rounds that grow geometrically.
 In a round, batches of queries are joined to the blocks of their next annuli, and Spark merges the hits into each
@@ -34,6 +35,8 @@ _KEYED = "vec_id long, vector binary, length double, annulus long, pivot long, d
 _OPEN = "row long, query_id long, vector binary, score_to_beat long, id_to_beat long"
 _HIT = "row long, query_id long, vec_id long, score long"
 _NO_SCORE = -(1 << 63)
+# Even a small index has shelves for many tasks, and the annuli of a shelf are told apart by the bits of one number.
+_FEWEST_SHELVES, _WIDEST_SHELF = 32, 63
 
 
 @dataclass(frozen=True)
@@ -77,12 +80,13 @@ class _Packing:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The stored `blocks`, how many of them each annulus has, and the geometry that tells which of them to read."""
+    """The stored `blocks`, how many each shelf of `span` annuli has, and the geometry that tells which to read."""
 
     layout: PivotLayout
     packing: _Packing
     pivots: Pivots
     annuli: Annuli
+    span: int
     n_blocks: Column
     blocks: DataFrame
 
@@ -116,13 +120,19 @@ def build_pivot_index(vectors: DataFrame, layout: PivotLayout = PivotLayout()) -
             F.min("distance"), F.max("distance"), F.max("length"), F.count("*")
         )
         numbers, *extent, sizes = (column.to_numpy() for column in extents.toArrow().sort_by("annulus").columns)
-        counts = np.zeros(len(pivots.points) * layout.annuli_each, np.int64)
-        counts[numbers] = -(-sizes // packing.rows_in(layout.block_bytes))
-        n_blocks = F.from_json(F.lit(str(counts.tolist())), "array<long>")[F.col("annulus")]
-        blocks = keyed.groupBy("annulus", F.pmod(F.xxhash64("row"), n_blocks).alias("block")).agg(
-            F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("members")
+        per_block, n_annuli = packing.rows_in(layout.block_bytes), len(pivots.points) * layout.annuli_each
+        span = max(min(per_block * n_annuli // max(n_vectors, 1), n_annuli // _FEWEST_SHELVES, _WIDEST_SHELF), 1)
+        counts = -(-np.bincount(numbers // span, sizes, n_annuli // span + 1).astype(np.int64) // per_block)
+        n_blocks = F.from_json(F.lit(str(counts.tolist())), "array<long>")[F.col("shelf")]
+        blocks = (
+            keyed.selectExpr("*", f"annulus div {span} AS shelf", f"annulus % {span} AS place")
+            .withColumn("block", F.pmod(F.xxhash64("row"), n_blocks))
+            .repartition("shelf", "block")
+            .groupBy("shelf", "block")
+            .agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector", "place"))).alias("members"))
         )
-        return PivotIndex(layout, packing, pivots, Annuli(pivots.points, numbers, *extent), n_blocks, saved(blocks))
+        annuli = Annuli(pivots.points, numbers, *extent)
+        return PivotIndex(layout, packing, pivots, annuli, span, n_blocks, saved(blocks))
 
 
 def top_matches(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -146,8 +156,8 @@ def top_matches(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     while reached.start < len(index.annuli.numbers):
         to_beat = best.where(F.col("rank") == k).selectExpr("row", "score AS score_to_beat", "vec_id AS id_to_beat")
         pending = pending.select("row", "query_id", "vector").join(to_beat, "row", "left")
-        pending = scratch.save(_with_visits(pending, packing, annuli, reached))
-        n_queries, n_visits = pending.agg(F.count("*"), F.sum(F.size("visits"))).first()
+        pending = scratch.save(_with_visits(pending, packing, annuli, reached, index.span))
+        n_queries, n_visits = pending.agg(F.count("*"), F.sum("n_annuli")).first()
         if not n_queries:
             break
         log.info("%d open queries make %d visits to annuli", n_queries, n_visits)
@@ -187,8 +197,13 @@ def _keyed(vectors: DataFrame, packing: _Packing, pivots: Pivots) -> DataFrame:
     return map_batches(vectors, key, _KEYED)
 
 
-def _with_visits(queries: DataFrame, packing: _Packing, annuli: Broadcast[Annuli], reached: range) -> DataFrame:
-    """The queries that cannot stop yet, with those annuli of the ranks `reached` that may beat their score."""
+def _with_visits(
+    queries: DataFrame, packing: _Packing, annuli: Broadcast[Annuli], reached: range, span: int
+) -> DataFrame:
+    """The queries that cannot stop yet, with those annuli of the ranks `reached` that may beat their score.
+
+    Each of the `visits` names a `shelf`, and has a bit in `wanted` for the place of each such annulus on it.
+    """
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,32 +212,43 @@ def _with_visits(queries: DataFrame, packing: _Packing, annuli: Broadcast[Annuli
                 to_beat = part["score_to_beat"].fill_null(_NO_SCORE).to_numpy()
                 hopeful = ceilings[:, reached.start :] >= to_beat[:, None]
                 due = hopeful[:, : len(reached)]
-                visits = to_lists(numbers[:, reached.start : reached.stop][due], bounds(due.sum(axis=1)))
-                yield part.append_column("visits", visits).filter(hopeful.any(axis=1))
+                shelf, place = np.divmod(numbers[:, reached.start : reached.stop][due], span)
+                wanted = np.zeros((len(part), shelf.max(initial=0) + 1), np.int64)
+                np.bitwise_or.at(wanted, (due.nonzero()[0], shelf), 1 << place)
+                visits = pa.StructArray.from_arrays([wanted.nonzero()[1], wanted[wanted != 0]], ["shelf", "wanted"])
+                planned = part.append_column("visits", to_lists(visits, bounds(np.count_nonzero(wanted, axis=1))))
+                yield planned.append_column("n_annuli", pa.array(due.sum(axis=1))).filter(hopeful.any(axis=1))
 
-    return map_batches(queries, plan, f"{_OPEN}, visits array<long>")
+    return map_batches(queries, plan, f"{_OPEN}, visits array<struct<shelf: long, wanted: long>>, n_annuli long")
 
 
 def _hits(index: PivotIndex, queries: DataFrame, packing: _Packing, k: int) -> DataFrame:
-    """From each block that a query visits, the at most `k` best vectors that beat its score."""
+    """From each block of each annulus that a query visits, the at most `k` best vectors that beat its score."""
     stored, batch = index.packing, F.expr(f"row div {packing.rows_in(index.layout.block_bytes)}")
+    own = queries.drop("visits", "n_annuli").columns
     visitors = (
-        queries.select(F.explode("visits").alias("annulus"), batch.alias("batch"), F.struct(*queries.columns[:-1]))
-        .toDF("annulus", "batch", "query")
-        .groupBy("annulus", "batch")
-        .agg(F.collect_list("query").alias("queries"))
+        queries.select(*own, F.inline("visits"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), index.n_blocks - 1)))
+        .repartition("shelf", "block")
+        .groupBy("shelf", "block", batch)
+        .agg(F.collect_list(F.struct(*own, "wanted")).alias("queries"))
     )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for meetings in batches:
             for asking, members in zip(meetings["queries"], meetings["members"], strict=True):
-                ids, vectors = members.values.field("vec_id").to_numpy(), stored.unpack(members.values.field("vector"))
-                for rows in chunks(len(asking), CELLS // len(ids)):
-                    part = pa.RecordBatch.from_struct_array(asking.values[rows])
-                    yield _best_of(part, ids, inner_products(packing.unpack(part["vector"]), vectors), k)
-
-    return map_batches(visitors.join(index.blocks, ["annulus", "block"]).select("queries", "members"), scan, _HIT)
+                wanted, places = asking.values.field("wanted").to_numpy(), members.values.field("place").to_numpy()
+                for place in np.unique(places):
+                    due, annulus = asking.values.filter(wanted >> place & 1 > 0), members.values.filter(places == place)
+                    ids, vectors = annulus.field("vec_id").to_numpy(), stored.unpack(annulus.field("vector"))
+                    for rows in chunks(len(due), CELLS // len(ids)):
+                        part = pa.RecordBatch.from_struct_array(due[rows])
+                        yield _best_of(part, ids, inner_products(packing.unpack(part["vector"]), vectors), k)
+
+    # Spark takes the visitors to be as small as the stored queries, of which they are many copies. Left to choose, it
+    # would gather them all on the driver for a broadcast.
+    meetings = visitors.join(index.blocks.hint("merge"), ["shelf", "block"])
+    return map_batches(meetings.select("queries", "members"), scan, _HIT)
 
 
 def _best_of(queries: pa.RecordBatch, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:

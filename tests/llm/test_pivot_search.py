@@ -10,7 +10,7 @@ from chatsteward.llm.pivot_search import PivotLayout, build_pivot_index, quantis
 from chatsteward.llm.queries import corpus_table, top_inner_products
 from chatsteward.sources.scratch import literal_table
 from tests.llm.support import with_clashing_columns
-from tests.support import bag
+from tests.support import bag, executed_plans
 
 
 def table(spark, rows, columns="vec_id long, vector array<long>"):
@@ -74,3 +74,13 @@ def test_an_empty_index_finds_nothing_and_overflow_is_refused(spark):
     assert top_matches(build_pivot_index(table(spark, [])), table(spark, [(1, [1])]), 3).collect() == []
     with pytest.raises(ValueError, match="64 bits"):
         build_pivot_index(table(spark, [(1, [1 << 40])]))
+
+
+def test_queries_meet_shelves_of_several_annuli_without_a_broadcast(spark):
+    rows = list(enumerate(np.random.default_rng(1).integers(-9, 9, (3000, 24)).tolist()))
+    index, queries = build_pivot_index(table(spark, rows), PivotLayout(annuli_each=12)), rows[::100]
+    with executed_plans(spark) as plans:
+        assert bag(top_matches(index, table(spark, queries), 20)) == compared_with_all(rows, queries, 20)
+    meetings = [plan for plan in plans if "members" in plan]
+    assert meetings and not any("Broadcast" in plan for plan in meetings)
+    assert index.blocks.count() < len(index.annuli.numbers) / 4

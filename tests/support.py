@@ -8,6 +8,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -146,3 +147,17 @@ def counted_jobs(spark: SparkSession):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """A list that afterwards holds the physical plans of the queries which the block ran, newest first."""
+
+    def newest_first():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (executions.apply(n) for n in reversed(range(executions.size())))
+
+    last, plans = next((run.executionId() for run in newest_first()), -1), []
+    yield plans
+    plans += [run.physicalPlanDescription() for run in takewhile(lambda run: run.executionId() > last, newest_first())]
