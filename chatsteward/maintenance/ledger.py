@@ -7,7 +7,7 @@ from the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chatsteward.functions.text import quoted
 from chatsteward.operators.joins import lookup, union_all
+from chatsteward.operators.sieve import Sieve
 from chatsteward.sources.schemas import SCHEMAS
 
 # The columns that some rule assigns. Their earlier values are kept for the change log.
@@ -41,7 +42,7 @@ class Lookup:
     """A left join that adds, as the struct `alias`, the one row of `source` whose `id` equals the SQL `key`.
 
     Rows that fail `only` get null and are spared the shuffle. `is_small` says that the size of `source` has
-    been checked against the broadcast threshold.
+    been checked against the broadcast threshold. If it is too large, a `sieve` of its ids lets a ledger spare more.
     """
 
     alias: str
@@ -49,11 +50,21 @@ class Lookup:
     source: DataFrame
     only: Column | None = None
     is_small: bool = False
+    sieve: Sieve | None = None
 
-    def joined_to(self, rows: DataFrame) -> DataFrame:
+    def _packed(self) -> DataFrame:
         details = [column for column in self.source.columns if column != "id"] or ["true AS found"]
-        packed = f"struct({', '.join(details)}) AS {self.alias}"
-        source = self.source.selectExpr("id AS _key", packed)
+        return self.source.selectExpr("id AS _key", f"struct({', '.join(details)}) AS {self.alias}")
+
+    def sifted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that cannot match, with their null, and those that have yet to be joined."""
+        may_match = self.sieve.passes(F.expr(self.key))
+        may_match = may_match if self.only is None else self.only.eqNullSafe(True) & may_match
+        nothing = F.lit(None).cast(self._packed().schema[self.alias].dataType)
+        return rows.where(~may_match).withColumn(self.alias, nothing), rows.where(may_match)
+
+    def joined_to(self, rows: DataFrame) -> DataFrame:
+        source = self._packed()
         if not self.is_small:
             return lookup(rows.withColumn("_key", F.expr(self.key)), source, "_key", self.only).drop("_key")
         matches = F.expr(f"{self.key} = _key")
@@ -79,7 +90,10 @@ class Ledger:
 
     `base` is the frame as of the last deletion. It has the same rows, and differs only in the columns
     `reassigned` since, so a reader of other columns need not pay for the joins behind those updates. `start` is the
-    frame as it was opened or last stored, and so has no joins at all.
+    frame as it was opened or last stored whole, and so has no joins at all.
+
+    After a lookup with a sieve, the frame is the union of two `parts`: the rows that no such lookup could match, which
+    are neither shuffled nor stored again, and the others.
     """
 
     table: str
@@ -91,6 +105,7 @@ class Ledger:
     lookups: frozenset[str] = frozenset()
     frame_shuffles: bool = False
     base_shuffles: bool = False
+    parts: tuple[DataFrame, ...] = ()
 
     @classmethod
     def open(cls, table: str, rows: DataFrame, inserted_by: str | None = None) -> Ledger:
@@ -114,13 +129,35 @@ class Ledger:
         """The ledger that reads its frame, lookups included, from a `stored` copy."""
         return Ledger(self.table, self.columns, stored, stored, stored, lookups=self.lookups)
 
+    def stored(self, save: Callable[[DataFrame], DataFrame]) -> Ledger:
+        """The same marked rows, which can now be read without a shuffle."""
+        if not self.parts:
+            return Ledger.from_marked(self.table, save(self.marked()))
+        spared, joined = (part.drop(*self.lookups) for part in self.parts)
+        parts = spared, save(joined)
+        frame = union_all(parts)
+        return Ledger(self.table, self.columns, frame, frame, self.start, parts=parts)
+
+    def _then(self, step: Callable[[DataFrame], DataFrame]) -> Ledger:
+        """The ledger after a `step` that treats each row by itself."""
+        parts = tuple(map(step, self.parts))
+        return replace(self, frame=union_all(parts) if parts else step(self.frame), parts=parts)
+
     def with_lookup(self, wanted: Lookup | Derived) -> Ledger:
         """Rules that ask for the same alias share one join."""
         if wanted.alias in self.lookups:
             return self
+        if wanted.is_small:
+            ledger = self._then(wanted.joined_to)
+        elif wanted.sieve and (self.parts or not self.frame_shuffles):
+            spared, *joined = self.parts or [self.frame]
+            spared, candidates = wanted.sifted(spared)
+            parts = spared, wanted.joined_to(union_all([*joined, candidates]))
+            ledger = replace(self, frame=union_all(parts), parts=parts)
+        else:
+            ledger = replace(self, frame=wanted.joined_to(self.frame), parts=())
         return replace(
-            self,
-            frame=wanted.joined_to(self.frame),
+            ledger,
             lookups=self.lookups | {wanted.alias},
             frame_shuffles=self.frame_shuffles or not wanted.is_small,
         )
@@ -147,8 +184,8 @@ class Ledger:
         return Ledger.from_marked(self.table, self.marked().withColumns(marks))
 
     def delete(self, code: str, where: Column) -> Ledger:
-        frame = self.frame.withColumn("_deleted_by", F.coalesce("_deleted_by", F.when(where, code)))
-        return replace(self, frame=frame, base=frame, reassigned=frozenset(), base_shuffles=self.frame_shuffles)
+        ledger = self._then(lambda rows: rows.withColumn("_deleted_by", F.coalesce("_deleted_by", F.when(where, code))))
+        return replace(ledger, base=ledger.frame, reassigned=frozenset(), base_shuffles=self.frame_shuffles)
 
     def update(self, conditions: Mapping[str, Column], values: Mapping[str, Column]) -> Ledger:
         """Assign `values` where a rule's condition holds. The first rule that matches is the one recorded."""
@@ -161,9 +198,9 @@ class Ledger:
             "_updated_by": F.expr("concat_ws(',', _updated_by, _hit)"),
             "_earlier": F.expr(f"IF(_hit IS NULL, _earlier, concat(_earlier, {earlier}))"),
         }
-        frame = self.frame.withColumn("_hit", F.when(F.isnull("_deleted_by"), first_match))
-        frame = frame.withColumns(assignments).drop("_hit")
-        return replace(self, frame=frame, reassigned=self.reassigned | values.keys())
+        rule = F.when(F.isnull("_deleted_by"), first_match)
+        ledger = self._then(lambda rows: rows.withColumn("_hit", rule).withColumns(assignments).drop("_hit"))
+        return replace(ledger, reassigned=self.reassigned | values.keys())
 
     def shuffles(self, *columns: str) -> bool:
         """Whether reading these columns means shuffling the table."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chatsteward.maintenance.scope import Scope
 from chatsteward.operators.files import attachments
 from chatsteward.operators.joins import missing_ids, union_all
+from chatsteward.operators.sieve import Sieve
 from chatsteward.sources.schemas import KEYS
 
 # Ids are compared as bytes, and this byte, which no text has, stands for null. Every row of a parent vouches for it.
@@ -57,8 +58,12 @@ class Parent:
             # The placeholder may have inherited rows since.
             named.append(scope.run.spark.sql("SELECT string(?) AS id", [scope.settings.placeholder_user]))
         provided = self.ids(scope.table(self.table, self.key))
-        present = provided.selectExpr(f"explode(array(binary(id), {_NULL}))")
-        lost = missing_ids(union_all(named).selectExpr(_comparable("id")), present)
+        present = provided.selectExpr(f"explode(array(binary(id), {_NULL})) AS id")
+        wanted = union_all(named).selectExpr(f"{_comparable('id')} AS id")
+        if self in (POSTS, ROOTS) and scope.run.is_large(self.table):
+            # Nothing refers to most posts.
+            present = present.where(Sieve.of(wanted).passes("id"))
+        lost = missing_ids(wanted, present)
         return lost.where(~provided.where(F.isnull("id")).exists()) if self.can_lack_key else lost
 
 

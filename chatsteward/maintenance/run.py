@@ -19,11 +19,13 @@ from chatsteward.maintenance.phases import STEPS
 from chatsteward.maintenance.rule import Effect, Rule
 from chatsteward.maintenance.scope import Finder, Scope, Search
 from chatsteward.operators.joins import fits_broadcast, union_all
+from chatsteward.operators.sieve import is_worth_sifting
 from chatsteward.session import in_dependency_order
 from chatsteward.settings import Settings
 from chatsteward.sources.schemas import SCHEMAS, row_key_sql
 from chatsteward.sources.scratch import Scratch
-from chatsteward.sources.workspace import Workspace
+from chatsteward.sources.store import codec
+from chatsteward.sources.workspace import Workspace, row_counts
 
 LOG_COLUMNS = ("step", "rule", "table_name", "action", "row_key")
 
@@ -49,6 +51,8 @@ class MaintenanceRun:
         self._slim_posts = slim_posts
         self._markers = markers
         self._ledgers: dict[str, Ledger] = {}
+        # The stored copies of input tables from which ledgers were opened.
+        self._copies: dict[str, DataFrame] = {}
         self._locks = {table: RLock() for table in SCHEMAS}
         self._counts: dict[Rule, int] | None = None
         # Once the run is settled: for some tables, a stored copy of at least the touched rows.
@@ -82,7 +86,10 @@ class MaintenanceRun:
             self._ledgers[table] = ledger.replaying(edits) if fits_broadcast(edits) else ledger
 
     def _store(self, table: str) -> None:
-        self._ledgers[table] = Ledger.from_marked(table, self.scratch.save(self._ledger(table).marked()))
+        self._ledgers[table] = self._ledger(table).stored(self._save)
+
+    def _save(self, rows: DataFrame) -> DataFrame:
+        return self.scratch.save(rows, compression=codec(self.spark))
 
     def _apply(self, batch: Sequence[Rule], scope: Scope) -> None:
         rule = batch[0]
@@ -107,7 +114,11 @@ class MaintenanceRun:
             with self._locks[table]:
                 if table not in self._ledgers:
                     rows = self.workspace[table]
-                    rows = self.scratch.save(slim.slimmed(rows, self._markers)) if self._is_slim(table) else rows
+                    if self._is_slim(table):
+                        rows = self._copies[table] = self._save(slim.slimmed(rows, self._markers))
+                    elif self._slim_posts and self.workspace.has_changes(table) and not fits_broadcast(rows):
+                        # Each of the many readers would lay the stored changes over the table anew.
+                        rows = self._copies[table] = self._save(rows)
                     self._ledgers[table] = Ledger.open(table, rows)
         return self._ledgers[table]
 
@@ -133,6 +144,9 @@ class MaintenanceRun:
     def as_last_stored(self, table: str) -> DataFrame:
         return self._ledger(table).start.where("_deleted_by IS NULL")
 
+    def is_large(self, table: str) -> bool:
+        return is_worth_sifting(self.workspace[table])
+
     # Cutting lineage.
 
     def marked(self, tables: Iterable[str]) -> dict[str, DataFrame]:
@@ -148,7 +162,8 @@ class MaintenanceRun:
     def end_pass(self) -> dict[Rule, int]:
         """Store the tables so that another pass can start from them, free everything older, and return the `counts`."""
         stored = self.scratch.save_together(self.marked(self.changed_tables))
-        self.scratch.keep_only(stored.values())
+        self._copies = {table: rows for table, rows in self._copies.items() if table not in stored}
+        self.scratch.keep_only([*stored.values(), *self._copies.values()])
         self.restore(stored)
         counts = self.counts()
         self._ledgers |= {table: self._ledgers[table].for_next_pass() for table in stored}
@@ -193,6 +208,10 @@ class MaintenanceRun:
     def replaced_tables(self) -> set[str]:
         return {rule.table for rule in self.rules if rule.effect is Effect.REPLACE}
 
+    def known_input_sizes(self) -> dict[str, int]:
+        """The number of rows in those input tables of which the run has a copy, where they are cheap to count."""
+        return dict(row_counts(self.spark, self._copies).collect())
+
     def table(self, name: str, months: Collection[int] | None = None) -> DataFrame:
         """A maintained table, with all columns of the input. Posts outside the given `months` may be left out."""
         if self._is_slim(name):

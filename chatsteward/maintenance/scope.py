@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chatsteward.maintenance.ledger import Derived, Lookup
 from chatsteward.operators.joins import fits_broadcast
+from chatsteward.operators.sieve import Sieve
 from chatsteward.settings import Settings
 
 if TYPE_CHECKING:
@@ -28,6 +29,7 @@ class Search:
     lock: Lock = field(default_factory=Lock)
     found: DataFrame | None = None
     is_small: bool = False
+    sieve: Sieve | None = None
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,12 @@ class Scope:
     def lookup_rare(self, alias: str, key: str, find: Finder, only: Column | None = None) -> Column:
         """Like `lookup`, for rows that are usually few, such as the ids that have gone missing.
 
-        They are `stored` first. If they then prove few enough to broadcast, the table is not shuffled at all.
+        They are `stored` first. If they then prove few enough to broadcast, the table is not shuffled at all. Otherwise
+        a large table is sifted, and only the rows that may match are shuffled.
         """
-        source = self.stored(find)
-        self.lookups.append(Lookup(alias, key, source, only, self.searches[find].is_small))
+        source, search, sieve = self.stored(find), self.searches[find], None
+        if not search.is_small and self.run.is_large(self.rule.table):
+            with search.lock:
+                sieve = search.sieve = search.sieve or Sieve.of(source.select("id")).stored(self.run.scratch.save)
+        self.lookups.append(Lookup(alias, key, source, only, search.is_small, sieve))
         return F.col(alias)

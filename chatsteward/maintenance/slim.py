@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chatsteward.functions.lifetimes import marker
 from chatsteward.maintenance.ledger import EDITABLE, Ledger
+from chatsteward.operators.sieve import Sieve, is_worth_sifting
 from chatsteward.sources.schemas import SCHEMAS
 
 _EDITABLE = EDITABLE["posts"]
@@ -36,4 +37,6 @@ def full_posts(posts: DataFrame, slim: Ledger) -> DataFrame:
 
 def with_text(slim_rows: DataFrame, posts: DataFrame) -> DataFrame:
     """Rows from the slim copy, with the text and the extra columns that they have in the input `posts`."""
+    if is_worth_sifting(posts):
+        posts = posts.where(Sieve.of(slim_rows.select("id")).passes("id"))
     return slim_rows.drop("message").join(posts.drop(*set(_UNCHANGED) - {"id"}), "id")

@@ -31,10 +31,15 @@ def lookup(rows: DataFrame, other: DataFrame, key: str, only: Column | None = No
     return union_all([skew_join(rows.where(only), other, key, "left"), rows.where(~only.eqNullSafe(True))])
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size. It is a fair one for stored rows, and none for the result of a join."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether the files of a stored table are within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(stored) <= threshold
 
 
 def missing_ids(named: DataFrame, present: DataFrame) -> DataFrame:

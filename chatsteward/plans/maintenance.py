@@ -123,7 +123,8 @@ def maintain_by_changes(spark: SparkSession, source: str, settings: Settings = E
     with Scratch(spark) as scratch:
         run = job.run_maintenance(snapshot, settings, scratch)
         job.conclude(run, store, as_changes=True)
-    return version_changes(store, WORKSPACE_TABLES, run.replaced_tables)
+        rows_before = run.known_input_sizes()
+    return version_changes(store, WORKSPACE_TABLES, run.replaced_tables, rows_before)
 
 
 def maintenance_delta_publish(

@@ -22,7 +22,8 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from chatsteward.functions.clock import NO_MONTH, utc_month
 from chatsteward.functions.text import quoted
-from chatsteward.operators.joins import stacked
+from chatsteward.operators.joins import fits_broadcast, stacked
+from chatsteward.operators.sieve import Sieve, is_worth_sifting
 from chatsteward.session import concurrently
 from chatsteward.sources.folders import Folder, OwnFolder
 
@@ -108,6 +109,11 @@ class Staged:
 Write = DataFrame | Append | Upsert | ReplaceDates | ByMonth | Narrow | Compact | Staged
 
 
+def codec(spark: SparkSession) -> str:
+    """The session's Parquet codec if it names one. Otherwise zstd, which unlike Snappy can shrink random ids."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 class Store:
     """The tables published in one folder, as of the moment it was opened or last committed to."""
 
@@ -242,7 +248,7 @@ class Store:
         parts = [] if write.months is None else [part for part in earlier if part["month"] not in write.months]
         if write.months is not None:
             rows = rows.where(F.col("_month").isin(list(write.months)))
-        rows.write.parquet(self._folder / folder, partitionBy="_month")
+        rows.write.parquet(self._folder / folder, partitionBy="_month", compression=codec(self.spark))
         for name in self._folder.names(folder):
             if name.startswith("_month="):
                 parts.append({"folder": f"{folder}/{name}", "month": int(name.removeprefix("_month="))})
@@ -263,7 +269,8 @@ class Store:
 
         batch = OwnFolder(self.spark, self.path, "_batch")
         try:
-            stacked(list(tables.values()), "_table").write.parquet(batch.path, partitionBy="_table")
+            rows = stacked(list(tables.values()), "_table")
+            rows.write.parquet(batch.path, partitionBy="_table", compression=codec(self.spark))
             return {table: entry(place, table) for place, table in enumerate(tables)}
         finally:
             batch.remove()
@@ -296,7 +303,7 @@ class Store:
             # A quiet date ends up in one file, and a busy one is still written by many tasks.
             tasks = self.spark.sparkContext.defaultParallelism
             rows = rows.repartitionByRange(tasks, date_column, F.hash(*map(quoted, rows.columns)))
-        rows.write.parquet(self._folder / folder, partitionBy=date_column)
+        rows.write.parquet(self._folder / folder, partitionBy=date_column, compression=codec(self.spark))
         return {"folder": folder}
 
     def _new_folder(self, table: str) -> str:
@@ -314,9 +321,14 @@ class Store:
         if not changes:
             return rows
         changed = narrowed(stacked([self._scan(_flagged(schema), [part]) for part in changes], "_order"))
+        changed_keys = changed.select(*entry["key"])
         age = F.rank().over(Window.partitionBy(*entry["key"]).orderBy(F.desc("_order"))) if changes[1:] else F.lit(1)
         newest = changed.withColumn("_age", age).where((F.col("_age") == 1) & F.isnull(REMOVED))
-        unchanged = _matching(rows, changed.select(*entry["key"]), "left_anti")
+        if keys is None and is_worth_sifting(rows) and not fits_broadcast(changed_keys):
+            may_change = Sieve.of(changed_keys).passes(*entry["key"])
+            unchanged = rows.where(~may_change).union(_matching(rows.where(may_change), changed_keys, "left_anti"))
+        else:
+            unchanged = _matching(rows, changed_keys, "left_anti")
         return unchanged.union(newest.select(*map(quoted, schema.names)))
 
     def _base_rows(self, entry: Mapping[str, Any], schema: StructType, parts: list[dict]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,17 +85,22 @@ def stored_rows(store: Store, folders: Iterable[str]) -> DataFrame:
     return store.spark.read.schema(f"id string, {REMOVED} boolean").parquet(*folders).where(F.isnull(REMOVED))
 
 
-def version_changes(store: Store, tables: Sequence[str], replaced: Collection[str]) -> DataFrame:
+def version_changes(
+    store: Store, tables: Sequence[str], replaced: Collection[str], rows_before: Mapping[str, int] | None = None
+) -> DataFrame:
     """What the store's version did to each table. It `replaced` some, and inserted no row into the others.
 
     All figures are counted in the stored data: `n_rows` as readers see them, and `rows_written` in the folders that the
-    version added.
+    version added. `rows_before` has the sizes of those tables of the version before that need not be counted again.
     """
-    before = Store(store.spark, store.path, store.version - 1)
+    before, known = Store(store.spark, store.path, store.version - 1), rows_before or {}
+
+    def size_before(table: str) -> int:
+        return known[table] if table in known else before.read(table).count()
 
     def counted(table: str) -> tuple:
         n_rows, added = store.read(table).count(), set(store.folders(table)) - set(before.folders(table))
-        n_before, written = (before.read(table).count(), stored_rows(store, added).count()) if added else (n_rows, 0)
+        n_before, written = (size_before(table), stored_rows(store, added).count()) if added else (n_rows, 0)
         inserted = written if table in replaced else 0
         return store.version, table, n_rows, n_before + inserted - n_rows, inserted, written - inserted, written
 

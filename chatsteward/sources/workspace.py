@@ -80,6 +80,10 @@ class Workspace:
         """`rows` of an opened table, without the optional columns that it came without."""
         return rows.drop(*self._absent[table]) if self._absent[table] else rows
 
+    def has_changes(self, table: str) -> bool:
+        """Whether reading the table means laying stored changes over its rows."""
+        return table in self._store and self._store.has_changes(table)
+
     def is_current_in(self, store: Store, table: str) -> bool:
         """Whether `store` now holds the very files from which this workspace reads `table`."""
         return table in store and table in self._store and store.folders(table) == self._store.folders(table)

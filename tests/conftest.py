@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from chatsteward.operators import sieve
 from chatsteward.session import build_session
 from tests.messy import messy_tables
-from tests.support import write_export
+from tests.support import NO_BROADCASTS, configured, write_export
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -77,3 +78,11 @@ def export(tmp_path: Path):
 @pytest.fixture
 def target(tmp_path: Path) -> str:
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch):
+    """Treats every table as a large one, and every set of ids as too many to broadcast."""
+    monkeypatch.setattr(sieve, "MIN_TABLE_BYTES", 0)
+    with configured(spark, NO_BROADCASTS):
+        yield

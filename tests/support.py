@@ -161,3 +161,15 @@ def executed_plans(spark: SparkSession):
     last, plans = next((run.executionId() for run in newest_first()), -1), []
     yield plans
     plans += [run.physicalPlanDescription() for run in takewhile(lambda run: run.executionId() > last, newest_first())]
+
+
+@contextmanager
+def moved_rows(spark: SparkSession):
+    """A counter that afterwards holds how many rows the block's jobs `read`, `shuffled` and `written` to files."""
+    moved, context = Counter(), spark.sparkContext
+    with counted_jobs(spark) as jobs:
+        yield moved
+    for stage in {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}:
+        if context.statusTracker().getStageInfo(stage):
+            done = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            moved.update(read=done.inputRecords(), shuffled=done.shuffleWriteRecords(), written=done.outputRecords())
