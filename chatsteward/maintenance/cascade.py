@@ -29,6 +29,7 @@ from chatsteward.maintenance.rule import Effect, Rule
 from chatsteward.maintenance.run import MaintenanceRun
 from chatsteward.operators.chains import passed_down
 from chatsteward.operators.joins import fits_broadcast, union_all
+from chatsteward.operators.sieve import Sieve
 from chatsteward.session import concurrently
 
 # Fates that still feed each other after so many turns are left to plain passes.
@@ -59,7 +60,7 @@ def foresee(run: MaintenanceRun) -> Outcome | None:
     cascade = _Cascade(run)
     if run.rules != enabled(ALL_RULES, run.settings) or not cascade.settle_fates():
         return None
-    fated = run.scratch.save_together(cascade.fated_tables())
+    fated = run.save_tables(cascade.fated_tables())
     events = union_all(rows.select(F.inline("_events")) for rows in fated.values())
     passes: list[dict[Rule, int]] = []
     for pass_no, step, n_rows in sorted(events.groupBy("pass_no", "step").count().collect()):
@@ -107,6 +108,9 @@ class _Cascade:
         """The posts that have replies; those that the first pass removed last are there without a row of their own."""
         named = self._rows("posts").where(is_reply()).selectExpr("rootid AS id").distinct()
         posts = self._rows("posts").selectExpr("id", "rootid", "userid", "channelid", "deleteat", "true AS is_present")
+        if self._run.is_large("posts"):
+            named = self._save(named)
+            posts = posts.where(Sieve.of(named).passes("id"))
         replied_to = self._save(named.join(posts, "id", "left"))
         hidden = replied_to.select("id", "rootid", F.when(is_soft_deleted(), _NEXT_PASS).alias("pass_no"), "deleteat")
         self._hidden = passed_down(hidden, self._run.scratch)

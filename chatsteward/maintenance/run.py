@@ -20,7 +20,7 @@ from chatsteward.maintenance.rule import Effect, Rule
 from chatsteward.maintenance.scope import Finder, Scope, Search
 from chatsteward.operators.joins import fits_broadcast, union_all
 from chatsteward.operators.sieve import is_worth_sifting
-from chatsteward.session import in_dependency_order
+from chatsteward.session import concurrently, in_dependency_order
 from chatsteward.settings import Settings
 from chatsteward.sources.schemas import SCHEMAS, row_key_sql
 from chatsteward.sources.scratch import Scratch
@@ -159,9 +159,24 @@ class MaintenanceRun:
         self._settled = self._counts = None
         self.rules += [rule for rule in rules if rule not in self.rules]
 
+    def save_tables(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store rows of several tables. The small ones share one query, and so their broadcasts.
+
+        That query widens every row to the columns of all, and sorts them by table, so each large one gets its own.
+        """
+
+        def save(tables: list[str]) -> dict[str, DataFrame]:
+            if tables is small:
+                return self.scratch.save_together({table: frames[table] for table in tables})
+            return {table: self._save(frames[table]) for table in tables}
+
+        small = [table for table in frames if not self.is_large(table)]
+        groups = [small, *([table] for table in frames if table not in small)]
+        return reduce(or_, concurrently(self.spark, save, groups))
+
     def end_pass(self) -> dict[Rule, int]:
         """Store the tables so that another pass can start from them, free everything older, and return the `counts`."""
-        stored = self.scratch.save_together(self.marked(self.changed_tables))
+        stored = self.save_tables(self.marked(self.changed_tables))
         self._copies = {table: rows for table, rows in self._copies.items() if table not in stored}
         self.scratch.keep_only([*stored.values(), *self._copies.values()])
         self.restore(stored)
@@ -172,8 +187,8 @@ class MaintenanceRun:
     def settle(self, changes_only: bool = False) -> MaintenanceRun:
         """End the run. Its remaining joins are done once, for callers who read both the changes and the tables.
 
-        A run of many rules does that in one query, in which the tables share their broadcasts. Of its posts, and with
-        `changes_only` of all tables, it stores just the touched rows.
+        A run of many rules does that for all tables at once. Of its posts, and with `changes_only` of all tables, it
+        stores just the touched rows.
         """
         if self._settled is not None:
             return self
@@ -186,7 +201,7 @@ class MaintenanceRun:
             return self
         ledgers = {table: self._ledgers[table] for table in self.changed_tables}
         whole = {table for table, ledger in ledgers.items() if ledger.lookups and not changes_only} - {"posts"}
-        stored = self.scratch.save_together(
+        stored = self.save_tables(
             {
                 table: (ledger.frame if table in whole else ledger.touched()).drop(*ledger.lookups)
                 for table, ledger in ledgers.items()

@@ -1,16 +1,21 @@
 """Large tables take other paths, which move only the rows that matter and must give the same results."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from chatsteward.maintenance.phases import rules_named
 from chatsteward.maintenance.run import MaintenanceRun
 from chatsteward.operators import sieve
+from chatsteward.plans.maintenance import maintenance_fixed_point
 from chatsteward.settings import EXAMPLE_SITE
 from chatsteward.sources.scratch import Scratch
 from chatsteward.sources.store import Store, Upsert
 from chatsteward.sources.workspace import Workspace
+from tests.messy import messy_tables
+from tests.row_model import RowModel
 from tests.support import bag, moved_rows, pairs
 from tests.test_maintenance_jobs import TABLES
+from tests.test_maintenance_model import assert_published, passes_until_nothing_changes
 
 N_QUIET = 5000
 QUIET_POSTS = [dict(id=f"quiet {n}") for n in range(N_QUIET)]
@@ -51,3 +56,18 @@ def test_stored_changes_are_laid_over_a_table_without_shuffling_its_other_rows(s
     wanted = [(0, 1, "edited"), (5, 10, "edited"), (10, 25, "final"), (30, N_QUIET, "old")]
     assert found == bag(row for span in wanted for row in rows(*span).collect())
     assert moved["shuffled"] < N_QUIET / 4
+
+
+def test_a_large_table_is_stored_between_passes_with_its_own_columns_only(spark, mostly_quiet, as_if_large):
+    with Scratch(spark) as scratch:
+        run = MaintenanceRun(Workspace(spark, mostly_quiet), EXAMPLE_SITE, scratch, slim_posts=True)
+        run.apply(rules_named(["D1", "D3", "D5"])).end_pass()
+        for rows in run.marked(run.changed_tables).values():
+            assert pq.read_schema(rows.inputFiles()[0]).names == rows.columns
+
+
+@pytest.mark.thorough
+def test_the_fixed_point_of_large_tables_is_that_of_repeated_passes(spark, messy, target, as_if_large):
+    model = RowModel(messy_tables())
+    assert bag(maintenance_fixed_point(spark, messy, target=target)) == bag(passes_until_nothing_changes(model))
+    assert_published(Store(spark, target), model)
