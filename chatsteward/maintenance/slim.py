@@ -2,7 +2,8 @@
 
 Messages are most of a workspace's bytes, and the rules need nothing of them but their expiry marker. So a run
 of many rules scans the posts once, into a slim copy without text and extra columns, and works on that. The few
-posts that the rules touch are then joined to the full table once, by id.
+posts that the rules touch are then joined to the full table once, by id. Of a large table, only the posts that may
+be among them take part in that join.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chatsteward.functions.lifetimes import marker
 from chatsteward.maintenance.ledger import EDITABLE, Ledger
+from chatsteward.operators.joins import fits_broadcast
 from chatsteward.operators.sieve import Sieve, is_worth_sifting
 from chatsteward.sources.schemas import SCHEMAS
 
@@ -27,12 +29,19 @@ def slimmed(posts: DataFrame, markers: bool) -> DataFrame:
 def full_posts(posts: DataFrame, slim: Ledger) -> DataFrame:
     """The input `posts`, with the deletions and updates that were made to their slim copy."""
     edits = slim.touched().select("id", F.struct("_deleted_by", *_EDITABLE).alias("_edit"))
-    return (
-        posts.join(edits, "id", "left")
-        .where("_edit._deleted_by IS NULL")
-        .withColumns({name: F.expr(f"IF(_edit IS NULL, {name}, _edit.{name})") for name in _EDITABLE})
-        .to(posts.schema)
-    )
+
+    def edited(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(edits, "id", "left")
+            .where("_edit._deleted_by IS NULL")
+            .withColumns({name: F.expr(f"IF(_edit IS NULL, {name}, _edit.{name})") for name in _EDITABLE})
+            .to(posts.schema)
+        )
+
+    if not is_worth_sifting(posts) or fits_broadcast(edits):
+        return edited(posts)
+    may_be_touched = Sieve.of(edits.select("id")).passes("id")
+    return edited(posts.where(may_be_touched)).union(posts.where(~may_be_touched))
 
 
 def with_text(slim_rows: DataFrame, posts: DataFrame) -> DataFrame:

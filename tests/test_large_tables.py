@@ -13,7 +13,7 @@ from chatsteward.sources.store import Store, Upsert
 from chatsteward.sources.workspace import Workspace
 from tests.messy import messy_tables
 from tests.row_model import RowModel
-from tests.support import bag, moved_rows, pairs
+from tests.support import PLACEHOLDER, bag, moved_rows, pairs
 from tests.test_maintenance_jobs import TABLES
 from tests.test_maintenance_model import assert_published, passes_until_nothing_changes
 
@@ -71,3 +71,14 @@ def test_the_fixed_point_of_large_tables_is_that_of_repeated_passes(spark, messy
     model = RowModel(messy_tables())
     assert bag(maintenance_fixed_point(spark, messy, target=target)) == bag(passes_until_nothing_changes(model))
     assert_published(Store(spark, target), model)
+
+
+def test_maintained_posts_are_put_together_without_shuffling_the_untouched_ones(spark, mostly_quiet, as_if_large):
+    with Scratch(spark) as scratch:
+        run = MaintenanceRun(Workspace(spark, mostly_quiet), EXAMPLE_SITE, scratch, slim_posts=True)
+        run.apply(rules_named(["P4", "O5"])).settle()
+        with moved_rows(spark) as moved:
+            authors = pairs(run.table("posts"), "id", "userid")
+    others = ["notice", "reply to reply", *(post["id"] for post in QUIET_POSTS)]
+    assert authors == {"inherited": PLACEHOLDER} | dict.fromkeys(others, "ann")
+    assert moved["shuffled"] < N_QUIET / 4
