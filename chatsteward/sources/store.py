@@ -150,6 +150,12 @@ class Store:
         """Whether readers of the table have to lay upserted changes over its rows."""
         return bool(_layers(self._tables[table])[1])
 
+    def shows_as_stored(self, table: str, column: str) -> bool:
+        """Whether readers see in a column of the table just the values that lie in its folders."""
+        entry = self._tables[table]
+        is_plain = "date_column" not in entry and not self.has_changes(table)
+        return is_plain and column in StructType.fromJson(entry["schema"]).names
+
     def can_replace_months(self, table: str) -> bool:
         return "month_column" in self._tables.get(table, {}) and not self.has_changes(table)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -65,11 +66,8 @@ def row_survival(store: Store, needed: DataFrame, tables: Sequence[str]) -> Data
     remaining = needed.where(F.col("table_name").isin(*tables)).select("table_name", "path").collect()
     sightings = []
     for table in tables:
-        # Versions that share their folders hold the same rows, so only the newest of them is read.
-        distinct = {tuple(version.folders(table)): version for version in versions if table in version}
-        found = [old.read(table).selectExpr("id", f"{old.version} AS version") for old in distinct.values()]
         paths = [f"{store.path}/{path}" for name, path in remaining if name == table]
-        found.append(stored_rows(store, paths).selectExpr("id", "true AS stored"))
+        found = _sightings(store, table, [version for version in versions if table in version], set(paths))
         sightings += [rows.withColumn("table_name", F.lit(table)) for rows in found]
     no_rows = literal_table(store.spark, [], "table_name string, id string, version int, stored boolean")
     return (
@@ -80,6 +78,26 @@ def row_survival(store: Store, needed: DataFrame, tables: Sequence[str]) -> Data
     )
 
 
+def _sightings(store: Store, table: str, versions: Sequence[Store], remaining: set[str]) -> list[DataFrame]:
+    """Each `id`, with a `version` that shows it, or as `stored` in a `remaining` folder, or both.
+
+    A folder is read once for all versions that show it as it is, and for the question of what is still stored.
+    """
+    newest, assembled, alike = {}, {}, defaultdict(list)
+    for old in versions:
+        if old.shows_as_stored(table, "id"):
+            newest |= dict.fromkeys(old.folders(table), old.version)
+        else:
+            assembled[tuple(old.folders(table))] = old
+    for folder in sorted(newest.keys() | remaining):
+        alike[newest.get(folder), folder in remaining].append(folder)
+    found = [old.read(table).selectExpr("id", f"{old.version} AS version") for old in assembled.values()]
+    for (version, remains), folders in alike.items():
+        facts = {"version": F.lit(version).cast("int"), "stored": F.when(F.lit(remains), True)}
+        found.append(stored_rows(store, folders).select("id").withColumns(facts))
+    return found
+
+
 def stored_rows(store: Store, folders: Iterable[str]) -> DataFrame:
     """The `id`, if any, of every row in these data folders, seen by readers or not. Deletion notices are none."""
     return store.spark.read.schema(f"id string, {REMOVED} boolean").parquet(*folders).where(F.isnull(REMOVED))

@@ -8,8 +8,9 @@ from chatsteward.maintenance.run import MaintenanceRun
 from chatsteward.operators import sieve
 from chatsteward.plans.maintenance import maintenance_fixed_point
 from chatsteward.settings import EXAMPLE_SITE
-from chatsteward.sources.scratch import Scratch
+from chatsteward.sources.scratch import Scratch, literal_table
 from chatsteward.sources.store import Store, Upsert
+from chatsteward.sources.versions import row_survival
 from chatsteward.sources.workspace import Workspace
 from tests.messy import messy_tables
 from tests.row_model import RowModel
@@ -82,3 +83,23 @@ def test_maintained_posts_are_put_together_without_shuffling_the_untouched_ones(
     others = ["notice", "reply to reply", *(post["id"] for post in QUIET_POSTS)]
     assert authors == {"inherited": PLACEHOLDER} | dict.fromkeys(others, "ann")
     assert moved["shuffled"] < N_QUIET / 4
+
+
+def test_the_survival_of_rows_is_found_by_reading_each_folder_once(spark, target):
+    def posts(first, end):
+        return spark.range(first, end).selectExpr("string(id) AS id")
+
+    def survival(*kept):
+        folders = {folder for version in kept for folder in Store(spark, target, version).folders("posts")}
+        needed = [("posts", folder.removeprefix(f"{target}/")) for folder in folders]
+        found = row_survival(store, literal_table(spark, needed, "table_name string, path string"), ["posts"])
+        return bag(found.select("last_version", "still_stored"))
+
+    store = Store(spark, target)
+    for first in (0, 10, 30):
+        store.commit({"posts": posts(first, 100)})
+    with moved_rows(spark) as moved:
+        assert survival(2, 3) == {(1, False): 10, (2, True): 20, (3, True): 70}
+    assert moved["read"] == 100 + 90 + 70
+    store.commit({"posts": Upsert(posts(100, 101), ["id"], posts(30, 35))})
+    assert survival(4) == {(1, False): 10, (2, False): 20, (3, True): 5, (4, True): 66}
