@@ -12,7 +12,7 @@ from chatsteward.maintenance import cascade, expiry, orphans, policy, repair
 from chatsteward.maintenance.phases import ALL_RULES, PHASES, STEPS, enabled
 from chatsteward.maintenance.rule import Effect, Rule
 from chatsteward.maintenance.run import MaintenanceRun
-from chatsteward.operators.joins import union_all
+from chatsteward.operators.joins import fits_broadcast, union_all
 from chatsteward.session import concurrently
 from chatsteward.settings import Settings
 from chatsteward.sources.schemas import KEYS, SCHEMAS, SIDE_TABLES, WORKSPACE_TABLES
@@ -183,6 +183,19 @@ def conclude(run: MaintenanceRun, target: Store | None, as_changes: bool = False
     return logs["rule_counts"]
 
 
+def _keep_phase(run: MaintenanceRun, progress: Store, phase: str, tables: set[str]) -> None:
+    """Record what a finished phase has made of its `tables`, and let the run carry on from there.
+
+    Nearly every phase changes some posts, so one early version of `progress` has them whole, and later ones the edits.
+    """
+    whole = sorted(tables - {"posts"})
+    edits = {"posts": run.post_edits()} if "posts" in tables else {}
+    progress.commit(edits | run.marked(whole), phases=[*progress.notes["phases"], phase])
+    run.restore({table: progress.read(table) for table in whole})
+    if edits and fits_broadcast(stored := progress.read("posts")):
+        run.replay(stored)
+
+
 def start_or_resume(
     spark: SparkSession,
     source: str,
@@ -221,13 +234,18 @@ def start_or_resume(
     with Scratch(spark) as scratch:
         run = MaintenanceRun(workspace, settings, scratch, slim_posts=True, markers=settings.expire_marked_messages)
         finished_rules = [rule for phase in progress.notes["phases"] for rule in enabled(PHASES[phase], settings)]
-        run.restore({table: progress.read(table) for table in progress.tables}, finished_rules)
+        if "whole_posts_version" not in progress.notes:
+            untouched = {} if "posts" in progress else {"posts": run.untouched_posts()}
+            progress.commit(untouched, whole_posts_version=progress.version + 1)
+        first = Store(spark, progress.path, progress.notes["whole_posts_version"])
+        kept = {table: (first if table == "posts" else progress).read(table) for table in progress.tables}
+        run.restore(kept, finished_rules)
+        if progress.folders("posts") != first.folders("posts"):
+            run.replay(progress.read("posts"))
         for phase, rules in PHASES.items():
             if phase not in progress.notes["phases"]:
                 _run_phase(run, phase)
-                tables = {rule.table for rule in enabled(rules, settings)}
-                progress.commit(run.marked(sorted(tables)), phases=[*progress.notes["phases"], phase])
-                run.restore({table: progress.read(table) for table in tables})
+                _keep_phase(run, progress, phase, {rule.table for rule in enabled(rules, settings)})
             if phase == stop_after:
                 return
         conclude(run, output, finished_runs=[*finished_runs, name])

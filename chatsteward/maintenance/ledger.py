@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsteward.functions.text import quoted
-from chatsteward.operators.joins import lookup, union_all
+from chatsteward.operators.joins import fits_broadcast, lookup, union_all
 from chatsteward.operators.sieve import Sieve
 from chatsteward.sources.schemas import SCHEMAS
 
@@ -166,11 +166,13 @@ class Ledger:
         """The `id` of each touched row, with all that the rules may have changed of it."""
         return self.touched().selectExpr("id", f"struct({', '.join(self._changeable())}) AS _edit")
 
-    def replaying(self, edits: DataFrame) -> Ledger:
-        """The same rows by one join: the `start` with its stored `edits`, which must be few enough to broadcast."""
+    def replaying(self, edits: DataFrame, sieve: Sieve | None = None) -> Ledger:
+        """The `start` with its stored `edits`, by one join. A `sieve` helps if they are too many to broadcast."""
         values = {name: F.expr(f"IF(_edit IS NULL, {name}, _edit.{name})") for name in self._changeable()}
-        frame = self.start.join(F.broadcast(edits), "id", "left").withColumns(values).drop("_edit")
-        return Ledger(self.table, self.columns, frame, frame, self.start)
+        wanted = Lookup("_edit", "id", edits.select("id", "_edit.*"), is_small=fits_broadcast(edits), sieve=sieve)
+        ledger = Ledger.from_marked(self.table, self.start).with_lookup(wanted)
+        ledger = ledger._then(lambda rows: rows.withColumns(values).drop("_edit"))
+        return replace(ledger, base=ledger.frame, lookups=frozenset(), base_shuffles=ledger.frame_shuffles)
 
     def _changeable(self) -> tuple[str, ...]:
         return *EDITABLE[self.table], *_MARKS

@@ -19,7 +19,7 @@ from chatsteward.maintenance.phases import STEPS
 from chatsteward.maintenance.rule import Effect, Rule
 from chatsteward.maintenance.scope import Finder, Scope, Search
 from chatsteward.operators.joins import fits_broadcast, union_all
-from chatsteward.operators.sieve import is_worth_sifting
+from chatsteward.operators.sieve import Sieve, is_worth_sifting
 from chatsteward.session import concurrently, in_dependency_order
 from chatsteward.settings import Settings
 from chatsteward.sources.schemas import SCHEMAS, row_key_sql
@@ -159,6 +159,22 @@ class MaintenanceRun:
         self._settled = self._counts = None
         self.rules += [rule for rule in rules if rule not in self.rules]
 
+    def untouched_posts(self) -> DataFrame:
+        """The slim posts, `marked` as they are before any rule."""
+        return Ledger.open("posts", slim.slimmed(self.workspace["posts"], self._markers)).marked()
+
+    def post_edits(self) -> DataFrame:
+        """All that the rules have done to the posts: what is needed to `replay` them."""
+        if self._ledger("posts").frame_shuffles:
+            self._store("posts")
+        return self._ledger("posts").edits()
+
+    def replay(self, edits: DataFrame) -> None:
+        """Carry on from stored `post_edits`, which are laid over an earlier state of the posts."""
+        sifts = self.is_large("posts") and not fits_broadcast(edits)
+        sieve = Sieve.of(edits.select("id")).stored(self.scratch.save) if sifts else None
+        self._ledgers["posts"] = self._ledger("posts").replaying(edits, sieve)
+
     def save_tables(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store rows of several tables. The small ones share one query, and so their broadcasts.
 

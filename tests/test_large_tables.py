@@ -1,12 +1,14 @@
 """Large tables take other paths, which move only the rows that matter and must give the same results."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from chatsteward.maintenance.phases import rules_named
 from chatsteward.maintenance.run import MaintenanceRun
 from chatsteward.operators import sieve
-from chatsteward.plans.maintenance import maintenance_fixed_point
+from chatsteward.plans.maintenance import maintenance_fixed_point, maintenance_resume
 from chatsteward.settings import EXAMPLE_SITE
 from chatsteward.sources.scratch import Scratch, literal_table
 from chatsteward.sources.store import Store, Upsert
@@ -14,7 +16,7 @@ from chatsteward.sources.versions import row_survival
 from chatsteward.sources.workspace import Workspace
 from tests.messy import messy_tables
 from tests.row_model import RowModel
-from tests.support import PLACEHOLDER, bag, moved_rows, pairs
+from tests.support import NOW, PLACEHOLDER, bag, moved_rows, pairs
 from tests.test_maintenance_jobs import TABLES
 from tests.test_maintenance_model import assert_published, passes_until_nothing_changes
 
@@ -103,3 +105,12 @@ def test_the_survival_of_rows_is_found_by_reading_each_folder_once(spark, target
     assert moved["read"] == 100 + 90 + 70
     store.commit({"posts": Upsert(posts(100, 101), ["id"], posts(30, 35))})
     assert survival(4) == {(1, False): 10, (2, False): 20, (3, True): 5, (4, True): 66}
+
+
+def test_a_resumed_run_keeps_the_untouched_posts_once(spark, mostly_quiet, target, as_if_large, monkeypatch):
+    monkeypatch.setattr(MaintenanceRun, "is_large", lambda run, table: table == "posts")
+    posts = maintenance_resume(spark, mostly_quiet, target=target).select("id", "userid", "deleteat")
+    others = [(name, "ann", 0) for name in ("reply to reply", *(post["id"] for post in QUIET_POSTS))]
+    assert bag(posts) == bag([("inherited", PLACEHOLDER, 0), ("notice", "ann", NOW), *others])
+    kept = sum(pq.read_metadata(file).num_rows for file in Path(target, "_runs").rglob("*.parquet"))
+    assert N_QUIET < kept < 1.1 * N_QUIET
