@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import BooleanType, IntegralType, StringType, StructField
+
+from chatsteward.operators.sieve import Sieve, is_worth_sifting
+from chatsteward.sources.scratch import Scratch, saved
 
 _DIGEST_BYTES = 32
 
@@ -18,12 +21,37 @@ def _comparable(field: StructField) -> Column:
     return F.when(is_long, F.unhex(F.sha2(value, 256))).otherwise(value.cast("binary")).alias(field.name)
 
 
+def _prints_exactly(field: StructField) -> bool:
+    return field.dataType == StringType() or isinstance(field.dataType, IntegralType | BooleanType)
+
+
+def _digests(rows: DataFrame, key: str, names: list[str], side: str) -> DataFrame:
+    """A hash of each row's key as `slot`, and half the SHA-256 of its values, each of which follows its length."""
+    texts = [F.col(name).cast("string") for name in (key, *names)]
+    pieces = [piece for text in texts for piece in (F.coalesce(F.octet_length(text), F.lit(-1)).cast("string"), text)]
+    digest = F.unhex(F.substring(F.sha2(F.concat_ws(",", *pieces), 256), 1, _DIGEST_BYTES))
+    return rows.where(F.isnotnull(key)).select(F.xxhash64(key).alias("slot"), digest.alias(side))
+
+
+def _may_differ(old: DataFrame, new: DataFrame, key: str, names: list[str]) -> Column:
+    """Holds for the key of every row that differs, and for few others. Finding that out shuffles 24 bytes a row."""
+    pairs = _digests(old, key, names, "old").join(_digests(new, key, names, "new"), "slot", "full")
+    with Scratch(old.sparkSession) as scratch:
+        sieve = Sieve.of(scratch.save(pairs.where("NOT old <=> new").select("slot"))).stored(saved)
+    return F.isnull(key) | sieve.passes(F.xxhash64(key))
+
+
 def changed_rows(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
     """`key`, `change` and `changed_columns` of each row that was deleted, inserted or updated.
 
-    The columns that both versions have are compared, and null equals only null.
+    The columns that both versions have are compared, and null equals only null. Large tables of texts, integers and
+    flags are first compared by one digest per row, so that only the rows that differ are shuffled column by column.
     """
     names = sorted(set(old.columns) & set(new.columns) - {key})
+    fields = [(old.schema[name], new.schema[name]) for name in (key, *names)]
+    if is_worth_sifting(old) and all(_prints_exactly(was) and was.dataType == now.dataType for was, now in fields):
+        may_differ = _may_differ(old, new, key, names)
+        old, new = old.where(may_differ), new.where(may_differ)
     before, after = (
         rows.select(key, F.struct(*[_comparable(rows.schema[name]) for name in names]).alias(side))
         for side, rows in (("old", old), ("new", new))

@@ -8,6 +8,7 @@ import pytest
 from chatsteward.maintenance.phases import rules_named
 from chatsteward.maintenance.run import MaintenanceRun
 from chatsteward.operators import sieve
+from chatsteward.operators.diff import changed_rows
 from chatsteward.plans.maintenance import maintenance_fixed_point, maintenance_resume
 from chatsteward.settings import EXAMPLE_SITE
 from chatsteward.sources.scratch import Scratch, literal_table
@@ -114,3 +115,18 @@ def test_a_resumed_run_keeps_the_untouched_posts_once(spark, mostly_quiet, targe
     assert bag(posts) == bag([("inherited", PLACEHOLDER, 0), ("notice", "ann", NOW), *others])
     kept = sum(pq.read_metadata(file).num_rows for file in Path(target, "_runs").rglob("*.parquet"))
     assert N_QUIET < kept < 1.1 * N_QUIET
+
+
+def test_only_rows_that_differ_are_compared_column_by_column(spark, as_if_large):
+    same = [*((post["id"], "x", "y", 1) for post in QUIET_POSTS), (None, "", "", 0), *[("twice", "", "", 0)] * 2]
+    same += [("unlike twins", "", "", 1), ("unlike twins", "", "", 2)]
+    old = [("moved null", None, "x", 1), ("moved comma", "x,1,", "", 1), ("emptied", None, "", 1), ("gone", "", "", 1)]
+    new = [("moved null", "x", None, 1), ("moved comma", "x", ",0,", 1), ("emptied", "", "", 1), ("added", "", "", 1)]
+    versions = [literal_table(spark, same + rows, "id string, a string, b string, n bigint") for rows in (old, new)]
+    diff = changed_rows(*versions)
+    with moved_rows(spark) as moved:
+        found = bag(diff)
+    updated = [("moved null", "a,b"), ("moved comma", "a,b"), ("emptied", "a"), *[("unlike twins", "n")] * 2]
+    others = [("gone", "deleted", ""), (None, "deleted", ""), ("added", "inserted", ""), (None, "inserted", "")]
+    assert found == bag([*((key, "updated", names) for key, names in updated), *others])
+    assert moved["shuffled"] < N_QUIET / 4
