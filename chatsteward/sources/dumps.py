@@ -21,8 +21,8 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A CSV file with line breaks inside its values can't be split, so only small files are read in parallel.
-_ROWS_PER_FILE = 1_000_000
+# A gzipped file, or CSV with line breaks inside its values, can't be split, so only small files are read in parallel.
+ROWS_PER_FILE = 1_000_000
 
 
 def _require_format(dump_format: str) -> None:
@@ -30,11 +30,12 @@ def _require_format(dump_format: str) -> None:
         raise ValueError(f"the format must be one of {', '.join(FORMATS)}, not {dump_format}")
 
 
-def write_dump(rows: DataFrame, path: str, dump_format: str) -> None:
-    """Dump `rows` into a new folder."""
+def write_dump(rows: DataFrame, path: str, dump_format: str, compression: str | None = None) -> None:
+    """Dump `rows` into a new folder. `read_dump` recognises a `compression`, such as gzip, by the files' names."""
     _require_format(dump_format)
     options = _CSV if dump_format == "csv" else {}
-    rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **options).format(dump_format).save(path)
+    packing = {"compression": compression} if compression else {}
+    rows.write.options(maxRecordsPerFile=ROWS_PER_FILE, **options, **packing).format(dump_format).save(path)
 
 
 def read_dump(spark: SparkSession, path: str, dump_format: str, schema: StructType, key: str) -> DataFrame:

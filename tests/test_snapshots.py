@@ -9,7 +9,7 @@ from chatsteward.sources.dumps import write_dump
 from chatsteward.sources.schemas import SCHEMAS, WORKSPACE_TABLES, SchemaError
 from chatsteward.sources.store import Store
 from chatsteward.sources.workspace import IncompleteSnapshot, Workspace
-from tests.support import bag, column, files_below, pairs, write_export
+from tests.support import bag, column, files_below, moved_rows, pairs, write_export
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +122,15 @@ def test_damaged_records_are_set_aside_as_text(spark, tmp_path, target, dump_for
     (tmp_path / "dump").write_text("\n".join([*header, sound[0], *damaged, sound[1], ""]))
     assert column(snapshots.load_post_dump(spark, str(tmp_path / "dump"), dump_format, target), "id") == ["a", "b"]
     assert column(Store(spark, target).read("quarantine"), "raw_text") == sorted(damaged)
+
+
+@pytest.mark.parametrize(("dump_format", "compression"), [("csv", None), ("csv", "gzip"), ("json", "gzip")])
+def test_a_dump_is_read_once_and_written_once(spark, export, tmp_path, target, dump_format, compression):
+    posts = Workspace(spark, export(posts=[dict(id=None), *(dict(id=str(n)) for n in range(99))]))["posts"]
+    write_dump(posts, str(tmp_path / "dump"), dump_format, compression)
+    assert any((tmp_path / "dump").glob("*.gz")) == bool(compression)
+    with moved_rows(spark) as moved:
+        loaded = snapshots.load_post_dump(spark, str(tmp_path / "dump"), dump_format, target)
+    assert bag(loaded) == bag(posts.where("id IS NOT NULL"))
+    assert Store(spark, target).read("quarantine").count() == 1
+    assert moved["written"] == 100 and moved["read"] < 110
